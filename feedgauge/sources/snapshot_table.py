@@ -1,0 +1,45 @@
+"""A keyed table whose every row may change, kept as one snapshot per merged batch."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from feedgauge.sources.filesystem import is_file, partition_values
+from feedgauge.sources.literals import empty_frame
+from feedgauge.sources.schemas import conform
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """The table is its newest finished snapshot, so a stopped write is never seen.
+
+    Older snapshots are not read again and can be left to the storage's retention rules.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        for number in self._newest_first():
+            folder = self._folder(number)
+            if is_file(self.spark, f"{folder}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(folder)
+        return empty_frame(self.spark, self.schema)
+
+    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``merge`` of the current and the new rows.
+
+        If ``merge`` ignores repeated rows, applying a batch again changes nothing.
+        """
+        merged = merge(self.read().unionByName(conform(rows, self.schema, self.path, exact=True)))
+        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(max(self._newest_first(), default=0) + 1))
+
+    def _newest_first(self) -> list[int]:
+        return sorted(map(int, partition_values(self.spark, self.path, "snapshot")), reverse=True)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/snapshot={number}"

@@ -1,0 +1,66 @@
+"""Exactly-once upkeep of a stored table from numbered batches.
+
+Events come up to weeks late and none may be dropped, so no watermark could ever free Spark's
+state store. The state is kept in a Parquet ledger instead, split like the result and then by
+batch. A batch writes a summary of its own rows and recomputes just the partitions it touched. Both
+writes replace what an earlier attempt left, so a batch can be repeated after a stop at any point.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedgauge.sources.folder_table import FolderTable
+from feedgauge.sources.literals import empty_frame
+
+
+class Ledger:
+    """Rows shaped like ``template``, stored by ``key`` and by the batch that brought them."""
+
+    def __init__(self, template: DataFrame, path: str, key: str):
+        schema = template.withColumn("batch", F.lit(0)).schema
+        self.table = FolderTable(template.sparkSession, path, schema, key, subkey="batch")
+
+    def record(self, entries: DataFrame, batch: int) -> list[str]:
+        """Store a batch's entries and name the key values they fall under."""
+        return self.table.replace(entries.withColumn("batch", F.lit(batch)))
+
+    def before(self, batch: int, keys: Iterable) -> DataFrame:
+        """Entries of earlier batches; whatever a stopped attempt at ``batch`` wrote is ignored."""
+        return self.table.read(keys).where(F.col("batch") < batch)
+
+
+class IncrementalTable(ABC):
+    """A result under ``folder/table`` and its ledger under ``folder/ledger``.
+
+    ``events`` is any frame or stream with the columns that the batches will have.
+    """
+
+    key = "event_date"
+
+    def __init__(self, events: DataFrame, folder: str):
+        spark = events.sparkSession
+        template = self.summarize(empty_frame(spark, events.schema))
+        self.ledger = Ledger(template, f"{folder}/ledger", self.key)
+        schema = self.combine(empty_frame(spark, self.ledger.table.schema)).schema
+        self.result = FolderTable(spark, f"{folder}/table", schema, self.key)
+
+    @abstractmethod
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """Reduce a batch to ledger entries."""
+
+    @abstractmethod
+    def combine(self, entries: DataFrame) -> DataFrame:
+        """Compute result partitions from all of their ledger entries."""
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        self.refresh(self.ledger.record(self.summarize(rows), batch))
+
+    def refresh(self, keys: list[str]) -> None:
+        if keys:
+            self.result.replace(self.combine(self.ledger.table.read(keys)), covering=keys)
+
+    def read(self) -> DataFrame:
+        return self.result.read()
