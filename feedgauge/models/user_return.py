@@ -7,7 +7,7 @@ cutoff, and is then applied to the picture at the cutoff.
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +62,25 @@ def _picture(calendars: DataFrame, weeks_back: int) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     counts = ("active_days", "earlier_days", "sending_days", "receiving_days")
     plain = [F.col(name).cast("double") for name in ("active_days", "idle_days", "is_new")]
-    return array_to_vector(F.array(*map(F.log1p, counts), *plain))
+    return [*map(F.log1p, counts), *plain]
+
+
+def _fitted_probability(cases: DataFrame) -> Column:
+    """The model as a column expression; a constant where only one outcome was ever seen."""
+    users, returners = cases.selectExpr(
+        "coalesce(sum(count), 0)", "coalesce(sum(if(returned, count, 0)), 0)"
+    ).first()
+    if not 0 < returners < users:
+        return F.lit((returners + 1) / (users + 2))
+    training = cases.withColumns(
+        {"features": array_to_vector(F.array(_features())), "label": F.expr("double(returned)")}
+    )
+    model = LogisticRegression(weightCol="count", regParam=1 / users).fit(training)
+    terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), DECIMALS)
 
 
 def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
@@ -74,16 +89,5 @@ def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataF
     earlier = _picture(calendars, weeks_back=1).drop("user_id")
     # The features take few values, so the optimizer's many passes run over counts, not users.
     cases = materialize(earlier.groupBy(earlier.columns).count())
-    users, returners = cases.selectExpr(
-        "coalesce(sum(count), 0)", "coalesce(sum(if(returned, count, 0)), 0)"
-    ).first()
-    current = _picture(calendars, weeks_back=0)
-    probability = F.lit((returners + 1) / (users + 2))
-    if 0 < returners < users:
-        training = cases.withColumns({"features": _features(), "label": F.expr("double(returned)")})
-        model = LogisticRegression(weightCol="count", regParam=1 / users).fit(training)
-        current = model.transform(current.withColumn("features", _features()))
-        probability = F.round(vector_to_array("probability")[1], DECIMALS)
-    return current.select(
-        "user_id", "active_days", "returned", probability.alias("return_probability")
-    )
+    probability = _fitted_probability(cases).alias("return_probability")
+    return _picture(calendars, weeks_back=0).select("user_id", "active_days", "returned", probability)

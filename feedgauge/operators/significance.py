@@ -30,7 +30,9 @@ def with_welch_test(samples: DataFrame) -> DataFrame:
     defined = f"n_control > 1 AND n_treatment > 1 AND ({varies})"
     errors = {f"se2_{arm}": F.expr(f"if({defined}, var_{arm} / n_{arm}, NULL)") for arm in ARMS}
     statistics = {
-        "t_stat": F.expr("(mean_control - mean_treatment) / sqrt(se2_control + se2_treatment)"),
+        "t_stat": F.expr(
+            "try_divide(mean_control - mean_treatment, sqrt(se2_control + se2_treatment))"
+        ),
         "dof": F.expr(
             "try_divide(pow(se2_control + se2_treatment, 2),"
             " try_divide(pow(se2_control, 2), n_control - 1)"

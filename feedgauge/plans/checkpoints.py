@@ -4,8 +4,7 @@ import tempfile
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -52,7 +51,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_counted(frame: DataFrame) -> Counted:
-    """Like ``materialize``, counting the rows in the same pass."""
-    size = Observation()
-    stored = materialize(frame.observe(size, F.count("*").alias("rows")))
-    return Counted(stored, size.get["rows"])
+    stored = materialize(frame)
+    return Counted(stored, stored.count())

@@ -13,8 +13,20 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def entries(spark: SparkSession, location: str) -> list[str]:
+    """The names directly under a folder; none if it does not exist."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        return []
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
+
+
 def partition_values(spark: SparkSession, location: str, column: str) -> list[str]:
     """The values, as written, of the ``column=value`` folders directly under ``location``."""
-    filesystem, pattern = _resolve(spark, f"{location}/{column}=*")
-    folders = filesystem.globStatus(pattern) or []
-    return sorted(folder.getPath().getName().partition("=")[2] for folder in folders)
+    prefix = f"{column}="
+    return [name[len(prefix) :] for name in entries(spark, location) if name.startswith(prefix)]

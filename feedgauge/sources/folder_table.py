@@ -3,11 +3,11 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.sources.filesystem import partition_values
+from feedgauge.sources.filesystem import entries, exists, partition_values
 from feedgauge.sources.literals import empty_frame
 from feedgauge.sources.schemas import conform
 
@@ -35,6 +35,14 @@ class FolderTable:
     def partitions(self) -> list[str]:
         return partition_values(self.spark, self.path, self.key)
 
+    def partitions_with(self, subvalue: int) -> list[str]:
+        """The key values that have rows under one value of the subkey."""
+        return [
+            value
+            for value in self.partitions()
+            if exists(self.spark, f"{self._folder(value)}/{self.subkey}={subvalue}")
+        ]
+
     def read(self, keys: Iterable | None = None) -> DataFrame:
         """All rows, or those of some key values; the files of other values are not even listed."""
         wanted = set(self.partitions())
@@ -50,36 +58,32 @@ class FolderTable:
         """Append the rows whose ``identity`` is not yet in their partition."""
         if self.partitions():
             rows = rows.join(self.read(keys_in(rows, self.key)), list(identity), "left_anti")
-        self._writer(self._arranged(rows)).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, covering: Iterable = ()) -> list[str]:
-        """Replace the partitions that ``rows`` fall in, keep the others, and name their keys.
+    def replace(self, rows: DataFrame, covering: Iterable = ()) -> None:
+        """Replace the partitions that ``rows`` fall in and keep the others.
 
-        ``covering`` lists key values for which ``rows`` are the whole truth: one that has no rows
-        any more is emptied too.
+        ``covering`` lists key values for which ``rows`` are the whole truth. One that still has its
+        old files after the write has no rows any more, and is emptied.
         """
-        seen = Observation()
-        keys = F.collect_set(self.key).cast("array<string>").alias("keys")
-        writer = self._writer(self._arranged(rows).observe(seen, keys))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        written = sorted(seen.get["keys"])
-        if vacated := set(map(str, covering)).difference(written):
-            no_rows = empty_frame(self.spark, self.schema).drop(self.key)
-            for value in vacated.intersection(self.partitions()):
-                no_rows.write.mode("overwrite").parquet(self._folder(value))
-        return written
-
-    @property
-    def _partition_columns(self) -> list[str]:
-        return [self.key, self.subkey] if self.subkey else [self.key]
+        folders = map(self._folder, set(map(str, covering)).intersection(self.partitions()))
+        old_files = {folder: entries(self.spark, folder) for folder in folders}
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
+        for folder, files in old_files.items():
+            if entries(self.spark, folder) == files:
+                no_rows = empty_frame(self.spark, self.schema).drop(self.key)
+                no_rows.write.mode("overwrite").parquet(folder)
 
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.key}={value}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        return conform(rows, self.schema, self.path, exact=True).hint("rebalance", self.key)
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        ordered = rows.sortWithinPartitions(*self._partition_columns, *self.order_by)
-        return ordered.write.partitionBy(*self._partition_columns)
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        columns = [self.key, self.subkey] if self.subkey else [self.key]
+        return (
+            conform(rows, self.schema, self.path, exact=True)
+            .hint("rebalance", self.key)
+            .sortWithinPartitions(*columns, *self.order_by)
+            .write.partitionBy(*columns)
+        )

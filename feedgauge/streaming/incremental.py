@@ -25,7 +25,8 @@ class Ledger:
 
     def record(self, entries: DataFrame, batch: int) -> list[str]:
         """Store a batch's entries and name the key values they fall under."""
-        return self.table.replace(entries.withColumn("batch", F.lit(batch)))
+        self.table.replace(entries.withColumn("batch", F.lit(batch)))
+        return self.table.partitions_with(batch)
 
     def before(self, batch: int, keys: Iterable) -> DataFrame:
         """Entries of earlier batches; whatever a stopped attempt at ``batch`` wrote is ignored."""
