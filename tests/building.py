@@ -126,15 +126,19 @@ def odd_events(seed: int = 0) -> tuple[list[dict], list[dict]]:
     return feed + feed[30:120] + redelivered, messages + messages[:40]
 
 
-def odd_tables(folder: Path, seed: int = 0) -> str:
-    feed, messages = odd_events(seed)
+def odd_experiments() -> list[dict]:
+    """With one group on both sides, empty and degenerate groups, reversed and open dates."""
     week = ("2023-01-01", "2023-01-07")
     pairs = [(1, 2), (2, 1), (1, 1), (5, 1), (1, 5), (6, 1), (8, 9), (7, 1), (-1, 7)]
-    experiments = [experiment(number, *week, *pair) for number, pair in enumerate(pairs)] + [
+    return [experiment(number, *week, *pair) for number, pair in enumerate(pairs)] + [
         experiment(-1, "2023-01-07", "2021-01-01", 1, 2),
         experiment(20, "2022-12-30", "9999-12-31", 4, 3),
         experiment(21, "2023-01-11", "2023-01-11", 2, 0),
     ]
+
+
+def odd_tables(folder: Path, seed: int = 0) -> str:
+    feed, messages = odd_events(seed)
     runs = [
         {
             "run_id": 10 * day + attempt,
@@ -150,7 +154,7 @@ def odd_tables(folder: Path, seed: int = 0) -> str:
         folder,
         feed_actions=feed,
         message_actions=messages,
-        experiments=experiments,
+        experiments=odd_experiments(),
         etl_runs=runs,
         feed_export=odd_export(),
     )

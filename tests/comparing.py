@@ -1,12 +1,15 @@
 """Compare Spark results with DuckDB's, ignoring row order and the last digits of floats."""
 
 import math
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedgauge.jobs.shared_sql import LIKES, VIEWS
 from feedgauge.sources.schemas import TABLES
 
 
@@ -46,3 +49,13 @@ def assert_same_rows(found: DataFrame, expected: DataFrame) -> None:
 
 def assert_matches_sql(found: DataFrame, statement: str, source: str) -> None:
     assert_same_table(found.toArrow(), run_duckdb(statement, source))
+
+
+def group_units(source: str, start: date, end: date, group: int) -> pd.DataFrame:
+    """One traffic group's users with their likes, views and CTR over some dates."""
+    statement = f"""
+        SELECT user_id, {LIKES} AS likes, {VIEWS} AS views, likes / nullif(views, 0) AS ctr
+        FROM feed_actions
+        WHERE time::DATE BETWEEN '{start}' AND '{end}' AND exp_group = {group} AND user_id NOTNULL
+        GROUP BY user_id ORDER BY user_id"""
+    return run_duckdb(statement, source).to_pandas()
