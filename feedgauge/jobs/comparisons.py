@@ -22,6 +22,7 @@ from feedgauge.defaults import (
     TRAFFIC_GROUPS,
 )
 from feedgauge.operators import histograms, ratio_metrics, resampling, significance, validity
+from feedgauge.operators.breakdowns import segment_tests
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments, in_arm
 from feedgauge.operators.resampling import (
     AA_REPLICATES,
@@ -268,7 +269,7 @@ def ab_segment_tests(
 ) -> DataFrame:
     """Test the effect within each gender, age band and os, corrected for the number of tests."""
     experiments = Experiments.comparing(spark, start, end, [groups])
-    tests = ratio_metrics.segment_tests(read_feed(spark, source), experiments)
+    tests = segment_tests(read_feed(spark, source), experiments)
     return tests.select(*SLICE, *SIZES, "t_stat", "p_value", "p_adjusted")
 
 

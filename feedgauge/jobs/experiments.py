@@ -8,7 +8,15 @@ t is signed control minus treatment.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.ratios import SMOOTHING_VIEWS
-from feedgauge.operators import histograms, ratio_metrics, significance, validity
+from feedgauge.operators import (
+    breakdowns,
+    histograms,
+    ratio_metrics,
+    significance,
+    timelines,
+    validity,
+    variance_reduction,
+)
 from feedgauge.operators.experiments import GROUP, Experiments
 from feedgauge.operators.significance import SIZES
 from feedgauge.sources.tables import read_events, read_feed, scan_table
@@ -25,6 +33,10 @@ def _units(spark: SparkSession, source: str) -> tuple[DataFrame, Experiments]:
     return experiments.units(read_feed(spark, source)), experiments
 
 
+def _daily_units(spark: SparkSession, source: str) -> DataFrame:
+    return _experiments(spark, source).units(read_feed(spark, source), by=["event_date"])
+
+
 def user_ctr(spark: SparkSession, source: str) -> DataFrame:
     """Likes, views and CTR per experiment, group and user: the input of every test."""
     units, _ = _units(spark, source)
@@ -105,20 +117,36 @@ def ctr_lift_interval(spark: SparkSession, source: str) -> DataFrame:
 
 def ab_cumulative_by_day(spark: SparkSession, source: str) -> DataFrame:
     """How each experiment's linearized test would have read at the end of each of its days."""
-    daily = _experiments(spark, source).units(read_feed(spark, source), by=["event_date"])
-    return ratio_metrics.cumulative_linearized_ttest(daily)
+    return timelines.cumulative_linearized_ttest(_daily_units(spark, source))
+
+
+def sequential_test(spark: SparkSession, source: str, effect_size: float = 0.02) -> DataFrame:
+    """A daily test of the CTR difference that allows stopping early without more false alarms."""
+    return timelines.sequential_test(_daily_units(spark, source), effect_size)
+
+
+def novelty_effect(spark: SparkSession, source: str) -> DataFrame:
+    """The change in CTR by days since a user entered the experiment, to see if it wears off."""
+    return timelines.lift_by_exposure_day(_daily_units(spark, source))
+
+
+def capped_ctr_test(spark: SparkSession, source: str, quantile: float = 0.99) -> DataFrame:
+    """The linearized test with the heaviest users' weight capped, so that no bot decides it."""
+    units, experiments = _units(spark, source)
+    tests = variance_reduction.capped_ttest(units, experiments, quantile)
+    return experiments.complete(tests, zero=["capped_users", *SIZES])
 
 
 def preperiod_adjusted_test(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
     """The linearized test, sharpened with each user's behaviour in the days before the start."""
     experiments = _experiments(spark, source)
-    units = ratio_metrics.units_with_history(read_feed(spark, source), experiments, days)
-    return experiments.complete(ratio_metrics.preperiod_adjusted_ttest(units))
+    units = variance_reduction.units_with_history(read_feed(spark, source), experiments, days)
+    return experiments.complete(variance_reduction.preperiod_adjusted_ttest(units))
 
 
 def guardrail_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """T-tests on all six activity metrics, to catch side effects on feed volume and messaging."""
-    tests = ratio_metrics.guardrail_tests(*read_events(spark, source), _experiments(spark, source))
+    tests = breakdowns.guardrail_tests(*read_events(spark, source), _experiments(spark, source))
     return tests.drop("dof")
 
 

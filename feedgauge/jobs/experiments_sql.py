@@ -49,6 +49,35 @@ FROM buckets JOIN arms USING (experiment_id, exp_group)"""
 _LINEARIZED = """
 SELECT experiment_id, arm, likes - ctr_control * views AS value
 FROM arm_units JOIN ctrs USING (experiment_id)"""
+_UNITS_SO_FAR = f"""{EXPOSURES},
+units AS (
+    SELECT days.experiment_id, days.event_date, arm, user_id, {LIKES} AS likes, {VIEWS} AS views
+    FROM exposures JOIN arms USING (experiment_id, exp_group)
+    JOIN (SELECT DISTINCT experiment_id, event_date FROM exposures) AS days
+      ON days.experiment_id = exposures.experiment_id AND exposures.event_date <= days.event_date
+    GROUP BY ALL
+)"""
+
+
+def _lift(units: str, keys: str) -> str:
+    """Both arms' global CTR and the interval of their difference, per key."""
+    return f"""(
+    SELECT {keys}, max(own_ctr) FILTER (arm = 'control') AS ctr_control,
+           max(own_ctr) FILTER (arm = 'treatment') AS ctr_treatment,
+           ctr_treatment - ctr_control AS diff, diff / nullif(ctr_control, 0) AS lift,
+           if(count(variance) = 2, sqrt(sum(variance)), NULL) AS std_error,
+           diff - 1.959964 * std_error AS ci_low, diff + 1.959964 * std_error AS ci_high
+    FROM (
+        SELECT {keys}, arm, own_ctr,
+               count(*) / nullif(count(*) - 1, 0) * sum(pow(likes - own_ctr * views, 2))
+                   / pow(sum(views), 2) AS variance
+        FROM (
+            SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS own_ctr
+            FROM {units} WINDOW own AS (PARTITION BY {keys}, arm)
+        ) GROUP BY ALL
+    ) GROUP BY {keys}
+)"""
+
 
 USER_CTR = f"WITH {UNITS} SELECT * FROM units"
 
@@ -142,42 +171,66 @@ LEFT JOIN (
 """
 
 LIFT_INTERVAL = f"""
-WITH {UNITS},
-variances AS (
-    SELECT experiment_id, arm,
-           count(*) / nullif(count(*) - 1, 0)
-               * sum(pow(likes - if(arm = 'control', ctr_control, ctr_treatment) * views, 2))
-               / pow(sum(views), 2) AS variance
-    FROM arm_units JOIN ctrs USING (experiment_id) GROUP BY ALL
-),
-errors AS (
-    SELECT experiment_id, sqrt(sum(variance)) AS std_error
-    FROM variances GROUP BY ALL HAVING count(variance) = 2
-)
-SELECT experiment_id, ctr_control, ctr_treatment, ctr_treatment - ctr_control AS diff,
-       diff / nullif(ctr_control, 0) AS lift, std_error,
-       diff - 1.959964 * std_error AS ci_low, diff + 1.959964 * std_error AS ci_high
-FROM experiments LEFT JOIN ctrs USING (experiment_id) LEFT JOIN errors USING (experiment_id)
+WITH {UNITS}
+SELECT * FROM (SELECT experiment_id FROM experiments)
+LEFT JOIN {_lift("arm_units", _ID)} USING (experiment_id)
 """
 
-CUMULATIVE_LINEARIZED_TEST = f"""
+LIFT_BY_EXPOSURE_DAY = f"""
 WITH {EXPOSURES},
-units AS (
-    SELECT days.experiment_id, days.event_date, arm, user_id, {LIKES} AS likes, {VIEWS} AS views
+aged AS (
+    SELECT experiment_id, arm, {LIKES} AS likes, {VIEWS} AS views,
+           (event_date - min(event_date) OVER (PARTITION BY experiment_id, arm, user_id))::INT
+               AS exposure_day
     FROM exposures JOIN arms USING (experiment_id, exp_group)
-    JOIN (SELECT DISTINCT experiment_id, event_date FROM exposures) AS days
-      ON days.experiment_id = exposures.experiment_id AND exposures.event_date <= days.event_date
+    GROUP BY experiment_id, arm, user_id, event_date
+)
+SELECT * FROM {_lift("aged", "experiment_id, exposure_day")}
+"""
+
+SEQUENTIAL_TEST = f"""
+WITH {_UNITS_SO_FAR},
+looks AS (
+    SELECT *, nullif(std_error * std_error, 0) AS noise, 0.02 * 0.02 AS prior,
+           sqrt((noise + prior) / noise)
+               * exp(-prior * diff * diff / (2 * noise * (noise + prior))) AS single_p
+    FROM {_lift("units", "experiment_id, event_date")}
+)
+SELECT experiment_id, event_date, diff, std_error,
+       least(1, min(single_p) OVER (PARTITION BY experiment_id ORDER BY event_date)) AS p_value,
+       p_value <= 0.05 AS may_stop
+FROM looks
+"""
+
+CAPPED_LINEARIZED_TEST = f"""
+WITH {UNITS},
+caps AS (
+    SELECT experiment_id, view_cap, count(*) FILTER (views > view_cap) AS capped_users
+    FROM (SELECT *, quantile_disc(views, 0.99) OVER (PARTITION BY experiment_id) AS view_cap
+          FROM units)
     GROUP BY ALL
 ),
-ctrs AS (
-    SELECT experiment_id, event_date,
-           max(ctr) FILTER (arm = 'control') AS ctr_control,
-           max(ctr) FILTER (arm = 'treatment') AS ctr_treatment
-    FROM (
-        SELECT experiment_id, event_date, arm, sum(likes) / nullif(sum(views), 0) AS ctr
-        FROM units GROUP BY ALL
-    ) GROUP BY ALL
+capped AS (
+    SELECT experiment_id, arm, if(views > view_cap, ctr * view_cap, likes) AS likes,
+           least(views, view_cap) AS views
+    FROM arm_units JOIN caps USING (experiment_id)
 ),
+capped_ctrs AS {_lift("capped", _ID)},
+samples AS (
+    SELECT *, likes - ctr_control * views AS value
+    FROM capped JOIN capped_ctrs USING (experiment_id)
+)
+SELECT experiment_id, view_cap, coalesce(capped_users, 0) AS capped_users, {UNIT_COUNTS},
+       ctr_control, ctr_treatment, t_stat, p_value
+FROM experiments
+LEFT JOIN caps USING (experiment_id)
+LEFT JOIN capped_ctrs USING (experiment_id)
+LEFT JOIN {welch("FROM samples", _ID)} USING (experiment_id)
+"""
+
+CUMULATIVE_LINEARIZED_TEST = f"""
+WITH {_UNITS_SO_FAR},
+ctrs AS {_lift("units", "experiment_id, event_date")},
 samples AS (
     SELECT *, likes - ctr_control * views AS value
     FROM units JOIN ctrs USING (experiment_id, event_date)

@@ -112,6 +112,11 @@ def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return audience.retention_cohorts(read_feed(spark, source))
 
 
+def weekly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
+    """Each week's feed audience as new, retained and resurrected users, beside those who left."""
+    return audience.weekly_growth(read_feed(spark, source))
+
+
 def approx_active_users(
     spark: SparkSession, source: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:

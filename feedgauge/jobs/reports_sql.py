@@ -168,3 +168,19 @@ SELECT cohort_date, (event_date - cohort_date)::INT AS day_offset, cohort_users,
        count(DISTINCT user_id) AS active_users, active_users / cohort_users AS retention
 FROM feed JOIN members USING (user_id) GROUP BY cohort_date, day_offset, cohort_users
 """
+
+WEEKLY_GROWTH = f"""
+WITH {EVENTS},
+weeks AS (SELECT DISTINCT user_id, date_trunc('week', event_date)::DATE AS active FROM feed),
+states AS (
+    SELECT week_start, user_id, bool_or(active = week_start) AS now,
+           bool_or(active = week_start - 7) AS last_week, bool_or(active < week_start) AS ever
+    FROM (SELECT DISTINCT active AS week_start FROM weeks) JOIN weeks ON active <= week_start
+    GROUP BY ALL
+)
+SELECT week_start, count(*) FILTER (now) AS users, count(*) FILTER (NOT ever) AS new_users,
+       count(*) FILTER (now AND last_week) AS retained,
+       count(*) FILTER (now AND ever AND NOT last_week) AS resurrected,
+       count(*) FILTER (last_week AND NOT now) AS churned
+FROM states GROUP BY week_start
+"""

@@ -6,22 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import RUN_DATE
 from feedgauge.operators import sketches, slices
-from feedgauge.operators.filters import filter_date_range, filter_dates, filter_yesterday, signed_in
-from feedgauge.operators.profiles import user_profiles
+from feedgauge.operators.filters import filter_date_range, filter_dates, filter_yesterday
+from feedgauge.operators.profiles import sightings, user_profiles
 from feedgauge.plans.checkpoints import materialize
 from feedgauge.sources.catalog_table import create_table_if_absent
 from feedgauge.sources.schemas import SLICES
 from feedgauge.sources.tables import read_events, read_feed, read_messages, scan_table
+from feedgauge.streaming.profiles import KnownProfiles
 
 
-def daily_slices(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+def _stored_profiles(feed: DataFrame, messages: DataFrame, folder: str) -> DataFrame:
+    known = KnownProfiles(sightings(feed, messages), f"{folder}/{KnownProfiles.name}")
+    if not known.table.current_folder():
+        raise FileNotFoundError(f"stream_user_profiles has stored nothing in {folder}")
+    return known.read()
+
+
+def daily_slices(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, profiles: str | None = None
+) -> DataFrame:
     """Yesterday's slices over everyone who read, sent or received, without storing them.
 
-    A user counts once for every profile they have ever had; one without any drops out.
+    A user counts once for every profile they have ever had; one without any drops out. Profiles
+    come from the whole history or, far more cheaply, from ``profiles``: the output folder of
+    ``stream_user_profiles``.
     """
-    feed, messages = read_events(spark, source)
-    yesterday = [filter_yesterday(events, run_date) for events in (feed, messages)]
-    return slices.slices_by_profile(*yesterday, user_profiles(feed, messages))
+    events = read_events(spark, source)
+    known = _stored_profiles(*events, profiles) if profiles else user_profiles(*events)
+    return slices.slices_by_profile(*[filter_yesterday(rows, run_date) for rows in events], known)
 
 
 def daily_slices_load(
@@ -30,12 +42,13 @@ def daily_slices_load(
     run_date: date = RUN_DATE,
     table: str | None = None,
     location: str | None = None,
+    profiles: str | None = None,
 ) -> DataFrame:
-    """The daily load: store yesterday's slices in the slice table and return them.
+    """The daily load: store yesterday's ``daily_slices`` in the slice table and return them.
 
     The table is created if absent. Only yesterday is replaced, so the load is safe to retry.
     """
-    rows = daily_slices(spark, source, run_date)
+    rows = daily_slices(spark, source, run_date, profiles)
     target = create_table_if_absent(spark, table, SLICES, location)
     target.replace_date(run_date - timedelta(1), rows)
     return filter_yesterday(target.read(), run_date)
@@ -65,7 +78,7 @@ def slices_backfill(
     """
     feed, messages = read_events(spark, source)
     target = create_table_if_absent(spark, table, SLICES, location)
-    dates = signed_in(feed).select("event_date").union(signed_in(messages).select("event_date"))
+    dates = feed.select("event_date").union(messages.select("event_date"))
     present = {day for (day,) in filter_date_range(dates, start, end).distinct().collect()}
     missing = sorted(present - target.dates())
     profiles = user_profiles(feed, messages)

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.operators.experiments import FLAGGED_GROUP, Experiments
+from feedgauge.operators.profiles import sightings
 from feedgauge.plans.checkpoints import output_folder
 from feedgauge.sources.schemas import EVENT_TABLES
 from feedgauge.sources.tables import scan_table, stream_table
 from feedgauge.streaming import events, metrics
+from feedgauge.streaming.profiles import KnownProfiles
 from feedgauge.streaming.runner import run_stream
 
 
-def _maintain(
-    kind: type, stream: DataFrame, output: str | None, name: str, interval: str | None
-) -> DataFrame:
-    folder = output_folder(stream.sparkSession, output, name)
+def _maintain(kind: type, stream: DataFrame, output: str | None, interval: str | None) -> DataFrame:
+    folder = output_folder(stream.sparkSession, output, kind.name)
     table = kind(stream, folder)
     run_stream(stream, table.merge, folder, interval)
     return table.read()
@@ -36,7 +36,7 @@ def stream_daily_kpis(
     """Keep the daily report's seven KPIs current as feed events arrive."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("event_date", "user_id", "post_id", "action")
-    return _maintain(metrics.DailyKpis, rows, output, "live_kpis", interval).drop("last_batch")
+    return _maintain(metrics.DailyKpis, rows, output, interval).drop("last_batch")
 
 
 def stream_user_activity(
@@ -49,7 +49,7 @@ def stream_user_activity(
     """Keep each user's six daily metrics current from the feed and message streams."""
     streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
     rows = metrics.both_products(*streams, "receiver_id")
-    return _maintain(metrics.UserActivity, rows, output, "live_activity", interval)
+    return _maintain(metrics.UserActivity, rows, output, interval)
 
 
 def stream_hourly_slices(
@@ -62,7 +62,7 @@ def stream_hourly_slices(
     """Keep hourly slices current, so that nobody has to wait for the next day's load."""
     streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
     rows = metrics.both_products(*streams, "time", *DIMENSIONS)
-    return _maintain(metrics.HourlySlices, rows, output, "live_slices", interval).drop("event_date")
+    return _maintain(metrics.HourlySlices, rows, output, interval).drop("event_date")
 
 
 def stream_experiment_monitor(
@@ -76,7 +76,7 @@ def stream_experiment_monitor(
     experiments = Experiments.from_table(scan_table(spark, source, "experiments"))
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = experiments.exposures(feed).select(*FLAGGED_GROUP, "user_id", "action")
-    return _maintain(metrics.ExperimentMonitor, rows, output, "live_experiments", interval)
+    return _maintain(metrics.ExperimentMonitor, rows, output, interval)
 
 
 def stream_ctr_alerts(
@@ -89,7 +89,7 @@ def stream_ctr_alerts(
     """Watch feed CTR over a sliding hour, and store an alert for delivery when likes dry up."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("user_id", "time", "action")
-    return _maintain(metrics.CtrWindows, rows, output, "live_ctr", interval).drop("event_date")
+    return _maintain(metrics.CtrWindows, rows, output, interval).drop("event_date")
 
 
 def stream_feed_dedup(
@@ -101,7 +101,7 @@ def stream_feed_dedup(
 ) -> DataFrame:
     """Store each feed event once, however often it is delivered. Signed-out rows are kept."""
     rows = stream_table(spark, source, "feed_actions", files_per_batch).drop("loaded_at")
-    stored = _maintain(events.DistinctEvents, rows, output, "distinct_events", interval)
+    stored = _maintain(events.DistinctEvents, rows, output, interval)
     return stored.drop("event_date")
 
 
@@ -115,7 +115,7 @@ def stream_like_attribution(
     """Tie each like to the view that led to it, which gives the time from view to like."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("user_id", "post_id", "time", "action")
-    matches = _maintain(events.LikeAttribution, rows, output, "attributed_likes", interval)
+    matches = _maintain(events.LikeAttribution, rows, output, interval)
     return matches.drop("event_date")
 
 
@@ -129,4 +129,17 @@ def stream_feed_sessions(
     """Group each user's feed events into visits, with the views and likes of each."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("user_id", "time", "action")
-    return _maintain(events.FeedSessions, rows, output, "sessions", interval).drop("end_date")
+    return _maintain(events.FeedSessions, rows, output, interval).drop("end_date")
+
+
+def stream_user_profiles(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Keep every user's profiles current, so that the daily load can skip the history."""
+    streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
+    rows = sightings(*streams).select("user_id", *DIMENSIONS, "in_feed")
+    return _maintain(KnownProfiles, rows, output, interval)

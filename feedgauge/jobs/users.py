@@ -58,6 +58,11 @@ def message_stats_daily(spark: SparkSession, source: str) -> DataFrame:
     return activity.message_stats(read_messages(spark, source))
 
 
+def sender_stats_daily(spark: SparkSession, source: str) -> DataFrame:
+    """``message_stats_daily`` for senders only; users who merely received that day are absent."""
+    return activity.sender_stats(read_messages(spark, source))
+
+
 def activity_preview(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, rows: int = 5
 ) -> DataFrame:
@@ -66,6 +71,17 @@ def activity_preview(
     return activity.sender_stats(yesterday, by=()).orderBy("user_id").limit(rows)
 
 
+def user_activity_daily(spark: SparkSession, source: str) -> DataFrame:
+    """The six daily metrics of everyone who read the feed, sent or received."""
+    return activity.activity_any(*read_events(spark, source)).drop("feed_rows")
+
+
+def user_activity_both(spark: SparkSession, source: str) -> DataFrame:
+    """The six daily metrics of the users who both read the feed and sent a message that day."""
+    both = activity.activity_both(*read_events(spark, source))
+    return both.select("event_date", "user_id", *activity.METRICS)
+
+
 def user_activity_profiled(spark: SparkSession, source: str) -> DataFrame:
     """The per-user daily metrics behind the slices, once for each of the user's profiles."""
     feed, messages = read_events(spark, source)

@@ -84,6 +84,8 @@ FROM messages WHERE user_id NOT IN (SELECT user_id FROM feed) GROUP BY user_id
 
 DAILY_MESSAGE_STATS = f"WITH {EVENTS} SELECT * FROM {message_stats('messages', 'event_date')}"
 
+DAILY_SENDER_STATS = f"{DAILY_MESSAGE_STATS} WHERE messages_sent > 0"
+
 SENDER_PREVIEW = f"""
 SELECT * EXCLUDE (event_date) FROM ({DAILY_MESSAGE_STATS})
 WHERE event_date = DATE '2023-01-14' AND messages_sent > 0 ORDER BY user_id LIMIT 5
@@ -91,6 +93,10 @@ WHERE event_date = DATE '2023-01-14' AND messages_sent > 0 ORDER BY user_id LIMI
 
 USER_ACTIVITY = f"WITH {EVENTS} SELECT * FROM {activity()}"
 
+ACTIVITY_IN_BOTH_PRODUCTS = f"""
+{USER_ACTIVITY} SEMI JOIN feed USING (event_date, user_id) WHERE messages_sent > 0
+"""
+
 PROFILED_ACTIVITY = f"""
 WITH {EVENTS}
 SELECT event_date, user_id, gender, age, os, {", ".join(METRICS)}

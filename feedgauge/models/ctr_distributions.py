@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.actions import totals
 from feedgauge.operators.experiments import outcome_cells
 from feedgauge.plans.checkpoints import materialize
 
@@ -149,6 +150,6 @@ def fit_binomial_mixture(units: DataFrame) -> DataFrame:
         cells.join(fitted, "exp_group")
         .withColumns(joint)
         .groupBy(fitted.columns)
-        .agg(F.sum("users").alias("users"), F.sum(F.col("users") * marginal).alias("log_likelihood"))
+        .agg(*totals("users"), F.sum(F.col("users") * marginal).alias("log_likelihood"))
         .select("exp_group", "users", "low_ctr", "high_ctr", "high_share", "log_likelihood")
     )

@@ -31,13 +31,15 @@ _CELL = ["gender", "age", "hour"]
 def _hourly_grid(feed: DataFrame, cutoff: date) -> DataFrame:
     """Views per cell and ``day`` since the cutoff, with zeros filled in."""
     views = filter_date_range(signed_in(feed).where(is_view()), None, cutoff + timedelta(WEEK - 1))
+    day = F.datediff("event_date", date_literal(cutoff))
     counts = materialize(
         with_labels(views)
-        .withColumns({"day": F.datediff("event_date", date_literal(cutoff)), "hour": F.hour("time")})
+        .withColumns({"day": day, "hour": F.hour("time")})
         .groupBy("day", *_CELL)
         .agg(F.count("*").alias("views"))
     )
-    cells = counts.select("day").union(numbers(feed.sparkSession, "day", -WEEK, WEEK - 1)).distinct()
+    two_weeks = numbers(feed.sparkSession, "day", -WEEK, WEEK - 1)
+    cells = counts.select("day").union(two_weeks).distinct()
     for name, values in zip(_CELL, (GENDERS, AGE_BANDS, range(24))):
         cells = for_each(cells, name, values)
     filled = counts.unionByName(cells, allowMissingColumns=True).repartition("day")
@@ -67,7 +69,7 @@ def forecast_hourly_views(feed: DataFrame, cutoff: date) -> DataFrame:
         _hourly_grid(feed, cutoff)
         .withColumn("total", past_total)
         .withColumn("weight", weight)
-        .withColumn("forecast", F.coalesce(weekday_total * share, F.lit(0.0)))
+        .withColumn("forecast", F.coalesce(F.round(weekday_total * share, 4), F.lit(0.0)))
         .withColumn("views_week_ago", week_ago)
         .where(F.col("day") >= 0)
         .withColumn("hour_start", at_hour(F.date_add(date_literal(cutoff), "day"), "hour"))

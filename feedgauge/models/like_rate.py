@@ -4,8 +4,10 @@ A regression on attributes gives every user their own prior, and the spread of u
 priors says how far one user's record should be trusted over it.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from feedgauge.functions.actions import count_actions
 from feedgauge.functions.dates import date_literal
 from feedgauge.functions.labels import DIMENSIONS
-from feedgauge.functions.ratios import SMOOTHING_VIEWS, smooth
+from feedgauge.functions.ratios import SMOOTHING_VIEWS, ratio, smooth
 from feedgauge.models.ctr_distributions import ALPHA_RANGE, PRIOR_RANGE
 from feedgauge.operators.filters import filter_date_range, signed_in
 from feedgauge.operators.profiles import with_labels
@@ -24,10 +26,10 @@ HORIZON_DAYS = 7
 HASHED_FEATURES = 256
 # A user's weight in the fits levels off around this many views, so no account can dominate.
 WEIGHT_VIEWS = 20
-# The ridge penalty, as the number of full-weight users who vouch that a label has no effect.
+# The ridge penalty, in full-weight users, which keeps a rare label from having a large effect.
 RIDGE_USERS = 10
-# Predictions are cut to this many decimals, below which the order of summation shows.
-DECIMALS = 9
+# Fitted values are cut to this many decimals, so that the order of summation leaves no trace.
+DECIMALS = 6
 
 
 def _user_records(feed: DataFrame, cutoff: date) -> DataFrame:
@@ -49,51 +51,53 @@ def _user_records(feed: DataFrame, cutoff: date) -> DataFrame:
     return users.select("*", *[f"latest.{name}" for name in DIMENSIONS]).drop("latest")
 
 
-def _with_prior(users: DataFrame) -> DataFrame:
-    rated = users.where(F.col("views") > 0)
-    total_weight = rated.agg(F.sum("weight")).first()[0]
+def _fit_prior(cells: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Regress CTR on the labels; the result adds a ``prior`` to any frame that has them."""
+    total_weight = cells.agg(F.sum("weight")).first()[0]
     if not total_weight:
-        return users.withColumn("prior", F.lit(PRIOR_RANGE[0]))
+        return lambda labelled: labelled.withColumn("prior", F.lit(PRIOR_RANGE[0]))
     hasher = FeatureHasher(
         inputCols=list(DIMENSIONS), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    model = LinearRegression(
+    regression = LinearRegression(
         labelCol="ctr",
         weightCol="weight",
         solver="normal",
         standardization=False,
         regParam=RIDGE_USERS / total_weight,
-    ).fit(hasher.transform(rated))
-    prior = F.greatest(F.lit(PRIOR_RANGE[0]), F.least("prediction", F.lit(PRIOR_RANGE[1])))
-    return model.transform(hasher.transform(users)).withColumn("prior", prior)
+    )
+    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    lowest, highest = map(F.lit, PRIOR_RANGE)
+    prior = F.round(F.greatest(lowest, F.least("prediction", highest)), DECIMALS)
+    return lambda labelled: model.transform(labelled).withColumn("prior", prior)
 
 
-def _prior_strength(users: DataFrame) -> float:
+def _prior_strength(cells: DataFrame) -> float:
     """The beta prior's strength, from how much two views of one user agree beyond chance."""
     pair_products = "pow(hits - prior * views, 2) - hits * (1 - 2 * prior) - views * prior * prior"
-    per_pair = f"({pair_products}) / views / (views - 1)"
-    weight = f"pow((views - 1) / (views + {WEIGHT_VIEWS}), 2)"
-    correlation = (
-        users.where(F.col("views") > 1)
-        .selectExpr(f"try_divide(sum({weight} * {per_pair}), sum({weight} * prior * (1 - prior)))")
-        .first()[0]
-    )
+    per_pair = f"try_divide({pair_products}, views * (views - 1D))"
+    weight = f"users * pow((views - 1) / (views + {WEIGHT_VIEWS}), 2)"
+    correlation = cells.selectExpr(
+        f"try_divide(sum({weight} * {per_pair}), sum({weight} * prior * (1 - prior)))"
+    ).first()[0]
     if correlation is None:
         return SMOOTHING_VIEWS
     weakest, strongest = ALPHA_RANGE
-    return max(weakest, 1 / max(correlation, 1 / (strongest + 1)) - 1)
+    return round(max(weakest, 1 / max(correlation, 1 / (strongest + 1)) - 1), DECIMALS)
 
 
 def predict_like_rates(feed: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the rows before ``cutoff``; the week after is only counted, for scoring."""
-    users = (
-        materialize(_user_records(feed, cutoff))
-        .withColumn("hits", F.least("likes", "views"))
-        .withColumn("ctr", F.try_divide("hits", "views"))
-        .withColumn("weight", F.expr(f"views / (views + {WEIGHT_VIEWS})"))
+    users = materialize(_user_records(feed, cutoff)).withColumn("hits", F.least("likes", "views"))
+    cells = materialize(
+        users.where(F.col("views") > 0)
+        .groupBy(*DIMENSIONS, "hits", "views")
+        .agg(F.count("*").alias("users"))
+        .withColumn("ctr", ratio("hits", "views"))
+        .withColumn("weight", F.expr(f"users * views / (views + {WEIGHT_VIEWS})"))
     )
-    users = _with_prior(users)
-    predicted = F.round(smooth("hits", "views", "prior", _prior_strength(users)), DECIMALS)
-    return users.select(
+    with_prior = _fit_prior(cells)
+    predicted = smooth("hits", "views", "prior", _prior_strength(with_prior(cells)))
+    return with_prior(users).select(
         "user_id", "likes", "views", "later_likes", "later_views", predicted.alias("predicted_ctr")
     )

@@ -16,8 +16,8 @@ from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments
 from feedgauge.operators.moments import Moments
 from feedgauge.operators.profiles import with_labels
-from feedgauge.operators.ratio_metrics import units_with_history
 from feedgauge.operators.significance import SIZES, welch_ttest
+from feedgauge.operators.variance_reduction import units_with_history
 from feedgauge.plans.checkpoints import materialize
 
 HISTORY_DAYS = 14
@@ -94,11 +94,12 @@ def _fold_coefficients(examples: DataFrame) -> DataFrame:
         return pd.DataFrame(fits)
 
     weight = f"views / (views + {WEIGHT_VIEWS})"
+    products = [F.expr(f"sum({weight} * {x}) AS {name}") for name, x in moments.terms().items()]
     return (
         examples.where("views > 0")
         .withColumn("ctr", F.expr("least(1, likes / views)"))
         .groupBy(*EXPERIMENT, "arm", "fold")
-        .agg(*[F.expr(f"sum({weight} * {term}) AS {name}") for name, term in moments.terms().items()])
+        .agg(*products)
         .groupBy(*EXPERIMENT)
         .applyInPandas(
             solve, "experiment_id long, fold int, baseline array<double>, effect array<double>"

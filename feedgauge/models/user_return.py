@@ -17,8 +17,8 @@ from feedgauge.plans.checkpoints import materialize
 
 WEEK = 7
 LOOKBACK_DAYS = 14
-# Probabilities are cut to this many decimals, below which the order of summation shows.
-DECIMALS = 7
+# Coefficients are cut to this many decimals, so that the order of summation leaves no trace.
+DECIMALS = 4
 
 
 def _calendars(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
@@ -43,7 +43,7 @@ def _calendars(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _picture(calendars: DataFrame, weeks_back: int) -> DataFrame:
-    """What was known of each feed user ``weeks_back`` weeks before the cutoff, and what followed."""
+    """What was known of each feed user some weeks before the cutoff, and what followed."""
     now = (weeks_back + 1) * WEEK
 
     def days(mask: str, start: int, length: int) -> str:
@@ -79,15 +79,17 @@ def _fitted_probability(cases: DataFrame) -> Column:
         {"features": array_to_vector(F.array(_features())), "label": F.expr("double(returned)")}
     )
     model = LogisticRegression(weightCol="count", regParam=1 / users).fit(training)
-    terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
-    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), DECIMALS)
+    weights = [round(float(weight), DECIMALS) for weight in (model.intercept, *model.coefficients)]
+    score = sum(feature * weight for feature, weight in zip([F.lit(1), *_features()], weights))
+    return 1 / (1 + F.exp(-score))
 
 
 def predict_returns(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
-    """A ``return_probability`` from the rows before ``cutoff``, beside whether the user returned."""
+    """A ``return_probability`` from the rows before ``cutoff``, beside the actual outcome."""
     calendars = materialize(_calendars(feed, messages, cutoff))
     earlier = _picture(calendars, weeks_back=1).drop("user_id")
     # The features take few values, so the optimizer's many passes run over counts, not users.
     cases = materialize(earlier.groupBy(earlier.columns).count())
     probability = _fitted_probability(cases).alias("return_probability")
-    return _picture(calendars, weeks_back=0).select("user_id", "active_days", "returned", probability)
+    current = _picture(calendars, weeks_back=0)
+    return current.select("user_id", "active_days", "returned", probability)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import totals
+from feedgauge.functions.dates import week_start
 from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.functions.ratios import ratio
 from feedgauge.operators.filters import signed_in
 from feedgauge.operators.profiles import with_labels
 from feedgauge.operators.ranking import top_per_group
+from feedgauge.sources.literals import for_each
 
 WINDOW_DAYS = {"dau": 1, "wau": 7, "mau": 28}
 LONGEST_WINDOW = max(WINDOW_DAYS.values())
@@ -67,6 +69,35 @@ def retention_cohorts(feed: DataFrame) -> DataFrame:
     ).withColumn("retention", ratio("active_users", "cohort_users"))
 
 
+def weekly_growth(feed: DataFrame) -> DataFrame:
+    """Split each active week's users into new, retained and resurrected, and count the churned."""
+    weeks = signed_in(feed).select("user_id", week_start("event_date").alias("week_start"))
+    history = Window.partitionBy("user_id").orderBy("week_start")
+    away = F.datediff("week_start", F.lag("week_start").over(history))
+    counts = (
+        weeks.distinct()
+        .withColumn("away", away)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if(F.isnull("away")).alias("new_users"),
+            F.count_if(F.col("away") == 7).alias("retained"),
+            F.count_if(F.col("away") > 7).alias("resurrected"),
+        )
+    )
+    classes = ("users", "new_users", "retained", "resurrected")
+    is_this_week = F.col("days_later") == 0
+    return (
+        for_each(counts, "days_later", [0, 7])
+        .groupBy(F.date_add("week_start", "days_later").alias("week_start"))
+        .agg(
+            *[F.max(F.when(is_this_week, F.col(name))).alias(name) for name in classes],
+            F.expr("sum(if(days_later = 0, -retained, users)) AS churned"),
+        )
+        .where(F.isnotnull("users"))
+    )
+
+
 def biggest_movers(feed: DataFrame, places: int) -> DataFrame:
     """Per date, the label triples whose active users changed most against a week before."""
     segments = (

@@ -80,7 +80,7 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
 def conversation_clusters(messages: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
     """Every sender and receiver with their cluster, its size and their number of direct links."""
     ends = ["user_id", "receiver_id"]
-    both_ways = F.expr("count_if(user_id < receiver_id) > 0 AND count_if(user_id > receiver_id) > 0")
+    both_ways = F.expr("any(user_id < receiver_id) AND any(user_id > receiver_id)")
     pairs = materialize(
         messages.dropna("all", subset=ends)
         .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))

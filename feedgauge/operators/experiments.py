@@ -100,10 +100,10 @@ class Experiments:
             "year", F.explode(F.sequence(F.year(opens), F.year("end_date")))
         )
         most_years = self.last_date.year - self.first_date.year + lead_days // 365 + 2
-        day = F.col("event_date")
+        day, first_day = F.col("event_date"), days_before(self.first_date, lead_days)
         return (
             signed_in(events)
-            .where(day.between(days_before(self.first_date, lead_days), date_literal(self.last_date)))
+            .where(day.between(first_day, date_literal(self.last_date)))
             .withColumn("year", F.year(day))
             .join(self.small(years, most_years), "year")
             .where(day.between(opens, F.col("end_date")))

@@ -78,7 +78,8 @@ def daily_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def segment_kpis(feed: DataFrame) -> DataFrame:
     """The daily KPIs of every slice; a row counts under its own labels."""
-    return kpis_from_summary(by_dimension(kpi_summary(with_labels(feed), DIMENSIONS)), SLICE)
+    summary = kpi_summary(with_labels(feed), DIMENSIONS).repartition("event_date", "id")
+    return kpis_from_summary(by_dimension(summary), SLICE)
 
 
 def as_series(wide: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -102,8 +103,9 @@ def kpi_report(feed: DataFrame, run_date: date, by: Sequence[str] = ()) -> DataF
     """Yesterday's KPIs with their ``_dod`` and ``_wow`` changes. Only three dates are read."""
     days_ago = {"now": 1, "dod": 2, "wow": 8}
     daily = daily_kpis(filter_days_ago(feed, run_date, *days_ago.values()), by)
+    day, figures = F.col("event_date"), F.struct(*KPIS)
     on_date = [
-        F.max(F.when(F.col("event_date") == days_before(run_date, days), F.struct(*KPIS))).alias(name)
+        F.max(F.when(day == days_before(run_date, days), figures)).alias(name)
         for name, days in days_ago.items()
     ]
     changes = [

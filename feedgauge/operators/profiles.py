@@ -7,7 +7,9 @@ greater triple wins, comparing by code point with a null os lowest.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedgauge.functions.actions import count_actions, totals
 from feedgauge.functions.labels import DIMENSIONS, OLD_FROM, age_band, gender_label
+from feedgauge.operators.activity import METRICS, message_stats
 from feedgauge.operators.filters import signed_in
 
 
@@ -26,17 +28,30 @@ def sightings(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return with_labels(signed_in(from_feed.unionByName(from_messages)))
 
 
-def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each user's distinct profiles in the feed or, if they never used it, in their messages."""
-    seen = sightings(feed, messages).select("user_id", *DIMENSIONS, "in_feed").distinct()
-    source = F.when(F.col("in_feed"), "feed").otherwise("message")
+def distinct_profiles(seen: DataFrame) -> DataFrame:
+    """Each user's distinct profiles in the feed or, if they never used it, in their messages.
+
+    Applied to its own result and further sightings, it gives the result for all of them.
+    """
     return (
-        seen.withColumn("is_reader", F.max("in_feed").over(Window.partitionBy("user_id")))
+        seen.select("user_id", *DIMENSIONS, "in_feed")
+        .distinct()
+        .withColumn("is_reader", F.max("in_feed").over(Window.partitionBy("user_id")))
         .where(F.col("in_feed") == F.col("is_reader"))
-        .select("user_id", *DIMENSIONS, source.alias("source"))
+        .drop("is_reader")
     )
 
 
+def with_source(profiles: DataFrame) -> DataFrame:
+    source = F.when(F.col("in_feed"), "feed").otherwise("message")
+    return profiles.withColumn("source", source).drop("in_feed")
+
+
+def user_profiles(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """``distinct_profiles`` over all events, each with the ``source`` it was taken from."""
+    return with_source(distinct_profiles(sightings(feed, messages)))
+
+
 def profiles_by_arrival(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Every profile with the period in which ``user_profiles`` would have returned it.
 
@@ -58,20 +73,29 @@ def attach_profiles(activity: DataFrame, profiles: DataFrame) -> DataFrame:
     return activity.join(profiles, "user_id", "left")
 
 
-def attach_profile_as_of(activity: DataFrame, seen: DataFrame) -> DataFrame:
-    """Give each daily activity row the user's latest profile on or before that date.
+def activity_with_profile_as_of(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each user's six daily metrics with their latest profile on or before that date.
 
-    Rows of users not yet seen are dropped. Sightings are first cut to one per user, date and
+    Users not yet seen by then are dropped. Events are first cut to one row per user, date and
     profile, so the window over a user grows with their days and not with their events.
     """
-    daily = seen.groupBy("user_id", "event_date", *DIMENSIONS).agg(F.max("time").alias("time"))
-    marks = daily.select("user_id", "event_date", F.struct("time", *DIMENSIONS).alias("mark"))
+    day = ["user_id", "event_date"]
+    last_time = F.max("time").alias("time")
+    reading, writing = (
+        with_labels(signed_in(events)).groupBy(*day, *DIMENSIONS).agg(last_time, *counts)
+        for events, counts in ((feed, count_actions()), (messages, []))
+    )
+    sighting = F.when(F.isnotnull("time"), F.struct("time", *DIMENSIONS))
     so_far = Window.partitionBy("user_id").orderBy("event_date")
     return (
-        activity.unionByName(marks, allowMissingColumns=True)
-        .withColumn("latest", F.max("mark").over(so_far))
-        .where(F.isnull("mark") & F.isnotnull("latest"))
-        .select(*activity.columns, *[f"latest.{name}" for name in DIMENSIONS])
+        reading.unionByName(writing, allowMissingColumns=True)
+        .unionByName(message_stats(messages), allowMissingColumns=True)
+        .repartition("user_id")
+        .groupBy(day)
+        .agg(F.max(sighting).alias("latest"), *totals(*METRICS))
+        .withColumn("latest", F.max("latest").over(so_far))
+        .where(F.isnotnull("latest"))
+        .select(*day, *[f"latest.{name}" for name in DIMENSIONS], *METRICS)
     )
 
 

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import is_like, is_view, totals
+from feedgauge.functions.actions import totals
 from feedgauge.functions.hashing import hash_bucket
-from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.functions.ratios import SMOOTHING_VIEWS, ratio, smooth
-from feedgauge.operators.activity import MESSAGE_METRICS, METRICS, message_stats
 from feedgauge.operators.experiments import (
     ARMS,
     EXPERIMENT,
@@ -18,16 +16,8 @@ from feedgauge.operators.experiments import (
     Experiments,
     in_arm,
 )
-from feedgauge.operators.moments import Moments, Weights, daily_increments
-from feedgauge.operators.profiles import with_labels
-from feedgauge.operators.significance import (
-    SIZES,
-    mann_whitney,
-    welch_ttest,
-    with_adjusted_p,
-    with_welch_test,
-)
-from feedgauge.operators.slices import SLICE, by_dimension
+from feedgauge.operators.moments import Moments, Weights
+from feedgauge.operators.significance import SIZES, mann_whitney, welch_ttest, with_welch_test
 from feedgauge.sources.literals import for_each
 
 BUCKETS = 50
@@ -48,7 +38,7 @@ def sample_of(arm: str, moments: Moments, weights: Weights) -> dict[str, Column]
     }
 
 
-def _per_arm(*moments: Moments) -> list[Column]:
+def sums_per_arm(*moments: Moments) -> list[Column]:
     """Each arm's sums. Different moments of one arm share their count, which is taken once."""
     terms = {}
     for part in moments:
@@ -137,7 +127,7 @@ def smoothed_ttest(
     sums = (
         with_smoothing_parts(units, alpha)
         .groupBy(*EXPERIMENT)
-        .agg(*_per_arm(ACTIONS, SMOOTHING_PARTS), *SMOOTHING_PARTS.sums())
+        .agg(*sums_per_arm(ACTIONS, SMOOTHING_PARTS), *SMOOTHING_PARTS.sums())
     )
     populations = for_each(experiments.complete(sums), "population", ["own", "pooled"])
     chosen = {
@@ -149,7 +139,7 @@ def smoothed_ttest(
 
 
 def linearize(units: DataFrame, experiments: Experiments) -> DataFrame:
-    """Add ``linearized_likes``: likes beyond what the control CTR predicts (Budylin et al. 2018)."""
+    """Add ``linearized_likes``: likes less what the control CTR predicts (Budylin et al. 2018)."""
     return attach_group_ratio(units, experiments).withColumn(
         "linearized_likes", F.expr("likes - control_ctr * views")
     )
@@ -163,40 +153,28 @@ def linearized_samples(sums: DataFrame) -> DataFrame:
     return with_arm_ctrs(sums).withColumns(columns)
 
 
-def _linearized_result(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def linearized_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     tested = with_welch_test(linearized_samples(sums))
     return tested.select(*keys, *SIZES, "ctr_control", "ctr_treatment", "t_stat", "p_value")
 
 
 def linearized_ttest(units: DataFrame, by: Sequence[str] = EXPERIMENT) -> DataFrame:
     """The Welch test on linearized likes, over all units, in one pass."""
-    return _linearized_result(units.groupBy(*by).agg(*_per_arm(ACTIONS)), by)
-
+    return linearized_from_sums(units.groupBy(*by).agg(*sums_per_arm(ACTIONS)), by)
 
-def cumulative_linearized_ttest(daily_units: DataFrame) -> DataFrame:
-    """The linearized test as of the end of each date, from units split by ``event_date``."""
-    keys = [*EXPERIMENT, "event_date"]
-    arms = [ACTIONS.of(arm) for arm in ARMS]
-    steps = daily_increments(daily_units, arms, unit=[*GROUP, "user_id"], by=EXPERIMENT)
-    so_far = Window.partitionBy(*EXPERIMENT).orderBy("event_date")
-    sums = {name: F.sum(name).over(so_far) for name in steps.columns if name not in keys}
-    return _linearized_result(steps.withColumns(sums), keys)
-
-
-def lift_interval(units: DataFrame, by: Sequence[str] = EXPERIMENT) -> DataFrame:
-    """The change in global CTR with a 95% interval by the delta method (Deng et al. 2018)."""
 
+def lift_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     def ctr_variance(arm: str) -> Column:
-        sums = ACTIONS.of(arm)
-        residuals = sums.variance({"likes": "1", "views": f"-ctr_{arm}"})
-        return ratio(sums.count() * residuals, F.pow(sums.name("views"), 2))
+        moments = ACTIONS.of(arm)
+        residuals = moments.variance({"likes": "1", "views": f"-ctr_{arm}"})
+        return ratio(moments.count() * residuals, F.pow(moments.name("views"), 2))
 
     diff, margin = F.col("diff"), Z_95 * F.col("std_error")
     return (
-        with_arm_ctrs(units.groupBy(*by).agg(*_per_arm(ACTIONS)))
+        with_arm_ctrs(sums)
         .withColumn("diff", F.expr("ctr_treatment - ctr_control"))
         .select(
-            *by,
+            *keys,
             "ctr_control",
             "ctr_treatment",
             diff,
@@ -207,6 +185,11 @@ def lift_interval(units: DataFrame, by: Sequence[str] = EXPERIMENT) -> DataFrame
     )
 
 
+def lift_interval(units: DataFrame, by: Sequence[str] = EXPERIMENT) -> DataFrame:
+    """The change in global CTR with a 95% interval by the delta method (Deng et al. 2018)."""
+    return lift_from_sums(units.groupBy(*by).agg(*sums_per_arm(ACTIONS)), by)
+
+
 def bucket_ratio(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Hash each group's units into buckets and give each bucket's ratio of sums."""
     return (
@@ -226,81 +209,3 @@ def bucket_tests(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
         *EXPERIMENT, "u_stat", F.col("p_value").alias("p_mann_whitney")
     )
     return welch.join(ranks, "experiment_id")
-
-
-def segment_tests(feed: DataFrame, experiments: Experiments) -> DataFrame:
-    """The Welch test on user CTR within every slice, adjusted for the number of slices."""
-    units = (
-        by_dimension(experiments.units(with_labels(feed), DIMENSIONS))
-        .groupBy(*FLAGGED_GROUP, "user_id", *SLICE)
-        .agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
-    )
-    return with_adjusted_p(welch_ttest(units, "ctr", [*EXPERIMENT, *SLICE]))
-
-
-def guardrail_tests(feed: DataFrame, messages: DataFrame, experiments: Experiments) -> DataFrame:
-    """The Welch test on each of the six activity metrics, for every experiment."""
-    messaging = message_stats(experiments.during(messages), by=EXPERIMENT)
-    values = (
-        experiments.units(feed)
-        .join(messaging, [*EXPERIMENT, "user_id"], "left")
-        .fillna(0, list(MESSAGE_METRICS))
-        .unpivot(list(FLAGGED_GROUP), list(METRICS), "metric", "value")
-    )
-    keys = [*EXPERIMENT, "metric"]
-    tests = experiments.small(welch_ttest(values, "value", keys), len(METRICS))
-    every = for_each(experiments.table.select(*EXPERIMENT), "metric", METRICS)
-    return every.join(tests, keys, "left").fillna(0, list(SIZES))
-
-
-def units_with_history(feed: DataFrame, experiments: Experiments, days: int) -> DataFrame:
-    """Units with the ``past_likes`` and ``past_views`` of their user, in any group, before the start.
-
-    Both periods and both arms are counted in one aggregation per user, so there is no join.
-    """
-    started = F.expr("event_date >= start_date")
-    periods = {"past": ~started} | {
-        arm: started & F.expr(f"exp_group = {arm}_group") for arm in ARMS
-    }
-    kinds = {"rows": F.lit(True), "likes": is_like(), "views": is_view()}
-    users = (
-        experiments.during(feed, lead_days=days)
-        .where(periods["past"] | periods["control"] | periods["treatment"])
-        .groupBy(*EXPERIMENT, F.expr("control_group = treatment_group AS one_group"), "user_id")
-        .agg(
-            *[
-                F.count_if(inside & counted).alias(f"{period}_{kind}")
-                for period, inside in periods.items()
-                for kind, counted in kinds.items()
-            ]
-        )
-    )
-    return users.selectExpr(
-        *EXPERIMENT,
-        "user_id",
-        "past_likes",
-        "past_views",
-        "stack(2,"
-        " control_rows > 0, true, one_group, control_likes, control_views,"
-        " treatment_rows > 0 AND NOT one_group, false, true, treatment_likes, treatment_views"
-        ") AS (is_unit, in_control, in_treatment, likes, views)",
-    ).where("is_unit")
-
-
-def preperiod_adjusted_ttest(units: DataFrame) -> DataFrame:
-    """The linearized test after taking out what the past predicts (CUPED, Deng et al. 2013)."""
-    both = Moments(("likes", "views", "past_likes", "past_views"))
-    outcome = {"likes": "1", "views": "-ctr_control"}
-    past = {"past_likes": "1", "past_views": "-ctr_control"}
-    adjusted = outcome | {"past_likes": "-theta", "past_views": "theta * ctr_control"}
-    columns = {"variance_ratio": ratio(both.variance(adjusted), both.variance(outcome))}
-    for arm in ARMS:
-        columns |= sample_of(arm, both.of(arm), adjusted)
-    samples = (
-        with_arm_ctrs(units.groupBy(*EXPERIMENT).agg(*_per_arm(both), *both.sums()))
-        .withColumn("theta", ratio(both.covariance(past, outcome), both.variance(past)))
-        .withColumns(columns)
-    )
-    return with_welch_test(samples).select(
-        *EXPERIMENT, "theta", "variance_ratio", "t_stat", "p_value"
-    )

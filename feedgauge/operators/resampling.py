@@ -73,7 +73,10 @@ def _draw_positions(groups: DataFrame, size: int, replicates: int, seed: int) ->
                 random = np.random.default_rng(task.stream % 2**64)
                 numbers = range(task.first, min(task.first + block, replicates))
                 wanted = min(size, task.group_size)
-                drawn = [random.choice(task.group_size, wanted, False, shuffle=False) for _ in numbers]
+                drawn = [
+                    random.choice(task.group_size, wanted, replace=False, shuffle=False)
+                    for _ in numbers
+                ]
                 yield pd.DataFrame({"replicate": numbers, "positions": drawn}).assign(
                     experiment_id=task.experiment_id, exp_group=task.exp_group
                 )

@@ -14,7 +14,8 @@ from feedgauge.sources.schemas import conform
 
 def keys_in(rows: DataFrame, key: str = "event_date") -> list[str]:
     """The distinct values of a partition column, written as in folder names."""
-    return [value for (value,) in rows.select(key).distinct().selectExpr(f"string({key})").collect()]
+    values = rows.select(key).distinct().select(F.col(key).cast("string"))
+    return [value for (value,) in values.collect()]
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,8 @@ class FolderTable:
         return partition_values(self.spark, self.path, self.key)
 
     def partitions_with(self, subvalue: int) -> list[str]:
-        """The key values that have rows under one value of the subkey."""
-        return [
-            value
-            for value in self.partitions()
-            if exists(self.spark, f"{self._folder(value)}/{self.subkey}={subvalue}")
-        ]
+        """The key values that have a folder for one value of the subkey."""
+        return [key for key in self.partitions() if exists(self.spark, self._folder(key, subvalue))]
 
     def read(self, keys: Iterable | None = None) -> DataFrame:
         """All rows, or those of some key values; the files of other values are not even listed."""
@@ -60,13 +57,16 @@ class FolderTable:
             rows = rows.join(self.read(keys_in(rows, self.key)), list(identity), "left_anti")
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace(self, rows: DataFrame, covering: Iterable = ()) -> None:
+    def replace(
+        self, rows: DataFrame, covering: Iterable = (), subvalue: int | None = None
+    ) -> None:
         """Replace the partitions that ``rows`` fall in and keep the others.
 
-        ``covering`` lists key values for which ``rows`` are the whole truth. One that still has its
-        old files after the write has no rows any more, and is emptied.
+        ``covering`` lists key values for which, under ``subvalue`` if given, ``rows`` are the whole
+        truth. One that still has its old files after the write has no rows any more and is emptied.
         """
-        folders = map(self._folder, set(map(str, covering)).intersection(self.partitions()))
+        covered = set(map(str, covering)).intersection(self.partitions())
+        folders = [self._folder(key, subvalue) for key in covered]
         old_files = {folder: entries(self.spark, folder) for folder in folders}
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
@@ -75,8 +75,9 @@ class FolderTable:
                 no_rows = empty_frame(self.spark, self.schema).drop(self.key)
                 no_rows.write.mode("overwrite").parquet(folder)
 
-    def _folder(self, value: str) -> str:
-        return f"{self.path}/{self.key}={value}"
+    def _folder(self, value: str, subvalue: int | None = None) -> str:
+        folder = f"{self.path}/{self.key}={value}"
+        return folder if subvalue is None else f"{folder}/{self.subkey}={subvalue}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""

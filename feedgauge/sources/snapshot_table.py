@@ -22,11 +22,13 @@ class SnapshotTable:
     path: str
     schema: StructType
 
+    def current_folder(self) -> str | None:
+        folders = map(self._folder, self._newest_first())
+        return next((done for done in folders if is_file(self.spark, f"{done}/_SUCCESS")), None)
+
     def read(self) -> DataFrame:
-        for number in self._newest_first():
-            folder = self._folder(number)
-            if is_file(self.spark, f"{folder}/_SUCCESS"):
-                return self.spark.read.schema(self.schema).parquet(folder)
+        if folder := self.current_folder():
+            return self.spark.read.schema(self.schema).parquet(folder)
         return empty_frame(self.spark, self.schema)
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:

@@ -2,8 +2,9 @@
 
 A ``source`` is either a folder that holds ``<table>.parquet`` files or folders, or
 ``catalog:<database>`` for tables in the session's catalog. Event tables come back with an
-``event_date`` column. Where a table is stored by that column, date filters prune its partitions;
-elsewhere it is derived from ``time`` and the filters reach Parquet as time ranges.
+``event_date`` column, derived from ``time`` unless they have one. Large tables should be stored by
+that column: date filters then prune partitions, whereas Spark cannot skip Parquet row groups by
+the statistics of a zone-less timestamp.
 """
 
 from collections.abc import Mapping
@@ -16,6 +17,8 @@ from feedgauge.sources.filesystem import is_file
 from feedgauge.sources.schemas import EVENT_TABLES, TABLES, conform, dated
 
 CATALOG_PREFIX = "catalog:"
+# A stream with a long backlog saves its progress after about this much input.
+BYTES_PER_BATCH = 2**40
 
 
 def _checked(table: DataFrame, name: str) -> DataFrame:
@@ -50,9 +53,10 @@ def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table as files are added to it."""
-    reader = spark.readStream
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # By default Spark skips a new file whose timestamp is a week behind the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if source.startswith(CATALOG_PREFIX):

@@ -20,6 +20,8 @@ class DistinctEvents:
     Copies of an event share its date, so a batch is compared only with the dates it contains.
     """
 
+    name = "distinct_events"
+
     def __init__(self, events: DataFrame, folder: str):
         self.ledger = Ledger(events, f"{folder}/table", "event_date")
 
@@ -41,6 +43,8 @@ class LikeAttribution(IncrementalTable):
     A view near midnight is entered under the next date too, so every date stands on its own.
     """
 
+    name = "attributed_likes"
+
     def summarize(self, rows: DataFrame) -> DataFrame:
         moments = (
             signed_in(rows)
@@ -73,6 +77,7 @@ class FeedSessions(IncrementalTable):
     holds visits with a ``sign``: +1 when one comes to be and -1 when it is superseded.
     """
 
+    name = "sessions"
     key = "end_date"
 
     def summarize(self, rows: DataFrame) -> DataFrame:

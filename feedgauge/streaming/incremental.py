@@ -24,8 +24,9 @@ class Ledger:
         self.table = FolderTable(template.sparkSession, path, schema, key, subkey="batch")
 
     def record(self, entries: DataFrame, batch: int) -> list[str]:
-        """Store a batch's entries and name the key values they fall under."""
-        self.table.replace(entries.withColumn("batch", F.lit(batch)))
+        """Store a batch's entries in place of any it had before; name the key values concerned."""
+        rows = entries.withColumn("batch", F.lit(batch))
+        self.table.replace(rows, covering=self.table.partitions_with(batch), subvalue=batch)
         return self.table.partitions_with(batch)
 
     def before(self, batch: int, keys: Iterable) -> DataFrame:

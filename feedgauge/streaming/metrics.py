@@ -23,7 +23,7 @@ ALERT_VIEWS_PER_LIKE = 20
 
 
 def both_products(feed: DataFrame, messages: DataFrame, *columns: str) -> DataFrame:
-    """Feed rows and messages as one stream: some columns, and ``likes``, ``views``, ``messages``."""
+    """Feed rows and messages as one stream, counted as ``likes``, ``views`` and ``messages``."""
     events = feed.select("*", *action_flags()).unionByName(
         messages.withColumn("messages", F.lit(1)), allowMissingColumns=True
     )
@@ -33,6 +33,8 @@ def both_products(feed: DataFrame, messages: DataFrame, *columns: str) -> DataFr
 class DailyKpis(IncrementalTable):
     """The seven feed KPIs per date, with the ``last_batch`` that added to the date."""
 
+    name = "live_kpis"
+
     def summarize(self, rows: DataFrame) -> DataFrame:
         return kpi_summary(rows)
 
@@ -45,6 +47,8 @@ class DailyKpis(IncrementalTable):
 class UserActivity(IncrementalTable):
     """The six metrics per date and user, from ``both_products`` with the ``receiver_id``."""
 
+    name = "live_activity"
+
     def summarize(self, rows: DataFrame) -> DataFrame:
         pairs = rows.groupBy("event_date", "user_id", "receiver_id")
         return pairs.agg(*totals("likes", "views", "messages"))
@@ -57,6 +61,8 @@ class UserActivity(IncrementalTable):
 class HourlySlices(IncrementalTable):
     """Users, views, likes and messages sent per hour and slice."""
 
+    name = "live_slices"
+
     def summarize(self, rows: DataFrame) -> DataFrame:
         return (
             with_labels(rows)
@@ -69,7 +75,7 @@ class HourlySlices(IncrementalTable):
         counts = ("views", "likes", "messages_sent")
         hour_start = at_hour("event_date", "hour").alias("hour_start")
         return (
-            by_dimension(entries)
+            by_dimension(entries.repartition("hour", "user_id"))
             .groupBy("event_date", "hour", *SLICE)
             .agg(F.count_distinct("user_id").alias("users"), *totals(*counts))
             .select("event_date", hour_start, *SLICE, "users", *counts)
@@ -79,6 +85,7 @@ class HourlySlices(IncrementalTable):
 class ExperimentMonitor(IncrementalTable):
     """Group sizes, CTRs and the linearized test per experiment, from ``Experiments.exposures``."""
 
+    name = "live_experiments"
     key = "experiment_id"
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -95,6 +102,8 @@ class CtrWindows(IncrementalTable):
     An alert is withdrawn again if late likes lift its window over the threshold.
     """
 
+    name = "live_ctr"
+
     def __init__(self, events: DataFrame, folder: str):
         super().__init__(events, folder)
         self.alerts = FolderTable(events.sparkSession, f"{folder}/alerts", self.result.schema)

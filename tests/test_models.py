@@ -12,7 +12,7 @@ from feedgauge.defaults import AB_END, AB_START
 from feedgauge.jobs import models, users_sql
 from feedgauge.jobs.shared_sql import EVENTS
 from tests.building import add_rows, experiment, like, odd_events, view
-from tests.comparing import assert_matches_sql, assert_same_rows, group_units, run_duckdb
+from tests.comparing import assert_matches_sql, assert_same_rows, group_units
 
 DAY = date(2023, 1, 14)
 CUTOFF = datetime(2023, 1, 8)
@@ -48,11 +48,9 @@ def test_no_grid_point_beats_the_fitted_prior(spark, request, tables):
         assert fit.users == len(data[0])
         assert 0.001 <= fit.prior_ctr <= 0.999 and 0.1 <= fit.alpha <= 1000
         assert fit.log_likelihood == pytest.approx(likelihood(*data, fit.prior_ctr, fit.alpha))
-        priors = [*np.linspace(0.001, 0.999, 9), *fit.prior_ctr * nearby]
+        priors = [*np.linspace(0.001, 0.999, 9), *np.clip(fit.prior_ctr * nearby, 0.001, 0.999)]
         alphas = [*np.geomspace(0.1, 1000, 9), *np.clip(fit.alpha * nearby, 0.1, 1000)]
-        best = max(
-            likelihood(*data, prior, alpha) for prior in np.clip(priors, 0.001, 1) for alpha in alphas
-        )
+        best = max(likelihood(*data, prior, alpha) for prior in priors for alpha in alphas)
         assert fit.log_likelihood >= best - 1e-8 * abs(best)
 
 

@@ -18,7 +18,7 @@ from feedgauge.plans.checkpoints import unique_name
 from feedgauge.sources.catalog_table import CatalogTable, create_table_if_absent
 from feedgauge.sources.schemas import MESSAGE_ACTIONS, SLICES, SchemaMismatch, dated
 from feedgauge.sources.tables import read_feed, read_messages
-from tests.building import add_rows, like, message, odd_export, view
+from tests.building import add_rows, like, message, odd_events, odd_export, view
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -33,7 +33,12 @@ def data_files(folder: Path) -> set[Path]:
 
 @pytest.mark.parametrize(
     "job",
-    [slices.daily_slices_load, reports.kpi_report, comparisons.ab_report, streams.stream_feed_dedup],
+    [
+        slices.daily_slices_load,
+        reports.kpi_report,
+        comparisons.ab_report,
+        streams.stream_feed_dedup,
+    ],
 )
 def test_a_feed_with_other_columns_fails_the_run(spark, small_tables, tmp_path, job):
     wrong = read_feed(spark, small_tables).drop("os").withColumn("age", F.col("age").cast("string"))
@@ -67,6 +72,18 @@ def test_the_daily_load_replaces_only_its_own_date(spark, small_tables, empty_ta
     assert_matches_sql(spark.table(table).select(SLICES.names), YESTERDAYS_SLICES, small_tables)
 
 
+def test_with_stored_profiles_the_daily_load_needs_only_yesterday(spark, odd_tables, tmp_path):
+    feed, messages = (
+        [row for row in rows if row["time"].date() == date(2023, 1, 14)] for rows in odd_events()
+    )
+    yesterday = add_rows(tmp_path / "tables", feed_actions=feed, message_actions=messages)
+    with pytest.raises(FileNotFoundError):
+        slices.daily_slices_load(spark, yesterday, profiles=str(tmp_path))
+    streams.stream_user_profiles(spark, odd_tables, str(tmp_path))
+    loaded = slices.daily_slices_load(spark, yesterday, profiles=str(tmp_path))
+    assert_matches_sql(loaded, YESTERDAYS_SLICES, odd_tables)
+
+
 def test_a_stopped_backfill_keeps_its_dates_and_completes_the_rest(
     spark, small_tables, tmp_path, monkeypatch
 ):
@@ -140,6 +157,12 @@ def test_merging_batches_again_changes_nothing(spark, odd_tables, tmp_path):
     assert_matches_sql(stored, KPIS_WITH_LAST_BATCH, odd_tables)
 
 
+def test_a_batch_that_is_cut_in_two_later_is_not_counted_twice(spark, small_tables, tmp_path):
+    for starts in ([], [date(2023, 1, 8), date(2023, 1, 15)]):
+        stored = reports.daily_kpis_late_merge(spark, small_tables, str(tmp_path), starts)
+    assert_matches_sql(stored, KPIS_WITH_LAST_BATCH, small_tables)
+
+
 def test_profiles_ignore_batch_order_and_a_half_written_snapshot(spark, odd_tables, tmp_path):
     users.current_profiles_upsert(spark, odd_tables, str(tmp_path), first_batch=3)
     # A torn file, made up to look like what a stopped write leaves behind.

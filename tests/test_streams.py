@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedgauge.jobs import streams, streams_sql
 from feedgauge.sources.folder_table import FolderTable
+from feedgauge.sources.snapshot_table import SnapshotTable
 from tests.building import add_rows, like, odd_events, odd_experiments, view
 from tests.comparing import assert_matches_sql
 from tests.test_agreement_with_sql import STATEMENTS
@@ -20,14 +21,18 @@ STREAM_JOBS = [job for job in STATEMENTS if job.__module__ == streams.__name__]
 
 def stop_after_writes(monkeypatch, *numbers: int) -> None:
     """Make the job fail right after the table writes with these numbers have finished."""
-    replace, writes = FolderTable.replace, count(1)
+    writes = count(1)
 
-    def replace_then_stop(*arguments, **options):
-        replace(*arguments, **options)
-        if next(writes) in numbers:
-            raise RuntimeError("stopped by the test")
+    def stopping(write):
+        def write_then_stop(*arguments, **options):
+            write(*arguments, **options)
+            if next(writes) in numbers:
+                raise RuntimeError("stopped by the test")
 
-    monkeypatch.setattr(FolderTable, "replace", replace_then_stop)
+        return write_then_stop
+
+    monkeypatch.setattr(FolderTable, "replace", stopping(FolderTable.replace))
+    monkeypatch.setattr(SnapshotTable, "upsert", stopping(SnapshotTable.upsert))
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
