@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import ColumnOrName, as_column
 
+WEEK = 7
+
 
 def date_literal(day: date) -> Column:
     """A date constant; unlike ``lit`` it also takes years before 1000."""

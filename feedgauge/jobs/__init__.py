@@ -3,6 +3,7 @@
 Dates come from an event's ``time``. Rows without a user are ignored and repeated rows count each
 time, unless a job says otherwise. A job that stores something takes an ``output`` folder or a
 ``table`` name; without one it makes a trial run in a new folder under ``spark.checkpoint.dir``.
+Most jobs that report every date take a ``since`` date, and then read only the days they need.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL. The tests hold
 the jobs to those statements.

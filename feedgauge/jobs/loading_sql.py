@@ -20,12 +20,6 @@ GROUP BY exp_group
 
 STORED_MESSAGES = "SELECT *, time::DATE AS event_date FROM message_actions"
 
-EXTRACTED_EVENTS = """
-SELECT 'feed_actions' AS table_name, *, time::DATE AS event_date FROM feed_actions
-UNION ALL BY NAME
-SELECT 'message_actions' AS table_name, *, time::DATE AS event_date FROM message_actions
-"""
-
 PARSED_EXPORT = r"""
 WITH lines AS (
     SELECT line_id,

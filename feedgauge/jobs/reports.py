@@ -6,8 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import BATCH_STARTS, RUN_DATE
+from feedgauge.functions.dates import WEEK
 from feedgauge.operators import audience, kpis, sketches
-from feedgauge.operators.filters import arrival_batches, filter_date_range, filter_trailing_days
+from feedgauge.operators.filters import arrival_batches, filter_since, filter_trailing_days
 from feedgauge.operators.slices import SLICE
 from feedgauge.plans.checkpoints import materialize, output_folder
 from feedgauge.sources.delivery import deliver, deliver_message
@@ -16,7 +17,7 @@ from feedgauge.sources.tables import read_feed, read_messages
 from feedgauge.streaming.metrics import DailyKpis
 
 # A week and the day it is compared with.
-REPORT_DAYS = 8
+REPORT_DAYS = WEEK + 1
 
 
 def _yesterday(run_date: date) -> str:
@@ -60,22 +61,24 @@ def kpi_series(
     return deliver(series, output, "kpi_series", _yesterday(run_date), ("event_date", "metric"))
 
 
-def kpi_period_changes(spark: SparkSession, source: str) -> DataFrame:
+def kpi_period_changes(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """The report's KPIs with their daily and weekly changes, for every date in the history."""
-    daily = kpis.daily_kpis(read_feed(spark, source))
-    return kpis.period_changes(kpis.as_series(daily, kpis.TRACKED))
+    daily = kpis.daily_kpis(filter_since(read_feed(spark, source), since, WEEK))
+    return filter_since(kpis.period_changes(kpis.as_series(daily, kpis.TRACKED)), since)
 
 
-def kpi_report_by_segment(spark: SparkSession, source: str) -> DataFrame:
+def kpi_report_by_segment(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """KPIs and their changes for every date and slice, to see where a change comes from."""
-    daily = kpis.segment_kpis(read_feed(spark, source))
-    return kpis.period_changes(kpis.as_series(daily, kpis.TRACKED, SLICE), SLICE)
+    daily = kpis.segment_kpis(filter_since(read_feed(spark, source), since, WEEK))
+    changes = kpis.period_changes(kpis.as_series(daily, kpis.TRACKED, SLICE), SLICE)
+    return filter_since(changes, since)
 
 
-def messenger_kpis(spark: SparkSession, source: str) -> DataFrame:
+def messenger_kpis(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """The messenger's daily volume, audience and two-way conversations, with their changes."""
-    daily = kpis.messenger_kpis(read_messages(spark, source))
-    return kpis.period_changes(kpis.as_series(daily, daily.drop("event_date").columns))
+    daily = kpis.messenger_kpis(filter_since(read_messages(spark, source), since, WEEK))
+    changes = kpis.period_changes(kpis.as_series(daily, daily.drop("event_date").columns))
+    return filter_since(changes, since)
 
 
 def daily_kpis_late_merge(
@@ -97,9 +100,11 @@ def daily_kpis_late_merge(
     return table.read()
 
 
-def top_posts_daily(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
+def top_posts_daily(
+    spark: SparkSession, source: str, places: int = 10, since: date | None = None
+) -> DataFrame:
     """Each date's most viewed posts, with their audience and CTR."""
-    return kpis.top_posts(read_feed(spark, source), places)
+    return kpis.top_posts(filter_since(read_feed(spark, source), since), places)
 
 
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
@@ -124,7 +129,7 @@ def approx_active_users(
 
     Only the dates from ``since`` on are sketched anew; older events are not read again.
     """
-    fresh = sketches.audience_sketches(filter_date_range(read_feed(spark, source), since, None))
+    fresh = sketches.audience_sketches(filter_since(read_feed(spark, source), since))
     stored = FolderTable(spark, output_folder(spark, output, "audience_sketches"), fresh.schema)
     stored.replace(fresh)
     return sketches.rolling_estimates(stored.read())

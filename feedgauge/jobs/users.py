@@ -9,7 +9,7 @@ from feedgauge.defaults import BATCH_STARTS, RUN_DATE
 from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.operators import activity, profiles
 from feedgauge.operators.clusters import conversation_clusters
-from feedgauge.operators.filters import arrival_batches, filter_yesterday
+from feedgauge.operators.filters import arrival_batches, filter_since, filter_yesterday
 from feedgauge.plans.checkpoints import output_folder
 from feedgauge.sources.snapshot_table import SnapshotTable
 from feedgauge.sources.tables import read_events, read_messages
@@ -53,14 +53,14 @@ def message_only_users(spark: SparkSession, source: str) -> DataFrame:
     return activity.message_only_users(*read_events(spark, source))
 
 
-def message_stats_daily(spark: SparkSession, source: str) -> DataFrame:
+def message_stats_daily(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """Per user and date: messages sent and received, and to and from how many people."""
-    return activity.message_stats(read_messages(spark, source))
+    return activity.message_stats(filter_since(read_messages(spark, source), since))
 
 
-def sender_stats_daily(spark: SparkSession, source: str) -> DataFrame:
+def sender_stats_daily(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """``message_stats_daily`` for senders only; users who merely received that day are absent."""
-    return activity.sender_stats(read_messages(spark, source))
+    return activity.sender_stats(filter_since(read_messages(spark, source), since))
 
 
 def activity_preview(
@@ -71,29 +71,32 @@ def activity_preview(
     return activity.sender_stats(yesterday, by=()).orderBy("user_id").limit(rows)
 
 
-def user_activity_daily(spark: SparkSession, source: str) -> DataFrame:
+def user_activity_daily(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """The six daily metrics of everyone who read the feed, sent or received."""
-    return activity.activity_any(*read_events(spark, source)).drop("feed_rows")
+    feed, messages = (filter_since(events, since) for events in read_events(spark, source))
+    return activity.activity_any(feed, messages).drop("feed_rows")
 
 
-def user_activity_both(spark: SparkSession, source: str) -> DataFrame:
+def user_activity_both(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """The six daily metrics of the users who both read the feed and sent a message that day."""
-    both = activity.activity_both(*read_events(spark, source))
-    return both.select("event_date", "user_id", *activity.METRICS)
+    feed, messages = (filter_since(events, since) for events in read_events(spark, source))
+    return activity.activity_both(feed, messages).select("event_date", "user_id", *activity.METRICS)
 
 
-def user_activity_profiled(spark: SparkSession, source: str) -> DataFrame:
+def user_activity_profiled(
+    spark: SparkSession, source: str, since: date | None = None
+) -> DataFrame:
     """The per-user daily metrics behind the slices, once for each of the user's profiles."""
-    feed, messages = read_events(spark, source)
-    labelled = profiles.attach_profiles(
-        activity.activity_any(feed, messages), profiles.user_profiles(feed, messages)
-    )
+    events = read_events(spark, source)
+    recent = activity.activity_any(*[filter_since(rows, since) for rows in events])
+    labelled = profiles.attach_profiles(recent, profiles.user_profiles(*events))
     return labelled.select("event_date", "user_id", *DIMENSIONS, *activity.METRICS)
 
 
-def product_overlap_daily(spark: SparkSession, source: str) -> DataFrame:
+def product_overlap_daily(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """Each date's audience by product used: how many users the two slice jobs disagree on."""
-    return activity.product_overlap(activity.activity_any(*read_events(spark, source)))
+    feed, messages = (filter_since(events, since) for events in read_events(spark, source))
+    return activity.product_overlap(activity.activity_any(feed, messages))
 
 
 def message_clusters(spark: SparkSession, source: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A forecast is the expected total of its weekday times the share of a day's views that falls to its
 segment and hour. Shares are learned from all days and totals from all segments, which takes out
-most of the noise that copying last week's hour would carry over.
+most of the noise that copying last week's hour would carry over. Where traffic is high enough to
+show it, an hour's own weekly habit corrects the product.
 """
 
 from datetime import date, timedelta
@@ -11,19 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import is_view, totals
-from feedgauge.functions.dates import at_hour, date_literal
+from feedgauge.functions.dates import WEEK, at_hour, date_literal
 from feedgauge.functions.labels import AGE_BANDS, GENDERS
 from feedgauge.operators.filters import filter_date_range, signed_in
 from feedgauge.operators.profiles import with_labels
 from feedgauge.plans.checkpoints import materialize
 from feedgauge.sources.literals import for_each, numbers
 
-WEEK = 7
 HALF_LIFE_DAYS = 21
 # A date with less than this share of a normal day's views holds only stray rows or an outage.
 FULL_DAY_SHARE = 0.5
 # The overall daily level counts as this many days in each weekday's mean.
 LEVEL_WEIGHT = 0.25
+# A cell's own habit on one weekday is half believed once it rests on this many views.
+HABIT_VIEWS = 10_000
 
 _CELL = ["gender", "age", "hour"]
 
@@ -64,12 +66,15 @@ def forecast_hourly_views(feed: DataFrame, cutoff: date) -> DataFrame:
         weighted("1", weekday) + LEVEL_WEIGHT
     )
     share = F.try_divide(weighted("views", cell), weighted("total", cell))
+    habit = (weighted("views", weekday) + HABIT_VIEWS) / (
+        share * weighted("total", weekday) + HABIT_VIEWS
+    )
     week_ago = F.max("views").over(cell.orderBy("day").rangeBetween(-WEEK, -WEEK))
     return (
         _hourly_grid(feed, cutoff)
         .withColumn("total", past_total)
         .withColumn("weight", weight)
-        .withColumn("forecast", F.coalesce(F.round(weekday_total * share, 4), F.lit(0.0)))
+        .withColumn("forecast", F.coalesce(F.round(weekday_total * share * habit, 4), F.lit(0.0)))
         .withColumn("views_week_ago", week_ago)
         .where(F.col("day") >= 0)
         .withColumn("hour_start", at_hour(F.date_add(date_literal(cutoff), "day"), "hour"))

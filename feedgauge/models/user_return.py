@@ -11,11 +11,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import date_literal
+from feedgauge.functions.dates import WEEK, date_literal
 from feedgauge.operators.filters import filter_date_range, signed_in
 from feedgauge.plans.checkpoints import materialize
 
-WEEK = 7
 LOOKBACK_DAYS = 14
 # Coefficients are cut to this many decimals, so that the order of summation leaves no trace.
 DECIMALS = 4

@@ -1,5 +1,7 @@
 """Clusters of users who are linked by two-way conversations."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from feedgauge.functions.hashing import seeded_hash
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 from feedgauge.plans.joins import lookup_join
 
-# Once a graph has shrunk to this many links, one task finishes it.
+# Once contraction has shrunk a graph to this many links, one task finishes it.
 LOCAL_LINKS = 100_000
 
 
@@ -61,17 +63,17 @@ def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> Da
     constant factor, so even a long chain takes a logarithmic number of passes (randomized
     contraction, Bögeholz et al. 2020). The labels are then handed back down through the passes.
     """
-    graph, passes = materialize_counted(links), []
-    while graph.rows > local_links:
-        leaders = materialize_counted(_leaders(graph.frame, seed=len(passes)))
+    passes, remaining = [], math.inf
+    while remaining > local_links:
+        leaders = materialize_counted(_leaders(links, seed=len(passes)))
         passes.append(leaders.frame)
-        merged = _relabel(_relabel(graph.frame, "low", leaders), "high", leaders)
-        graph = materialize_counted(
+        merged = _relabel(_relabel(links, "low", leaders), "high", leaders)
+        links, remaining = materialize_counted(
             merged.where("low != high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
             .distinct()
         )
-    labels = _finish_locally(graph.frame)
+    labels = _finish_locally(links)
     for leaders in reversed(passes):
         labels = _relabel(leaders, "label", materialize_counted(labels))
     return labels

@@ -29,6 +29,13 @@ def filter_date_range(events: DataFrame, start: date | None, end: date | None) -
     return events
 
 
+def filter_since(events: DataFrame, since: date | None, lookback_days: int = 0) -> DataFrame:
+    """Keep the dates from ``since`` on and the days before it that they are compared with."""
+    if since is None:
+        return events
+    return events.where(F.col("event_date") >= days_before(since, lookback_days))
+
+
 def filter_dates(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Keep the listed dates; the range around them is what prunes the scan."""
     listed = F.col("event_date").isin([date_literal(day) for day in dates])
