@@ -9,15 +9,17 @@ doubles rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.labels import DIMENSIONS
+from feedgauge.operators.activity import counted_events
 from feedgauge.operators.experiments import FLAGGED_GROUP, Experiments
 from feedgauge.operators.profiles import sightings
 from feedgauge.plans.checkpoints import output_folder
-from feedgauge.sources.schemas import EVENT_TABLES
-from feedgauge.sources.tables import scan_table, stream_table
+from feedgauge.sources.tables import scan_table, stream_events, stream_table
 from feedgauge.streaming import events, metrics
 from feedgauge.streaming.profiles import KnownProfiles
 from feedgauge.streaming.runner import run_stream
 
+_COUNTS = ("likes", "views", "messages")
+
 
 def _maintain(kind: type, stream: DataFrame, output: str | None, interval: str | None) -> DataFrame:
     folder = output_folder(stream.sparkSession, output, kind.name)
@@ -47,8 +49,8 @@ def stream_user_activity(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's six daily metrics current from the feed and message streams."""
-    streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
-    rows = metrics.both_products(*streams, "receiver_id")
+    both = counted_events(*stream_events(spark, source, files_per_batch))
+    rows = both.select("event_date", "user_id", "receiver_id", *_COUNTS)
     return _maintain(metrics.UserActivity, rows, output, interval)
 
 
@@ -60,8 +62,8 @@ def stream_hourly_slices(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep hourly slices current, so that nobody has to wait for the next day's load."""
-    streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
-    rows = metrics.both_products(*streams, "time", *DIMENSIONS)
+    both = counted_events(*stream_events(spark, source, files_per_batch))
+    rows = both.select("event_date", "user_id", "time", *DIMENSIONS, *_COUNTS)
     return _maintain(metrics.HourlySlices, rows, output, interval).drop("event_date")
 
 
@@ -72,7 +74,11 @@ def stream_experiment_monitor(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep each experiment's group sizes, CTRs and linearized test current."""
+    """Keep each experiment's group sizes, CTRs and linearized test current.
+
+    The experiments are read when the job starts. One that is added later counts only the events
+    that arrive after that, so register an experiment before it begins.
+    """
     experiments = Experiments.from_table(scan_table(spark, source, "experiments"))
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = experiments.exposures(feed).select(*FLAGGED_GROUP, "user_id", "action")
@@ -101,8 +107,7 @@ def stream_feed_dedup(
 ) -> DataFrame:
     """Store each feed event once, however often it is delivered. Signed-out rows are kept."""
     rows = stream_table(spark, source, "feed_actions", files_per_batch).drop("loaded_at")
-    stored = _maintain(events.DistinctEvents, rows, output, interval)
-    return stored.drop("event_date")
+    return _maintain(events.DistinctEvents, rows, output, interval).drop("event_date")
 
 
 def stream_like_attribution(
@@ -115,8 +120,7 @@ def stream_like_attribution(
     """Tie each like to the view that led to it, which gives the time from view to like."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("user_id", "post_id", "time", "action")
-    matches = _maintain(events.LikeAttribution, rows, output, interval)
-    return matches.drop("event_date")
+    return _maintain(events.LikeAttribution, rows, output, interval).drop("event_date")
 
 
 def stream_feed_sessions(
@@ -140,6 +144,6 @@ def stream_user_profiles(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every user's profiles current, so that the daily load can skip the history."""
-    streams = [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
-    rows = sightings(*streams).select("user_id", *DIMENSIONS, "in_feed")
+    seen = sightings(*stream_events(spark, source, files_per_batch))
+    rows = seen.select("user_id", *DIMENSIONS, "in_feed")
     return _maintain(KnownProfiles, rows, output, interval)

@@ -22,6 +22,13 @@ def action_counts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return signed_in(feed).groupBy(*keys).agg(*count_actions())
 
 
+def counted_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Both tables as one, with columns that count feed rows, likes, views and messages."""
+    reading = feed.select("*", F.lit(1).alias("feed_rows"), *action_flags())
+    writing = messages.withColumn("messages", F.lit(1))
+    return signed_in(reading.unionByName(writing, allowMissingColumns=True))
+
+
 def message_pairs(messages: DataFrame, by: Sequence[str] = DAILY) -> DataFrame:
     """The number of ``messages`` from each ``user_id`` to each ``receiver_id``, null included."""
     pairs = signed_in(messages).groupBy(*by, "user_id", "receiver_id")

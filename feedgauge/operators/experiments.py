@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import count_actions
+from feedgauge.functions.columns import ColumnOrName
 from feedgauge.functions.dates import date_literal, days_before
 from feedgauge.functions.ratios import ratio
-from feedgauge.operators.filters import filter_date_range, signed_in
+from feedgauge.operators.filters import signed_in
 from feedgauge.plans.joins import broadcast_if_small
 
 ARMS = ("control", "treatment")
@@ -22,17 +23,25 @@ EXPERIMENT = ("experiment_id",)
 GROUP = ("experiment_id", "exp_group")
 FLAGGED_GROUP = (*GROUP, "in_control", "in_treatment")
 
+# Events meet experiments on their day number modulo this, which an open-ended one cannot exceed.
+_DAY_SLOTS = 1024
+
 
 def in_arm(arm: str) -> Column:
     return F.col(f"in_{arm}")
 
 
+def _day_slot(day: ColumnOrName) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(_DAY_SLOTS))
+
+
 @dataclass(frozen=True)
 class Experiments:
     """A table of comparisons, with the bounds that prune scans and justify broadcasts."""
 
     table: DataFrame
     count: int
+    day_slots: int
     first_date: date
     last_date: date
     lowest_group: int
@@ -45,12 +54,13 @@ class Experiments:
         table = table.select("experiment_id", "start_date", "end_date", *groups)
         count, *bounds = table.agg(
             F.count("*"),
+            F.expr(f"sum(least(abs(datediff(end_date, start_date)) + 1, {_DAY_SLOTS}))"),
             F.min("start_date"),
             F.max("end_date"),
             F.min(F.least(*groups)),
             F.max(F.greatest(*groups)),
         ).collect()[0]
-        return cls(table, count, *(bounds if count else (date.max, date.min, 0, 0)))
+        return cls(table, count, *(bounds if count else (0, date.max, date.min, 0, 0)))
 
     @classmethod
     def comparing(
@@ -66,7 +76,8 @@ class Experiments:
             date_literal(start).alias("start_date"),
             date_literal(end).alias("end_date"),
         )
-        return cls(table, len(pairs), start, end, min(map(min, pairs)), max(map(max, pairs)))
+        slots = len(pairs) * min(abs(end - start).days + 1, _DAY_SLOTS)
+        return cls(table, len(pairs), slots, start, end, min(map(min, pairs)), max(map(max, pairs)))
 
     def small(self, frame: DataFrame, rows_each: int = 1) -> DataFrame:
         """Broadcast a frame with at most ``rows_each`` rows per experiment, if that is few."""
@@ -83,37 +94,39 @@ class Experiments:
         groups = self.table.withColumn(
             "exp_group", F.explode(F.array_distinct(F.array("control_group", "treatment_group")))
         ).withColumns({f"in_{arm}": group == F.col(f"{arm}_group") for arm in ARMS})
-        return (
-            filter_date_range(signed_in(feed), self.first_date, self.last_date)
-            .where(group.between(self.lowest_group, self.highest_group))
-            .join(self.small(groups, len(ARMS)), "exp_group")
-            .where("event_date BETWEEN start_date AND end_date")
-        )
+        in_any_group = feed.where(group.between(self.lowest_group, self.highest_group))
+        return self._join_by_date(in_any_group, groups, ["exp_group"], lead_days=0)
 
     def during(self, events: DataFrame, lead_days: int = 0) -> DataFrame:
-        """Events of any group, once for each experiment running then or within ``lead_days``.
+        """Events of any group, once for each experiment running then or within ``lead_days``."""
+        return self._join_by_date(events, self.table, [], lead_days)
 
-        Matching on the year gives the range condition an equality to hash on.
-        """
-        opens = F.date_sub("start_date", lead_days)
-        years = self.table.where(opens <= F.col("end_date")).withColumn(
-            "year", F.explode(F.sequence(F.year(opens), F.year("end_date")))
+    def units(self, feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Likes, views and CTR of every unit, split further by the ``by`` columns."""
+        counts = self.exposures(feed).groupBy(*FLAGGED_GROUP, "user_id", *by).agg(*count_actions())
+        return counts.withColumn("ctr", ratio("likes", "views"))
+
+    def _join_by_date(
+        self, events: DataFrame, periods: DataFrame, keys: list[str], lead_days: int
+    ) -> DataFrame:
+        """A range join as a hash join: an event is tried only against its day's experiments."""
+        day, opens = F.col("event_date"), F.date_sub("start_date", lead_days)
+        days = F.sequence(opens, F.least("end_date", F.date_add(opens, _DAY_SLOTS - 1)))
+        calendar = (
+            periods.where(opens <= F.col("end_date"))
+            .withColumn("slot", F.explode(days))
+            .withColumn("slot", _day_slot("slot"))
         )
-        most_years = self.last_date.year - self.first_date.year + lead_days // 365 + 2
-        day, first_day = F.col("event_date"), days_before(self.first_date, lead_days)
+        max_rows = len(ARMS) * (self.day_slots + self.count * lead_days)
+        first_day, last_day = days_before(self.first_date, lead_days), date_literal(self.last_date)
         return (
             signed_in(events)
-            .where(day.between(first_day, date_literal(self.last_date)))
-            .withColumn("year", F.year(day))
-            .join(self.small(years, most_years), "year")
+            .where(day.between(first_day, last_day))
+            .withColumn("slot", _day_slot(day))
+            .join(broadcast_if_small(calendar, max_rows), ["slot", *keys])
             .where(day.between(opens, F.col("end_date")))
         )
 
-    def units(self, feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Likes, views and CTR of every unit, split further by the ``by`` columns."""
-        counts = self.exposures(feed).groupBy(*FLAGGED_GROUP, "user_id", *by).agg(*count_actions())
-        return counts.withColumn("ctr", ratio("likes", "views"))
-
 
 def outcome_cells(units: DataFrame, keys: Sequence[str] = FLAGGED_GROUP) -> DataFrame:
     """The number of ``users`` with each pair of like and view counts.

@@ -99,6 +99,7 @@ def smoothed_ratio(
 
 
 def with_smoothing_parts(units: DataFrame, alpha: float = SMOOTHING_VIEWS) -> DataFrame:
+    """Add the two ``SMOOTHING_PARTS``, which do not depend on the prior."""
     if alpha <= 0:
         raise ValueError("The smoothing strength must be positive")
     weight = F.col("views") + alpha
@@ -154,6 +155,7 @@ def linearized_samples(sums: DataFrame) -> DataFrame:
 
 
 def linearized_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The linearized test for each row that holds both arms' ``ACTIONS`` sums."""
     tested = with_welch_test(linearized_samples(sums))
     return tested.select(*keys, *SIZES, "ctr_control", "ctr_treatment", "t_stat", "p_value")
 
@@ -164,6 +166,8 @@ def linearized_ttest(units: DataFrame, by: Sequence[str] = EXPERIMENT) -> DataFr
 
 
 def lift_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The CTR difference and its interval for each row that holds both arms' ``ACTIONS`` sums."""
+
     def ctr_variance(arm: str) -> Column:
         moments = ACTIONS.of(arm)
         residuals = moments.variance({"likes": "1", "views": f"-ctr_{arm}"})

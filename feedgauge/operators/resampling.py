@@ -97,9 +97,10 @@ def subsample_tests(
     """One Welch test on user CTR per replicate, each on fresh subsamples without replacement."""
     rated = materialize_counted(_rated(units).select(*FLAGGED_GROUP, "user_id", "ctr"))
     numbered = with_positions(rated.frame, GROUP, "user_id", len(ARMS) * experiments.count)
-    samples = _draw_positions(_group_sizes(rated.frame), size, replicates, seed).join(
-        broadcast_if_small(numbered.drop("user_id"), rated.rows), [*GROUP, "position"]
-    )
+    # Spark sizes the draws by the few rows they grow from, and would broadcast millions unhinted.
+    draws = _draw_positions(_group_sizes(rated.frame), size, replicates, seed).hint("shuffle_hash")
+    values = broadcast_if_small(numbered.drop("user_id"), rated.rows)
+    samples = draws.join(values, [*GROUP, "position"])
     keys = [*EXPERIMENT, "replicate"]
     tests = experiments.small(welch_ttest(samples, "ctr", keys), replicates)
     every = experiments.table.select(

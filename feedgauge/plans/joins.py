@@ -1,23 +1,35 @@
 """Joins that broadcast only what is known to be small and split keys that are hot."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import shard
 from feedgauge.plans.checkpoints import Counted, materialize
 
-BROADCAST_BYTES = 32 * 2**20
+# A frame this small is broadcast even where the session has turned automatic broadcasts off.
+TINY_BYTES = 256 * 2**10
 HOT_SHARE = 0.001
 SALTS = 256
 
 _FIELD_BYTES = 8
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()
+    return max(TINY_BYTES, int(amount) * 1024 ** ["", "k", "m", "g", "t"].index(unit))
+
+
 def fits_broadcast(frame: DataFrame, max_rows: int) -> bool:
-    """Whether up to ``max_rows`` rows of a frame of fixed-width columns may be broadcast."""
-    return max_rows * _FIELD_BYTES * (len(frame.columns) + 1) <= BROADCAST_BYTES
+    """Whether ``max_rows`` rows of numbers, dates and short words are within the session's limit.
+
+    Spark applies that limit to estimates, which are far too high for aggregates of large tables.
+    """
+    row_bytes = _FIELD_BYTES * (len(frame.columns) + 1)
+    return max_rows * row_bytes <= _broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
@@ -39,7 +51,7 @@ def lookup_join(rows: DataFrame, lookup: Counted, key: str, by: Sequence[str] =
     is_hot = F.col(key).isin(rows.stat.freqItems([key], HOT_SHARE).first()[0])
     salted = rows.withColumn("salt", F.when(is_hot, shard(SALTS, *rows.columns)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
-    repeated = lookup.frame.withColumn("salt", F.explode(salts))
+    repeated = lookup.frame.withColumn("salt", F.explode(salts)).hint("merge")
     return salted.join(repeated, [*on, "salt"], "left").drop("salt")
 
 

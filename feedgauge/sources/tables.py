@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedgauge.functions.dates import event_date
 from feedgauge.sources.filesystem import is_file
@@ -21,12 +22,16 @@ CATALOG_PREFIX = "catalog:"
 BYTES_PER_BATCH = 2**40
 
 
+def _declared(table: DataFrame, name: str) -> StructType:
+    is_dated = name in EVENT_TABLES and "event_date" in table.columns
+    return dated(TABLES[name]) if is_dated else TABLES[name]
+
+
 def _checked(table: DataFrame, name: str) -> DataFrame:
-    if name not in EVENT_TABLES:
-        return conform(table, TABLES[name], name)
-    if "event_date" in table.columns:
-        return conform(table, dated(TABLES[name]), name)
-    return conform(table, TABLES[name], name).withColumn("event_date", event_date())
+    checked = conform(table, _declared(table, name), name)
+    if name in EVENT_TABLES and "event_date" not in checked.columns:
+        return checked.withColumn("event_date", event_date())
+    return checked
 
 
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -52,7 +57,7 @@ def read_events(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table as files are added to it."""
+    """Follow an input table, with its declared schema, as files are added to it."""
     if files_per_batch:
         reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -62,13 +67,21 @@ def stream_table(
     if source.startswith(CATALOG_PREFIX):
         return _checked(reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
     path = f"{source}/{name}.parquet"
-    reader = reader.schema(spark.read.parquet(path).schema)
+    present = spark.read.parquet(path)
+    reader = reader.schema(conform(present, _declared(present, name), name).schema)
     if is_file(spark, path):
         # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
         path = f"{source}/{{{name}.parquet}}"
     return _checked(reader.parquet(path), name)
 
 
+def stream_events(
+    spark: SparkSession, source: str, files_per_batch: int | None = None
+) -> list[DataFrame]:
+    """The feed and the messages as streams."""
+    return [stream_table(spark, source, name, files_per_batch) for name in EVENT_TABLES]
+
+
 def run_sql(
     spark: SparkSession, source: str, text: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

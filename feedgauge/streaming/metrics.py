@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import action_flags, count_actions, totals
+from feedgauge.functions.actions import count_actions, totals
 from feedgauge.functions.dates import at_hour, event_date
 from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.functions.ratios import ratio
@@ -22,14 +22,6 @@ ALERT_MIN_VIEWS = 50
 ALERT_VIEWS_PER_LIKE = 20
 
 
-def both_products(feed: DataFrame, messages: DataFrame, *columns: str) -> DataFrame:
-    """Feed rows and messages as one stream, counted as ``likes``, ``views`` and ``messages``."""
-    events = feed.select("*", *action_flags()).unionByName(
-        messages.withColumn("messages", F.lit(1)), allowMissingColumns=True
-    )
-    return signed_in(events).select("event_date", "user_id", *columns, "likes", "views", "messages")
-
-
 class DailyKpis(IncrementalTable):
     """The seven feed KPIs per date, with the ``last_batch`` that added to the date."""
 
@@ -45,7 +37,7 @@ class DailyKpis(IncrementalTable):
 
 
 class UserActivity(IncrementalTable):
-    """The six metrics per date and user, from ``both_products`` with the ``receiver_id``."""
+    """The six metrics per date and user, from ``counted_events``."""
 
     name = "live_activity"
 
@@ -59,7 +51,7 @@ class UserActivity(IncrementalTable):
 
 
 class HourlySlices(IncrementalTable):
-    """Users, views, likes and messages sent per hour and slice."""
+    """Users, views, likes and messages sent per hour and slice, from ``counted_events``."""
 
     name = "live_slices"
 

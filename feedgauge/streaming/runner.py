@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from feedgauge.sources.filesystem import entries
+
 
 def run_stream(
     stream: DataFrame,
@@ -15,6 +17,9 @@ def run_stream(
 
     Progress is kept in ``folder`` beside the table, since batch numbers tie the two together.
     """
+    stored = entries(stream.sparkSession, folder)
+    if "table" in stored and "progress" not in stored:
+        raise FileExistsError(f"{folder} has a table but no progress, so rows would count twice")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(merge)

@@ -13,7 +13,7 @@ from feedgauge.jobs import comparisons, experiments, loading, monitoring, report
 from feedgauge.operators import clusters
 from feedgauge.operators.ranking import top_per_group, with_positions
 from feedgauge.plans import joins
-from feedgauge.plans.checkpoints import materialize_counted
+from feedgauge.plans.checkpoints import materialize_counted, shared_folder
 from feedgauge.sources.tables import read_feed, read_messages
 from tests.comparing import assert_matches_sql, assert_same_table
 from tests.test_agreement_with_sql import STATEMENTS
@@ -21,7 +21,7 @@ from tests.test_agreement_with_sql import STATEMENTS
 
 @contextmanager
 def nothing_is_small(spark):
-    with mock.patch.object(joins, "BROADCAST_BYTES", -1):
+    with mock.patch.object(joins, "TINY_BYTES", -1):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
         try:
@@ -63,6 +63,31 @@ def test_subsamples_are_the_same_when_nothing_may_be_broadcast(spark, medium_tab
     assert_same_table(found, expected)
 
 
+def test_the_drawn_positions_are_never_broadcast(spark, medium_tables):
+    with mock.patch.object(joins, "fits_broadcast", return_value=False):
+        plan = final_plan(comparisons.aa_pvalues(spark, medium_tables, replicates=250))
+    assert re.findall(r"(\w+Join) [^\n]*position", plan) == ["ShuffledHashJoin"]
+
+
+@pytest.mark.parametrize("setting, rows", [("1m", 2**16), ("2097152b", 2**17), ("-1", 2**14)])
+def test_the_session_sets_the_broadcast_limit(spark, setting, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)
+    ids = session.range(1)
+    assert joins.fits_broadcast(ids, rows) and not joins.fits_broadcast(ids, rows + 1)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert shared_folder(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared/")
+
+
 def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
     lookup = materialize_counted(spark.range(20_000).selectExpr("id AS key", "-id AS negated"))

@@ -1,9 +1,11 @@
 """Streams give the batch answer whatever the arrival order, the batching and the stops."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
+from time import monotonic, sleep
 
 import pandas as pd
 import pytest
@@ -68,6 +70,36 @@ def test_a_batch_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     assert files("2023-01-02") == second != [] and files("2023-01-01") != first
 
 
+def test_a_table_without_its_progress_is_refused(spark, small_tables, tmp_path):
+    (tmp_path / "live_kpis" / "table").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="count twice"):
+        streams.stream_daily_kpis(spark, small_tables, str(tmp_path))
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    folder, output = tmp_path / "tables", str(tmp_path / "output")
+    source = add_rows(folder, feed_actions=[view(1)])
+    commits = Path(output, "live_kpis", "progress", "commits")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = monotonic() + 120
+        while not (job.done() or (commits / str(number)).exists() or monotonic() > deadline):
+            sleep(0.1)
+
+    add_rows(tmp_path / "later", feed_actions=[view(1), view(2)])
+    (finished_file,) = (tmp_path / "later" / "feed_actions.parquet").iterdir()
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streams.stream_daily_kpis, spark, source, output, interval="1 second")
+        try:
+            wait_for_batch(0)
+            (folder / "feed_actions.parquet" / "later.parquet").hardlink_to(finished_file)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().select("dau", "views").collect() == [(2, 3)]
+
+
 def test_late_rows_join_and_extend_sessions_that_span_days(spark, tmp_path):
     folder, output = tmp_path / "tables", str(tmp_path / "output")
     times = [datetime(2022, 12, 31, 23, 30) + timedelta(minutes=30 * step) for step in range(400)]
