@@ -205,7 +205,8 @@ def bucket_ratio(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def bucket_tests(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The Welch and the rank-sum test on unweighted bucket CTRs."""
-    ctrs = bucket_ratio(units, buckets)
+    # An experiment has only two rows per bucket, so one shuffle serves every later step.
+    ctrs = bucket_ratio(units, buckets).repartition(*EXPERIMENT)
     welch = welch_ttest(ctrs, "bucket_ctr").select(
         *EXPERIMENT, *SIZES, "t_stat", F.col("p_value").alias("p_welch")
     )

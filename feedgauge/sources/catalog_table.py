@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedgauge.plans.checkpoints import output_folder, unique_name
-from feedgauge.sources.filesystem import partition_values
+from feedgauge.plans.checkpoints import materialize, output_folder, unique_name
+from feedgauge.sources.filesystem import make_folder, partition_values
 from feedgauge.sources.schemas import conform
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -54,12 +54,15 @@ class CatalogTable:
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
-        """Make the table hold just the given rows for ``day``, even if there are none."""
+        """Make the table hold just the given rows for ``day``, even if there are none.
+
+        The rows are computed first, so a run that fails on its input leaves the old ones in place.
+        """
         self.spark.sql(
             f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION (event_date = DATE '{day}') "
             f"SELECT * EXCEPT (event_date) FROM {{rows}} WHERE event_date = DATE '{day}'",
             args={"name": self.name},
-            rows=self._arranged(rows),
+            rows=self._arranged(materialize(rows)),
         )
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
@@ -79,7 +82,8 @@ def create_table_if_absent(
     if name is None:
         name, location = unique_name("trial"), location or output_folder(spark, None, "table")
     if not spark.catalog.tableExists(name):
-        quoted = (location or "").replace("\\", "\\\\").replace("'", "\\'")
+        location = make_folder(spark, location) if location else ""
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema.toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (event_date) "

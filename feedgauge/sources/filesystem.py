@@ -1,4 +1,4 @@
-"""Folder listings on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it exists, and give its absolute address."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toString()
+
+
 def entries(spark: SparkSession, location: str) -> list[str]:
     """The names directly under a folder; none if it does not exist."""
     filesystem, path = _resolve(spark, location)

@@ -72,6 +72,17 @@ def test_the_daily_load_replaces_only_its_own_date(spark, small_tables, empty_ta
     assert_matches_sql(spark.table(table).select(SLICES.names), YESTERDAYS_SLICES, small_tables)
 
 
+def test_a_load_that_fails_on_its_input_keeps_the_stored_day(spark, tmp_path, table):
+    source = add_rows(tmp_path, feed_actions=[view(1)])
+    slices.daily_slices_load(spark, source, table=table)
+    # A deliberately unreadable file, made up for the test.
+    (tmp_path / "feed_actions.parquet" / "part-1.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="part-1.parquet"):
+        slices.daily_slices_load(spark, source, table=table)
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 3
+
+
 def test_with_stored_profiles_the_daily_load_needs_only_yesterday(spark, odd_tables, tmp_path):
     feed, messages = (
         [row for row in rows if row["time"].date() == date(2023, 1, 14)] for rows in odd_events()
