@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import count_actions
+from feedgauge.functions.actions import action_flags, totals
 from feedgauge.functions.columns import ColumnOrName
 from feedgauge.functions.dates import date_literal, days_before
 from feedgauge.functions.ratios import ratio
+from feedgauge.operators.activity import action_counts
 from feedgauge.operators.filters import signed_in
 from feedgauge.plans.joins import broadcast_if_small
 
@@ -23,6 +24,8 @@ EXPERIMENT = ("experiment_id",)
 GROUP = ("experiment_id", "exp_group")
 FLAGGED_GROUP = (*GROUP, "in_control", "in_treatment")
 
+# The number of experiments on an average day from which their input is summed up first.
+MANY_AT_ONCE = 8
 # Events meet experiments on their day number modulo this, which an open-ended one cannot exceed.
 _DAY_SLOTS = 1024
 
@@ -102,9 +105,22 @@ class Experiments:
         return self._join_by_date(events, self.table, [], lead_days)
 
     def units(self, feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Likes, views and CTR of every unit, split further by the ``by`` columns."""
-        counts = self.exposures(feed).groupBy(*FLAGGED_GROUP, "user_id", *by).agg(*count_actions())
-        return counts.withColumn("ctr", ratio("likes", "views"))
+        """Likes, views and CTR of every unit, split further by the ``by`` columns.
+
+        Where many experiments run at once, the feed is summed by user and date before it is
+        repeated for each of them. Otherwise that extra shuffle would cost more than it saves.
+        """
+        days = min((self.last_date - self.first_date).days + 1, _DAY_SLOTS)
+        if self.day_slots > MANY_AT_ONCE * days:
+            rows = action_counts(feed, sorted({"user_id", "exp_group", "event_date", *by}))
+        else:
+            rows = feed.select("*", *action_flags())
+        return (
+            self.exposures(rows)
+            .groupBy(*FLAGGED_GROUP, "user_id", *by)
+            .agg(*totals("likes", "views"))
+            .withColumn("ctr", ratio("likes", "views"))
+        )
 
     def _join_by_date(
         self, events: DataFrame, periods: DataFrame, keys: list[str], lead_days: int

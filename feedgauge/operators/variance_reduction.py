@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import is_like, is_view
+from feedgauge.functions.actions import count_actions
 from feedgauge.functions.ratios import ratio
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments
 from feedgauge.operators.moments import Moments
@@ -21,24 +21,27 @@ from feedgauge.plans.checkpoints import materialize
 def units_with_history(feed: DataFrame, experiments: Experiments, days: int) -> DataFrame:
     """Units with their user's ``past_likes`` and ``past_views``, in any group, before the start.
 
-    Both periods and both arms are counted in one aggregation per user, so there is no join.
+    Every experiment looks back at all groups, so the feed is summed by user and date before it is
+    repeated for each. Both periods and both arms are then counted in one aggregation per user.
     """
-    started = F.expr("event_date >= start_date")
-    periods = {"past": ~started} | {
-        arm: started & F.expr(f"exp_group = {arm}_group") for arm in ARMS
+    daily = (
+        feed.groupBy("user_id", "exp_group", "event_date")
+        .agg(F.count("*").alias("rows"), *count_actions())
+        .repartition("user_id")
+    )
+    periods = {"past": "event_date < start_date"} | {
+        arm: f"event_date >= start_date AND exp_group = {arm}_group" for arm in ARMS
     }
-    kinds = {"rows": F.lit(True), "likes": is_like(), "views": is_view()}
+    sums = [
+        F.expr(f"sum(if({inside}, {name}, 0)) AS {period}_{name}")
+        for period, inside in periods.items()
+        for name in ("rows", "likes", "views")
+    ]
     users = (
-        experiments.during(feed, lead_days=days)
-        .where(periods["past"] | periods["control"] | periods["treatment"])
+        experiments.during(daily, lead_days=days)
+        .where(" OR ".join(periods.values()))
         .groupBy(*EXPERIMENT, F.expr("control_group = treatment_group AS one_group"), "user_id")
-        .agg(
-            *[
-                F.count_if(inside & counted).alias(f"{period}_{kind}")
-                for period, inside in periods.items()
-                for kind, counted in kinds.items()
-            ]
-        )
+        .agg(*sums)
     )
     return users.selectExpr(
         *EXPERIMENT,

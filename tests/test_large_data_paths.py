@@ -3,6 +3,7 @@
 import random
 import re
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -15,6 +16,7 @@ from feedgauge.operators.ranking import top_per_group, with_positions
 from feedgauge.plans import joins
 from feedgauge.plans.checkpoints import materialize_counted, shared_folder
 from feedgauge.sources.tables import read_feed, read_messages
+from tests.building import add_rows, experiment, odd_events, view
 from tests.comparing import assert_matches_sql, assert_same_table
 from tests.test_agreement_with_sql import STATEMENTS
 
@@ -56,6 +58,24 @@ def test_results_hold_when_nothing_may_be_broadcast(spark, odd_tables, job):
         assert "Broadcast" not in final_plan(result)
 
 
+@pytest.mark.parametrize("job", [experiments.user_ctr, experiments.ab_cumulative_by_day])
+def test_results_hold_when_many_experiments_run_at_once(spark, tmp_path, job):
+    crowd = [
+        experiment(number, f"2023-01-0{1 + number % 7}", "2023-01-09", number % 5, number % 3)
+        for number in range(60)
+    ]
+    source = add_rows(tmp_path, feed_actions=odd_events()[0], experiments=crowd)
+    assert_matches_sql(job(spark, source), STATEMENTS[job], source)
+
+
+def test_an_open_ended_experiment_covers_events_years_apart(spark, tmp_path):
+    rows = [view(1, datetime(2023, 1, 1) + timedelta(days)) for days in (-1024, 0, 1024, 5000)]
+    ends = ["2023-01-07", "9999-12-31"]
+    tests = [experiment(number, "2023-01-01", end, 1, 2) for number, end in enumerate(ends)]
+    units = experiments.user_ctr(spark, add_rows(tmp_path, feed_actions=rows, experiments=tests))
+    assert dict(units.select("experiment_id", "views").collect()) == {0: 1, 1: 3}
+
+
 def test_subsamples_are_the_same_when_nothing_may_be_broadcast(spark, medium_tables):
     expected = comparisons.aa_pvalues(spark, medium_tables, replicates=250).toArrow()
     with nothing_is_small(spark):
