@@ -23,13 +23,9 @@ from feedgauge.defaults import (
 )
 from feedgauge.operators import histograms, ratio_metrics, resampling, significance, validity
 from feedgauge.operators.breakdowns import segment_tests
+from feedgauge.operators.calibration import RESPLITS, rejection_rates
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments, in_arm
-from feedgauge.operators.resampling import (
-    AA_REPLICATES,
-    BOOTSTRAP_REPLICATES,
-    RESPLITS,
-    SAMPLE_SIZE,
-)
+from feedgauge.operators.resampling import AA_REPLICATES, BOOTSTRAP_REPLICATES, SAMPLE_SIZE
 from feedgauge.operators.significance import SIZES
 from feedgauge.operators.slices import SLICE
 from feedgauge.plans.checkpoints import materialize
@@ -160,8 +156,24 @@ def aa_method_calibration(
 ) -> DataFrame:
     """Re-split the A/A users at random many times, to see which tests keep their 5% error rate."""
     units, experiments = _units(spark, source, start, end, [groups])
-    rates = resampling.resplit_calibration(units, experiments, replicates, seed)
-    return rates.select("method", "users", "significant", "false_positive_rate")
+    rates = rejection_rates(units, experiments, replicates, seed, lifts=[0])
+    return rates.selectExpr("method", "users", "significant", "share AS false_positive_rate")
+
+
+def aa_method_power(
+    spark: SparkSession,
+    source: str,
+    start: date = AA_START,
+    end: date = AA_END,
+    groups: Pair = AA_GROUPS,
+    seed: int = SEED,
+    replicates: int = RESPLITS,
+    lifts: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2),
+) -> DataFrame:
+    """Add known lifts to one side of random re-splits, to see which test finds them most often."""
+    units, experiments = _units(spark, source, start, end, [groups])
+    rates = rejection_rates(units, experiments, replicates, seed, lifts)
+    return rates.selectExpr("method", "lift", "users", "significant", "share AS power")
 
 
 def poisson_bootstrap(

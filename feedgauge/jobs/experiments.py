@@ -2,9 +2,12 @@
 
 A unit is a user in an experiment's control or treatment group, with the likes and views of the
 experiment's dates. Its CTR is likes over views, undefined without views. Tests are two-sided, and
-t is signed control minus treatment.
+t is signed control minus treatment. ``only`` limits a job to some experiment ids, and its scan to
+their dates.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.functions.ratios import SMOOTHING_VIEWS
@@ -21,150 +24,168 @@ from feedgauge.operators.experiments import GROUP, Experiments
 from feedgauge.operators.significance import SIZES
 from feedgauge.sources.tables import read_events, read_feed, scan_table
 
+Ids = Sequence[int] | None
+
 _UNIT = (*GROUP, "user_id", "likes", "views")
 
 
-def _experiments(spark: SparkSession, source: str) -> Experiments:
-    return Experiments.from_table(scan_table(spark, source, "experiments"))
+def _experiments(spark: SparkSession, source: str, only: Ids) -> Experiments:
+    table = scan_table(spark, source, "experiments")
+    return Experiments.from_table(table.where(table.experiment_id.isin(*only)) if only else table)
 
 
-def _units(spark: SparkSession, source: str) -> tuple[DataFrame, Experiments]:
-    experiments = _experiments(spark, source)
+def _units(spark: SparkSession, source: str, only: Ids) -> tuple[DataFrame, Experiments]:
+    experiments = _experiments(spark, source, only)
     return experiments.units(read_feed(spark, source)), experiments
 
 
-def _daily_units(spark: SparkSession, source: str) -> DataFrame:
-    return _experiments(spark, source).units(read_feed(spark, source), by=["event_date"])
+def _daily_units(spark: SparkSession, source: str, only: Ids) -> DataFrame:
+    return _experiments(spark, source, only).units(read_feed(spark, source), by=["event_date"])
 
 
-def user_ctr(spark: SparkSession, source: str) -> DataFrame:
+def user_ctr(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Likes, views and CTR per experiment, group and user: the input of every test."""
-    units, _ = _units(spark, source)
+    units, _ = _units(spark, source, only)
     return units.select(*_UNIT, "ctr")
 
 
-def group_summary(spark: SparkSession, source: str) -> DataFrame:
+def group_summary(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Each arm's size, totals and global CTR, beside the mean of user CTRs, which differs."""
-    return ratio_metrics.arm_summary(*_units(spark, source))
+    return ratio_metrics.arm_summary(*_units(spark, source, only))
 
 
-def ctr_histogram(spark: SparkSession, source: str, bins: int = histograms.BINS) -> DataFrame:
+def ctr_histogram(
+    spark: SparkSession, source: str, bins: int = histograms.BINS, only: Ids = None
+) -> DataFrame:
     """Histograms of raw and smoothed user CTR on shared bins, which show a divisive treatment."""
-    return histograms.ctr_histogram(*_units(spark, source), bins)
+    return histograms.ctr_histogram(*_units(spark, source, only), bins)
 
 
-def approx_ctr_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_ctr_quantiles(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Approximate quantiles of user CTR and views per group, to compare whole distributions."""
-    units, _ = _units(spark, source)
+    units, _ = _units(spark, source, only)
     return histograms.approximate_quantiles(units, ["ctr", "views"])
 
 
-def welch_ttest(spark: SparkSession, source: str) -> DataFrame:
+def welch_ttest(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The unequal-variance t-test on user CTR, with the figures behind each p-value."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     return experiments.complete(significance.welch_ttest(units, "ctr"), zero=SIZES)
 
 
-def mann_whitney(spark: SparkSession, source: str) -> DataFrame:
+def mann_whitney(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The rank-sum test on user CTR, which can see a change of shape that leaves the mean alone."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     return experiments.complete(significance.mann_whitney(units, "ctr"), zero=SIZES)
 
 
-def smoothed_ctr(spark: SparkSession, source: str, alpha: float = SMOOTHING_VIEWS) -> DataFrame:
+def smoothed_ctr(
+    spark: SparkSession, source: str, alpha: float = SMOOTHING_VIEWS, only: Ids = None
+) -> DataFrame:
     """Each user's CTR shrunk toward their group's, so that users with few views add less noise."""
-    smoothed = ratio_metrics.smoothed_ratio(*_units(spark, source), alpha)
+    smoothed = ratio_metrics.smoothed_ratio(*_units(spark, source, only), alpha)
     return smoothed.select(*_UNIT, "group_ctr", "smoothed_ctr")
 
 
-def smoothed_ttest(spark: SparkSession, source: str, alpha: float = SMOOTHING_VIEWS) -> DataFrame:
+def smoothed_ttest(
+    spark: SparkSession, source: str, alpha: float = SMOOTHING_VIEWS, only: Ids = None
+) -> DataFrame:
     """The t-test on smoothed CTR, on each group's own users and on both groups' users pooled."""
-    tests = ratio_metrics.smoothed_ttest(*_units(spark, source), alpha)
+    tests = ratio_metrics.smoothed_ttest(*_units(spark, source, only), alpha)
     return tests.select("experiment_id", "population", *SIZES, "t_stat", "p_value")
 
 
-def linearized_likes(spark: SparkSession, source: str) -> DataFrame:
+def linearized_likes(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Each user's likes beyond what the control CTR predicts: a number a plain t-test can take."""
-    linearized = ratio_metrics.linearize(*_units(spark, source))
+    linearized = ratio_metrics.linearize(*_units(spark, source, only))
     return linearized.select(*_UNIT, "control_ctr", "linearized_likes")
 
 
-def linearized_ttest(spark: SparkSession, source: str) -> DataFrame:
+def linearized_ttest(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The t-test on linearized likes, which tests the global CTR without resampling."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     return experiments.complete(ratio_metrics.linearized_ttest(units), zero=SIZES)
 
 
-def bucket_ctr(spark: SparkSession, source: str, buckets: int = ratio_metrics.BUCKETS) -> DataFrame:
+def bucket_ctr(
+    spark: SparkSession, source: str, buckets: int = ratio_metrics.BUCKETS, only: Ids = None
+) -> DataFrame:
     """Each group's users hashed into buckets, with every bucket's global CTR."""
-    units, _ = _units(spark, source)
+    units, _ = _units(spark, source, only)
     return ratio_metrics.bucket_ratio(units, buckets).drop("in_control", "in_treatment")
 
 
 def bucket_tests(
-    spark: SparkSession, source: str, buckets: int = ratio_metrics.BUCKETS
+    spark: SparkSession, source: str, buckets: int = ratio_metrics.BUCKETS, only: Ids = None
 ) -> DataFrame:
     """The t-test and the rank-sum test on bucket CTRs."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     return experiments.complete(ratio_metrics.bucket_tests(units, buckets), zero=SIZES)
 
 
-def ctr_lift_interval(spark: SparkSession, source: str) -> DataFrame:
+def ctr_lift_interval(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The change in global CTR with a 95% interval, without the cost of resampling."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     return experiments.complete(ratio_metrics.lift_interval(units))
 
 
-def ab_cumulative_by_day(spark: SparkSession, source: str) -> DataFrame:
+def ab_cumulative_by_day(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """How each experiment's linearized test would have read at the end of each of its days."""
-    return timelines.cumulative_linearized_ttest(_daily_units(spark, source))
+    return timelines.cumulative_linearized_ttest(_daily_units(spark, source, only))
 
 
-def sequential_test(spark: SparkSession, source: str, effect_size: float = 0.02) -> DataFrame:
+def sequential_test(
+    spark: SparkSession, source: str, effect_size: float = 0.02, only: Ids = None
+) -> DataFrame:
     """A daily test of the CTR difference that allows stopping early without more false alarms."""
-    return timelines.sequential_test(_daily_units(spark, source), effect_size)
+    return timelines.sequential_test(_daily_units(spark, source, only), effect_size)
 
 
-def novelty_effect(spark: SparkSession, source: str) -> DataFrame:
+def novelty_effect(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The change in CTR by days since a user entered the experiment, to see if it wears off."""
-    return timelines.lift_by_exposure_day(_daily_units(spark, source))
+    return timelines.lift_by_exposure_day(_daily_units(spark, source, only))
 
 
-def capped_ctr_test(spark: SparkSession, source: str, quantile: float = 0.99) -> DataFrame:
+def capped_ctr_test(
+    spark: SparkSession, source: str, quantile: float = 0.99, only: Ids = None
+) -> DataFrame:
     """The linearized test with the heaviest users' weight capped, so that no bot decides it."""
-    units, experiments = _units(spark, source)
+    units, experiments = _units(spark, source, only)
     tests = variance_reduction.capped_ttest(units, experiments, quantile)
     return experiments.complete(tests, zero=["capped_users", *SIZES])
 
 
-def preperiod_adjusted_test(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
+def preperiod_adjusted_test(
+    spark: SparkSession, source: str, days: int = 7, only: Ids = None
+) -> DataFrame:
     """The linearized test, sharpened with each user's behaviour in the days before the start."""
-    experiments = _experiments(spark, source)
+    experiments = _experiments(spark, source, only)
     units = variance_reduction.units_with_history(read_feed(spark, source), experiments, days)
     return experiments.complete(variance_reduction.preperiod_adjusted_ttest(units))
 
 
-def guardrail_scorecard(spark: SparkSession, source: str) -> DataFrame:
+def guardrail_scorecard(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """T-tests on all six activity metrics, to catch side effects on feed volume and messaging."""
-    tests = breakdowns.guardrail_tests(*read_events(spark, source), _experiments(spark, source))
-    return tests.drop("dof")
+    experiments = _experiments(spark, source, only)
+    return breakdowns.guardrail_tests(*read_events(spark, source), experiments).drop("dof")
 
 
-def sample_ratio_check(spark: SparkSession, source: str) -> DataFrame:
+def sample_ratio_check(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Check that both groups got about equally many users, before trusting any other test."""
-    return validity.sample_ratio_check(*_units(spark, source))
+    return validity.sample_ratio_check(*_units(spark, source, only))
 
 
-def group_balance(spark: SparkSession, source: str) -> DataFrame:
+def group_balance(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Check that both groups have the same mix of gender, age band and os."""
-    return validity.group_balance(read_feed(spark, source), _experiments(spark, source))
+    return validity.group_balance(read_feed(spark, source), _experiments(spark, source, only))
 
 
-def crossover_users(spark: SparkSession, source: str) -> DataFrame:
+def crossover_users(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """The users whom the split put in both groups of one experiment."""
-    return validity.crossover_users(read_feed(spark, source), _experiments(spark, source))
+    return validity.crossover_users(read_feed(spark, source), _experiments(spark, source, only))
 
 
-def message_spillover(spark: SparkSession, source: str) -> DataFrame:
+def message_spillover(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """How much each experiment's groups write to each other, which can blur its result."""
-    return validity.message_spillover(*read_events(spark, source), _experiments(spark, source))
+    experiments = _experiments(spark, source, only)
+    return validity.message_spillover(*read_events(spark, source), experiments)

@@ -16,15 +16,17 @@ from feedgauge.plans.checkpoints import output_folder
 from feedgauge.sources.tables import scan_table, stream_events, stream_table
 from feedgauge.streaming import events, metrics
 from feedgauge.streaming.profiles import KnownProfiles
-from feedgauge.streaming.runner import run_stream
+from feedgauge.streaming.runner import StreamTable, run_stream
 
 _COUNTS = ("likes", "views", "messages")
 
 
-def _maintain(kind: type, stream: DataFrame, output: str | None, interval: str | None) -> DataFrame:
+def _maintain(
+    kind: type[StreamTable], stream: DataFrame, output: str | None, interval: str | None
+) -> DataFrame:
     folder = output_folder(stream.sparkSession, output, kind.name)
     table = kind(stream, folder)
-    run_stream(stream, table.merge, folder, interval)
+    run_stream(stream, table, folder, interval)
     return table.read()
 
 

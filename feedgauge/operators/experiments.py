@@ -40,7 +40,10 @@ def _day_slot(day: ColumnOrName) -> Column:
 
 @dataclass(frozen=True)
 class Experiments:
-    """A table of comparisons, with the bounds that prune scans and justify broadcasts."""
+    """A table of comparisons, with the bounds that prune scans and justify broadcasts.
+
+    ``day_slots`` is the experiments' total length in days, counting ``_DAY_SLOTS`` each at most.
+    """
 
     table: DataFrame
     count: int

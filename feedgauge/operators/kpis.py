@@ -135,28 +135,36 @@ def report_lines(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
-def messenger_kpis(messages: DataFrame) -> DataFrame:
-    """Per date: messages, senders, receivers, conversations and those answered the same day."""
+def _conversation_ends(messages: DataFrame) -> DataFrame:
+    """Two rows for each pair of ids with messages on a date; the lower id's counts the pair."""
     sender, receiver = F.col("user_id"), F.col("receiver_id")
-    talks = (
+    pairs = (
         signed_in(messages)
         .groupBy(
             "event_date",
             F.least(sender, receiver).alias("low"),
             F.when(receiver.isNotNull(), F.greatest(sender, receiver)).alias("high"),
         )
-        .agg(F.count("*").alias("messages"), F.count_if(sender > receiver).alias("downward"))
-        .withColumn("upward", F.col("messages") - F.col("downward"))
-    )
-    ends = talks.selectExpr(
-        "event_date",
-        "stack(2,"
-        " low, upward, downward > 0, low < high, upward > 0 AND downward > 0,"
-        " high, downward, upward > 0, false, false"
-        ") AS (user_id, sent, received, is_talk, is_answered)",
+        .agg(F.count("*").alias("messages"), F.count_if(sender > receiver).alias("from_high"))
+        .withColumn("from_low", F.col("messages") - F.col("from_high"))
     )
+    ends = [
+        F.struct(
+            F.col(own).alias("user_id"),
+            F.col(f"from_{own}").alias("sent"),
+            F.expr(f"from_{other} > 0").alias("received"),
+            F.expr(f"{own} < {other}").alias("is_talk"),
+            F.expr(f"{own} < {other} AND from_low > 0 AND from_high > 0").alias("is_answered"),
+        )
+        for own, other in (("low", "high"), ("high", "low"))
+    ]
+    return signed_in(pairs.select("event_date", F.inline(F.array(ends))))
+
+
+def messenger_kpis(messages: DataFrame) -> DataFrame:
+    """Per date: messages, senders, receivers, conversations and those answered the same day."""
     users = (
-        signed_in(ends)
+        _conversation_ends(messages)
         .groupBy("event_date", "user_id")
         .agg(
             F.sum("sent").alias("sent"),

@@ -6,7 +6,7 @@ weighting until after the aggregation, so the users are read once and nothing is
 sums also add up over days, batches and resampled units.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
@@ -40,12 +40,15 @@ class Moments:
     def terms(self) -> dict[str, str]:
         """What one row adds to each sum, as SQL. Doubles, as a hot user's square can be huge."""
         one = f"double(in_{self.side})" if self.side else "1D"
-        products = (
-            factors
-            for degree in range(3)
-            for factors in combinations_with_replacement(self.columns, degree)
-        )
-        return {self.name(*factors): " * ".join([one, *factors]) for factors in products}
+        return {self.name(*factors): " * ".join([one, *factors]) for factors in self._products()}
+
+    def scaled(self, column: str, factor: Column) -> dict[str, Column]:
+        """The sums as they would be had one column been multiplied by ``factor``."""
+        return {
+            self.name(*factors): F.col(self.name(*factors)) * F.pow(factor, factors.count(column))
+            for factors in self._products()
+            if column in factors
+        }
 
     def sums(self) -> list[Column]:
         return [F.expr(f"sum({term}) AS {name}") for name, term in self.terms().items()]
@@ -69,6 +72,10 @@ class Moments:
         cleaned = f"if({scatter} <= {_CANCELLATION} * ({size}), 0, {scatter})"
         return F.expr(f"try_divide({cleaned}, {self.name()} - 1)")
 
+    def _products(self) -> Iterator[tuple[str, ...]]:
+        for degree in range(3):
+            yield from combinations_with_replacement(self.columns, degree)
+
     def _total(self, weights: Weights) -> str:
         return " + ".join(f"({weight}) * {self.name(x)}" for x, weight in weights.items())
 

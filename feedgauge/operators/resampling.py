@@ -1,4 +1,4 @@
-"""Subsampling, the Poisson bootstrap and random re-splits.
+"""Subsampling, random reweighting and the Poisson bootstrap.
 
 Nothing here handles users times replicates. A subsample draws only the positions it needs, and
 reweighting draws once for all units that share their like and view counts. Each random stream is
@@ -8,7 +8,6 @@ The NumPy steps are closures, which Spark ships whole: executors need not have t
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import seeded_hash
-from feedgauge.functions.ratios import SMOOTHING_VIEWS, ratio
-from feedgauge.operators import ratio_metrics
+from feedgauge.functions.ratios import ratio
 from feedgauge.operators.experiments import (
     ARMS,
     EXPERIMENT,
@@ -27,22 +25,14 @@ from feedgauge.operators.experiments import (
     in_arm,
     outcome_cells,
 )
-from feedgauge.operators.moments import Moments
 from feedgauge.operators.ranking import top_per_group, with_positions
-from feedgauge.operators.significance import (
-    SIZES,
-    false_positive_rate,
-    welch_ttest,
-    with_welch_test,
-)
-from feedgauge.plans.checkpoints import materialize, materialize_counted
+from feedgauge.operators.significance import SIZES, welch_ttest
+from feedgauge.plans.checkpoints import materialize_counted
 from feedgauge.plans.joins import broadcast_if_small, spread
-from feedgauge.sources.literals import for_each
 
 SAMPLE_SIZE = 500
 AA_REPLICATES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
-RESPLITS = 1_000
 
 _REPLICATES_PER_STREAM = 100
 _WEIGHTS_IN_MEMORY = 2**20
@@ -210,66 +200,3 @@ def bootstrap_ttest(bootstrap: DataFrame) -> DataFrame:
     kept for comparison with older analyses; decide by ``bootstrap_interval``.
     """
     return welch_ttest(bootstrap, "ctr")
-
-
-def _resplit_sums(units: DataFrame, replicates: int, seed: int, alpha: float) -> DataFrame:
-    """Each side's moments when a coin sends every unit to ``control`` or ``treatment``.
-
-    The moments of raw CTR cover only units with views, under the sides ``<arm>_rated``.
-    """
-    cells = ratio_metrics.with_smoothing_parts(outcome_cells(units, EXPERIMENT), alpha).withColumns(
-        {
-            "stream": seeded_hash(seed, "likes", "views"),
-            "in_control": F.lit(True),
-            "in_control_rated": F.col("views") > 0,
-            "ctr": F.coalesce(ratio("likes", "views"), F.lit(0.0)),
-        }
-    )
-    terms = (
-        ratio_metrics.ACTIONS.of("control").terms()
-        | ratio_metrics.SMOOTHING_PARTS.of("control").terms()
-        | Moments(("ctr",), "control_rated").terms()
-    )
-    rest = {
-        name.replace("control", "treatment"): F.expr(f"observed_{name} - {name}") for name in terms
-    }
-    return reweighted_sums(cells, EXPERIMENT, terms, "coin", replicates).withColumns(rest)
-
-
-def resplit_calibration(
-    units: DataFrame,
-    experiments: Experiments,
-    replicates: int,
-    seed: int,
-    alpha: float = SMOOTHING_VIEWS,
-) -> DataFrame:
-    """How often the raw, smoothed and linearized tests fire when the split is purely random."""
-    sums = materialize(_resplit_sums(units, replicates, seed, alpha))
-    raw = {}
-    for arm in ARMS:
-        raw |= ratio_metrics.sample_of(arm, Moments(("ctr",), f"{arm}_rated"), {"ctr": "1"})
-    methods = {
-        "raw": sums.withColumns(raw),
-        "smoothed": ratio_metrics.smoothed_samples(sums),
-        "linearized": ratio_metrics.linearized_samples(sums),
-    }
-    figures = [f"{figure}_{arm}" for figure in ("n", "mean", "var") for arm in ARMS]
-    samples = reduce(
-        DataFrame.unionByName,
-        (
-            sample.select(*EXPERIMENT, F.lit(method).alias("method"), *figures)
-            for method, sample in methods.items()
-        ),
-    )
-    keys = [*EXPERIMENT, "method"]
-    rates = false_positive_rate(with_welch_test(samples), keys)
-    sizes = sums.groupBy(*EXPERIMENT).agg(
-        F.max("observed_control_sum").alias("units"),
-        F.max("observed_control_rated_sum").alias("rated"),
-    )
-    return (
-        for_each(experiments.complete(sizes), "method", list(methods))
-        .selectExpr(*keys, "bigint(if(method = 'raw', rated, units)) AS users")
-        .join(experiments.small(rates, len(methods)), keys, "left")
-        .fillna(0)
-    )

@@ -93,7 +93,10 @@ class FeedSessions(IncrementalTable):
             super().merge(rows, batch)
 
     def _revisions(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Merge a batch with the stored visits that it could touch, and keep the differences."""
+        """Merge a batch with the stored visits that it could touch, and keep the differences.
+
+        Those are its users' visits that end within a day of its rows, or later but began earlier.
+        """
         fragments = materialize(session_fragments(rows))
         around = F.array([event_date("session_end") + days for days in (-1, 0, 1)])
         near = keys_in(fragments.select(F.explode(around).alias("event_date")))

@@ -14,9 +14,9 @@ class KnownProfiles:
 
     name = "known_profiles"
 
-    def __init__(self, seen: DataFrame, folder: str):
-        schema = distinct_profiles(seen).schema
-        self.table = SnapshotTable(seen.sparkSession, f"{folder}/table", schema)
+    def __init__(self, events: DataFrame, folder: str):
+        schema = distinct_profiles(events).schema
+        self.table = SnapshotTable(events.sparkSession, f"{folder}/table", schema)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(rows, distinct_profiles)

@@ -1,17 +1,26 @@
 """Feed a stream, batch by batch, to a table that knows how to merge it."""
 
-from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from feedgauge.sources.filesystem import entries
 
 
+class StreamTable(Protocol):
+    """A table in a folder called ``name``; merging a batch twice must equal merging it once."""
+
+    name: str
+
+    def __init__(self, events: DataFrame, folder: str): ...
+
+    def merge(self, rows: DataFrame, batch: int) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 def run_stream(
-    stream: DataFrame,
-    merge: Callable[[DataFrame, int], None],
-    folder: str,
-    interval: str | None = None,
+    stream: DataFrame, table: StreamTable, folder: str, interval: str | None = None
 ) -> None:
     """Process all that has arrived and return or, given an ``interval``, run until stopped.
 
@@ -22,7 +31,7 @@ def run_stream(
         raise FileExistsError(f"{folder} has a table but no progress, so rows would count twice")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(table.merge)
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(**trigger)
         .start()

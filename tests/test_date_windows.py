@@ -1,4 +1,4 @@
-"""Limiting a job to recent dates, or splitting it by segment, changes no figure."""
+"""Limiting a job to some dates or experiments, or splitting it by segment, changes no figure."""
 
 import inspect
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from feedgauge.defaults import RUN_DATE
-from feedgauge.jobs import monitoring
+from feedgauge.jobs import experiments, monitoring
 from feedgauge.operators.kpis import kpi_report, report_lines
 from feedgauge.sources.tables import read_feed
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -29,6 +29,11 @@ def test_recent_anomalies_get_the_same_causes_as_in_a_full_run(spark, small_tabl
     assert_same_rows(recent, everything.where(f"date(hour_start) >= '{SINCE}'"))
 
 
+def test_chosen_experiments_come_out_as_in_a_full_run(spark, odd_tables):
+    expected = f"FROM ({STATEMENTS[experiments.welch_ttest]}) WHERE experiment_id IN (0, 21)"
+    assert_matches_sql(experiments.welch_ttest(spark, odd_tables, [0, 21]), expected, odd_tables)
+
+
 def test_a_report_by_segment_is_the_report_of_each_segment(spark, odd_tables):
     feed = read_feed(spark, odd_tables)
     split = report_lines(kpi_report(feed, RUN_DATE, by=["os"]), by=["os"])

@@ -125,12 +125,13 @@ def test_bootstrap_interval_agrees_with_the_delta_method(spark, medium_tables):
         assert row.share_positive == pytest.approx(above_zero, abs=0.04)
 
 
-def test_resplit_error_rates_match_coin_flips_for_every_unit(spark, medium_tables):
-    units = pd.concat(group_units(medium_tables, AA_START, AA_END, group) for group in (2, 3))
+def coin_flip_rejections(units: pd.DataFrame, lift: float) -> Counter:
+    """How many of 1,000 splits each method calls significant, with one coin for every unit."""
     fired, coins = Counter(), np.random.default_rng(0)
+    lifted = units.assign(likes=units.likes * (1 + lift), ctr=units.ctr * (1 + lift))
     for _ in range(1000):
         heads = coins.random(len(units)) < 0.5
-        sides = units[heads], units[~heads]
+        sides = units[heads], lifted[~heads]
         ctrs = [side.likes.sum() / side.views.sum() for side in sides]
         methods = {
             "raw": [side.ctr.dropna() for side in sides],
@@ -139,6 +140,12 @@ def test_resplit_error_rates_match_coin_flips_for_every_unit(spark, medium_table
         }
         for method, (a, b) in methods.items():
             fired[method] += abs(a.mean() - b.mean()) >= 1.962 * math.hypot(a.sem(), b.sem())
+    return fired
+
+
+def test_resplit_error_rates_match_coin_flips_for_every_unit(spark, medium_tables):
+    units = pd.concat(group_units(medium_tables, AA_START, AA_END, group) for group in (2, 3))
+    fired = coin_flip_rejections(units, lift=0)
     rates = comparisons.aa_method_calibration(spark, medium_tables).collect()
     assert {row.method for row in rates} == set(fired)
     for row in rates:
@@ -147,6 +154,26 @@ def test_resplit_error_rates_match_coin_flips_for_every_unit(spark, medium_table
         assert row.significant == pytest.approx(fired[row.method], abs=50)
 
 
+def test_power_matches_coin_flips_for_every_unit(spark, medium_tables):
+    units = pd.concat(group_units(medium_tables, AA_START, AA_END, group) for group in (2, 3))
+    power = comparisons.aa_method_power(spark, medium_tables).toPandas().sort_values("lift")
+    for method, fired in coin_flip_rejections(units, lift=0.1).items():
+        curve = power[power.method == method].set_index("lift").power
+        assert curve[0.1] == pytest.approx(fired / 1000, abs=0.07)
+        assert curve[0.01] < curve[0.1] < curve[0.2]
+
+
+def test_a_lift_is_always_found_where_users_hardly_differ(spark, tmp_path):
+    rows = [row for user in range(60) for row in [view(user)] * (100 + user % 2) + [like(user)] * 9]
+    source = add_rows(tmp_path, feed_actions=[*rows, view(None), view(99, action=None)])
+    power = comparisons.aa_method_power(spark, source, DAY, DAY, (1, 2), lifts=[-0.2, 0.2])
+    assert {(row.method, row.users, row.power) for row in power.collect()} == {
+        ("raw", 60, 1.0),
+        ("smoothed", 61, 1.0),
+        ("linearized", 61, 1.0),
+    }
+
+
 def test_ab_report_has_the_figures_of_the_single_tests(spark, medium_tables, tmp_path):
     def stated(statement: str) -> dict:
         same_comparison = f"""
