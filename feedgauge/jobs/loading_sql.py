@@ -18,6 +18,8 @@ FROM (
 GROUP BY exp_group
 """
 
+STORED_FEED = "SELECT *, time::DATE AS event_date FROM feed_actions"
+
 STORED_MESSAGES = "SELECT *, time::DATE AS event_date FROM message_actions"
 
 PARSED_EXPORT = r"""

@@ -1,8 +1,9 @@
-"""Feed a stream, batch by batch, to a table that knows how to merge it."""
+"""Run a stream into a stored table."""
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from feedgauge.sources.filesystem import entries
 
@@ -19,24 +20,27 @@ class StreamTable(Protocol):
     def read(self) -> DataFrame: ...
 
 
+def _run(writer: DataStreamWriter, progress: str, interval: str | None) -> None:
+    """Process all that has arrived and return or, given an ``interval``, run until stopped."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def run_stream(
     stream: DataFrame, table: StreamTable, folder: str, interval: str | None = None
 ) -> None:
-    """Process all that has arrived and return or, given an ``interval``, run until stopped.
-
-    Progress is kept in ``folder`` beside the table, since batch numbers tie the two together.
-    """
+    """Merge each batch into a table. Its progress is kept beside it, as batch numbers tie them."""
     stored = entries(stream.sparkSession, folder)
     if "table" in stored and "progress" not in stored:
         raise FileExistsError(f"{folder} has a table but no progress, so rows would count twice")
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(table.merge)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(stream.writeStream.foreachBatch(table.merge), f"{folder}/progress", interval)
+
+
+def copy_by_date(stream: DataFrame, path: str, interval: str | None = None) -> None:
+    """Append every row once to a table stored by event date, through Spark's own file sink."""
+    writer = stream.writeStream.format("parquet").partitionBy("event_date").option("path", path)
+    _run(writer, f"{path}/_progress", interval)

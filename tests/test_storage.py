@@ -210,6 +210,19 @@ def test_a_table_keeps_its_rows_and_refuses_a_batch_that_does_not_fit(spark, odd
     assert_matches_sql(spark.table(table), STORED_MESSAGES, odd_tables)
 
 
+def test_events_stored_by_date_serve_batch_and_stream_jobs_as_they_grow(spark, tmp_path):
+    by_date, output = str(tmp_path / "by_date"), str(tmp_path / "output")
+    feed, messages = odd_events()
+    for half in (0, 1):
+        arrived = {"feed_actions": feed[half::2], "message_actions": messages[half::2]}
+        source = add_rows(tmp_path / "tables", **arrived)
+        for name in (*arrived, "feed_actions"):
+            loading.store_events_by_date(spark, source, by_date, name)
+        assert_matches_sql(slices.daily_slices(spark, by_date), YESTERDAYS_SLICES, source)
+        live = streams.stream_daily_kpis(spark, by_date, output)
+        assert_matches_sql(live, ALL_DAILY_KPIS, source)
+
+
 def test_a_catalog_database_can_be_the_source(spark, odd_tables):
     database, feed = unique_name("events"), read_feed(spark, odd_tables)
     spark.sql(f"CREATE DATABASE {database}")
