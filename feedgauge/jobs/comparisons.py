@@ -170,7 +170,10 @@ def aa_method_power(
     replicates: int = RESPLITS,
     lifts: Sequence[float] = (0.01, 0.02, 0.05, 0.1, 0.2),
 ) -> DataFrame:
-    """Add known lifts to one side of random re-splits, to see which test finds them most often."""
+    """Add known lifts to one side of random re-splits, to see which test finds them most often.
+
+    Read it beside ``aa_method_calibration``: a test that fires without cause looks powerful too.
+    """
     units, experiments = _units(spark, source, start, end, [groups])
     rates = rejection_rates(units, experiments, replicates, seed, lifts)
     return rates.selectExpr("method", "lift", "users", "significant", "share AS power")
@@ -227,12 +230,7 @@ def ab_report(
     units = materialize(units)
     bootstrap = materialize(resampling.poisson_bootstrap(units, replicates, seed))
     differences = resampling.bootstrap_differences(bootstrap)
-    values = (
-        histograms.ctr_values(units, experiments)
-        .union(bootstrap.selectExpr(*EXPERIMENT, "exp_group", "'bootstrap'", "ctr"))
-        .union(differences.selectExpr(*EXPERIMENT, "NULL", "'bootstrap_diff'", "diff"))
-    )
-    charts = histograms.histogram(values, "value", ["metric"], max_groups=4, series=["exp_group"])
+    charts = histograms.comparison_histograms(units, bootstrap, experiments).drop("experiment_id")
     edition = _edition(start, end, groups)
     deliver(charts, output, "ab_histograms", edition, ("metric", "exp_group", "bin"))
     smoothed = ratio_metrics.smoothed_ttest(units, experiments).where("population = 'own'")

@@ -32,7 +32,9 @@ def _calendars(feed: DataFrame, messages: DataFrame, cutoff: date) -> DataFrame:
         days_ago, F.lit("read").alias("role"), "user_id"
     )
     ends = [F.col("user_id").alias("sent"), F.col("receiver_id").alias("received")]
-    writing = filter_date_range(messages, None, last_day).unpivot(days_ago, ends, "role", "user_id")
+    writing = filter_date_range(signed_in(messages), None, last_day).unpivot(
+        days_ago, ends, "role", "user_id"
+    )
     masks = [
         F.bit_or(F.when(F.col("role") == role, bit).otherwise(0)).alias(role)
         for role in ("read", "sent", "received")
@@ -48,6 +50,7 @@ def _picture(calendars: DataFrame, weeks_back: int) -> DataFrame:
     def days(mask: str, start: int, length: int) -> str:
         return f"(shiftright({mask}, {start}) & {2**length - 1})"
 
+    # Idle days are the zero bits below the lowest set one; the extra bit ends the search.
     recent = f"({days('read', now, LOOKBACK_DAYS)} | {2**LOOKBACK_DAYS})"
     return calendars.where(F.col("first_read") >= now).selectExpr(
         "user_id",

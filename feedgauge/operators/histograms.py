@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.experiments import EXPERIMENT, GROUP, Experiments
 from feedgauge.operators.ratio_metrics import smoothed_ratio
+from feedgauge.operators.resampling import bootstrap_differences
 from feedgauge.plans.joins import broadcast_if_small
 from feedgauge.sources.literals import numbers
 
@@ -51,7 +52,7 @@ def histogram(
     return _with_edges(counts, bins).select(*by, *series, "bin", "bin_low", "bin_high", "count")
 
 
-def ctr_values(units: DataFrame, experiments: Experiments) -> DataFrame:
+def _ctr_values(units: DataFrame, experiments: Experiments) -> DataFrame:
     """Each unit's ``value`` under the ``metric`` names ``ctr`` and ``smoothed``."""
     return smoothed_ratio(units, experiments).unpivot(
         list(GROUP), ["ctr", F.col("smoothed_ctr").alias("smoothed")], "metric", "value"
@@ -60,11 +61,27 @@ def ctr_values(units: DataFrame, experiments: Experiments) -> DataFrame:
 
 def ctr_histogram(units: DataFrame, experiments: Experiments, bins: int = BINS) -> DataFrame:
     """Histograms of raw and of smoothed user CTR, on bins that an experiment's groups share."""
-    values, scales = ctr_values(units, experiments), [*EXPERIMENT, "metric"]
+    values, scales = _ctr_values(units, experiments), [*EXPERIMENT, "metric"]
     counts = histogram(values, "value", scales, 2 * experiments.count, ["exp_group"], bins)
     return counts.withColumnRenamed("count", "users")
 
 
+def comparison_histograms(
+    units: DataFrame, bootstrap: DataFrame, experiments: Experiments
+) -> DataFrame:
+    """Histograms of each group's raw, smoothed and bootstrap CTR, and of bootstrap differences."""
+    replicates = bootstrap.selectExpr(*GROUP, "'bootstrap' AS metric", "ctr AS value")
+    differences = bootstrap_differences(bootstrap).selectExpr(
+        *EXPERIMENT, "'bootstrap_diff' AS metric", "diff AS value"
+    )
+    values = (
+        _ctr_values(units, experiments)
+        .unionByName(replicates)
+        .unionByName(differences, allowMissingColumns=True)
+    )
+    return histogram(values, "value", [*EXPERIMENT, "metric"], 4 * experiments.count, ["exp_group"])
+
+
 def pvalue_histogram(tests: DataFrame, bins: int = P_VALUE_BINS) -> DataFrame:
     """The number of p-values in every bin from 0 to 1, empty bins included."""
     unit_range = {"low": F.lit(0.0), "high": F.lit(1.0)}

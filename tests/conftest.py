@@ -8,8 +8,9 @@ from tests import building
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone has daylight saving, which no result may depend on."""
+    """Session and JVM are in different zones, one with daylight saving; no result may show it."""
     folder = tmp_path_factory.mktemp("spark")
+    jvm_options = f"-Dderby.system.home={folder} -Duser.timezone=Asia/Tokyo"
     session = build_session(
         "local[*]",
         {
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": jvm_options,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
