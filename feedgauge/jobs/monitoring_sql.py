@@ -32,7 +32,7 @@ SELECT source, event_date, count(*) AS row_count, count(*) FILTER (missed) AS mi
        missed_rows / row_count AS missed_share,
        count(DISTINCT user_id) - count(DISTINCT user_id) FILTER (NOT missed) AS missed_users,
        count(*) FILTER (loaded_at < time) AS early_rows,
-       floor(max(epoch_us(loaded_at) - epoch_us(time)) / 1e6)::BIGINT AS max_delay_seconds
+       floor(max(epoch_us(loaded_at) - epoch_us(time)) * 0.000001)::BIGINT AS max_delay_seconds
 FROM (SELECT *, loaded_at > event_date + INTERVAL 35 HOUR AS missed FROM all_rows)
 GROUP BY source, event_date
 """

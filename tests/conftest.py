@@ -5,6 +5,14 @@ import pytest
 from feedgauge.session import build_session
 from tests import building
 
+# The suite runs thousands of tiny queries and writes, whose bookkeeping outweighs their work.
+LESS_BOOKKEEPING = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +22,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LESS_BOOKKEEPING,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
