@@ -1,9 +1,5 @@
 """Clusters of users who are linked by two-way conversations."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +7,11 @@ from feedgauge.functions.hashing import seeded_hash
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 from feedgauge.plans.joins import lookup_join
 
-# Once contraction has shrunk a graph to this many links, one task finishes it.
-LOCAL_LINKS = 100_000
-
 
 def _both_directions(links: DataFrame, *others: str) -> DataFrame:
     return links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)", *others)
 
 
-def _finish_locally(links: DataFrame) -> DataFrame:
-    """Label the nodes of a small graph by hooking roots together and jumping pointers."""
-
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["low", "high"]].to_numpy(), return_inverse=True)
-        ends, parent = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-            np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-            ends = parent[ends]
-        return pd.DataFrame({"node": nodes, "label": nodes[parent]})
-
-    return links.groupBy().applyInPandas(label, "node long, label long")
-
-
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first in a random order."""
 
@@ -56,30 +33,30 @@ def _relabel(rows: DataFrame, column: str, labels: Counted) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
-def connected_components(links: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the ``(low, high)`` links a ``label`` shared by just its component.
 
     Each pass merges every node into a randomly chosen leader, which shrinks any graph by a
     constant factor, so even a long chain takes a logarithmic number of passes (randomized
     contraction, Bögeholz et al. 2020). The labels are then handed back down through the passes.
     """
-    passes, remaining = [], math.inf
-    while remaining > local_links:
+    passes, remaining = [], None
+    while remaining != 0:
         leaders = materialize_counted(_leaders(links, seed=len(passes)))
-        passes.append(leaders.frame)
+        passes.append(leaders)
         merged = _relabel(_relabel(links, "low", leaders), "high", leaders)
         links, remaining = materialize_counted(
             merged.where("low != high")
             .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
             .distinct()
         )
-    labels = _finish_locally(links)
+    labels = passes.pop()
     for leaders in reversed(passes):
-        labels = _relabel(leaders, "label", materialize_counted(labels))
-    return labels
+        labels = Counted(materialize(_relabel(leaders.frame, "label", labels)), leaders.rows)
+    return labels.frame
 
 
-def conversation_clusters(messages: DataFrame, local_links: int = LOCAL_LINKS) -> DataFrame:
+def conversation_clusters(messages: DataFrame) -> DataFrame:
     """Every sender and receiver with their cluster, its size and their number of direct links."""
     ends = ["user_id", "receiver_id"]
     both_ways = F.expr("any(user_id < receiver_id) AND any(user_id > receiver_id)")
@@ -88,7 +65,7 @@ def conversation_clusters(messages: DataFrame, local_links: int = LOCAL_LINKS) -
         .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .agg(both_ways.alias("linked"))
     )
-    labels = connected_components(pairs.where("linked").drop("linked"), local_links)
+    labels = connected_components(pairs.where("linked").drop("linked"))
     members = materialize(
         _both_directions(pairs, "linked")
         .unionByName(labels, allowMissingColumns=True)

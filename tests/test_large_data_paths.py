@@ -121,7 +121,7 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark):
 
 def test_contraction_gives_the_same_clusters(spark, medium_tables):
     with nothing_is_small(spark):
-        found = clusters.conversation_clusters(read_messages(spark, medium_tables), local_links=100)
+        found = clusters.conversation_clusters(read_messages(spark, medium_tables))
         assert_matches_sql(found, users_sql.CONVERSATION_CLUSTERS, medium_tables)
 
 
@@ -130,7 +130,7 @@ def test_a_long_chain_and_a_star_contract_in_few_passes(spark):
     links = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(5000, 6000))]
     graph = spark.createDataFrame(links, "low long, high long")
     with mock.patch.object(clusters, "_leaders", wraps=clusters._leaders) as one_pass:
-        sizes = clusters.connected_components(graph, local_links=0).groupBy("label").count()
+        sizes = clusters.connected_components(graph).groupBy("label").count()
     assert sorted(row["count"] for row in sizes.collect()) == [1001, 2000]
     assert one_pass.call_count < 20
 
