@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -34,10 +34,10 @@ MODULES = (slices, users, reports, monitoring, loading, experiments, comparisons
 DATABASE_OPTIONS_VARIABLE = "FEEDGAUGE_JDBC_OPTIONS"
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: job
-        for module in MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -68,13 +68,13 @@ def _argument(annotation: Any) -> dict[str, Any]:
     return special.get(kind, {"type": kind})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgauge", allow_abbrev=False)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, help="result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -90,8 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, master, show, save = (options.pop(name) for name in ("job", "master", "show", "save"))
     result = job(build_session(master), **options)
     if save:

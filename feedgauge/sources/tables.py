@@ -34,11 +34,16 @@ def _checked(table: DataFrame, name: str) -> DataFrame:
     return checked
 
 
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """One table of a source, as it is stored."""
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(f"{source}/{name}.parquet")
+
+
 def scan_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one input table; raises ``SchemaMismatch`` unless it has the declared columns."""
-    if source.startswith(CATALOG_PREFIX):
-        return _checked(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"), name)
-    return _checked(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    return _checked(open_table(spark, source, name), name)
 
 
 def read_feed(spark: SparkSession, source: str) -> DataFrame:
