@@ -6,17 +6,12 @@ SHA-256 of the secret, the round and the other half. Every symbol stays below it
 result has the input's format without cycle walking.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from feedgauge.llm.frames import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once; Spark shares no work inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+ROUNDS = 10
 
 
 def permute(symbols: Column, radices: Column, secret: Column, inverse: bool = False) -> Column:

@@ -1,7 +1,7 @@
 """DataFrame steps that the corpus operators share."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,11 @@ def attach(rows: DataFrame, table: Counted, key: str, row_bytes: int = 64) -> Da
     return salted_join(rows, table.frame, key)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once; Spark shares no work inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant_array(values: Iterable[int]) -> Column:
     """A literal array of longs, built in one call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps([int(value) for value in values])), "array<long>")

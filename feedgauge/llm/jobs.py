@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.llm import settings
+from feedgauge.llm.addresses import url_host
+from feedgauge.llm.language_id import declared_language, fuse_evidence, visible_text
+from feedgauge.llm.language_model import TEXTS_PER_LANGUAGE, train_language_model
 from feedgauge.llm.mixing import mix_sources
+from feedgauge.llm.near_duplicates import jaccard_join
+from feedgauge.llm.packing import assemble, pack, with_checksums
 from feedgauge.llm.pseudonyms import pseudonymize
 from feedgauge.llm.sharding import assign_shards, write_shards
-from feedgauge.llm.tables import read_documents
+from feedgauge.llm.tables import read_documents, read_pages
 from feedgauge.llm.texts import word_count
+from feedgauge.llm.tokenization import token_pieces
 from feedgauge.plans.checkpoints import materialize
 
 
@@ -65,3 +71,59 @@ def source_mix(
     return mix_sources(sized, weights, "size", volume, max_passes).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
+
+
+def corpus_languages(
+    spark: SparkSession, source: str, texts_per_language: int = TEXTS_PER_LANGUAGE
+) -> DataFrame:
+    """The language of every document and every page, with its confidence.
+
+    The text model is fitted on a sample of the documents' labels. A page adds its declared
+    language, address suffix and host to its text; a document adds its source. A row has either a
+    ``doc_id`` or a ``page_id``.
+    """
+    documents = read_documents(spark, source)
+    model = train_language_model(documents, texts_per_language)
+    pages = read_pages(spark, source).select(
+        "page_id",
+        url_host("url").alias("host"),
+        declared_language("html").alias("declared"),
+        visible_text("html").alias("text"),
+    )
+    texts = documents.selectExpr("doc_id", "source AS host", "text").unionByName(pages, True)
+    scored = materialize(texts.withColumn("scores", model.log_likelihoods("text")).drop("text"))
+    return fuse_evidence(scored, model.classes, "scores", "host", "declared").select(
+        "doc_id", "page_id", "language", "confidence", "accepted"
+    )
+
+
+def packed_sequences(
+    spark: SparkSession,
+    source: str,
+    tokenizer: str | None = None,
+    tokens: int = settings.SEQUENCE_TOKENS,
+    end_id: int = settings.END_ID,
+    output: str | None = None,
+) -> DataFrame:
+    """Tokenize the documents and pack them into few sequences, cutting only those too long.
+
+    Gives each piece's place and checksum. With ``output``, a new folder, the sequences' token ids
+    are written there too.
+    """
+    tokenizer = tokenizer or settings.tokenizer_file()
+    pieces = with_checksums(token_pieces(read_documents(spark, source), tokenizer, tokens, end_id))
+    if output is None:
+        return pack(pieces.drop("ids"), tokens)
+    packed = pack(pieces, tokens)
+    assemble(packed).write.parquet(output)
+    return packed.drop("ids")
+
+
+def similar_documents(
+    spark: SparkSession,
+    source: str,
+    width: int = settings.REPORT_SHINGLE_WORDS,
+    threshold: float = settings.REPORT_SIMILARITY,
+) -> DataFrame:
+    """Every document's group of near copies and its number of links, by exact shingle overlap."""
+    return jaccard_join(read_documents(spark, source), width, threshold)

@@ -11,7 +11,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedgauge.llm.feistel import let
+from feedgauge.llm.frames import let
 
 # The lower-case letters of Latin-1 that have a capital there.
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"

@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.feistel import let, permute
-from feedgauge.llm.frames import unwrap, wrap
+from feedgauge.llm.feistel import permute
+from feedgauge.llm.frames import let, unwrap, wrap
 from feedgauge.llm.personal_formats import FORMATS, TELLTALE, Format, weave
 
 KINDS = tuple(form.name for form in FORMATS)

@@ -1,5 +1,6 @@
 """The production parameters of the corpus jobs and the pipeline."""
 
+import os
 import warnings
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,19 @@ MIX_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_VOLUME = 1.5
 MIX_PASSES = 2
 
+SEQUENCE_TOKENS = 2048
+END_ID = 0
+TOKENIZER = "word_bpe_49k.json"
+
+# The similarity report is stricter, on shorter shingles, than the removal of near duplicates.
+REPORT_SHINGLE_WORDS = 4
+REPORT_SIMILARITY = 0.85
+
+
+def tokenizer_file() -> str:
+    """The production tokenizer, in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's key for pseudonyms or, with a warning, a public one that protects nothing."""

@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tasks work on about this much text at a time, which bounds their arrays.
 CHUNK_BYTES = 2 * 2**20
 
+# What a row weighs beyond its text, so that a chunk's number of rows is bounded too.
+_ROW_BYTES = 64
+
 
 def word_count(text: ColumnOrName) -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -31,7 +34,7 @@ def text_chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with at most ``limit`` bytes of ``text``, or one row."""
     for batch in batches:
-        for start, end in bounded_runs(byte_lengths(batch["text"]), limit):
+        for start, end in bounded_runs(byte_lengths(batch["text"]) + _ROW_BYTES, limit):
             yield batch.slice(start, end - start)
 
 
