@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feedgauge.llm import settings
 from feedgauge.llm.addresses import url_host
+from feedgauge.llm.embedding_dedup import THRESHOLD, dedup_embeddings
+from feedgauge.llm.html_extraction import extract_main_text
 from feedgauge.llm.language_id import declared_language, fuse_evidence, visible_text
 from feedgauge.llm.language_model import TEXTS_PER_LANGUAGE, train_language_model
 from feedgauge.llm.mixing import mix_sources
@@ -14,9 +16,13 @@ from feedgauge.llm.near_duplicates import jaccard_join
 from feedgauge.llm.packing import assemble, pack, with_checksums
 from feedgauge.llm.pseudonyms import pseudonymize
 from feedgauge.llm.sharding import assign_shards, write_shards
-from feedgauge.llm.tables import read_documents, read_pages
+from feedgauge.llm.tables import read_documents, read_embeddings, read_pages
 from feedgauge.llm.texts import word_count
 from feedgauge.llm.tokenization import token_pieces
+from feedgauge.llm.top_k import top_inner_products
+from feedgauge.llm.url_filter import judge_urls, label_by_host_words, listed_rule
+from feedgauge.llm.url_rules import mine_rules
+from feedgauge.llm.vectors import quantize
 from feedgauge.plans.checkpoints import materialize
 
 
@@ -127,3 +133,44 @@ def similar_documents(
 ) -> DataFrame:
     """Every document's group of near copies and its number of links, by exact shingle overlap."""
     return jaccard_join(read_documents(spark, source), width, threshold)
+
+
+def embedding_duplicates(
+    spark: SparkSession, source: str, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Every vector's group of near duplicates by cosine, and whether it is the one to keep."""
+    return dedup_embeddings(read_embeddings(spark, source), threshold)
+
+
+def nearest_embeddings(
+    spark: SparkSession,
+    source: str,
+    k: int = settings.NEIGHBOURS,
+    query_stride: int = settings.QUERY_STRIDE,
+) -> DataFrame:
+    """For each query vector, the exact largest inner products among all quantized vectors."""
+    vectors = read_embeddings(spark, source)
+    vectors = vectors.withColumn("embedding", quantize("embedding", settings.QUANTIZATION))
+    return top_inner_products(vectors.where(F.col("vec_id") % query_stride == 0), vectors, k)
+
+
+def url_verdicts(spark: SparkSession, source: str, labels: str | None = None) -> DataFrame:
+    """Allow or block every page's address, by the list and else by rules mined from labels.
+
+    ``labels`` is a Parquet table of reviewed addresses, with ``url`` and ``blocked``. Without it,
+    the addresses that the list leaves open are labelled by telltale words in their hosts.
+    """
+    pages = read_pages(spark, source).select("page_id", "url")
+    if labels is None:
+        unlisted = pages.where(listed_rule("url", settings.LISTED_URLS).isNull())
+        labelled = label_by_host_words(unlisted, settings.UNWANTED_HOST_WORDS)
+    else:
+        labelled = spark.read.parquet(labels)
+    return judge_urls(pages, settings.LISTED_URLS, mine_rules(labelled)).drop("url")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's article as plain text, without its site's template."""
+    return extract_main_text(read_pages(spark, source)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )

@@ -5,6 +5,8 @@ import warnings
 
 from pyspark.sql import SparkSession
 
+from feedgauge.llm.url_filter import ALLOW, BLOCK, Listed
+
 # Spark hides settings whose name holds "secret" from its logs.
 PSEUDONYM_KEY_SETTING = "spark.feedgauge.pseudonym.secret"
 TRIAL_KEY = "a public key for trial runs"
@@ -25,6 +27,20 @@ TOKENIZER = "word_bpe_49k.json"
 REPORT_SHINGLE_WORDS = 4
 REPORT_SIMILARITY = 0.85
 
+NEIGHBOURS = 5
+QUANTIZATION = 256
+# The vectors whose id is divisible by this are the queries of the neighbour report.
+QUERY_STRIDE = 50
+
+LISTED_URLS = (
+    Listed(BLOCK, "net", "/"),
+    Listed(ALLOW, "example.net", "/en/"),
+    Listed(BLOCK, "example.com", "/de/"),
+    Listed(ALLOW, "org", "/fr/"),
+)
+# Words that give away gambling, adult, drug, advertising and spam sites.
+UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
+
 
 def tokenizer_file() -> str:
     """The production tokenizer, in the folder that the variable ``TOKENIZER_DIR`` names."""
