@@ -26,10 +26,9 @@ def wrap(rows: DataFrame, **working: ColumnOrName) -> DataFrame:
 def unwrap(frame: DataFrame, **outputs: ColumnOrName) -> DataFrame:
     """The caller's columns followed by the outputs, which replace columns of the same name."""
     kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in outputs]
-    return frame.select(
-        *[F.col("row").getField(name).alias(name) for name in kept],
-        *[as_column(column).alias(name) for name, column in outputs.items()],
-    )
+    named = [as_column(column).alias(name) for name, column in outputs.items()]
+    own = [F.col("row").getField(name).alias(name) for name in kept]
+    return frame.select("row", *named).select(*own, *outputs)
 
 
 def _is_small(table: Counted, row_bytes: int) -> bool:
