@@ -1,5 +1,6 @@
 """The main text of web pages: what remains in the slots of their site's template."""
 
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -33,12 +34,14 @@ Template = Mapping[int, Slot]
 def _slot_weights(page: Page, blocks: list[Block], template: Template) -> list[float]:
     """Per element, the fresh text that its slot holds across the site, or else on this page."""
     weights = [0.0] * len(page.elements)
+    uses = Counter(page.elements[at].role for at in {block.element for block in blocks})
     for block in blocks:
-        slot = template.get(page.elements[block.element].role)
-        if slot is None:
-            weights[block.element] += block.unlinked_chars
+        role = page.elements[block.element].role
+        if slot := template.get(role):
+            discount = RECORD_WEIGHT if slot.is_record else 1
+            weights[block.element] = slot.fresh * discount / uses[role]
         else:
-            weights[block.element] = slot.fresh * (RECORD_WEIGHT if slot.is_record else 1)
+            weights[block.element] += block.unlinked_chars
     return weights
 
 

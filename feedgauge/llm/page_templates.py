@@ -49,7 +49,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_classes(sequences: DataFrame) -> DataFrame:
-    """Each frequent token with its ``class_id`` and, for an element, the ``fresh`` text per use.
+    """Each frequent token with its ``class_id`` and, for an element, its ``fresh`` text per page.
 
     Fresh text counts every distinct unlinked text once, so notices and rotating adverts have little.
     """
@@ -91,7 +91,7 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
             "site",
             "class_id",
             "token",
-            "fresh / uses AS fresh",
+            "fresh / pages AS fresh",
             "uses > pages AND tags > 2 AS is_record",
         )
     )
@@ -154,7 +154,7 @@ def _count_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def deduce_templates(pages: DataFrame) -> Counted:
     """From pages with ``site``, a ``page`` hash and the html as ``text``, the templates' tokens.
 
-    A row has the ``site``, the ``token``, the ``fresh`` characters that an element holds per use,
+    A row has the ``site``, the ``token``, the ``fresh`` characters that its slot holds per page,
     and whether it ``is_record``: part of a structure that repeats, as comments and teasers do.
     """
     sequences = materialize(
