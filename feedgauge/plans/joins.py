@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgauge.functions.hashing import shard
@@ -37,16 +37,17 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, max_rows) else frame
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, varied: Column, by: Sequence[str] = ()
+) -> DataFrame:
     """Left-join a ``lookup`` of any size, with one row per ``by`` and ``key``, by a shuffle.
 
-    ``rows`` are checkpointed and searched for the keys that hold more than ``HOT_SHARE`` of them,
-    of which there are at most ``1 / HOT_SHARE``. Only their rows are spread over salts, and only
-    their lookup rows are repeated.
+    The key column is searched for the values that hold more than ``HOT_SHARE`` of the rows, of
+    which there are at most ``1 / HOT_SHARE``. Only their rows are spread over salts, by what is
+    ``varied`` among them, and only their lookup rows are repeated.
     """
-    rows = materialize(rows.withColumn("salt", shard(SALTS, F.monotonically_increasing_id())))
     is_hot = F.col(key).isin(rows.stat.freqItems([key], HOT_SHARE).first()[0])
-    salted = rows.withColumn("salt", F.when(is_hot, F.col("salt")).otherwise(0))
+    salted = rows.withColumn("salt", F.when(is_hot, shard(SALTS, varied)).otherwise(0))
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     repeated = lookup.withColumn("salt", F.explode(salts)).hint("merge")
     return salted.join(repeated, [*by, key, "salt"], "left").drop("salt")
@@ -56,7 +57,7 @@ def lookup_join(rows: DataFrame, lookup: Counted, key: str, by: Sequence[str] =
     """Left-join ``lookup`` to rows with hot keys: by broadcast if it is small, else with salts."""
     if fits_broadcast(lookup.frame, lookup.rows):
         return rows.join(F.broadcast(lookup.frame), [*by, key], "left")
-    return salted_join(rows, lookup.frame, key, by)
+    return salted_join(materialize(rows), lookup.frame, key, F.xxhash64(*rows.columns), by)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
