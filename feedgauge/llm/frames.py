@@ -44,7 +44,7 @@ def attach(rows: DataFrame, table: Counted, key: str, row_bytes: int = 64) -> Da
     """Left-join a table with one row per key: broadcast if small, else with hot keys salted."""
     if _is_small(table, row_bytes):
         return rows.join(F.broadcast(table.frame), key, "left")
-    return salted_join(rows, table.frame, key)
+    return salted_join(rows, table.frame, key, varied=F.spark_partition_id())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -69,7 +69,8 @@ def numbered(frame: DataFrame, *order: ColumnOrName) -> Counted:
     sizes = dict(stored.groupBy(part).count().collect())
     starts = [0, *accumulate(sizes.get(n, 0) for n in range(max(sizes, default=0) + 1))]
     in_part = F.col("position").bitwiseAND(2**_ROW_BITS - 1)
-    return Counted(stored.withColumn("position", constant_array(starts)[part] + in_part), starts[-1])
+    position = constant_array(starts)[part] + in_part
+    return Counted(stored.withColumn("position", position), starts[-1])
 
 
 def task_count(frame: DataFrame, at_least: int = 1) -> int:

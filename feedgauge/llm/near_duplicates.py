@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.llm.frames import attach, unwrap, wrap
+from feedgauge.llm.frames import join_side, unwrap, wrap
 from feedgauge.llm.links import collapse_copies, link_classes
 from feedgauge.llm.shingles import describe_sets, linkable_sets
 from feedgauge.llm.token_groups import GROUP_SETS, join_sets
@@ -25,8 +25,11 @@ def _marked(documents: DataFrame, sets: DataFrame, is_chosen: Column) -> DataFra
             "rows > 1 OR NOT chosen"
         )
     )
-    rows = attach(wrap(documents, id=F.col("doc_id").cast("long")), exceptions, "id", row_bytes=40)
-    return rows.where("chosen IS NULL OR (chosen AND version = xxhash64(row.text))")
+    return (
+        wrap(documents, id=F.col("doc_id").cast("long"))
+        .join(join_side(exceptions, row_bytes=40), "id", "left")
+        .where("chosen IS NULL OR (chosen AND version = xxhash64(row.text))")
+    )
 
 
 def _classes(documents: DataFrame, width: int, threshold: float, group_sets: int) -> DataFrame:
@@ -35,11 +38,12 @@ def _classes(documents: DataFrame, width: int, threshold: float, group_sets: int
     ratio = Fraction(threshold).limit_denominator(10**6)
     documents = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     texts = documents.selectExpr("bigint(doc_id) AS id", "xxhash64(text) AS version", "text")
+    own = F.min(F.struct("version", "size", "fingerprint"))
     sets = collapse_copies(
         materialize(
             describe_sets(texts, width)
             .groupBy("id")
-            .agg(F.expr("min(struct(version, size, fingerprint)) AS own"), F.expr("count(*) AS rows"))
+            .agg(own.alias("own"), F.count("*").alias("rows"))
             .select("id", "rows", "own.*")
         )
     )
