@@ -47,29 +47,26 @@ def _slot_weights(page: Page, blocks: list[Block], template: Template) -> list[f
 
 def _main_element(page: Page, own_weights: list[float]) -> int:
     """Walk down into dominant containers, but not away from an article's own paragraphs."""
-    elements, weights = page.elements, list(own_weights)
-    heaviest: dict[int, int] = {}
-    declared, has_prose = set(), set()
+    elements, contents = page.elements, list(own_weights)
+    heaviest: dict[int, tuple[float, int]] = {}
+    holds_declared, has_prose = set(), set()
     for at in range(len(elements) - 1, 0, -1):
-        element = elements[at]
+        element, weight = elements[at], contents[at]
         if element.tag in ("article", "main") and not element.is_furniture:
-            weights[at] = weights[at] * DECLARED_FACTOR + DECLARED_CHARS
-            declared.add(at)
-        if at in declared:
-            declared.add(element.parent)
+            weight = weight * DECLARED_FACTOR + DECLARED_CHARS
+            holds_declared.add(at)
+        if at in holds_declared:
+            holds_declared.add(element.parent)
         if element.tag in ("p", "h1") and own_weights[at] > 0:
             has_prose.add(element.parent)
-        weights[element.parent] += weights[at]
-        if element.tag in CONTAINERS and weights[at] >= weights[heaviest.get(element.parent, at)]:
-            heaviest[element.parent] = at
+        if element.tag in CONTAINERS:
+            heaviest[element.parent] = max(heaviest.get(element.parent, (0, 0)), (weight, at))
+        contents[element.parent] += weight
     main = 0
-    while elements[main].tag != "article" and (child := heaviest.get(main)):
-        leaves_prose = main in has_prose and child not in declared
-        if leaves_prose or weights[child] <= MAIN_SHARE * (
-            (weights[main] - DECLARED_CHARS) / DECLARED_FACTOR
-            if elements[main].tag == "main"
-            else weights[main]
-        ):
+    while elements[main].tag != "article" and main in heaviest:
+        weight, child = heaviest[main]
+        leaves_prose = main in has_prose and child not in holds_declared
+        if leaves_prose or weight <= MAIN_SHARE * contents[main]:
             break
         main = child
     return main
@@ -109,7 +106,7 @@ def _extract(html: pa.Array, sites: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Add the ``text`` of each page's article, from its ``html`` and the others of its ``url``'s host.
+    """Add the ``text`` of each page's article, from its ``html`` and that of its host's pages.
 
     The article is the part of the template whose slots hold most of the site's fresh text. The
     template's own text is removed from it, and so is whatever markup marks as a menu, header,

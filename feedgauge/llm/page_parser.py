@@ -27,8 +27,8 @@ _BLOCKS = (
     HEADINGS
     | CONTAINERS
     | frozenset(
-        """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer
-        header li menu nav ol p pre summary tfoot th thead ul""".split()
+        """address aside blockquote caption dd details dialog dl dt fieldset figcaption figure
+        footer header li menu nav ol p pre summary tfoot th thead ul""".split()
     )
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -178,23 +178,30 @@ class _Builder:
         return self.page
 
 
-def _spread_furniture(elements: list[Element]) -> None:
-    """Hand the furniture mark down, except along the way to the main part or a headed article."""
-    leads = [at for at, element in enumerate(elements) if element.tag == "main"][:1]
-    in_article = [False] * len(elements)
+def _way_to_content(elements: list[Element]) -> set[int]:
+    """The main element and the first headline in an article, with all that encloses them.
+
+    A wrapper around those is no furniture, whatever its name. An article's own header stays
+    furniture apart from that headline.
+    """
+    in_article, in_aside = set(), set()
     for at, element in enumerate(elements):
-        if element.tag not in ("aside", "nav", "footer"):
-            in_article[at] = element.tag == "article" or in_article[element.parent]
-    leads += [at for at, e in enumerate(elements) if e.tag == "h1" and in_article[at]][:1]
-    spared = set()
-    for lead in leads:
-        way = [lead]
-        while way[-1] > 0:
-            way.append(elements[way[-1]].parent)
-        if not any(elements[at].tag == "aside" for at in way):
-            # An article's own header stays furniture; only the headline in it is spared.
-            spared |= {at for at in way if not in_article[at] or elements[at].tag == "article"}
-            spared.add(lead)
+        if element.tag == "aside" or element.parent in in_aside:
+            in_aside.add(at)
+        elif element.tag == "article" or element.parent in in_article:
+            in_article.add(at)
+    mains = [at for at, element in enumerate(elements) if element.tag == "main"]
+    headlines = sorted(at for at in in_article if elements[at].tag == "h1")
+    way = {*mains[:1], *headlines[:1]}
+    for at in list(way):
+        while (at := elements[at].parent) > 0:
+            if at not in in_article or elements[at].tag == "article":
+                way.add(at)
+    return way
+
+
+def _spread_furniture(elements: list[Element]) -> None:
+    spared = _way_to_content(elements)
     for at, element in enumerate(elements[1:], 1):
         inherited = element.is_furniture or elements[element.parent].is_furniture
         element.is_furniture = inherited and at not in spared

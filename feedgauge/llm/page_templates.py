@@ -9,7 +9,7 @@ A vector is summed up as a linear hash, so a site's pages are never gathered in
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Set
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,7 +28,11 @@ MIN_PAGES = 3
 MIN_TEXT_PAGES = 6
 MIN_AGREEMENT = 0.9
 
-_SEQUENCES = "site long, page long, tokens array<long>, texts array<long>, roles array<long>"
+# A page's tokens in order and, for each text outside furniture, its token, slot and length.
+_SEQUENCES = (
+    "site long, page long, tokens array<long>,"
+    " texts array<long>, roles array<long>, chars array<long>"
+)
 _CELL_BYTES = 64
 
 T = TypeVar("T")
@@ -51,7 +55,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_classes(sequences: DataFrame) -> DataFrame:
     """Each frequent token with its ``class_id`` and, for an element, its ``fresh`` text per page.
 
-    Fresh text counts every distinct unlinked text once, so notices and rotating adverts have little.
+    Each distinct unlinked text is fresh once, so notices and rotating adverts bring little.
     """
     facts = """inline(concat(
         transform(tokens, t -> (t AS token, 1 AS uses, 0 AS pages, NULL AS role, NULL AS chars)),
@@ -59,6 +63,7 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
             (t AS token, 0 AS uses, 1 AS pages, NULL AS role, NULL AS chars)),
         transform(texts, (t, i) ->
             (t AS token, 0 AS uses, 0 AS pages, roles[i] AS role, chars[i] AS chars))))"""
+    # Two sums of the counts under 28-bit weights from the pages' hashes stand for the vector.
     vector = "xxhash64(sum(uses * (page & 268435455)), sum(uses * (page >>> 36)), sum(uses))"
     as_token_and_as_slot = f"""inline(array(
         if(pages >= if(role IS NULL, {MIN_PAGES}, {MIN_TEXT_PAGES}),
@@ -91,14 +96,20 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
             "site",
             "class_id",
             "token",
+            "is_tag",
             "fresh / pages AS fresh",
             "uses > pages AND tags > 2 AS is_record",
         )
     )
 
 
-def class_layouts(tokens: Sequence[int], class_of: Mapping[int, int]) -> dict[int, int | None]:
-    """Per class on a page, a hash of its order and its parent; None if unordered or not nested."""
+def class_layouts(
+    tokens: Sequence[int], class_of: Mapping[int, int], texts: Set[int] = frozenset()
+) -> dict[int, int | None]:
+    """Per class on a page, a hash of its order and its parent; None if unordered or not nested.
+
+    One of its ``texts`` may stand within an inner class, as a fixed line among paragraphs does.
+    """
     tokens = [token for token in tokens if token in class_of]
     uses = defaultdict(list)
     for token in tokens:
@@ -112,6 +123,8 @@ def class_layouts(tokens: Sequence[int], class_of: Mapping[int, int]) -> dict[in
         if token == orders[key][0]:
             parents.setdefault(key, unfinished[-1])
             unfinished.append(key)
+        elif token in texts and token != orders[key][-1]:
+            continue
         while unfinished[-1] != key:
             broken.add(unfinished.pop())
         if token == orders[key][-1]:
@@ -122,7 +135,8 @@ def class_layouts(tokens: Sequence[int], class_of: Mapping[int, int]) -> dict[in
 def with_templates(rows: DataFrame, cells: Counted) -> DataFrame:
     """Add the ``template`` of each row's ``site``: its rows of ``cells`` as an array, or null."""
     cell = F.struct(*cells.frame.drop("site").columns)
-    sites = materialize_counted(cells.frame.groupBy("site").agg(F.collect_list(cell).alias("template")))
+    template = F.collect_list(cell).alias("template")
+    sites = materialize_counted(cells.frame.groupBy("site").agg(template))
     return attach(rows, sites, "site", _CELL_BYTES * (1 + cells.rows // max(sites.rows, 1)))
 
 
@@ -136,15 +150,16 @@ def per_site(sites: pa.Array, templates: pa.Array, read: Callable[[list[dict]],
 
 
 def _count_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def read(cells: list[dict]) -> dict[int, int]:
-        return {cell["token"]: cell["class_id"] for cell in cells}
+    def read(cells: list[dict]) -> tuple[dict[int, int], set[int]]:
+        texts = {cell["token"] for cell in cells if not cell["is_tag"]}
+        return {cell["token"]: cell["class_id"] for cell in cells}, texts
 
     for batch in batches:
-        classes = per_site(batch["site"], batch["template"], read)
+        templates = per_site(batch["site"], batch["template"], read)
         counts = Counter(
             (site, *layout)
-            for site, tokens, class_of in zip(batch["site"].to_pylist(), batch["tokens"], classes)
-            for layout in class_layouts(tokens.values.to_numpy().tolist(), class_of).items()
+            for site, tokens, template in zip(batch["site"].to_pylist(), batch["tokens"], templates)
+            for layout in class_layouts(tokens.values.to_numpy().tolist(), *template).items()
         )
         if counts:
             columns = [pa.array(column, pa.int64()) for column in (*zip(*counts), counts.values())]
@@ -157,11 +172,9 @@ def deduce_templates(pages: DataFrame) -> Counted:
     A row has the ``site``, the ``token``, the ``fresh`` characters that its slot holds per page,
     and whether it ``is_record``: part of a structure that repeats, as comments and teasers do.
     """
-    sequences = materialize(
-        pages.select("site", "page", "text").mapInArrow(_tokenize, f"{_SEQUENCES}, chars array<long>")
-    )
+    sequences = materialize(pages.select("site", "page", "text").mapInArrow(_tokenize, _SEQUENCES))
     classes = materialize_counted(_frequent_classes(sequences))
-    members = Counted(classes.frame.select("site", "token", "class_id"), classes.rows)
+    members = Counted(classes.frame.select("site", "token", "class_id", "is_tag"), classes.rows)
     valid = (
         with_templates(sequences.select("site", "tokens"), members)
         .mapInArrow(_count_layouts, "site long, class_id long, layout long, pages long")
@@ -171,4 +184,5 @@ def deduce_templates(pages: DataFrame) -> Counted:
         .agg(F.expr("max(if(layout IS NULL, 0, pages)) / sum(pages) AS agreement"))
         .where(F.col("agreement") >= MIN_AGREEMENT)
     )
-    return materialize_counted(classes.frame.join(valid, ["site", "class_id"], "semi").drop("class_id"))
+    template = classes.frame.join(valid, ["site", "class_id"], "left_semi")
+    return materialize_counted(template.drop("class_id", "is_tag"))
