@@ -38,13 +38,13 @@ def document_shards(
 ) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, keeping equal texts together.
 
-    Gives each document's place and checksum. With ``output``, a new folder, the shards are
-    written there too.
+    Gives each document's place, size and checksum, for which a null text has no bytes. With
+    ``output``, a new folder, the shards are written there too.
     """
     documents = read_documents(spark, source).withColumns(
         {
             "size": F.zeroifnull(F.octet_length("text")).cast("long") + settings.RECORD_BYTES,
-            "text_crc32": F.crc32(F.col("text").cast("binary")),
+            "text_crc32": F.zeroifnull(F.crc32(F.col("text").cast("binary"))),
             "text_hash": F.xxhash64("text"),
         }
     )
