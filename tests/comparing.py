@@ -10,16 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedgauge.jobs.shared_sql import LIKES, VIEWS
-from feedgauge.sources.schemas import TABLES
 
 
 def run_duckdb(statement: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(source, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(source).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
