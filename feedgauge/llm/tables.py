@@ -14,11 +14,15 @@ PAGES = "page_id long, url string, html string"
 DOCUMENT_COLUMNS = [column.split()[0] for column in DOCUMENTS.split(",")]
 
 
-def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package even if it is not installed."""
     context = spark.sparkContext
     if context.master.startswith("local"):
-        # Python workers on this machine then find the package even if it is not installed.
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
+def _open(spark: SparkSession, source: str, name: str) -> DataFrame:
+    share_package(spark)
     return open_table(spark, source, name)
 
 
