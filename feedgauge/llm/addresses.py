@@ -38,5 +38,5 @@ def host_suffix(host: ColumnOrName) -> Column:
 
 
 def host_domain(host: ColumnOrName) -> Column:
-    """The registered domain: the suffix with the label before it. A name without dots is its own."""
+    """The registered domain: the suffix and the label before it, or a whole name without dots."""
     return F.regexp_extract(host, rf"(?:^|\.)([^.]+(?:\.(?:{_REGISTRIES})\.\w\w|\.[^.]+)?)$", 1)

@@ -35,6 +35,10 @@ _LEAF_ROWS = 384
 _SLACK = 1e-7
 
 
+def _epsilon(threshold: float) -> float:
+    return math.sqrt(2 - 2 * threshold) + _SLACK
+
+
 def _scaled(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and their norms, scaled by powers of two, which is exact and prevents overflow."""
     matrix = to_matrix(vectors, width).astype(np.float64, copy=False)
@@ -96,8 +100,8 @@ def _near_blocks(blocked: DataFrame, blocks: int, axes: int, epsilon: float) ->
     def parts(side: str) -> Column:
         return F.explode(F.sequence(F.col(side) * _FAN_OUT, (F.col(side) + 1) * _FAN_OUT - 1))
 
-    gaps = [f"greatest(a_low[{n}] - b_high[{n}], b_low[{n}] - a_high[{n}], 0D)" for n in range(axes)]
-    is_near = sum(F.expr(gap) ** 2 for gap in gaps) <= epsilon**2
+    gap = "greatest(a_low[{0}] - b_high[{0}], b_low[{0}] - a_high[{0}], 0D)"
+    is_near = sum(F.expr(gap.format(axis)) ** 2 for axis in range(axes)) <= epsilon**2
     pairs = Counted(blocked.sparkSession.range(1).selectExpr("id AS a", "id AS b"), 1)
     for boxes in reversed(levels):
         pairs = materialize_counted(
@@ -125,7 +129,8 @@ def near_intervals(
         return
 
     def halves(rows: range) -> list[range]:
-        return [rows] if len(rows) <= _LEAF_ROWS else [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
+        middle = len(rows) // 2
+        return [rows] if len(rows) <= _LEAF_ROWS else [rows[:middle], rows[middle:]]
 
     for first in halves(left):
         for second in halves(right):
@@ -133,14 +138,14 @@ def near_intervals(
                 yield from near_intervals(points, first, second, epsilon)
 
 
-def _join_blocks(rows: pa.Table, width: int, axes: int, threshold: float, epsilon: float) -> pa.Table:
+def _join_blocks(rows: pa.Table, width: int, axes: int, threshold: float) -> pa.Table:
     rows = rows.sort_by("position")
     matrix, norms = _scaled(rows["vector"], width)
     block = rows["block"].to_numpy()
     left = range(int((block == block[0]).sum()))
     right = range(len(left), len(rows)) or left
     tally = Tally(rows["id"].to_numpy(), rows["copies"].to_numpy())
-    for a, b in near_intervals(to_matrix(rows["point"], axes), left, right, epsilon):
+    for a, b in near_intervals(to_matrix(rows["point"], axes), left, right, _epsilon(threshold)):
         is_link = matrix[a] @ matrix[b].T / np.outer(norms[a], norms[b]) >= threshold
         if is_link.any():
             first, second = np.nonzero(np.triu(is_link, 1) if a == b else is_link)
@@ -161,7 +166,7 @@ def dedup_embeddings(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1")
-    epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
+    epsilon = _epsilon(threshold)
     has_direction = F.exists("vector", lambda x: x != 0)
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     items = collapse_copies(
@@ -180,7 +185,7 @@ def dedup_embeddings(
         blocked.join(join_side(Counted(needs, 2 * pairs.rows), row_bytes=32), "block")
         .repartition(task_count(blocked), "a", "b")
         .groupBy("a", "b")
-        .applyInArrow(lambda rows: _join_blocks(rows, width, axes, threshold, epsilon), TALLY_SCHEMA)
+        .applyInArrow(lambda rows: _join_blocks(rows, width, axes, threshold), TALLY_SCHEMA)
     )
     return link_classes(items.drop("vector"), tallies).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"

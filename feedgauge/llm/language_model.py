@@ -63,7 +63,7 @@ class LanguageModel:
         return pa.ListArray.from_arrays(offsets, scores.ravel(), mask=pa.array(no_letters))
 
     def log_likelihoods(self, text: ColumnOrName) -> Column:
-        """One log-likelihood of the whole text per class, up to a constant; null without letters."""
+        """The whole text's log-likelihood per class, up to a constant; null without letters."""
 
         def score(texts: pa.Array) -> pa.Array:
             chunks = text_chunks([pa.record_batch({"text": texts})])

@@ -72,7 +72,7 @@ def _thresholds(rows: DataFrame, bucket_bits: int) -> DataFrame:
         bucket = F.shiftright("hash", shift)
         boundary = materialize_counted(
             rows.groupBy("key", "wanted", bucket.alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("hash").alias("low"), F.max("hash").alias("top"))
+            .agg(*map(F.expr, ("sum(size) AS size", "min(hash) AS low", "max(hash) AS top")))
             .withColumn("wanted", F.col("wanted") - (running - F.col("size")))
             .where("wanted >= 0 AND wanted < size")
         )

@@ -80,7 +80,7 @@ class Route:
 
     def _split(self, parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
         salted = parcels.withColumn("salt", shard(wide, *self.columns)).groupBy("bucket", "salt")
-        return salted.applyInArrow(lambda some: self.parcels(self.records(some), narrow), self.schema)
+        return salted.applyInArrow(lambda few: self.parcels(self.records(few), narrow), self.schema)
 
     def by_bucket(self, parcels: DataFrame) -> GroupedData:
         for wide, narrow in zip(self._spans, self._spans[1:]):

@@ -101,7 +101,7 @@ class Email(Characters):
 
 
 class Secret(Characters):
-    """Access keys with a well-known prefix, and long values assigned to a key, token or password."""
+    """Access keys with a well-known prefix, and long values given to a key, token or password."""
 
     name = "secret"
     head = (
@@ -256,7 +256,8 @@ class Date(Format):
         days = (symbols[0] * self.day_radices[1] + symbols[1]).cast("int")
         day = F.date_add(F.lit(self.first_day.isoformat()), days)
         options = self.layouts.items()
-        return F.coalesce(*[F.when(value.rlike(s), F.date_format(day, form)) for s, form in options])
+        written = [F.when(value.rlike(sign), F.date_format(day, form)) for sign, form in options]
+        return F.coalesce(*written)
 
 
 # Where two formats fit at the same place, the earlier one wins.

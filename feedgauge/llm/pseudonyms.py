@@ -46,7 +46,7 @@ def _spans(between: Column, values: Column, kinds: Column) -> Column:
 
     def widen(sums: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
     def span(end: Column, at: Column) -> Column:
         return F.struct(kinds[at], end - F.length(values[at]), F.length(values[at]))

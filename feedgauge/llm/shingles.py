@@ -97,7 +97,7 @@ def _shared(records: Records) -> Records:
     frequency = np.where(count < 0, -count, np.repeat(counted, sizes))
     kept = order[frequency > 1]
     in_half_octaves = (2 * np.log2(frequency[frequency > 1])).astype(np.int64)
-    return {"token": records["token"][kept], "id": records["id"][kept], "frequency": in_half_octaves}
+    return {name: records[name][kept] for name in ("token", "id")} | {"frequency": in_half_octaves}
 
 
 def _linkable(records: Records, sets: pa.Table, threshold: Fraction) -> pa.Table:

@@ -47,7 +47,7 @@ def _exact(multiply, left: np.ndarray, right: np.ndarray, bound: float) -> np.nd
 
 
 def feasible_coordinates(own: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The range of a coordinate over all directions within a cosine of one that has ``own`` there."""
+    """A coordinate's range over the directions within a cosine of one that has ``own`` there."""
     angle, reach = np.arccos(np.clip(own, -1, 1)), np.arccos(np.clip(threshold, -1, 1)) + 1e-6
     return np.cos(np.minimum(angle + reach, np.pi)), np.cos(np.maximum(angle - reach, 0))
 
@@ -70,7 +70,7 @@ class _Search:
     def __init__(self, queries: _Vectors, to_beat: np.ndarray, k: int):
         self._queries, self._to_beat, self._k = queries, to_beat.copy(), k
         self._focus = np.argsort(-abs(queries.units), axis=1)[:, :FOCUS_COORDINATES]
-        self._best = (np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, queries.matrix.dtype))
+        self._best = tuple(np.empty(0, kind) for kind in (np.intp, np.int64, queries.matrix.dtype))
 
     def _by_length(self, asking: np.ndarray, local: np.ndarray, bucket: _Vectors) -> None:
         long_enough = int((bucket.norms >= bucket.norms[0] * max(local.min(), 0)).sum())
@@ -92,9 +92,10 @@ class _Search:
             is_feasible &= (coordinates >= low[:, None]) & (coordinates <= high[:, None])
         query, row = np.nonzero(is_feasible)
         bound = self._queries.norms[asking].max() * bucket.norms[0]
+        vectors = self._queries.matrix[asking]
         scores = [
-            _exact(np.inner, bucket.matrix[row[at : at + n]], self._queries.matrix[asking[query[at]]], bound)
-            for at, n in zip(*equal_runs(query))
+            _exact(np.inner, bucket.matrix[row[at : at + count]], vectors[query[at]], bound)
+            for at, count in zip(*equal_runs(query))
         ]
         if scores:
             self._offer(asking[query], bucket.ids[row], np.concatenate(scores))

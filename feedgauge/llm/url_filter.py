@@ -26,7 +26,7 @@ class Listed(NamedTuple):
 
 def listed_rule(url: ColumnOrName, listed: Sequence[Listed]) -> Column:
     """The longest entry that fits an address, or null; of equally long ones, a block."""
-    ranked = sorted(listed, key=lambda entry: (-len(entry.host + entry.path), entry.verdict != BLOCK))
+    ranked = sorted(listed, key=lambda own: (-len(own.host + own.path), own.verdict != BLOCK))
     entries = F.from_json(
         F.lit(json.dumps([entry._asdict() for entry in ranked])),
         "array<struct<verdict: string, host: string, path: string>>",
@@ -36,7 +36,8 @@ def listed_rule(url: ColumnOrName, listed: Sequence[Listed]) -> Column:
         in_domain = parts["host"].endswith(F.concat(F.lit("."), entry["host"]))
         return in_domain & parts["path"].startswith(entry["path"])
 
-    dotted = F.struct(F.concat(F.lit("."), url_host(url)).alias("host"), url_path(url).alias("path"))
+    host = F.concat(F.lit("."), url_host(url))
+    dotted = F.struct(host.alias("host"), url_path(url).alias("path"))
     return let(dotted, lambda parts: F.get(F.filter(entries, lambda entry: fits(entry, parts)), 0))
 
 

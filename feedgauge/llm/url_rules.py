@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgauge.functions.actions import totals
 from feedgauge.functions.columns import ColumnOrName
 from feedgauge.llm.addresses import url_host, url_path, url_query
 from feedgauge.llm.frames import attach, task_count
@@ -31,7 +32,7 @@ _RULE_BYTES = 256
 
 
 def url_tokens(url: ColumnOrName) -> Column:
-    """The sorted distinct words of an address, each marked as ``host:``, ``path:`` or ``query:``."""
+    """An address's sorted distinct words, each marked ``host:``, ``path:`` or ``query:``."""
 
     def marked(name: str, part: Column) -> Column:
         words = F.regexp_extract_all(F.lower(part), F.lit(_TOKEN), 0)
@@ -44,7 +45,8 @@ def url_tokens(url: ColumnOrName) -> Column:
 def matching_rules(rows: DataFrame, rules: Counted) -> DataFrame:
     """Repeat each row with every ``rule`` whose ``items`` are all among its ``tokens``."""
     rule = F.struct(*rules.frame.drop("anchor").columns)
-    index = materialize_counted(rules.frame.groupBy("anchor").agg(F.collect_list(rule).alias("listed")))
+    listed = F.collect_list(rule).alias("listed")
+    index = materialize_counted(rules.frame.groupBy("anchor").agg(listed))
     probes = rows.withColumn("anchor", F.explode("tokens"))
     return (
         attach(probes, index, "anchor", _RULE_BYTES * (1 + rules.rows // max(index.rows, 1)))
@@ -59,11 +61,11 @@ def _frequent_sets(baskets: DataFrame, blocked: int, least: int) -> DataFrame:
     by_token = baskets.withColumn("token", F.explode("tokens"))
     counts = materialize_counted(
         by_token.groupBy("token")
-        .agg(F.sum("blocked").alias("bad"), F.sum("labelled").alias("all"))
+        .agg(F.sum("blocked").alias("bad"), F.sum("labelled").alias("seen"))
         .where(F.col("bad") >= least)
     )
     # An item leads with its token's count, so the smallest item of a set is its rarest.
-    item = F.struct(F.expr("-bad / all AS rank"), F.format_string("%019d%s", "all", "token").alias("item"))
+    item = F.expr("struct(-bad / seen AS rank, format_string('%019d%s', seen, token) AS item)")
     examples = baskets.where("blocked > 0").withColumn("basket", F.xxhash64("tokens", "salt"))
     transactions = materialize(
         attach(examples.withColumn("token", F.explode("tokens")), counts, "token", _RULE_BYTES)
@@ -97,13 +99,13 @@ def mine_rules(
         .groupBy("tokens", "salt")
         .agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("labelled"))
     )
-    blocked, total = baskets.selectExpr("ifnull(sum(blocked), 0)", "ifnull(sum(labelled), 0)").first()
-    least = max(MIN_EXAMPLES, math.ceil(min_support * total))
-    candidates = materialize_counted(_frequent_sets(baskets, blocked, least))
+    sums = baskets.agg(*totals("blocked", "labelled")).first()
+    least = max(MIN_EXAMPLES, math.ceil(min_support * sums.labelled))
+    candidates = materialize_counted(_frequent_sets(baskets, sums.blocked, least))
     confident = materialize_counted(
         matching_rules(baskets, candidates)
         .groupBy("rule.items", "anchor")
-        .agg(F.sum("blocked").alias("support"), F.expr("sum(blocked) / sum(labelled) AS confidence"))
+        .agg(*map(F.expr, ("sum(blocked) AS support", "support / sum(labelled) AS confidence")))
         .where(F.col("confidence") >= min_confidence)
     )
     redundant = (

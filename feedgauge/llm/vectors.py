@@ -20,7 +20,8 @@ def is_finite(vector: ColumnOrName) -> Column:
 
 def quantize(vector: ColumnOrName, scale: int) -> Column:
     """``floor(scale * x)`` for every component; null unless the vector is finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite(vector), steps)
 
 
 def one_per_id(embeddings: DataFrame) -> DataFrame:
