@@ -49,7 +49,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, repeats included, its place in a training sequence."""
-    pieces = token_pieces(docs, settings.tokenizer_file(), settings.SEQUENCE_TOKENS, settings.END_ID)
+    tokenizer = settings.tokenizer_file()
+    pieces = token_pieces(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_ID)
     return pack(with_checksums(pieces).drop("ids"), settings.SEQUENCE_TOKENS)
 
 
