@@ -21,14 +21,21 @@ from feedgauge.defaults import (
     SEED,
     TRAFFIC_GROUPS,
 )
-from feedgauge.operators import histograms, ratio_metrics, resampling, significance, validity
+from feedgauge.operators import (
+    comparison,
+    histograms,
+    ratio_metrics,
+    resampling,
+    significance,
+    validity,
+)
 from feedgauge.operators.breakdowns import segment_tests
 from feedgauge.operators.calibration import RESPLITS, rejection_rates
-from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments, in_arm
+from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments, in_arm, outcome_cells
 from feedgauge.operators.resampling import AA_REPLICATES, BOOTSTRAP_REPLICATES, SAMPLE_SIZE
 from feedgauge.operators.significance import SIZES
 from feedgauge.operators.slices import SLICE
-from feedgauge.plans.checkpoints import materialize
+from feedgauge.plans.checkpoints import materialize, materialize_counted
 from feedgauge.sources.delivery import deliver
 from feedgauge.sources.tables import read_feed
 
@@ -87,7 +94,8 @@ def aa_pvalues(
 ) -> DataFrame:
     """T-tests on user CTR between many fresh subsamples of two groups that were treated alike."""
     units, experiments = _units(spark, source, start, end, [groups])
-    tests = resampling.subsample_tests(units, experiments, size, replicates, seed)
+    counted = materialize_counted(units.drop("likes", "views"))
+    tests = resampling.subsample_tests(counted, experiments, size, replicates, seed)
     names = {
         f"{figure}_{arm}": f"{figure}_{letter}"
         for figure in ("n", "mean")
@@ -124,8 +132,8 @@ def aa_report(
     The histograms of both groups' CTR and of the p-values are left in ``output``.
     """
     units, experiments = _units(spark, source, start, end, [groups])
-    units = materialize(units)
-    tests = materialize(resampling.subsample_tests(units, experiments, size, replicates, seed))
+    units, _ = counted = materialize_counted(units.drop("likes", "views"))
+    tests = materialize(resampling.subsample_tests(counted, experiments, size, replicates, seed))
     edition = _edition(start, end, groups)
     ctrs = histograms.histogram(units, "ctr", EXPERIMENT, experiments.count, ["exp_group"])
     deliver(ctrs.drop("experiment_id"), output, "aa_ctr_histogram", edition, ("exp_group", "bin"))
@@ -190,7 +198,7 @@ def poisson_bootstrap(
 ) -> DataFrame:
     """Bootstrap replicates of each group's global CTR, which is otherwise a single number."""
     units, _ = _units(spark, source, start, end, [groups])
-    bootstrap = resampling.poisson_bootstrap(units, replicates, seed)
+    bootstrap = resampling.poisson_bootstrap(outcome_cells(units), replicates, seed)
     return bootstrap.drop("experiment_id", "in_control", "in_treatment")
 
 
@@ -205,7 +213,7 @@ def bootstrap_difference(
 ) -> DataFrame:
     """The bootstrap interval of treatment minus control CTR, and whether it crosses zero."""
     units, experiments = _units(spark, source, start, end, pairs)
-    bootstrap = resampling.poisson_bootstrap(units, replicates, seed)
+    bootstrap = resampling.poisson_bootstrap(outcome_cells(units), replicates, seed)
     differences = resampling.bootstrap_differences(bootstrap)
     return _side_by_side(experiments, resampling.bootstrap_interval(differences))
 
@@ -227,29 +235,20 @@ def ab_report(
     decision; ``bootstrap_difference`` is.
     """
     units, experiments = _units(spark, source, start, end, [groups])
-    units = materialize(units)
-    bootstrap = materialize(resampling.poisson_bootstrap(units, replicates, seed))
-    differences = resampling.bootstrap_differences(bootstrap)
-    charts = histograms.comparison_histograms(units, bootstrap, experiments).drop("experiment_id")
+    cells = comparison.bucketed_cells(units)
+    bootstrap = materialize(
+        resampling.poisson_bootstrap(comparison.without_buckets(cells), replicates, seed)
+    )
+    samples = comparison.ctr_samples(cells, bootstrap, experiments)
+    charts = comparison.comparison_histograms(samples, bootstrap, experiments).drop("experiment_id")
     edition = _edition(start, end, groups)
     deliver(charts, output, "ab_histograms", edition, ("metric", "exp_group", "bin"))
-    smoothed = ratio_metrics.smoothed_ttest(units, experiments).where("population = 'own'")
-    report = _side_by_side(
+    differences = resampling.bootstrap_differences(bootstrap).groupBy(*EXPERIMENT)
+    return _side_by_side(
         experiments,
-        _picked(significance.welch_ttest(units, "ctr"), p_welch="p_value"),
-        _picked(significance.mann_whitney(units, "ctr"), p_mann_whitney="p_value"),
-        smoothed.selectExpr(*EXPERIMENT, "ctr_control", "ctr_treatment", "p_value AS p_smoothed"),
-        _picked(
-            ratio_metrics.bucket_tests(units),
-            p_bucket_welch="p_welch",
-            p_bucket_mann_whitney="p_mann_whitney",
-        ),
-        _picked(resampling.bootstrap_ttest(bootstrap), p_bootstrap="p_value"),
-        differences.groupBy(*EXPERIMENT).agg(F.avg("diff").alias("bootstrap_diff")),
-    )
-    return report.select(
-        "ctr_control", "ctr_treatment", report.colRegex("`p_.*`"), "bootstrap_diff"
-    )
+        comparison.compare_samples(samples),
+        differences.agg(F.avg("diff").alias("bootstrap_diff")),
+    ).drop("control_group", "treatment_group")
 
 
 def linearization_report(

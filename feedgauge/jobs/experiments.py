@@ -120,7 +120,8 @@ def bucket_tests(
 ) -> DataFrame:
     """The t-test and the rank-sum test on bucket CTRs."""
     units, experiments = _units(spark, source, only)
-    return experiments.complete(ratio_metrics.bucket_tests(units, buckets), zero=SIZES)
+    tests = ratio_metrics.bucket_tests(ratio_metrics.bucket_ratio(units, buckets))
+    return experiments.complete(tests, zero=SIZES)
 
 
 def ctr_lift_interval(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:

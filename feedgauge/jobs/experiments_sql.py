@@ -197,7 +197,8 @@ looks AS (
     FROM {_lift("units", "experiment_id, event_date")}
 )
 SELECT experiment_id, event_date, diff, std_error,
-       least(1, min(single_p) OVER (PARTITION BY experiment_id ORDER BY event_date)) AS p_value,
+       min(if(single_p > 1, 1, single_p)) OVER (PARTITION BY experiment_id ORDER BY event_date)
+           AS p_value,
        p_value <= 0.05 AS may_stop
 FROM looks
 """

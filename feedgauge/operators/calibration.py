@@ -1,7 +1,7 @@
 """How often each test of CTR fires when real users are split by coin flips."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from feedgauge.functions.ratios import ratio
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments, outcome_cells
 from feedgauge.operators.moments import Moments
 from feedgauge.operators.ratio_metrics import (
-    ACTIONS,
+    SCALED_ACTIONS,
     SMOOTHING_PARTS,
     linearized_samples,
     sample_of,
@@ -42,7 +42,7 @@ def _resplit_sums(units: DataFrame, replicates: int, seed: int) -> DataFrame:
         }
     )
     heads, tails = (
-        ACTIONS.of(arm).terms() | SMOOTHING_PARTS.of(arm).terms() | _raw_ctr(arm).terms()
+        SCALED_ACTIONS.of(arm).terms() | SMOOTHING_PARTS.of(arm).terms() | _raw_ctr(arm).terms()
         for arm in ARMS
     )
     rest = {tail: F.expr(f"observed_{head} - {head}") for head, tail in zip(heads, tails)}
@@ -53,7 +53,7 @@ def _with_lifts(sums: DataFrame, lifts: Sequence[float]) -> DataFrame:
     """The sums once per ``lift``, with the treatment's likes raised by that fraction."""
     factor = 1 + F.col("lift")
     return for_each(sums, "lift", lifts).withColumns(
-        ACTIONS.of("treatment").scaled("likes", factor)
+        SCALED_ACTIONS.of("treatment").scaled("likes", factor)
         | SMOOTHING_PARTS.of("treatment").scaled("own_part", factor)
         | _raw_ctr("treatment").scaled("ctr", factor)
     )
@@ -67,8 +67,11 @@ def _raw_samples(sums: DataFrame) -> DataFrame:
 # Per method: how its two samples follow from the sums, and the moments that count its units.
 _METHODS = {
     "raw": (_raw_samples, _raw_ctr("control")),
-    "smoothed": (smoothed_samples, ACTIONS.of("control")),
-    "linearized": (linearized_samples, ACTIONS.of("control")),
+    "smoothed": (smoothed_samples, SCALED_ACTIONS.of("control")),
+    "linearized": (
+        partial(linearized_samples, actions=SCALED_ACTIONS),
+        SCALED_ACTIONS.of("control"),
+    ),
 }
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedgauge.operators.experiments import EXPERIMENT, GROUP, Experiments
 from feedgauge.operators.ratio_metrics import smoothed_ratio
-from feedgauge.operators.resampling import bootstrap_differences
 from feedgauge.plans.joins import broadcast_if_small
 from feedgauge.sources.literals import numbers
 
@@ -40,15 +39,18 @@ def histogram(
     max_groups: int,
     series: Sequence[str] = (),
     bins: int = BINS,
+    times: str = "1",
 ) -> DataFrame:
     """The ``count`` of values in each non-empty bin of equal width, numbered from 1.
 
     Each of the up to ``max_groups`` groups named by ``by`` has bins from its least to its greatest
-    value, which its ``series`` share. The last bin includes its upper edge.
+    value, which its ``series`` share. The last bin includes its upper edge. A row counts
+    ``times`` times.
     """
     bounds = rows.groupBy(*by).agg(F.min(value).alias("low"), F.max(value).alias("high"))
     binned = _with_bin(rows.join(broadcast_if_small(bounds, max_groups), list(by)), value, bins)
-    counts = binned.groupBy(*by, *series, "low", "high", "bin").count()
+    count = F.expr(f"sum({times}) AS count")
+    counts = binned.groupBy(*by, *series, "low", "high", "bin").agg(count)
     return _with_edges(counts, bins).select(*by, *series, "bin", "bin_low", "bin_high", "count")
 
 
@@ -66,22 +68,6 @@ def ctr_histogram(units: DataFrame, experiments: Experiments, bins: int = BINS)
     return counts.withColumnRenamed("count", "users")
 
 
-def comparison_histograms(
-    units: DataFrame, bootstrap: DataFrame, experiments: Experiments
-) -> DataFrame:
-    """Histograms of each group's raw, smoothed and bootstrap CTR, and of bootstrap differences."""
-    replicates = bootstrap.selectExpr(*GROUP, "'bootstrap' AS metric", "ctr AS value")
-    differences = bootstrap_differences(bootstrap).selectExpr(
-        *EXPERIMENT, "'bootstrap_diff' AS metric", "diff AS value"
-    )
-    values = (
-        _ctr_values(units, experiments)
-        .unionByName(replicates)
-        .unionByName(differences, allowMissingColumns=True)
-    )
-    return histogram(values, "value", [*EXPERIMENT, "metric"], 4 * experiments.count, ["exp_group"])
-
-
 def pvalue_histogram(tests: DataFrame, bins: int = P_VALUE_BINS) -> DataFrame:
     """The number of p-values in every bin from 0 to 1, empty bins included."""
     unit_range = {"low": F.lit(0.0), "high": F.lit(1.0)}

@@ -4,10 +4,14 @@ A linearized or smoothed CTR is a weighted sum of per-user numbers, but its weig
 totals that are known only after all users have been read. Keeping sums of products puts off the
 weighting until after the aggregation, so the users are read once and nothing is joined back. The
 sums also add up over days, batches and resampled units.
+
+One huge account makes the sums of squares many orders larger than the variance that is left when
+they cancel. Counts are therefore summed exactly, as decimals, and cancel in whole numbers.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 
 # A spread this small against the terms that cancelled to give it is rounding error.
 _CANCELLATION = 1e-13
+# Whole sums are weighted exactly with multiples of 1 / _SCALE, and as doubles with the rest.
+_SCALE = 2**23
+_WHOLE = "DECIMAL(38, 0)"
 
 # SQL expressions that weigh the columns, by column name.
 Weights = Mapping[str, str]
@@ -25,10 +32,12 @@ class Moments:
     """Names and formulas for the moments of ``columns``.
 
     With a ``side`` they cover only the rows flagged ``in_<side>``, and their names say so.
+    ``whole`` promises that the columns hold whole numbers.
     """
 
     columns: tuple[str, ...]
     side: str | None = None
+    whole: bool = False
 
     def of(self, side: str | None) -> "Moments":
         return replace(self, side=side)
@@ -38,8 +47,9 @@ class Moments:
         return "_".join([self.side or "all", "sum", *sorted(factors)])
 
     def terms(self) -> dict[str, str]:
-        """What one row adds to each sum, as SQL. Doubles, as a hot user's square can be huge."""
-        one = f"double(in_{self.side})" if self.side else "1D"
+        """What one row adds to each sum, as SQL. A hot user's square would overflow a long."""
+        flag = f"in_{self.side}" if self.side else "1"
+        one = f"CAST({flag} AS {_WHOLE if self.whole else 'DOUBLE'})"
         return {self.name(*factors): " * ".join([one, *factors]) for factors in self._products()}
 
     def scaled(self, column: str, factor: Column) -> dict[str, Column]:
@@ -57,34 +67,71 @@ class Moments:
         return F.expr(f"bigint(coalesce({self.name()}, 0))")
 
     def ratio(self, numerator: str, denominator: str) -> Column:
-        return F.try_divide(self.name(numerator), self.name(denominator))
+        return F.expr(f"try_divide(double({self.name(numerator)}), {self.name(denominator)})")
 
     def mean(self, weights: Weights) -> Column:
         return F.expr(f"try_divide({self._total(weights)}, {self.name()})")
 
     def covariance(self, left: Weights, right: Weights) -> Column:
-        return F.expr(f"try_divide({self._scatter(left, right)}, {self.name()} - 1)")
+        scatter = f"{self._product_sum(left, right)} - {self._centre(left, right)}"
+        return F.expr(f"try_divide({scatter}, {self.name()} - 1)")
 
     def variance(self, weights: Weights) -> Column:
         """The sample variance; exactly 0 when all values are equal, null under two values."""
-        scatter = self._scatter(weights, weights)
-        size = " + ".join(f"pow({w}, 2) * {self.name(x, x)}" for x, w in weights.items())
-        cleaned = f"if({scatter} <= {_CANCELLATION} * ({size}), 0, {scatter})"
+        rounded = " + ".join(f"pow({w}, 2) * {self.name(x, x)}" for x, w in weights.items())
+        if self.whole:
+            rounded = f"squares + ({rounded}) / {_SCALE**2}"
+        scatter = f"squares - {self._centre(weights, weights)}"
+        cleaned = (
+            f"transform(array({self._product_sum(weights, weights)}),"
+            f" squares -> if({scatter} <= {_CANCELLATION} * ({rounded}), 0, {scatter}))[0]"
+        )
         return F.expr(f"try_divide({cleaned}, {self.name()} - 1)")
 
     def _products(self) -> Iterator[tuple[str, ...]]:
         for degree in range(3):
             yield from combinations_with_replacement(self.columns, degree)
 
-    def _total(self, weights: Weights) -> str:
-        return " + ".join(f"({weight}) * {self.name(x)}" for x, weight in weights.items())
+    def _total(self, weights: Weights, *factors: str) -> str:
+        return " + ".join(f"double({w}) * {self.name(x, *factors)}" for x, w in weights.items())
+
+    def _centre(self, left: Weights, right: Weights) -> str:
+        return f"try_divide(({self._total(left)}) * ({self._total(right)}), {self.name()})"
+
+    def _rounded_product_sum(self, left: Weights, right: Weights) -> str:
+        return " + ".join(f"({a}) * ({self._total(right, x)})" for x, a in left.items())
+
+    def _product_sum(self, left: Weights, right: Weights) -> str:
+        """The sum over all rows of the product of two weighted sums."""
+        if not self.whole:
+            return f"({self._rounded_product_sum(left, right)})"
+        (left_steps, left_rest), (right_steps, right_rest) = _split(left), _split(right)
 
-    def _scatter(self, left: Weights, right: Weights) -> str:
-        products = " + ".join(
-            f"({a}) * ({b}) * {self.name(x, y)}" for x, a in left.items() for y, b in right.items()
+        def exact_total(steps: Weights, factor: str) -> str:
+            return _exact_dot([(step, self.name(x, factor)) for x, step in steps.items()])
+
+        exact = _exact_dot([(step, exact_total(right_steps, x)) for x, step in left_steps.items()])
+        mixed = " + ".join(
+            f"({rest}) * {exact_total(steps, x)}"
+            for rests, steps in ((left_rest, right_steps), (right_rest, left_steps))
+            for x, rest in rests.items()
         )
-        centre = f"try_divide(({self._total(left)}) * ({self._total(right)}), {self.name()})"
-        return f"({products} - {centre})"
+        small = self._rounded_product_sum(left_rest, right_rest)
+        split = f"(double({exact}) / {_SCALE} + {mixed}) / {_SCALE} + {small}"
+        return f"coalesce({split}, {self._rounded_product_sum(left, right)})"
+
+
+def _split(weights: Weights) -> tuple[Weights, Weights]:
+    """Each weight as a whole number of steps of ``1 / _SCALE``, and the tiny rest."""
+    steps = {x: f"rint(double({weight}) * {_SCALE})" for x, weight in weights.items()}
+    rests = {x: f"{weight} - {steps[x]} / {_SCALE}" for x, weight in weights.items()}
+    return {x: f"try_cast({step} AS {_WHOLE})" for x, step in steps.items()}, rests
+
+
+def _exact_dot(pairs: Sequence[tuple[str, str]]) -> str:
+    """The sum of some products of decimals, or null if it needs more than 38 digits."""
+    products = [f"try_multiply({a}, {b})" for a, b in pairs]
+    return reduce(lambda total, product: f"try_add({total}, {product})", products)
 
 
 def daily_increments(
@@ -100,6 +147,6 @@ def daily_increments(
     steps = (
         daily.withColumns({name: F.sum(name).over(history) for name in moments[0].columns})
         .withColumns(terms)
-        .withColumns({name: F.col(name) - F.lag(name, 1, 0.0).over(history) for name in terms})
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(history) for name in terms})
     )
     return steps.groupBy(*by, "event_date").agg(*[F.sum(name).alias(name) for name in terms])

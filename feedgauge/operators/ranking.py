@@ -10,6 +10,7 @@ from feedgauge.plans.joins import broadcast_if_small
 
 SHARDS = 1024
 
+_RANGES_PER_DOUBLING = 1024
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -50,3 +51,36 @@ def with_positions(frame: DataFrame, by: Sequence[str], key: str, max_groups: in
         .withColumn("position", F.col("offset") + in_shard - 1)
         .drop("shard", "offset")
     )
+
+
+def value_range(value: Column) -> Column:
+    """A coarse key that sorts like the value and needs no look at the data."""
+    smallest_exponent = -1075
+    steps = F.rint((F.log2(F.abs(value)) - smallest_exponent) * _RANGES_PER_DOUBLING)
+    return F.coalesce(F.signum(value) * steps, F.lit(0.0))
+
+
+def exact_medians(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group, the ``count`` and ``median`` of values without nulls.
+
+    Values are counted by narrow range, and only the ranges that hold the middle are sorted.
+    ``frame`` is read twice.
+    """
+
+    def before(keys: Sequence[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+
+    holds_middle = "2 * offset <= total AND total <= 2 * (offset + count)"
+    ranged, keys = frame.withColumn("range", value_range(F.col(value))), [*by, "range"]
+    whole = F.sum("count").over(Window.partitionBy(*by))
+    places = {"offset": before(by, "range"), "total": whole}
+    ranges = ranged.groupBy(keys).count().withColumns(places)
+    return (
+        ranged.groupBy(*keys, value)
+        .count()
+        .join(ranges.where(holds_middle).drop("count"), keys)
+        .withColumn("offset", F.col("offset") + before(keys, value))
+        .where(holds_middle)
+        .groupBy(*by)
+        .agg(F.max("total").alias("count"), F.avg(value).alias("median"))
+    )

@@ -24,7 +24,9 @@ BUCKETS = 50
 # The normal quantile that bounds a two-sided 95% interval.
 Z_95 = 1.959964
 
-ACTIONS = Moments(("likes", "views"))
+ACTIONS = Moments(("likes", "views"), whole=True)
+# The same sums over counts that were scaled or capped, and so are no longer whole.
+SCALED_ACTIONS = Moments(ACTIONS.columns)
 # A smoothed CTR is own_part + prior * prior_part.
 SMOOTHING_PARTS = Moments(("own_part", "prior_part"))
 
@@ -38,13 +40,13 @@ def sample_of(arm: str, moments: Moments, weights: Weights) -> dict[str, Column]
     }
 
 
-def sums_per_arm(*moments: Moments) -> list[Column]:
-    """Each arm's sums. Different moments of one arm share their count, which is taken once."""
+def sums_per_arm(*moments: Moments, times: str = "1") -> list[Column]:
+    """Each arm's sums over rows that count ``times`` times. An arm's moments share one count."""
     terms = {}
     for part in moments:
         for arm in ARMS:
             terms |= part.of(arm).terms()
-    return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    return [F.expr(f"sum({term} * {times}) AS {name}") for name, term in terms.items()]
 
 
 def with_arm_ctrs(sums: DataFrame) -> DataFrame:
@@ -146,17 +148,19 @@ def linearize(units: DataFrame, experiments: Experiments) -> DataFrame:
     )
 
 
-def linearized_samples(sums: DataFrame) -> DataFrame:
+def linearized_samples(sums: DataFrame, actions: Moments = ACTIONS) -> DataFrame:
     """Describe both sides of the linearized test from each arm's ``ACTIONS`` sums."""
     columns = {}
     for arm in ARMS:
-        columns |= sample_of(arm, ACTIONS.of(arm), {"likes": "1", "views": "-ctr_control"})
+        columns |= sample_of(arm, actions.of(arm), {"likes": "1", "views": "-ctr_control"})
     return with_arm_ctrs(sums).withColumns(columns)
 
 
-def linearized_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def linearized_from_sums(
+    sums: DataFrame, keys: Sequence[str], actions: Moments = ACTIONS
+) -> DataFrame:
     """The linearized test for each row that holds both arms' ``ACTIONS`` sums."""
-    tested = with_welch_test(linearized_samples(sums))
+    tested = with_welch_test(linearized_samples(sums, actions))
     return tested.select(*keys, *SIZES, "ctr_control", "ctr_treatment", "t_stat", "p_value")
 
 
@@ -203,10 +207,10 @@ def bucket_ratio(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     )
 
 
-def bucket_tests(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """The Welch and the rank-sum test on unweighted bucket CTRs."""
+def bucket_tests(bucket_ctrs: DataFrame) -> DataFrame:
+    """The Welch and the rank-sum test on the unweighted rows of ``bucket_ratio``."""
     # An experiment has only two rows per bucket, so one shuffle serves every later step.
-    ctrs = bucket_ratio(units, buckets).repartition(*EXPERIMENT)
+    ctrs = bucket_ctrs.repartition(*EXPERIMENT)
     welch = welch_ttest(ctrs, "bucket_ctr").select(
         *EXPERIMENT, *SIZES, "t_stat", F.col("p_value").alias("p_welch")
     )

@@ -23,11 +23,10 @@ from feedgauge.operators.experiments import (
     GROUP,
     Experiments,
     in_arm,
-    outcome_cells,
 )
 from feedgauge.operators.ranking import top_per_group, with_positions
 from feedgauge.operators.significance import SIZES, welch_ttest
-from feedgauge.plans.checkpoints import materialize_counted
+from feedgauge.plans.checkpoints import Counted
 from feedgauge.plans.joins import broadcast_if_small, spread
 
 SAMPLE_SIZE = 500
@@ -82,14 +81,14 @@ def _draw_positions(groups: DataFrame, size: int, replicates: int, seed: int) ->
 
 
 def subsample_tests(
-    units: DataFrame, experiments: Experiments, size: int, replicates: int, seed: int
+    units: Counted, experiments: Experiments, size: int, replicates: int, seed: int
 ) -> DataFrame:
     """One Welch test on user CTR per replicate, each on fresh subsamples without replacement."""
-    rated = materialize_counted(_rated(units).select(*FLAGGED_GROUP, "user_id", "ctr"))
-    numbered = with_positions(rated.frame, GROUP, "user_id", len(ARMS) * experiments.count)
+    rated = _rated(units.frame).select(*FLAGGED_GROUP, "user_id", "ctr")
+    numbered = with_positions(rated, GROUP, "user_id", len(ARMS) * experiments.count)
     # Spark sizes the draws by the few rows they grow from, and would broadcast millions unhinted.
-    draws = _draw_positions(_group_sizes(rated.frame), size, replicates, seed).hint("shuffle_hash")
-    values = broadcast_if_small(numbered.drop("user_id"), rated.rows)
+    draws = _draw_positions(_group_sizes(rated), size, replicates, seed).hint("shuffle_hash")
+    values = broadcast_if_small(numbered.drop("user_id"), units.rows)
     samples = draws.join(values, [*GROUP, "position"])
     keys = [*EXPERIMENT, "replicate"]
     tests = experiments.small(welch_ttest(samples, "ctr", keys), replicates)
@@ -152,11 +151,12 @@ def reweighted_sums(
     )
 
 
-def poisson_bootstrap(units: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """Each group's global CTR under Poisson(1) unit weights (Hanley and MacGibbon 2006)."""
-    cells = outcome_cells(units).withColumn(
-        "stream", seeded_hash(seed, "exp_group", "likes", "views")
-    )
+def poisson_bootstrap(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Each group's global CTR under Poisson(1) unit weights (Hanley and MacGibbon 2006).
+
+    ``cells`` are the units' ``outcome_cells``.
+    """
+    cells = cells.withColumn("stream", seeded_hash(seed, "exp_group", "likes", "views"))
     terms = {"likes": "likes", "views": "views"}
     return reweighted_sums(cells, FLAGGED_GROUP, terms, "poisson", replicates).select(
         *FLAGGED_GROUP,

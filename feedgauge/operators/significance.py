@@ -6,19 +6,19 @@ values are skipped, and a test that is undefined gives nulls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.distributions import normal_two_sided, student_two_sided
 from feedgauge.functions.ratios import ratio
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, in_arm
+from feedgauge.operators.ranking import value_range
 
 ALPHA = 0.05
 SIZES = ("n_control", "n_treatment")
 
 # Merging partial variances leaves equal values with about this spread, relative to their mean.
 _MERGE_NOISE = 1e-14
-_RANGES_PER_DOUBLING = 1024
 
 
 def with_welch_test(samples: DataFrame) -> DataFrame:
@@ -58,13 +58,6 @@ def welch_ttest(rows: DataFrame, value: str, by: Sequence[str] = EXPERIMENT) ->
     return with_welch_test(rows.groupBy(*by).agg(*figures))
 
 
-def _value_range(value: Column) -> Column:
-    """A coarse key that sorts like the value and needs no look at the data."""
-    smallest_exponent = -1075
-    steps = F.rint((F.log2(F.abs(value)) - smallest_exponent) * _RANGES_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * steps, F.lit(0.0))
-
-
 def _merge_blocks(blocks: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Merge ordered blocks of values: a block's controls beat the treatments of all lower ones."""
     so_far = Window.partitionBy(*keys).orderBy(order)
@@ -74,22 +67,25 @@ def _merge_blocks(blocks: DataFrame, keys: Sequence[str], order: str) -> DataFra
     return blocks.withColumn("u_stat", wins).groupBy(*keys).agg(*sums)
 
 
-def mann_whitney(rows: DataFrame, value: str, by: Sequence[str] = EXPERIMENT) -> DataFrame:
+def mann_whitney(
+    rows: DataFrame, value: str, by: Sequence[str] = EXPERIMENT, times: str = "1"
+) -> DataFrame:
     """The two-sided rank-sum test (Mann and Whitney 1947), tie and continuity corrected.
 
     No task ranks a whole sample. Equal values are counted, U is worked out within narrow ranges
-    of values, and the ranges are then merged by the same rule.
+    of values, and the ranges are then merged by the same rule. A row counts ``times`` times.
     """
     present = F.isnotnull(value) & ~F.isnan(value)
+    sizes = [F.sum(F.when(in_arm(arm) & present, F.expr(times)).otherwise(0)) for arm in ARMS]
     levels = (
         rows.groupBy(*by, F.when(present, F.col(value)).alias("level"))
-        .agg(*[F.count_if(in_arm(arm) & present).alias(f"n_{arm}") for arm in ARMS])
+        .agg(*[size.alias(name) for size, name in zip(sizes, SIZES)])
         .withColumns(
             {
                 "u_stat": F.expr("n_control / 2 * n_treatment"),
                 "ties": F.expr("pow(n_control + n_treatment, 3) - (n_control + n_treatment)"),
                 "levels": F.expr("int(n_control + n_treatment > 0)"),
-                "value_range": _value_range(F.col("level")),
+                "value_range": value_range(F.col("level")),
             }
         )
     )

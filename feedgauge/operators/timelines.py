@@ -34,13 +34,14 @@ def sequential_test(daily_units: DataFrame, effect_size: float) -> DataFrame:
     """A p-value for the CTR difference that stays valid however often it is looked at.
 
     This is the mixture sequential probability ratio test (Johari et al. 2017). It is quickest to
-    detect differences of about ``effect_size``.
+    detect differences of about ``effect_size``. It is null until the test is first defined.
     """
     precision = ratio(F.lit(effect_size**2), F.pow("std_error", 2))
     z_squared = F.pow(ratio("diff", "std_error"), 2)
     log_evidence = (z_squared * precision / (1 + precision) - F.log1p(precision)) / 2
     so_far = Window.partitionBy(*EXPERIMENT).orderBy("event_date")
-    p_value = F.least(F.exp(-F.max(log_evidence).over(so_far)), F.lit(1.0))
+    strongest = F.max(log_evidence).over(so_far)
+    p_value = F.when(strongest <= 0, 1.0).otherwise(F.exp(-strongest))
     return (
         lift_from_sums(_running_sums(daily_units), _DAY)
         .select(*_DAY, "diff", "std_error", p_value.alias("p_value"))

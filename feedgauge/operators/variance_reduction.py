@@ -8,7 +8,7 @@ from feedgauge.functions.ratios import ratio
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, Experiments
 from feedgauge.operators.moments import Moments
 from feedgauge.operators.ratio_metrics import (
-    ACTIONS,
+    SCALED_ACTIONS,
     linearized_from_sums,
     sample_of,
     sums_per_arm,
@@ -57,7 +57,7 @@ def units_with_history(feed: DataFrame, experiments: Experiments, days: int) ->
 
 def preperiod_adjusted_ttest(units: DataFrame) -> DataFrame:
     """The linearized test after taking out what the past predicts (CUPED, Deng et al. 2013)."""
-    both = Moments(("likes", "views", "past_likes", "past_views"))
+    both = Moments(("likes", "views", "past_likes", "past_views"), whole=True)
     outcome = {"likes": "1", "views": "-ctr_control"}
     past = {"past_likes": "1", "past_views": "-ctr_control"}
     adjusted = outcome | {"past_likes": "-theta", "past_views": "theta * ctr_control"}
@@ -88,8 +88,8 @@ def capped_ttest(units: DataFrame, experiments: Experiments, quantile: float) ->
     sums = (
         units.join(experiments.small(units.groupBy(*EXPERIMENT).agg(cap)), "experiment_id")
         .withColumn("is_capped", is_capped)
-        .withColumns({name: scale * F.col(name) for name in ACTIONS.columns})
+        .withColumns({name: scale * F.col(name) for name in SCALED_ACTIONS.columns})
         .groupBy(keys)
-        .agg(F.count_if("is_capped").alias("capped_users"), *sums_per_arm(ACTIONS))
+        .agg(F.count_if("is_capped").alias("capped_users"), *sums_per_arm(SCALED_ACTIONS))
     )
-    return linearized_from_sums(sums, [*keys, "capped_users"])
+    return linearized_from_sums(sums, [*keys, "capped_users"], SCALED_ACTIONS)

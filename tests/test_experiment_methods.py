@@ -1,12 +1,16 @@
 """Each refinement of the CTR test does what it is for, on users with known behaviour."""
 
 from datetime import date, timedelta
+from fractions import Fraction
+from statistics import mean, variance
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedgauge.jobs import experiments
+from feedgauge.operators.ratio_metrics import lift_interval, linearized_ttest
 from feedgauge.operators.timelines import cumulative_linearized_ttest, sequential_test
+from feedgauge.operators.variance_reduction import preperiod_adjusted_ttest
 from tests.building import add_rows, experiment, like, view
 
 WEEK = [experiment(1, "2023-01-08", "2023-01-14", 1, 2)]
@@ -76,3 +80,46 @@ def test_an_effect_that_wears_off_shows_whenever_users_entered(spark, tmp_path):
     source = add_rows(tmp_path, feed_actions=rows, experiments=WEEK)
     effects = experiments.novelty_effect(spark, source).select("exposure_day", "diff").collect()
     assert dict(effects) == pytest.approx({0: 0.4, 1: 0.2, 2: 0})
+
+
+def test_the_sequential_test_is_null_while_it_is_undefined(spark, tmp_path):
+    source = add_rows(tmp_path, feed_actions=visit(2, "2023-01-09", 5, 1), experiments=WEEK)
+    assert experiments.sequential_test(spark, source).first()[2:] == (None,) * 4
+
+
+@pytest.mark.parametrize("views", [10**9, 10**11])
+def test_a_huge_account_at_its_groups_ctr_costs_no_digits(spark, views):
+    control = [(n % 7 + n % 3, 10 + n % 13, n % 7, 11) for n in range(500)]
+    treatment = [(n % 7 + n % 3 + (n % 9 == 0), 10 + n % 13, n % 7, 11) for n in range(500)]
+    likes = views * sum(unit[0] for unit in control) // sum(unit[1] for unit in control)
+    arms = [[*control, (likes, views, likes, views)], treatment]
+    units = spark.createDataFrame(
+        [(arm, user, *unit) for arm in (0, 1) for user, unit in enumerate(arms[arm])],
+        "exp_group int, user_id long, likes long, views long, past_likes long, past_views long",
+    ).selectExpr(
+        "*",
+        "1L AS experiment_id",
+        "exp_group = 0 AS in_control",
+        "exp_group = 1 AS in_treatment",
+        "DATE '2023-01-01' AS event_date",
+    )
+
+    def t_of(first: list[Fraction], second: list[Fraction]):
+        error = variance(first) / len(first) + variance(second) / len(second)
+        return pytest.approx(float(mean(first) - mean(second)) / error**0.5, rel=1e-7)
+
+    ctrs = [Fraction(sum(unit[0] for unit in arm), sum(unit[1] for unit in arm)) for arm in arms]
+    now, past = ([[u[at] - ctrs[0] * u[at + 1] for u in arm] for arm in arms] for at in (0, 2))
+    assert linearized_ttest(units).first().t_stat == t_of(*now)
+    assert cumulative_linearized_ttest(units).first().t_stat == t_of(*now)
+
+    errors = (
+        len(arm) * variance(u[0] - ctr * u[1] for u in arm) / sum(u[1] for u in arm) ** 2
+        for arm, ctr in zip(arms, ctrs)
+    )
+    assert lift_interval(units).first().std_error == pytest.approx(sum(errors) ** 0.5, rel=1e-7)
+
+    xs, ys = past[0] + past[1], now[0] + now[1]
+    theta = (variance(map(sum, zip(xs, ys))) - variance(xs) - variance(ys)) / (2 * variance(xs))
+    adjusted = ([y - theta * x for y, x in zip(*arm)] for arm in zip(now, past))
+    assert preperiod_adjusted_ttest(units).first().t_stat == t_of(*adjusted)
