@@ -36,10 +36,16 @@ def filter_since(events: DataFrame, since: date | None, lookback_days: int = 0)
     return events.where(F.col("event_date") >= days_before(since, lookback_days))
 
 
+def filter_arrived_since(events: DataFrame, since: date | None) -> DataFrame:
+    """Keep the rows that were loaded on ``since`` or later, whatever their own date."""
+    return events.where(F.col("loaded_at").cast("date") >= date_literal(since)) if since else events
+
+
 def filter_dates(events: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Keep the listed dates; the range around them is what prunes the scan."""
     listed = F.col("event_date").isin([date_literal(day) for day in dates])
-    return filter_date_range(events, min(dates), max(dates)).where(listed)
+    around = filter_date_range(events, min(dates, default=None), max(dates, default=None))
+    return around.where(listed)
 
 
 def filter_days_ago(events: DataFrame, run_date: date, *days: int) -> DataFrame:
@@ -65,5 +71,5 @@ def arrival_batches(
     arrived = F.col("loaded_at").cast("date")
     periods = list(pairwise([None, *sorted(starts), None]))
     for number, (start, end) in enumerate(periods[first - 1 :], start=first):
-        batch = events.where(arrived >= date_literal(start)) if start else events
+        batch = filter_arrived_since(events, start)
         yield number, batch.where(arrived < date_literal(end)) if end else batch
