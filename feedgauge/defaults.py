@@ -16,6 +16,11 @@ AB_END = date(2023, 1, 7)
 AB_GROUPS = (1, 2)
 AB_PAIRS = ((1, 2), (0, 3))
 
+# The later ranking trial, whose events have a table of their own.
+TRIAL_START = date(2023, 1, 16)
+TRIAL_END = date(2023, 1, 22)
+TRIAL_GROUPS = (5, 6)
+
 # Every group but the holdout, and the first of the quiet days used to plan a test.
 TRAFFIC_GROUPS = (0, 1, 2, 3)
 PLANNING_START = date(2022, 12, 18)
@@ -23,5 +28,8 @@ PLANNING_START = date(2022, 12, 18)
 # Arrival dates at which a new batch begins when history is replayed batch by batch.
 BATCH_STARTS = (date(2023, 1, 8), date(2023, 1, 15))
 
+# The runs that assign users to groups see the rows that arrived before these dates.
+ASSIGNMENT_CUTOFFS = (date(2023, 1, 8), date.max)
+
 # Models learn from the days before this one and are scored on the week it begins.
 MODEL_CUTOFF = date(2023, 1, 8)

@@ -5,8 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgauge.defaults import AB_END, AB_START, MODEL_CUTOFF, SEED, TRAFFIC_GROUPS
-from feedgauge.models.ctr_distributions import fit_beta_binomial, fit_binomial_mixture
+from feedgauge.defaults import (
+    AB_END,
+    AB_START,
+    MODEL_CUTOFF,
+    SEED,
+    TRAFFIC_GROUPS,
+    TRIAL_END,
+    TRIAL_GROUPS,
+    TRIAL_START,
+)
+from feedgauge.models.ctr_distributions import fit_beta_binomial
+from feedgauge.models.ctr_mixture import fit_binomial_mixture
 from feedgauge.models.forecast import forecast_hourly_views
 from feedgauge.models.like_rate import predict_like_rates
 from feedgauge.models.segments import assign_segments
@@ -44,7 +54,7 @@ def ctr_mixture_fit(
     groups: Sequence[int] = TRAFFIC_GROUPS,
 ) -> DataFrame:
     """Split each group into a low-CTR and a high-CTR population, to size a divisive effect."""
-    return fit_binomial_mixture(_group_units(read_feed(spark, source), start, end, groups))
+    return fit_binomial_mixture(_group_units(read_feed(spark, source), start, end, groups), groups)
 
 
 def like_rate_model(spark: SparkSession, source: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
@@ -84,3 +94,18 @@ def treatment_uplift_model(spark: SparkSession, source: str, seed: int = SEED) -
 def uplift_rollout_check(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """The held-out effect among the users whom the uplift model picks, and among the others."""
     return rollout_evidence(treatment_uplift_model(spark, source, seed))
+
+
+def trial_uplift_model(
+    spark: SparkSession,
+    source: str,
+    start: date = TRIAL_START,
+    end: date = TRIAL_END,
+    groups: tuple[int, int] = TRIAL_GROUPS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Predict whom the ranking of a later trial helps, from how they used both products before."""
+    feed, messages = read_events(spark, source)
+    with_trial = feed.unionByName(scan_table(spark, source, "trial_actions"))
+    trial = Experiments.comparing(spark, start, end, [groups])
+    return predict_uplift(with_trial, messages, trial, seed)

@@ -1,4 +1,4 @@
-"""Maximum-likelihood fits of how CTR varies between a group's users.
+"""A maximum-likelihood fit of how CTR varies between a group's users.
 
 Spark reduces the users to histograms whose size does not depend on how many users there are. The
 many small optimization steps then run on one histogram per task, not as one Spark job each.
@@ -12,22 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import totals
 from feedgauge.operators.experiments import outcome_cells
-from feedgauge.plans.checkpoints import materialize
 
 PRIOR_RANGE = (0.001, 0.999)
 ALPHA_RANGE = (0.1, 1000.0)
 
-CTR_RANGE = (0.000001, 0.999999)
-# Where the mixture's search begins: the high share, the low CTR and the high CTR.
-MIXTURE_START = (0.5, 0.1, 0.4)
-MAX_STEPS = 50_000
-# Counts up to this are told apart exactly; larger ones to this many steps per factor of e.
-RESOLUTION = 64
 
-
-def _trials(units: DataFrame) -> DataFrame:
+def trials(units: DataFrame) -> DataFrame:
     """Outcome cells of the units with views, with no more likes than views."""
     capped = units.where(F.col("views") > 0).withColumn("likes", F.least("likes", "views"))
     return outcome_cells(capped, ["exp_group"]).withColumn("misses", F.expr("views - likes"))
@@ -86,7 +77,7 @@ def fit_beta_binomial(units: DataFrame) -> DataFrame:
         return pd.DataFrame([(*key, users, prior, alpha, likelihood(prior, alpha))])
 
     return (
-        _trials(units)
+        trials(units)
         .unpivot(["exp_group", "users"], ["likes", "misses", "views"], "kind", "total")
         .groupBy("exp_group", "kind", "total")
         .agg(F.sum("users").alias("users"))
@@ -95,61 +86,3 @@ def fit_beta_binomial(units: DataFrame) -> DataFrame:
             fit, "exp_group int, users long, prior_ctr double, alpha double, log_likelihood double"
         )
     )
-
-
-def _expectation_maximization(coarse: DataFrame) -> DataFrame:
-    start, ctr_range, max_steps = MIXTURE_START, CTR_RANGE, MAX_STEPS
-
-    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["likes", "misses", "users"])
-        users = cells["users"].to_numpy(float)
-        outcomes = cells[["likes", "misses"]].to_numpy(float).T / users
-        shares, ctrs = np.array([1 - start[0], start[0]]), np.array(start[1:])
-        previous = -np.inf
-        for _ in range(max_steps):
-            joint = np.log(np.column_stack([ctrs, 1 - ctrs])) @ outcomes
-            joint += np.log(np.maximum(shares, np.finfo(float).tiny))[:, None]
-            marginal = np.logaddexp(*joint)
-            likelihood = users @ marginal
-            if likelihood - previous <= 1e-13 * abs(likelihood):
-                break
-            previous = likelihood
-            members = np.exp(joint - marginal) * users
-            likes, misses = outcomes @ members.T
-            shares = members.sum(axis=1) / members.sum()
-            views = likes + misses
-            ctrs = np.clip(np.divide(likes, views, out=ctrs, where=views > 0), *ctr_range)
-        low, high = np.argsort(ctrs)
-        return pd.DataFrame([(*key, ctrs[low], ctrs[high], shares[high])])
-
-    return coarse.groupBy("exp_group").applyInPandas(
-        fit, "exp_group int, low_ctr double, high_ctr double, high_share double"
-    )
-
-
-def fit_binomial_mixture(units: DataFrame) -> DataFrame:
-    """Per group, two populations with a low and a high CTR, by expectation-maximization.
-
-    The search runs on a logarithmic grid of like and miss counts, which bounds its size. The
-    ``log_likelihood`` returned is then summed by Spark over the exact counts.
-    """
-    cells = materialize(_trials(units))
-    steps = [F.floor(F.log1p(name) * RESOLUTION) for name in ("likes", "misses")]
-    coarse = cells.groupBy("exp_group", *steps).agg(
-        F.sum("users").alias("users"),
-        *[F.sum(F.col(name) * F.col("users")).alias(name) for name in ("likes", "misses")],
-    )
-    fitted = _expectation_maximization(coarse.select("exp_group", "users", "likes", "misses"))
-    joint = {
-        name: F.expr(f"ln({share}) + likes * ln({name}_ctr) + misses * log1p(-{name}_ctr)")
-        for name, share in (("low", "1 - high_share"), ("high", "high_share"))
-    }
-    # The logarithm of an empty population's share is null, which leaves the other term alone.
-    marginal = F.expr("greatest(low, high) + coalesce(log1p(exp(-abs(low - high))), 0)")
-    return (
-        cells.join(fitted, "exp_group")
-        .withColumns(joint)
-        .groupBy(fitted.columns)
-        .agg(*totals("users"), F.sum(F.col("users") * marginal).alias("log_likelihood"))
-        .select("exp_group", "users", "low_ctr", "high_ctr", "high_share", "log_likelihood")
-    )

@@ -1,80 +1,39 @@
 """Audience segments by k-means on the logarithms of activity counts.
 
-One run of k-means often ends in a poor local optimum, and restarts over all users are costly. So
-the restarts run side by side on a grid summary of bounded size, and only the best result is
-refined on the users themselves.
+Users with the same counts are one weighted point. One run of k-means often ends in a poor local
+optimum, so several run side by side, each on all points, and the tightest wins.
 """
 
-import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
+from feedgauge.plans.checkpoints import materialize, materialize_counted
 from feedgauge.plans.joins import spread
-from feedgauge.sources.literals import for_each
 
-RESTARTS = 16
-MAX_GRID_CELLS = 10_000
-MAX_REFINEMENTS = 20
-# Refinement ends once no centre moves farther than this.
-SETTLED = 0.02
+RESTARTS = 8
+# A run ends once no centre moves farther than this. One that needs more steps is an error.
+SETTLED = 0.005
+STEP_LIMIT = 1000
 
 Centres = list[list[float]]
 
 
-def _grid_summary(points: DataFrame, axes: Sequence[str]) -> Counted:
-    """The weight and mean of the points in each cell of the finest grid that is small enough."""
+def _run_k_means(points: DataFrame, segments: int, seed: int) -> tuple[float, Centres]:
+    method = KMeans(k=segments, seed=seed, tol=SETTLED, maxIter=STEP_LIMIT, weightCol="count")
+    model = method.fit(points)
+    if model.summary.numIter >= STEP_LIMIT:
+        raise RuntimeError(f"k-means did not settle in {STEP_LIMIT} steps")
+    return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
-    def merged(cells: DataFrame, width: float) -> Counted:
-        means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
-        grouped = cells.groupBy([F.floor(F.col(axis) / width) for axis in axes])
-        summary = grouped.agg(F.sum("weight").alias("weight"), *means)
-        return materialize_counted(summary.select("weight", *axes))
 
-    grid, width = merged(points.withColumn("weight", F.lit(1)), 1 / 256), 1 / 4
-    while grid.rows > MAX_GRID_CELLS:
-        grid, width = merged(grid.frame, width), 2 * width
-    return grid
-
-
-def _best_start(grid: DataFrame, axes: list[str], segments: int, seed: int) -> Centres:
-    """Weighted k-means++ (Arthur and Vassilvitskii 2007), one restart per group."""
-
-    def restart(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.round(9).sort_values(axes)
-        points, weights = cells[axes].to_numpy(), cells["weight"].to_numpy(float)
-        random = np.random.default_rng([seed % 2**64, key[0]])
-
-        def distances(centres: np.ndarray) -> np.ndarray:
-            return np.stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-        centres, odds = np.empty((0, len(axes))), weights
-        while len(centres) < segments and odds.any():
-            chosen = random.choice(len(points), p=odds / odds.sum())
-            centres = np.vstack([centres, points[chosen]])
-            odds = weights * distances(centres).min(axis=0)
-        previous, squared = np.inf, distances(centres)
-        while (cost := weights @ squared.min(axis=0)) < previous * (1 - 1e-6):
-            members = (squared.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            np.divide(members @ points, sizes, out=centres, where=sizes > 0)
-            previous, squared = cost, distances(centres)
-        return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    copies = spread(for_each(grid, "restart", range(RESTARTS)), "restart")
-    results = copies.groupBy("restart").applyInPandas(
-        restart, "cost double, centres array<array<double>>"
-    )
-    return min(results.collect()).centres
-
-
-def _nearest(axes: Sequence[str], centres: Centres) -> Column:
+def _nearest(counts: Sequence[str], centres: Centres) -> Column:
     distances = ", ".join(
-        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(axes, centre))
+        " + ".join(f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(counts, centre))
         for centre in centres
     )
     return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
@@ -82,16 +41,14 @@ def _nearest(axes: Sequence[str], centres: Centres) -> Column:
 
 def assign_segments(users: DataFrame, counts: Sequence[str], segments: int, seed: int) -> DataFrame:
     """Add a ``segment`` number to each user; segments rise roughly with the first count."""
-    axes = [f"log_{name}" for name in counts]
-    points = materialize(users).withColumns(dict(zip(axes, map(F.log1p, counts))))
-    grid = _grid_summary(points, axes)
-    if not grid.rows:
-        return points.drop(*axes).withColumn("segment", F.lit(0))
-    centres = _best_start(grid.frame, axes, segments, seed)
-    for _ in range(MAX_REFINEMENTS):
-        means = points.groupBy(_nearest(axes, centres)).agg(F.array(*map(F.avg, axes)))
-        found = dict(means.collect())
-        before, centres = centres, [found.get(*numbered) for numbered in enumerate(centres)]
-        if max(map(math.dist, before, centres)) <= SETTLED:
-            break
-    return points.withColumn("segment", _nearest(axes, centres)).drop(*axes)
+    users = materialize(users)
+    # A fixed order of the points makes the random starts depend on the seed alone.
+    tuples = spread(users.groupBy(*counts).count(), *counts).sortWithinPartitions(*counts)
+    features = array_to_vector(F.array(*map(F.log1p, counts))).alias("features")
+    points, size = materialize_counted(tuples.select(features, "count"))
+    if min(size, segments) <= 1:
+        return users.withColumn("segment", F.lit(0))
+    with ThreadPoolExecutor(RESTARTS) as pool:
+        runs = pool.map(lambda run: _run_k_means(points, segments, seed + run), range(RESTARTS))
+        _, centres = min(runs)
+    return users.withColumn("segment", _nearest(counts, centres))

@@ -79,6 +79,7 @@ SLICES = _schema(
 
 EVENT_TABLES = {"feed_actions": FEED_ACTIONS, "message_actions": MESSAGE_ACTIONS}
 TABLES = EVENT_TABLES | {
+    "trial_actions": FEED_ACTIONS,
     "feed_export": FEED_EXPORT,
     "experiments": EXPERIMENTS,
     "etl_runs": ETL_RUNS,

@@ -22,14 +22,18 @@ CATALOG_PREFIX = "catalog:"
 BYTES_PER_BATCH = 2**40
 
 
+def _holds_events(name: str) -> bool:
+    return "time" in TABLES[name].names
+
+
 def _declared(table: DataFrame, name: str) -> StructType:
-    is_dated = name in EVENT_TABLES and "event_date" in table.columns
+    is_dated = _holds_events(name) and "event_date" in table.columns
     return dated(TABLES[name]) if is_dated else TABLES[name]
 
 
 def _checked(table: DataFrame, name: str) -> DataFrame:
     checked = conform(table, _declared(table, name), name)
-    if name in EVENT_TABLES and "event_date" not in checked.columns:
+    if _holds_events(name) and "event_date" not in checked.columns:
         return checked.withColumn("event_date", event_date())
     return checked
 

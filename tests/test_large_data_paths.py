@@ -125,6 +125,18 @@ def test_contraction_gives_the_same_clusters(spark, medium_tables):
         assert_matches_sql(found, users_sql.CONVERSATION_CLUSTERS, medium_tables)
 
 
+def test_contraction_runs_to_the_end_on_the_large_sample(spark, large_tables):
+    messages = read_messages(spark, large_tables)
+    found = clusters.conversation_clusters(messages).select("user_id", "cluster_id").collect()
+    sent = set(map(tuple, messages.select("user_id", "receiver_id").dropna().distinct().collect()))
+    links = [(a, b) for a, b in sent if (b, a) in sent]
+    smallest = {user: user for user, _ in found}
+    while lower := [(a, b) for a, b in links if smallest[b] < smallest[a]]:
+        for a, b in lower:
+            smallest[a] = min(smallest[a], smallest[smallest[b]])
+    assert dict(found) == smallest
+
+
 def test_a_long_chain_and_a_star_contract_in_few_passes(spark):
     chain = random.Random(0).sample(range(2000), 2000)
     links = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(5000, 6000))]

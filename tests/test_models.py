@@ -11,6 +11,9 @@ import pytest
 from feedgauge.defaults import AB_END, AB_START
 from feedgauge.jobs import models, users_sql
 from feedgauge.jobs.shared_sql import EVENTS
+from feedgauge.models import ctr_mixture
+from feedgauge.models import segments as k_means
+from feedgauge.models.uplift import rollout_evidence
 from tests.building import add_rows, experiment, like, odd_events, view
 from tests.comparing import assert_matches_sql, assert_same_rows, group_units
 
@@ -18,6 +21,9 @@ DAY = date(2023, 1, 14)
 CUTOFF = datetime(2023, 1, 8)
 EVERY_GROUP = range(10)
 usual_and_odd = pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "odd_tables"])
+every_size = pytest.mark.parametrize(
+    "tables", ["small_tables", "medium_tables", "large_tables", "odd_tables"]
+)
 
 
 def trials(source: str, group: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +60,7 @@ def test_no_grid_point_beats_the_fitted_prior(spark, request, tables):
         assert fit.log_likelihood >= best - 1e-8 * abs(best)
 
 
-@usual_and_odd
+@every_size
 def test_mixture_reaches_what_plain_expectation_maximization_reaches(spark, request, tables):
     source = request.getfixturevalue(tables)
 
@@ -80,6 +86,14 @@ def test_mixture_reaches_what_plain_expectation_maximization_reaches(spark, requ
         assert fit.log_likelihood == pytest.approx(np.logaddexp(*terms).sum(), rel=1e-5)
 
 
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(ctr_mixture, "PASS_LIMIT", 2)
+    monkeypatch.setattr(k_means, "STEP_LIMIT", 1)
+    for job in (models.ctr_mixture_fit, models.user_behaviour_clusters):
+        with pytest.raises(RuntimeError, match="did not"):
+            job(spark, small_tables)
+
+
 def test_fits_stay_in_range_when_nobody_or_everybody_likes(spark, tmp_path):
     rows = [view(1)] * 5000 + [view(2)] + [view(3, exp_group=2), like(3, exp_group=2)] * 5000
     source = add_rows(tmp_path, feed_actions=rows)
@@ -179,7 +193,7 @@ def test_models_cope_with_next_to_no_history(spark, tmp_path, rows):
         assert job(spark, source).collect() == []
 
 
-@usual_and_odd
+@every_size
 def test_segments_are_as_tight_as_the_best_of_many_plain_runs(spark, request, tables):
     users = models.user_behaviour_clusters(spark, request.getfixturevalue(tables)).toPandas()
     points = np.log1p(users.sort_values("user_id")[list(models.BEHAVIOUR)].to_numpy())
@@ -221,3 +235,10 @@ def test_uplift_model_finds_whom_a_treatment_helps(spark, tmp_path):
     assert np.allclose(scored.uplift, np.where(is_young, 0.2, -0.1), atol=0.05)
     evidence = models.uplift_rollout_check(spark, source).select("roll_out", "observed_uplift")
     assert dict(evidence.collect()) == pytest.approx({True: 0.2, False: -0.1}, abs=0.03)
+
+
+def test_in_the_later_trial_the_users_picked_gain_and_the_others_lose(spark, large_tables):
+    predictions = models.trial_uplift_model(spark, large_tables)
+    left_out, picked = sorted(rollout_evidence(predictions).collect())
+    assert left_out.observed_uplift < 0 < picked.observed_uplift
+    assert max(left_out.p_value, picked.p_value) < 0.001
