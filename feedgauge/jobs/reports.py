@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedgauge.defaults import BATCH_STARTS, RUN_DATE
 from feedgauge.functions.dates import WEEK
-from feedgauge.operators import audience, kpis, sketches
-from feedgauge.operators.filters import arrival_batches, filter_since, filter_trailing_days
+from feedgauge.operators import audience, funnel, kpis, sketches
+from feedgauge.operators.filters import (
+    arrival_batches,
+    filter_arrived_since,
+    filter_since,
+    filter_trailing_days,
+)
 from feedgauge.operators.slices import SLICE
 from feedgauge.plans.checkpoints import materialize, output_folder
 from feedgauge.sources.delivery import deliver, deliver_message
-from feedgauge.sources.folder_table import FolderTable
-from feedgauge.sources.tables import read_feed, read_messages
-from feedgauge.streaming.metrics import DailyKpis
+from feedgauge.sources.merged_table import MergedTable
+from feedgauge.sources.tables import read_events, read_feed, read_messages
+from feedgauge.streaming.kpi_batches import BatchedKpis
 
 # A week and the day it is compared with.
 REPORT_DAYS = WEEK + 1
@@ -94,7 +99,7 @@ def daily_kpis_late_merge(
     turn. A batch rewrites only the dates it has rows for, and can be applied again without harm.
     """
     feed = read_feed(spark, source)
-    table = DailyKpis(feed, output_folder(spark, output, "daily_kpis"))
+    table = BatchedKpis(feed, output_folder(spark, output, "daily_kpis"))
     for number, batch in arrival_batches(feed, batch_starts, first_batch):
         table.merge(batch, number)
     return table.read()
@@ -117,6 +122,15 @@ def retention_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return audience.retention_cohorts(read_feed(spark, source))
 
 
+def activation_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """Follow each date's new readers through their first week, to see where they drop off.
+
+    The steps are a first view, then a like, then a sent message, then a reply from someone written
+    to since. Each comes with its users, their share of the cohort and their median time to it.
+    """
+    return funnel.activation_funnel(*read_events(spark, source))
+
+
 def weekly_growth_accounting(spark: SparkSession, source: str) -> DataFrame:
     """Each week's feed audience as new, retained and resurrected users, beside those who left."""
     return audience.weekly_growth(read_feed(spark, source))
@@ -127,9 +141,11 @@ def approx_active_users(
 ) -> DataFrame:
     """Estimate daily, weekly and four-week audiences per os from small stored daily sketches.
 
-    Only the dates from ``since`` on are sketched anew; older events are not read again.
+    Only the rows that arrived from ``since`` on are sketched. They are merged into the stored
+    sketches of their own dates, so late rows count and overlapping runs count nobody twice.
     """
-    fresh = sketches.audience_sketches(filter_since(read_feed(spark, source), since))
-    stored = FolderTable(spark, output_folder(spark, output, "audience_sketches"), fresh.schema)
-    stored.replace(fresh)
+    fresh = sketches.audience_sketches(filter_arrived_since(read_feed(spark, source), since))
+    folder = output_folder(spark, output, "audience_sketches")
+    stored = MergedTable(fresh, folder, sketches.merge_sketches, max_writes=1)
+    stored.upsert(fresh)
     return sketches.rolling_estimates(stored.read())

@@ -172,10 +172,14 @@ FROM feed JOIN members USING (user_id) GROUP BY cohort_date, day_offset, cohort_
 WEEKLY_GROWTH = f"""
 WITH {EVENTS},
 weeks AS (SELECT DISTINCT user_id, date_trunc('week', event_date)::DATE AS active FROM feed),
+calendar AS (
+    SELECT unnest(generate_series(min(active), max(active), INTERVAL 7 DAY))::DATE AS week_start
+    FROM weeks
+),
 states AS (
     SELECT week_start, user_id, bool_or(active = week_start) AS now,
            bool_or(active = week_start - 7) AS last_week, bool_or(active < week_start) AS ever
-    FROM (SELECT DISTINCT active AS week_start FROM weeks) JOIN weeks ON active <= week_start
+    FROM calendar JOIN weeks ON active <= week_start
     GROUP BY ALL
 )
 SELECT week_start, count(*) FILTER (now) AS users, count(*) FILTER (NOT ever) AS new_users,
@@ -184,3 +188,35 @@ SELECT week_start, count(*) FILTER (now) AS users, count(*) FILTER (NOT ever) AS
        count(*) FILTER (last_week AND NOT now) AS churned
 FROM states GROUP BY week_start
 """
+
+ACTIVATION_FUNNEL = """
+WITH letters AS (FROM message_actions WHERE user_id != receiver_id),
+viewed AS (
+    SELECT user_id AS id, min(time) AS t1, t1 + INTERVAL 168 HOUR AS deadline
+    FROM feed_actions WHERE action = 'view' AND user_id IS NOT NULL GROUP BY user_id
+),
+liked AS (
+    SELECT *, (SELECT min(time) FROM feed_actions
+               WHERE user_id = id AND action = 'like' AND time > t1 AND time <= deadline) AS t2
+    FROM viewed
+),
+sent AS (
+    SELECT *, (SELECT min(time) FROM letters
+               WHERE user_id = id AND time > t2 AND time <= deadline) AS t3
+    FROM liked
+),
+heard AS (
+    SELECT id, min(reply.time) AS t4
+    FROM sent JOIN letters AS own ON own.user_id = id AND own.time >= t3
+    JOIN letters AS reply ON reply.user_id = own.receiver_id AND reply.receiver_id = id
+    WHERE reply.time > own.time AND reply.time <= deadline GROUP BY id
+),
+steps AS (
+    SELECT t1::DATE AS cohort_date, unnest([1, 2, 3, 4]) AS step,
+           date_diff('microsecond', t1, unnest([t1, t2, t3, t4])) / 1e6 AS seconds
+    FROM sent LEFT JOIN heard USING (id)
+)
+SELECT cohort_date, step, count(seconds) AS users, users / count(*) AS conversion,
+       median(seconds) AS median_seconds
+FROM steps GROUP BY cohort_date, step
+"""

@@ -16,10 +16,12 @@ from feedgauge.streaming.profiles import KnownProfiles
 
 
 def _stored_profiles(feed: DataFrame, messages: DataFrame, folder: str) -> DataFrame:
-    known = KnownProfiles(sightings(feed, messages), f"{folder}/{KnownProfiles.name}")
-    if not known.table.current_folder():
+    """The stored profiles and those in the given events, which the store may not have yet."""
+    seen = sightings(feed, messages)
+    known = KnownProfiles(seen, f"{folder}/{KnownProfiles.name}")
+    if not known.table.files.partitions():
         raise FileNotFoundError(f"stream_user_profiles has stored nothing in {folder}")
-    return known.read()
+    return known.read_with(seen)
 
 
 def daily_slices(
@@ -29,11 +31,12 @@ def daily_slices(
 
     A user counts once for every profile they have ever had; one without any drops out. Profiles
     come from the whole history or, far more cheaply, from ``profiles``: the output folder of
-    ``stream_user_profiles``.
+    ``stream_user_profiles``, to which yesterday's own are added.
     """
     events = read_events(spark, source)
-    known = _stored_profiles(*events, profiles) if profiles else user_profiles(*events)
-    return slices.slices_by_profile(*[filter_yesterday(rows, run_date) for rows in events], known)
+    yesterday = [filter_yesterday(rows, run_date) for rows in events]
+    known = _stored_profiles(*yesterday, profiles) if profiles else user_profiles(*events)
+    return slices.slices_by_profile(*yesterday, known)
 
 
 def daily_slices_load(

@@ -13,20 +13,28 @@ from feedgauge.operators.activity import counted_events
 from feedgauge.operators.experiments import FLAGGED_GROUP, Experiments
 from feedgauge.operators.profiles import sightings
 from feedgauge.plans.checkpoints import output_folder
+from feedgauge.sources.filesystem import claim
 from feedgauge.sources.tables import scan_table, stream_events, stream_table
 from feedgauge.streaming import events, metrics
+from feedgauge.streaming.live_table import LiveTable
 from feedgauge.streaming.profiles import KnownProfiles
-from feedgauge.streaming.runner import StreamTable, run_stream
+from feedgauge.streaming.runner import copy_by_date, run_stream
 
 _COUNTS = ("likes", "views", "messages")
 
 
 def _maintain(
-    kind: type[StreamTable], stream: DataFrame, output: str | None, interval: str | None
+    kind: type[LiveTable],
+    stream: DataFrame,
+    output: str | None,
+    interval: str | None,
+    owner: str | None = None,
 ) -> DataFrame:
     folder = output_folder(stream.sparkSession, output, kind.name)
+    if owner:
+        claim(stream.sparkSession, folder, owner)
     table = kind(stream, folder)
-    run_stream(stream, table, folder, interval)
+    run_stream(table.changes(stream), table.store, folder, interval)
     return table.read()
 
 
@@ -40,7 +48,7 @@ def stream_daily_kpis(
     """Keep the daily report's seven KPIs current as feed events arrive."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("event_date", "user_id", "post_id", "action")
-    return _maintain(metrics.DailyKpis, rows, output, interval).drop("last_batch")
+    return _maintain(metrics.DailyKpis, rows, output, interval)
 
 
 def stream_user_activity(
@@ -78,13 +86,14 @@ def stream_experiment_monitor(
 ) -> DataFrame:
     """Keep each experiment's group sizes, CTRs and linearized test current.
 
-    The experiments are read when the job starts. One that is added later counts only the events
-    that arrive after that, so register an experiment before it begins.
+    The experiments are read when the job starts. A restart with other experiments is refused, as
+    they would miss the events already consumed; give it a new ``output`` to count from the start.
     """
     experiments = Experiments.from_table(scan_table(spark, source, "experiments"))
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = experiments.exposures(feed).select(*FLAGGED_GROUP, "user_id", "action")
-    return _maintain(metrics.ExperimentMonitor, rows, output, interval)
+    owner = f"experiments_{experiments.fingerprint()}"
+    return _maintain(metrics.ExperimentMonitor, rows, output, interval, owner)
 
 
 def stream_ctr_alerts(
@@ -109,7 +118,8 @@ def stream_feed_dedup(
 ) -> DataFrame:
     """Store each feed event once, however often it is delivered. Signed-out rows are kept."""
     rows = stream_table(spark, source, "feed_actions", files_per_batch).drop("loaded_at")
-    return _maintain(events.DistinctEvents, rows, output, interval).drop("event_date")
+    folder = claim(spark, output_folder(spark, output, "distinct_events"), "stream_feed_dedup")
+    return copy_by_date(rows.dropDuplicates(), folder, interval).drop("event_date")
 
 
 def stream_like_attribution(
@@ -135,7 +145,7 @@ def stream_feed_sessions(
     """Group each user's feed events into visits, with the views and likes of each."""
     feed = stream_table(spark, source, "feed_actions", files_per_batch)
     rows = feed.select("user_id", "time", "action")
-    return _maintain(events.FeedSessions, rows, output, interval).drop("end_date")
+    return _maintain(events.FeedSessions, rows, output, interval)
 
 
 def stream_user_profiles(

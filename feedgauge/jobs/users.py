@@ -11,8 +11,8 @@ from feedgauge.operators import activity, profiles
 from feedgauge.operators.clusters import conversation_clusters
 from feedgauge.operators.filters import arrival_batches, filter_since, filter_yesterday
 from feedgauge.plans.checkpoints import output_folder
-from feedgauge.sources.snapshot_table import SnapshotTable
 from feedgauge.sources.tables import read_events, read_messages
+from feedgauge.streaming.profiles import CurrentProfiles
 
 
 def user_profiles(spark: SparkSession, source: str) -> DataFrame:
@@ -41,10 +41,9 @@ def current_profiles_upsert(
     turn. A late row with an older time never replaces newer labels.
     """
     seen = profiles.sightings(*read_events(spark, source))
-    folder = output_folder(spark, output, "current_profiles")
-    table = SnapshotTable(spark, folder, profiles.profile_extents(seen).schema)
+    table = CurrentProfiles(seen, output_folder(spark, output, "current_profiles"))
     for _, batch in arrival_batches(seen, batch_starts, first_batch):
-        table.upsert(profiles.profile_extents(batch), profiles.latest_profiles)
+        table.upsert(batch)
     return table.read()
 
 

@@ -10,7 +10,6 @@ from feedgauge.functions.ratios import ratio
 from feedgauge.operators.filters import signed_in
 from feedgauge.operators.profiles import with_labels
 from feedgauge.operators.ranking import top_per_group
-from feedgauge.sources.literals import for_each
 
 WINDOW_DAYS = {"dau": 1, "wau": 7, "mau": 28}
 LONGEST_WINDOW = max(WINDOW_DAYS.values())
@@ -70,7 +69,10 @@ def retention_cohorts(feed: DataFrame) -> DataFrame:
 
 
 def weekly_growth(feed: DataFrame) -> DataFrame:
-    """Split each active week's users into new, retained and resurrected, and count the churned."""
+    """Split each week's users into new, retained and resurrected, and count the churned.
+
+    Every week from the first to the last active one has a row, even if nobody came.
+    """
     weeks = signed_in(feed).select("user_id", week_start("event_date").alias("week_start"))
     history = Window.partitionBy("user_id").orderBy("week_start")
     away = F.datediff("week_start", F.lag("week_start").over(history))
@@ -86,15 +88,14 @@ def weekly_growth(feed: DataFrame) -> DataFrame:
         )
     )
     classes = ("users", "new_users", "retained", "resurrected")
-    is_this_week = F.col("days_later") == 0
+    calendar = Window.orderBy("week_start")
+    before_next = F.coalesce(F.lead("week_start").over(calendar) - 1, "week_start")
     return (
-        for_each(counts, "days_later", [0, 7])
-        .groupBy(F.date_add("week_start", "days_later").alias("week_start"))
-        .agg(
-            *[F.max(F.when(is_this_week, F.col(name))).alias(name) for name in classes],
-            F.expr("sum(if(days_later = 0, -retained, users)) AS churned"),
-        )
-        .where(F.isnotnull("users"))
+        counts.withColumn("until", before_next)
+        .withColumn("week", F.expr("explode(sequence(week_start, until, INTERVAL 7 DAYS))"))
+        .withColumns({name: F.expr(f"if(week = week_start, {name}, 0)") for name in classes})
+        .select(F.col("week").alias("week_start"), *classes)
+        .withColumn("churned", F.lag("users", 1, 0).over(calendar) - F.col("retained"))
     )
 
 

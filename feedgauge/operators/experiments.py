@@ -85,6 +85,10 @@ class Experiments:
         slots = len(pairs) * min(abs(end - start).days + 1, _DAY_SLOTS)
         return cls(table, len(pairs), slots, start, end, min(map(min, pairs)), max(map(max, pairs)))
 
+    def fingerprint(self) -> str:
+        """A text that changes whenever an experiment is added, removed or redefined."""
+        return self.table.selectExpr("hex(ifnull(bit_xor(xxhash64(*)), 0))").first()[0]
+
     def small(self, frame: DataFrame, rows_each: int = 1) -> DataFrame:
         """Broadcast a frame with at most ``rows_each`` rows per experiment, if that is few."""
         return broadcast_if_small(frame, self.count * rows_each)

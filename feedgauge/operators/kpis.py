@@ -63,12 +63,18 @@ def kpis_from_summary(
     counts = members.groupBy(*keys).agg(
         F.count_if(is_user).alias("dau"), F.count_if(~is_user).alias("posts"), *actions, *extras
     )
-    derived = {
-        "ctr": ratio("likes", "views", scale=100),
-        "lpu": ratio("likes", "dau"),
-        "events": F.col("likes") + F.col("views"),
-    }
-    return counts.withColumns(derived).select(*keys, *KPIS, *greatest)
+    return with_derived_kpis(counts).select(*keys, *KPIS, *greatest)
+
+
+def with_derived_kpis(counts: DataFrame) -> DataFrame:
+    """Add CTR in percent, likes per user and events to ``dau``, ``likes`` and ``views``."""
+    return counts.withColumns(
+        {
+            "ctr": ratio("likes", "views", scale=100),
+            "lpu": ratio("likes", "dau"),
+            "events": F.col("likes") + F.col("views"),
+        }
+    )
 
 
 def daily_kpis(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import count_actions, totals
+from feedgauge.functions.dates import at_hour
 from feedgauge.functions.labels import DIMENSIONS, OLD_FROM, age_band, gender_label
 from feedgauge.operators.activity import METRICS, message_stats
 from feedgauge.operators.filters import signed_in
@@ -120,31 +121,32 @@ def _differs_from_previous(window) -> Column:
     return ~F.lag("profile").over(window).eqNullSafe(F.col("profile"))
 
 
-def _daily_spans(seen: DataFrame) -> DataFrame:
-    """Runs of one profile within one user and date; a date's last run has no ``valid_to``."""
-    day = Window.partitionBy("user_id", "event_date").orderBy("time", F.desc("profile"))
+def _hourly_spans(seen: DataFrame) -> DataFrame:
+    """Runs of one profile within one user and hour; an hour's last run has no ``valid_to``."""
+    hour = Window.partitionBy("user_id", "hour").orderBy("time", F.desc("profile"))
     moments = seen.select("user_id", "event_date", "time", *DIMENSIONS).distinct()
     return (
-        moments.select("user_id", "event_date", "time", F.struct(*DIMENSIONS).alias("profile"))
-        .withColumn("previous_time", F.lag("time").over(day))
+        moments.withColumn("hour", at_hour("event_date", F.hour("time")))
+        .select("user_id", "hour", "time", F.struct(*DIMENSIONS).alias("profile"))
+        .withColumn("previous_time", F.lag("time").over(hour))
         .where(~F.col("previous_time").eqNullSafe(F.col("time")))
-        .withColumn("changed", _differs_from_previous(day))
+        .withColumn("changed", _differs_from_previous(hour))
         .where("changed")
-        .withColumn("valid_to", F.lead("time").over(day))
-        .withColumn("opens_day", F.isnull("previous_time"))
+        .withColumn("valid_to", F.lead("time").over(hour))
+        .withColumn("opens_hour", F.isnull("previous_time"))
     )
 
 
 def profile_spans(seen: DataFrame) -> DataFrame:
     """Each user's history as spans of one profile, each ``valid_to`` the start of the next.
 
-    Spans are found date by date. Only a date's first and last span can carry on over midnight, so
-    only those meet in one window per user; a hot user's other spans stay split by date.
+    Spans are found hour by hour. Only an hour's first and last span can carry on beyond it, so
+    only those meet in one window per user; a hot user's other spans stay split by hour.
     """
-    is_inner = ~F.col("opens_day") & F.isnotnull("valid_to")
-    pieces = _daily_spans(seen).withColumn("lane", F.when(is_inner, F.col("event_date")))
+    is_inner = ~F.col("opens_hour") & F.isnotnull("valid_to")
+    pieces = _hourly_spans(seen).withColumn("lane", F.when(is_inner, F.col("hour")))
     lane = Window.partitionBy("user_id", "lane").orderBy("time")
-    starts_span = ~F.col("opens_day") | _differs_from_previous(lane)
+    starts_span = ~F.col("opens_hour") | _differs_from_previous(lane)
     return (
         pieces.withColumns(
             {

@@ -30,6 +30,11 @@ def audience_sketches(feed: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per date and os. Merging the same users again changes nothing."""
+    return sketches.groupBy("event_date", "os").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def rolling_estimates(sketches: DataFrame) -> DataFrame:
     """Daily, weekly and four-week audiences for every date and os that has a sketch."""
     reaching = for_each(sketches, "days_since", range(LONGEST_WINDOW))

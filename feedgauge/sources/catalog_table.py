@@ -1,7 +1,6 @@
 """A table that is known by name in the session's catalog and stored by event date."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,24 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedgauge.plans.checkpoints import materialize, output_folder, unique_name
-from feedgauge.sources.filesystem import make_folder, partition_values
-from feedgauge.sources.schemas import conform
+from feedgauge.session import configured
+from feedgauge.sources.filesystem import entries, make_folder, parents_of, partition_values
+from feedgauge.sources.schemas import SchemaMismatch, conform
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# ``insertInto`` ignores the writer option and would empty the whole table without this setting.
+_DYNAMIC_OVERWRITE = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+# Under a table's location: the dates that were moved, and the mark on a folder that was put to use.
+_MOVED, _IN_USE = "_moved", "_in_use"
 
 
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """``insertInto`` ignores the writer option and would empty the whole table without this."""
-    before = spark.conf.get(_OVERWRITE_MODE, None)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_OVERWRITE_MODE)
-        else:
-            spark.conf.set(_OVERWRITE_MODE, before)
+def _at(location: str) -> str:
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{quoted}'"
 
 
 @dataclass(frozen=True)
@@ -50,7 +44,7 @@ class CatalogTable:
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and keep all others."""
-        with _dynamic_overwrite(rows.sparkSession):
+        with configured(rows.sparkSession, _DYNAMIC_OVERWRITE):
             self._arranged(rows).write.insertInto(self.name, overwrite=True)
 
     def replace_date(self, day: date, rows: DataFrame) -> None:
@@ -65,6 +59,32 @@ class CatalogTable:
             rows=self._arranged(materialize(rows)),
         )
 
+    def new_folder(self, day: date) -> str:
+        """An unused folder that ``day`` can be moved to."""
+        parent = f"{self._location()}/{_MOVED}/{day}"
+        return f"{parent}/{max(map(int, entries(self.spark, parent)), default=0) + 1}"
+
+    def move_date(self, day: date, folder: str) -> None:
+        """Make the files in a ``new_folder`` the rows of ``day``; appends then go there too."""
+        make_folder(self.spark, f"{folder}/{_IN_USE}")
+        table, partition = "ALTER TABLE IDENTIFIER(?)", f"PARTITION (event_date = DATE '{day}')"
+        self.spark.sql(f"{table} ADD IF NOT EXISTS {partition} {_at(folder)}", [self.name])
+        self.spark.sql(f"{table} {partition} SET {_at(folder)}", [self.name])
+
+    def recover(self) -> None:
+        """Register the dates that are stored at the table's location, the moved ones included."""
+        location = self._location()
+        if partition_values(self.spark, location, "event_date"):
+            self.spark.catalog.recoverPartitions(self.name)
+        for day in entries(self.spark, f"{location}/{_MOVED}"):
+            parent = f"{location}/{_MOVED}/{day}"
+            if used := parents_of(self.spark, parent, _IN_USE):
+                self.move_date(date.fromisoformat(day), f"{parent}/{max(used, key=int)}")
+
+    def _location(self) -> str:
+        about = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?) AS JSON", [self.name])
+        return json.loads(about.first()[0])["location"]
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         checked = conform(rows, self.schema, f"Rows for {self.name}", exact=True)
         return checked.select(self.spark.table(self.name).columns).hint("rebalance", "event_date")
@@ -77,20 +97,23 @@ def create_table_if_absent(
 
     Dates already stored at ``location`` are picked up, so a session without a lasting metastore
     carries on where the last one stopped. With neither a name nor a location the table is a new
-    one in shared storage, for a trial run.
+    one in shared storage, for a trial run. A table with other columns or partitions is refused,
+    since replacing one of its dates could erase the others.
     """
     if name is None:
         name, location = unique_name("trial"), location or output_folder(spark, None, "table")
+    table = CatalogTable(spark, name, schema)
     if not spark.catalog.tableExists(name):
-        location = make_folder(spark, location) if location else ""
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema.toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (event_date) "
-            + (f"LOCATION '{quoted}'" if location else ""),
+            + (_at(make_folder(spark, location)) if location else ""),
             [name],
         )
-        if location and partition_values(spark, location, "event_date"):
-            spark.catalog.recoverPartitions(name)
+        if location:
+            table.recover()
     conform(spark.table(name), schema, name, exact=True)
-    return CatalogTable(spark, name, schema)
+    partitioning = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    if partitioning != ["event_date"]:
+        raise SchemaMismatch(f"{name} must be partitioned by event_date alone, not {partitioning}")
+    return table

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_OWNER_MARK = "_written_by_"
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -13,11 +15,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.isFile(path)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
-    return filesystem.exists(path)
-
-
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder unless it exists, and give its absolute address."""
     filesystem, path = _resolve(spark, location)
@@ -37,3 +34,24 @@ def partition_values(spark: SparkSession, location: str, column: str) -> list[st
     """The values, as written, of the ``column=value`` folders directly under ``location``."""
     prefix = f"{column}="
     return [name[len(prefix) :] for name in entries(spark, location) if name.startswith(prefix)]
+
+
+def parents_of(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The folders directly under ``location`` that hold an entry ``name``, in one request."""
+    literal = "".join(f"\\{sign}" if sign in "\\*?[]{}" else sign for sign in location)
+    filesystem, pattern = _resolve(spark, f"{literal}/*/{name}")
+    return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or ()]
+
+
+def claim(spark: SparkSession, location: str, owner: str) -> str:
+    """Mark a folder as written by ``owner``, and refuse one that holds another writer's files.
+
+    Writers keep track of their files in different ways, and would hide or replace each other's.
+    """
+    present = entries(spark, location)
+    if present and _OWNER_MARK + owner not in present:
+        others = [name.removeprefix(_OWNER_MARK) for name in present if _OWNER_MARK in name]
+        writer = others[0] if others else "something else"
+        raise FileExistsError(f"{location} was written by {writer}; give {owner} its own folder")
+    make_folder(spark, f"{location}/{_OWNER_MARK}{owner}")
+    return location

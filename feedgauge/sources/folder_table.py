@@ -1,5 +1,6 @@
 """A partitioned table kept as plain files, which any Parquet reader can open."""
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -7,10 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgauge.sources.filesystem import entries, exists, partition_values
+from feedgauge.sources.filesystem import entries, parents_of, partition_values
 from feedgauge.sources.literals import empty_frame
 from feedgauge.sources.schemas import conform
 
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 def keys_in(rows: DataFrame, key: str = "event_date") -> list[str]:
     """The distinct values of a partition column, written as in folder names."""
@@ -38,7 +42,12 @@ class FolderTable:
 
     def partitions_with(self, subvalue: int) -> list[str]:
         """The key values that have a folder for one value of the subkey."""
-        return [key for key in self.partitions() if exists(self.spark, self._folder(key, subvalue))]
+        folders = parents_of(self.spark, self.path, f"{self.subkey}={subvalue}")
+        return [name.partition("=")[2] for name in folders if name.startswith(f"{self.key}=")]
+
+    def writes(self, value: str) -> int:
+        """How many separate writes have files in one partition."""
+        return len(set(_WRITE_ID.findall(" ".join(entries(self.spark, self._folder(value))))))
 
     def read(self, keys: Iterable | None = None) -> DataFrame:
         """All rows, or those of some key values; the files of other values are not even listed."""
@@ -51,11 +60,14 @@ class FolderTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*folders).select(self.schema.names)
 
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").parquet(self.path)
+
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append the rows whose ``identity`` is not yet in their partition."""
         if self.partitions():
             rows = rows.join(self.read(keys_in(rows, self.key)), list(identity), "left_anti")
-        self._writer(rows).mode("append").parquet(self.path)
+        self.append(rows)
 
     def replace(
         self, rows: DataFrame, covering: Iterable = (), subvalue: int | None = None

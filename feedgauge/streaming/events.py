@@ -1,122 +1,113 @@
-"""Event-level tables that follow the feed stream: distinct events, attributed likes and visits."""
+"""Event-level tables that follow the feed stream: attributed likes and visits."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import count_actions, is_like, is_view
-from feedgauge.functions.dates import event_date, whole_seconds
+from feedgauge.functions.actions import is_like, is_view
+from feedgauge.functions.dates import at_hour, event_date, whole_seconds
 from feedgauge.operators.filters import signed_in
 from feedgauge.operators.sessions import SESSION_COLUMNS, merge_sessions, session_fragments
-from feedgauge.plans.checkpoints import materialize
+from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
+from feedgauge.plans.joins import broadcast_if_small
 from feedgauge.sources.folder_table import keys_in
-from feedgauge.streaming.incremental import IncrementalTable, Ledger
+from feedgauge.streaming.live_table import LiveTable
 
 ATTRIBUTION_WINDOW = "INTERVAL 1 HOUR"
 
 
-class DistinctEvents:
-    """Each event stored once under ``folder/table``, by event date.
-
-    Copies of an event share its date, so a batch is compared only with the dates it contains.
-    """
-
-    name = "distinct_events"
-
-    def __init__(self, events: DataFrame, folder: str):
-        self.ledger = Ledger(events, f"{folder}/table", "event_date")
-
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        new = rows.distinct()
-        if self.ledger.table.partitions():
-            stored = self.ledger.before(batch, keys_in(rows))
-            same = [new[name].eqNullSafe(stored[name]) for name in new.columns]
-            new = new.join(stored, same, "left_anti")
-        self.ledger.record(new, batch)
-
-    def read(self) -> DataFrame:
-        return self.ledger.table.read().drop("batch")
-
-
-class LikeAttribution(IncrementalTable):
+class LikeAttribution(LiveTable):
     """Each like with the user's latest view of that post in the hour before.
 
-    A view near midnight is entered under the next date too, so every date stands on its own.
+    The state has two kinds of keys. One counts a like's rows. The other holds, per user, post and
+    clock hour, the moments of the likes and of the views in that hour or the one before. A like's
+    count and its view's time can only rise, so each is stored whenever its own key changes.
     """
 
     name = "attributed_likes"
+    keys = ("event_date", "user_id", "post_id", "like_time")
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        moments = (
-            signed_in(rows)
+    def changes(self, events: DataFrame) -> DataFrame:
+        return (
+            signed_in(events)
             .where(F.isnotnull("post_id") & (is_like() | is_view()))
-            .groupBy("user_id", "post_id", "time")
-            .agg(*count_actions())
+            .withColumns({"liked": is_like(), "own": at_hour(event_date(), F.hour("time"))})
+            .selectExpr(
+                "*",
+                f"stack(2, own, NULL, own + {ATTRIBUTION_WINDOW}, if(liked, time, NULL))"
+                " AS (hour, counted_like)",
+            )
+            .groupBy("user_id", "post_id", "hour", "counted_like")
+            .agg(
+                F.expr("nullif(count(counted_like), 0) AS like_rows"),
+                F.collect_set(F.struct("time", "liked")).alias("moments"),
+            )
         )
-        reaches = F.expr(f"if(views > 0, time + {ATTRIBUTION_WINDOW}, time)")
-        dates = F.array_distinct(F.array(event_date("time"), event_date(reaches)))
-        return moments.withColumn("event_date", F.explode(dates))
-
-    def combine(self, entries: DataFrame) -> DataFrame:
-        keys = ["event_date", "user_id", "post_id"]
-        so_far = Window.partitionBy(keys).orderBy("time")
-        latest_view = F.max(F.when(F.col("views") > 0, F.col("time"))).over(so_far)
-        in_time = F.expr(f"if(time - latest_view <= {ATTRIBUTION_WINDOW}, latest_view, NULL)")
-        return (
-            entries.withColumn("latest_view", latest_view)
-            .where((F.col("likes") > 0) & (event_date("time") == F.col("event_date")))
-            .groupBy(*keys, F.col("time").alias("like_time"))
-            .agg(F.sum("likes").alias("like_rows"), F.max(in_time).alias("view_time"))
-            .withColumn("delay_seconds", whole_seconds(F.col("like_time") - F.col("view_time")))
+
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy("user_id", "post_id", "hour").orderBy("time")
+        return self.fold(
+            changes.where(F.array_contains("moments.liked", True))
+            .selectExpr("user_id", "post_id", "hour", "like_rows", "inline(moments)")
+            .withColumn("latest_view", F.max(F.expr("if(liked, NULL, time)")).over(so_far))
+            .where("liked")
+            .selectExpr(
+                "date(time) AS event_date",
+                "user_id",
+                "post_id",
+                "time AS like_time",
+                "like_rows",
+                f"if(time - latest_view <= {ATTRIBUTION_WINDOW}, latest_view, NULL) AS view_time",
+            )
         )
 
+    def fold(self, versions: DataFrame) -> DataFrame:
+        delay = whole_seconds(F.col("like_time") - F.col("view_time"))
+        return super().fold(versions).withColumn("delay_seconds", delay)
 
-class FeedSessions(IncrementalTable):
+
+class FeedSessions(LiveTable):
     """Visits, stored by the date on which they end.
 
-    A late row can extend a visit or join two, across any number of dates. The ledger therefore
-    holds visits with a ``sign``: +1 when one comes to be and -1 when it is superseded.
+    A late row can extend a visit or join two, across any number of dates, so a batch is merged
+    with its own users' stored visits. Visits only grow: one that lies within another is outdated.
     """
 
     name = "sessions"
-    key = "end_date"
+    partition = "end_date"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return self._signed(merge_sessions(session_fragments(rows)), +1)
+    def changes(self, events: DataFrame) -> DataFrame:
+        return events
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        return self._net(entries).drop("sign")
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        return self._stamped(merge_sessions(session_fragments(changes)), 0)
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        if self.ledger.table.partitions():
-            self.refresh(self.ledger.record(self._revisions(rows, batch), batch))
-        else:
-            super().merge(rows, batch)
+    def _stamped(self, sessions: DataFrame, batch: int) -> DataFrame:
+        return sessions.withColumns({"end_date": event_date("session_end"), "batch": F.lit(batch)})
 
-    def _revisions(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Merge a batch with the stored visits that it could touch, and keep the differences.
+    def fold(self, versions: DataFrame) -> DataFrame:
+        widest_first = Window.partitionBy("user_id").orderBy("session_start", F.desc("row_count"))
+        reached = F.max("session_end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+        return versions.withColumn("reached", reached).where("(session_end <= reached) IS NOT TRUE")
 
-        Those are its users' visits that end within a day of its rows, or later but began earlier.
-        """
-        fragments = materialize(session_fragments(rows))
+    def _within_reach(self, fragments: Counted, batch: int) -> DataFrame:
+        """The users' visits that end within a day of the fragments, or later but began earlier."""
         around = F.array([event_date("session_end") + days for days in (-1, 0, 1)])
-        near = keys_in(fragments.select(F.explode(around).alias("event_date")))
-        later = [day for day in self.ledger.table.partitions() if near and day >= min(near)]
-        in_reach = F.col(self.key).cast("string").isin(near) | (
-            event_date("session_start") < F.col(self.key)
-        )
-        stored = self.combine(
-            self.ledger.before(batch, later)
-            .where(in_reach)
-            .join(fragments.select("user_id").distinct(), "user_id", "left_semi")
+        near = keys_in(fragments.frame.select(F.explode(around).alias("event_date")))
+        later = [day for day in self.table.files.partitions() if near and day >= min(near)]
+        is_near = F.col("end_date").cast("string").isin(near)
+        users = broadcast_if_small(fragments.frame.select("user_id").distinct(), fragments.rows)
+        return self.table.current(
+            self.table.versions(later)
+            .where(is_near | (event_date("session_start") < F.col("end_date")))
+            .where(F.col("batch") < batch)
+            .join(users, "user_id", "left_semi")
         ).select(*SESSION_COLUMNS)
-        merged = merge_sessions(fragments.unionByName(stored))
-        return self._net(self._signed(merged, +1).unionByName(self._signed(stored, -1)))
 
-    def _signed(self, sessions: DataFrame, sign: int) -> DataFrame:
-        return sessions.withColumns(
-            {self.key: event_date("session_end"), "sign": F.lit(sign).cast("long")}
-        )
+    def store(self, changes: DataFrame, batch: int) -> None:
+        fragments = materialize_counted(session_fragments(changes))
+        stored = materialize(self._within_reach(fragments, batch))
+        merged = merge_sessions(fragments.frame.unionByName(stored))
+        self.table.upsert(self._stamped(merged.join(stored, stored.columns, "left_anti"), batch))
 
-    def _net(self, entries: DataFrame) -> DataFrame:
-        signs = entries.groupBy(*SESSION_COLUMNS, self.key).agg(F.sum("sign").alias("sign"))
-        return signs.where(F.col("sign") != 0)
+    def read(self) -> DataFrame:
+        return super().read().select(*SESSION_COLUMNS)

@@ -1,121 +1,177 @@
-"""Metric tables that follow the event streams. All distinct counts are exact."""
+"""Metric tables that follow the event streams.
+
+Distinct counts are exact: a member adds 1 to a running sum when it is seen for the first time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.actions import count_actions, totals
+from feedgauge.functions.actions import action_flags, count_actions, totals
 from feedgauge.functions.dates import at_hour, event_date
-from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.functions.ratios import ratio
-from feedgauge.operators.activity import action_counts, merge_activity
-from feedgauge.operators.experiments import FLAGGED_GROUP
+from feedgauge.operators.activity import METRICS
+from feedgauge.operators.experiments import ARMS, EXPERIMENT, FLAGGED_GROUP
 from feedgauge.operators.filters import signed_in
-from feedgauge.operators.kpis import kpi_summary, kpis_from_summary
+from feedgauge.operators.kpis import KPIS, with_derived_kpis
 from feedgauge.operators.profiles import with_labels
-from feedgauge.operators.ratio_metrics import linearized_ttest
+from feedgauge.operators.ratio_metrics import ACTIONS, linearized_from_sums
 from feedgauge.operators.slices import SLICE, by_dimension
-from feedgauge.sources.folder_table import FolderTable
-from feedgauge.streaming.incremental import IncrementalTable
+from feedgauge.plans.checkpoints import materialize
+from feedgauge.sources.folder_table import FolderTable, keys_in
+from feedgauge.streaming.live_table import LiveTable
 
 # A window is alerted when it has this many views and fewer than one like in this many views.
 ALERT_MIN_VIEWS = 50
 ALERT_VIEWS_PER_LIKE = 20
 
 
-class DailyKpis(IncrementalTable):
-    """The seven feed KPIs per date, with the ``last_batch`` that added to the date."""
+def _with_first_sightings(counts: DataFrame, members: DataFrame, *counters: str) -> DataFrame:
+    """``counts`` and, once for each distinct row of ``members``, that row with the ``counters``."""
+    first = members.dropDuplicates().selectExpr("*", *counters)
+    return counts.unionByName(first, allowMissingColumns=True)
 
-    name = "live_kpis"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return kpi_summary(rows)
+class DailyKpis(LiveTable):
+    """The seven feed KPIs, one row per date."""
+
+    name = "live_kpis"
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        return kpis_from_summary(entries, greatest=["batch"]).withColumnRenamed(
-            "batch", "last_batch"
+    def changes(self, events: DataFrame) -> DataFrame:
+        rows = signed_in(events)
+        members = rows.selectExpr("event_date", "stack(2, 1, user_id, 0, post_id) AS (dau, id)")
+        counts = rows.select("event_date", *action_flags())
+        sums = (
+            _with_first_sightings(counts, members.dropna(), "1 - dau AS posts")
+            .groupBy("event_date")
+            .agg(*totals("dau", "posts", "likes", "views"))
         )
+        return with_derived_kpis(sums).select("event_date", *KPIS)
 
+    def store(self, changes: DataFrame, batch: int) -> None:
+        self.table.files.replace(changes)
 
-class UserActivity(IncrementalTable):
-    """The six metrics per date and user, from ``counted_events``."""
+    def read(self) -> DataFrame:
+        return self.table.files.read()
 
-    name = "live_activity"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        pairs = rows.groupBy("event_date", "user_id", "receiver_id")
-        return pairs.agg(*totals("likes", "views", "messages"))
+class UserActivity(LiveTable):
+    """The six metrics per date and user, from ``counted_events``."""
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        pairs = self.summarize(entries.where(F.col("messages") > 0))
-        return merge_activity(entries.select("event_date", "user_id", "likes", "views"), pairs)
+    name = "live_activity"
+    keys = ("event_date", "user_id")
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        pairs = events.select("event_date", "user_id", "receiver_id").dropna()
+        ends = _with_first_sightings(events, pairs, "1 AS pairs").selectExpr(
+            "event_date",
+            "stack(2, user_id, views, likes, 0, messages, 0, pairs,"
+            f" receiver_id, 0, 0, messages, 0, pairs, 0) AS (user_id, {', '.join(METRICS)})",
+        )
+        return signed_in(ends).groupBy(*self.keys).agg(*totals(*METRICS))
 
 
-class HourlySlices(IncrementalTable):
+class HourlySlices(LiveTable):
     """Users, views, likes and messages sent per hour and slice, from ``counted_events``."""
 
     name = "live_slices"
+    keys = ("event_date", "hour_start", *SLICE)
+    max_writes = 1
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
+    def changes(self, events: DataFrame) -> DataFrame:
+        hourly = events.withColumn("hour_start", at_hour("event_date", F.hour("time")))
+        rows = by_dimension(with_labels(hourly)).withColumnRenamed("messages", "messages_sent")
         return (
-            with_labels(rows)
-            .withColumnRenamed("messages", "messages_sent")
-            .groupBy("event_date", F.hour("time").alias("hour"), "user_id", *DIMENSIONS)
-            .agg(*totals("views", "likes", "messages_sent"))
+            _with_first_sightings(rows, rows.select(*self.keys, "user_id"), "1 AS users")
+            .groupBy(*self.keys)
+            .agg(*totals("users", "views", "likes", "messages_sent"))
         )
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        counts = ("views", "likes", "messages_sent")
-        hour_start = at_hour("event_date", "hour").alias("hour_start")
-        return (
-            by_dimension(entries.repartition("hour", "user_id"))
-            .groupBy("event_date", "hour", *SLICE)
-            .agg(F.count_distinct("user_id").alias("users"), *totals(*counts))
-            .select("event_date", hour_start, *SLICE, "users", *counts)
-        )
 
+class ExperimentMonitor(LiveTable):
+    """Group sizes, CTRs and the linearized test per experiment, from ``Experiments.exposures``.
 
-class ExperimentMonitor(IncrementalTable):
-    """Group sizes, CTRs and the linearized test per experiment, from ``Experiments.exposures``."""
+    A batch takes its units' former totals out of the experiments' sums and puts the new ones in.
+    The sums are written to two slots in turn, so a repeated batch finds those it started from.
+    """
 
     name = "live_experiments"
-    key = "experiment_id"
+    partition = "experiment_id"
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return action_counts(rows, [*FLAGGED_GROUP, "user_id"])
+    def __init__(self, events: DataFrame, folder: str):
+        super().__init__(events, folder)
+        sums = self._added_sums(self.changes(events)).withColumn("slot", F.lit(0))
+        self._sums = FolderTable(events.sparkSession, f"{folder}/sums", sums.schema, "slot")
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        added = events.select(*FLAGGED_GROUP, "user_id", F.lit(1).alias("rows"), *action_flags())
+        units = added.groupBy(*FLAGGED_GROUP, "user_id").agg(
+            *[F.sum(name).alias(f"all_{name}") for name in ("rows", "likes", "views")]
+        )
+        return units.unionByName(added, allowMissingColumns=True)
+
+    def _added_sums(self, changes: DataFrame) -> DataFrame:
+        terms = ACTIONS.of(ARMS[0]).terms() | ACTIONS.of(ARMS[1]).terms()
+        signed = (
+            changes.groupBy(*FLAGGED_GROUP, "user_id")
+            .agg(*totals("rows", "likes", "views", "all_rows", "all_likes", "all_views"))
+            .selectExpr(
+                *FLAGGED_GROUP,
+                "stack(2, 1, all_likes, all_views,"
+                " -int(all_rows > rows), all_likes - likes, all_views - views)"
+                " AS (sign, likes, views)",
+            )
+            .selectExpr(*EXPERIMENT, *[f"sign * {term} AS {name}" for name, term in terms.items()])
+        )
+        return signed.groupBy(*EXPERIMENT).agg(*totals(*terms))
+
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        return linearized_from_sums(self._added_sums(changes), EXPERIMENT)
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        units = entries.groupBy(*FLAGGED_GROUP, "user_id").agg(*totals("likes", "views"))
-        return linearized_ttest(units)
+    def store(self, changes: DataFrame, batch: int) -> None:
+        slot, added = batch % 2, self._added_sums(changes)
+        sums = (
+            added.unionByName(self._sums.read([1 - slot]).drop("slot"))
+            .groupBy(*EXPERIMENT)
+            .agg(*totals(*added.drop(*EXPERIMENT).columns))
+        )
+        self._sums.replace(sums.withColumn("slot", F.lit(slot)))
+        self.table.files.replace(linearized_from_sums(self._sums.read([slot]), EXPERIMENT))
+
+    def read(self) -> DataFrame:
+        return self.table.files.read()
 
 
-class CtrWindows(IncrementalTable):
+class CtrWindows(LiveTable):
     """CTR over hours that start every 15 minutes; ``folder/alerts`` holds the alerted ones.
 
     An alert is withdrawn again if late likes lift its window over the threshold.
     """
 
     name = "live_ctr"
+    keys = ("event_date", "window_start")
+    max_writes = 1
 
     def __init__(self, events: DataFrame, folder: str):
         super().__init__(events, folder)
-        self.alerts = FolderTable(events.sparkSession, f"{folder}/alerts", self.result.schema)
+        self.alerts = FolderTable(events.sparkSession, f"{folder}/alerts", self.table.files.schema)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        quarter = F.window("time", "15 minutes").start.alias("quarter")
-        quarters = signed_in(rows).groupBy(quarter).agg(*count_actions())
-        start = F.window("quarter", "60 minutes", "15 minutes").start.alias("window_start")
-        windows = quarters.select(start, "likes", "views")
-        return windows.withColumn("event_date", event_date("window_start"))
+    def changes(self, events: DataFrame) -> DataFrame:
+        windows = signed_in(events).groupBy(F.window("time", "60 minutes", "15 minutes"))
+        start = F.col("window.start")
+        return windows.agg(*count_actions()).select(
+            event_date(start).alias("event_date"), start.alias("window_start"), "views", "likes"
+        )
 
-    def combine(self, entries: DataFrame) -> DataFrame:
+    def to_rows(self, changes: DataFrame) -> DataFrame:
         likes, views = F.col("likes"), F.col("views")
         alert = (views >= ALERT_MIN_VIEWS) & (ALERT_VIEWS_PER_LIKE * likes < views)
-        return (
-            entries.groupBy("event_date", "window_start")
-            .agg(*totals("views", "likes"))
-            .withColumns({"ctr": ratio(likes, views, scale=100), "alert": alert})
-        )
+        return changes.withColumns({"ctr": ratio(likes, views, scale=100), "alert": alert})
+
+    def fold(self, versions: DataFrame) -> DataFrame:
+        return self.to_rows(super().fold(versions))
 
-    def refresh(self, keys: list[str]) -> None:
-        super().refresh(keys)
-        self.alerts.replace(self.result.read(keys).where("alert"), covering=keys)
+    def store(self, changes: DataFrame, batch: int) -> None:
+        changes = materialize(changes)
+        super().store(changes, batch)
+        dates = keys_in(changes)
+        self.alerts.replace(self.table.read(dates).where("alert"), covering=dates)

@@ -1,25 +1,66 @@
-"""Every user's profiles, kept current so that daily loads need not read the whole history."""
+"""Profile tables that are kept current, so that daily loads need not read the whole history."""
 
 from pyspark.sql import DataFrame
 
-from feedgauge.operators.profiles import distinct_profiles, with_source
-from feedgauge.sources.snapshot_table import SnapshotTable
+from feedgauge.functions.hashing import shard
+from feedgauge.functions.labels import DIMENSIONS
+from feedgauge.operators.profiles import (
+    distinct_profiles,
+    latest_profiles,
+    profile_extents,
+    with_source,
+)
+from feedgauge.plans.checkpoints import materialize, materialize_counted
+from feedgauge.plans.joins import broadcast_if_small
+from feedgauge.sources.merged_table import MergedTable
+from feedgauge.streaming.live_table import LiveTable
 
+USER_SHARDS = 8
 
-class KnownProfiles:
-    """``distinct_profiles`` of all sightings so far, under ``folder/table``.
 
-    Sightings that come twice change nothing, so a repeated batch needs no special care.
-    """
+def _sharded(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("shard", shard(USER_SHARDS, "user_id"))
+
+
+class KnownProfiles(LiveTable):
+    """``distinct_profiles`` of all sightings so far. A batch writes only profiles never seen."""
 
     name = "known_profiles"
+    partition = "shard"
+
+    def changes(self, events: DataFrame) -> DataFrame:
+        return _sharded(events.select("user_id", *DIMENSIONS, "in_feed").dropDuplicates())
+
+    def fold(self, versions: DataFrame) -> DataFrame:
+        return _sharded(distinct_profiles(versions))
+
+    def read(self) -> DataFrame:
+        return with_source(distinct_profiles(self.table.versions()))
+
+    def read_with(self, seen: DataFrame) -> DataFrame:
+        """The profiles as they would be with some further sightings, which are not stored."""
+        both = self.table.versions().unionByName(seen, allowMissingColumns=True)
+        return with_source(distinct_profiles(both))
+
+
+class CurrentProfiles:
+    """Each user's latest profile. An upsert writes only the users whose row it changes."""
 
-    def __init__(self, events: DataFrame, folder: str):
-        schema = distinct_profiles(events).schema
-        self.table = SnapshotTable(events.sparkSession, f"{folder}/table", schema)
+    def __init__(self, seen: DataFrame, folder: str):
+        self.table = MergedTable(
+            _sharded(profile_extents(seen)),
+            folder,
+            lambda versions: _sharded(latest_profiles(versions)),
+            key="shard",
+        )
 
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        self.table.upsert(rows, distinct_profiles)
+    def upsert(self, seen: DataFrame) -> None:
+        extents, count = materialize_counted(_sharded(profile_extents(seen)))
+        users = broadcast_if_small(extents.select("user_id"), count)
+        stored = materialize(
+            self.table.current(self.table.versions().join(users, "user_id", "left_semi"))
+        )
+        self.table.upsert(self.table.current(stored.unionByName(extents)).subtract(stored))
 
     def read(self) -> DataFrame:
-        return with_source(self.table.read())
+        return self.table.read().drop("shard")

@@ -1,29 +1,33 @@
-"""Run a stream into a stored table."""
+"""Run a stream into a stored table.
 
-from typing import Protocol
+Events come up to weeks late and none may be dropped, so there is no watermark and state is never
+evicted. It is keyed by user, post or event and kept in RocksDB, on disk and checkpointed as a log
+of changes, so that a batch reads and writes only the keys that it holds.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedgauge.session import configured
 from feedgauge.sources.filesystem import entries
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-class StreamTable(Protocol):
-    """A table in a folder called ``name``; merging a batch twice must equal merging it once."""
-
-    name: str
-
-    def __init__(self, events: DataFrame, folder: str): ...
-
-    def merge(self, rows: DataFrame, batch: int) -> None: ...
 
-    def read(self) -> DataFrame: ...
-
-
-def _run(writer: DataStreamWriter, progress: str, interval: str | None) -> None:
+def _run(stream: DataFrame, writer: DataStreamWriter, progress: str, interval: str | None) -> None:
     """Process all that has arrived and return or, given an ``interval``, run until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    with configured(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -31,16 +35,25 @@ def _run(writer: DataStreamWriter, progress: str, interval: str | None) -> None:
 
 
 def run_stream(
-    stream: DataFrame, table: StreamTable, folder: str, interval: str | None = None
+    changes: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None = None,
 ) -> None:
-    """Merge each batch into a table. Its progress is kept beside it, as batch numbers tie them."""
-    stored = entries(stream.sparkSession, folder)
+    """Hand each batch's changed rows to ``store``, which must not mind getting a batch again."""
+    stored = entries(changes.sparkSession, folder)
     if "table" in stored and "progress" not in stored:
         raise FileExistsError(f"{folder} has a table but no progress, so rows would count twice")
-    _run(stream.writeStream.foreachBatch(table.merge), f"{folder}/progress", interval)
+    writer = changes.writeStream.outputMode("update").foreachBatch(store)
+    _run(changes, writer, f"{folder}/progress", interval)
+
 
+def copy_by_date(stream: DataFrame, path: str, interval: str | None = None) -> DataFrame:
+    """Append every row once to a table stored by event date, through Spark's own file sink.
 
-def copy_by_date(stream: DataFrame, path: str, interval: str | None = None) -> None:
-    """Append every row once to a table stored by event date, through Spark's own file sink."""
-    writer = stream.writeStream.format("parquet").partitionBy("event_date").option("path", path)
-    _run(writer, f"{path}/_progress", interval)
+    Rows are dealt out by range, so a date with a few late rows gets one file and a full one many.
+    """
+    ranged = stream.repartitionByRange("event_date", F.xxhash64(*stream.columns))
+    writer = ranged.writeStream.format("parquet").partitionBy("event_date").option("path", path)
+    _run(stream, writer, f"{path}/_progress", interval)
+    return stream.sparkSession.read.schema(stream.schema).parquet(path).select(stream.columns)

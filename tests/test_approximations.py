@@ -33,12 +33,14 @@ def test_estimated_reach_is_near_the_exact_one(spark, request, tables):
     assert_close_to_exact(found, slices_sql.EXACT_WEEKLY_REACH, source, estimates)
 
 
-def test_audiences_need_only_the_stored_sketches_of_earlier_days(spark, tmp_path):
+def test_new_and_late_rows_are_merged_into_the_stored_sketches(spark, tmp_path):
     output, first_day = str(tmp_path / "output"), [view(1, "2023-01-09"), view(2, "2023-01-09")]
     reports.approx_active_users(spark, add_rows(tmp_path / "old", feed_actions=first_day), output)
-    later = add_rows(tmp_path / "new", feed_actions=[view(2), view(3), view(4, "2023-01-09")])
-    estimates = reports.approx_active_users(spark, later, output, since=date(2023, 1, 14))
-    assert [row[2:] for row in sorted(estimates.collect())] == [(2, 2, 2), (2, 3, 3)]
+    late, seen_before = view(4, "2023-01-09", loaded_at="2023-01-14"), view(5, "2023-01-09")
+    later = add_rows(tmp_path / "new", feed_actions=[view(2), view(3), late, seen_before])
+    for _ in range(2):
+        estimates = reports.approx_active_users(spark, later, output, since=date(2023, 1, 14))
+        assert [row[2:] for row in sorted(estimates.collect())] == [(3, 3, 3), (2, 4, 4)]
 
 
 @every_size

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -174,16 +175,79 @@ def test_a_batch_that_is_cut_in_two_later_is_not_counted_twice(spark, small_tabl
     assert_matches_sql(stored, KPIS_WITH_LAST_BATCH, small_tables)
 
 
-def test_profiles_ignore_batch_order_and_a_half_written_snapshot(spark, odd_tables, tmp_path):
+def test_profiles_ignore_batch_order_and_a_half_written_file(spark, odd_tables, tmp_path):
     users.current_profiles_upsert(spark, odd_tables, str(tmp_path), first_batch=3)
     # A torn file, made up to look like what a stopped write leaves behind.
-    torn = tmp_path / "current_profiles" / "snapshot=2"
-    torn.mkdir()
+    torn = tmp_path / "current_profiles" / "table" / "_temporary" / "0" / "_temporary"
+    torn.mkdir(parents=True)
     (torn / "part-0.parquet").write_bytes(b"PAR1")
     stored = users.current_profiles_upsert(spark, odd_tables, str(tmp_path))
     assert_matches_sql(stored, CURRENT_PROFILES, odd_tables)
 
 
+def test_an_upsert_writes_only_the_users_that_it_changes(spark, tmp_path):
+    def stored_rows_after(rows: list[dict]) -> int:
+        source = add_rows(tmp_path / "tables", feed_actions=rows)
+        users.current_profiles_upsert(spark, source, str(tmp_path), batch_starts=[])
+        return len(pd.read_parquet(tmp_path / "current_profiles" / "table"))
+
+    assert stored_rows_after([view(user) for user in range(500)]) == 500
+    assert stored_rows_after([view(1)]) == 500
+    assert stored_rows_after([view(1, "2023-01-15")]) == 501
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_two_kinds_of_writers_never_share_a_feed_folder(spark, odd_tables, tmp_path, order):
+    first, second = [loading.store_events_by_date, loading.feed_export_ingest][::order]
+    first(spark, odd_tables, str(tmp_path))
+    stored = read_feed(spark, str(tmp_path)).count()
+    with pytest.raises(FileExistsError, match=f"written by {first.__name__}"):
+        second(spark, odd_tables, str(tmp_path))
+    assert read_feed(spark, str(tmp_path)).count() == stored > 0
+
+
+def test_a_table_without_date_partitions_is_refused_and_keeps_its_rows(spark, odd_tables, table):
+    slices.daily_slices(spark, odd_tables).write.saveAsTable(table)
+    with pytest.raises(SchemaMismatch, match="partitioned by event_date"):
+        slices.slices_scheduled_runs(spark, odd_tables, table)
+    assert_matches_sql(spark.table(table), YESTERDAYS_SLICES, odd_tables)
+
+
+def test_stale_profiles_lose_none_of_yesterdays_new_users(spark, tmp_path):
+    source = add_rows(tmp_path / "tables", feed_actions=[view(1, "2023-01-01", os="Android")])
+    streams.stream_user_profiles(spark, source, str(tmp_path))
+    add_rows(tmp_path / "tables", feed_actions=[view(1), view(2, gender=1)])
+    found = slices.daily_slices(spark, source, profiles=str(tmp_path))
+    assert_matches_sql(found, YESTERDAYS_SLICES, source)
+
+
+def test_a_day_without_rows_leaves_no_message(spark, empty_tables, tmp_path):
+    assert reports.kpi_report_message(spark, empty_tables, output=str(tmp_path)).collect() == []
+    assert not data_files(tmp_path)
+
+
+def test_compaction_survives_a_stop_later_appends_and_a_lost_catalog(
+    spark, tmp_path, table, monkeypatch
+):
+    arrivals = [f"2023-01-{day}" for day in ("07", "09", "16")]
+    rows = [message(1, 2, f"2023-01-0{day}", loaded_at=at) for day in (1, 2) for at in arrivals]
+    source = add_rows(tmp_path / "tables", message_actions=[*rows, *rows, message(None, None)])
+    location, name = str(tmp_path / "analyst's messages"), "message_actions"
+    loading.message_table_append(spark, source, table, location)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(CatalogTable, "move_date", mock.Mock(side_effect=RuntimeError))
+        loading.event_store_compaction(spark, table, name=name)
+    report = sorted(loading.event_store_compaction(spark, table, name=name).collect())
+    assert [row[1:] for row in report] == [(6, 3, 1), (6, 3, 1), (1, 1, 1)]
+    assert_matches_sql(spark.table(table), STORED_MESSAGES, source)
+
+    loading.message_table_append(spark, source, table)
+    found_again, twice = unique_name("test"), f"({STORED_MESSAGES}) UNION ALL ({STORED_MESSAGES})"
+    report = loading.event_store_compaction(spark, found_again, location, name)
+    assert sorted(row[1:] for row in report.collect()) == [(2, 2, 1), (12, 4, 1), (12, 4, 1)]
+    assert_matches_sql(spark.table(found_again), twice, source)
+
+
 def test_ingest_stores_every_line_once_across_reruns_and_further_dumps(spark, tmp_path):
     folder, output, lines = tmp_path / "tables", str(tmp_path / "output"), odd_export()
     for dump in (lines[::2], lines[1::2], []):

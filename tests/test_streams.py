@@ -8,13 +8,14 @@ from pathlib import Path
 from time import monotonic, sleep
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.jobs import streams, streams_sql
+from feedgauge.sources import merged_table
 from feedgauge.sources.folder_table import FolderTable
-from feedgauge.sources.snapshot_table import SnapshotTable
-from tests.building import add_rows, like, odd_events, odd_experiments, view
+from tests.building import add_rows, experiment, like, odd_events, odd_experiments, view
 from tests.comparing import assert_matches_sql
 from tests.test_agreement_with_sql import STATEMENTS
 
@@ -34,7 +35,7 @@ def stop_after_writes(monkeypatch, *numbers: int) -> None:
         return write_then_stop
 
     monkeypatch.setattr(FolderTable, "replace", stopping(FolderTable.replace))
-    monkeypatch.setattr(SnapshotTable, "upsert", stopping(SnapshotTable.upsert))
+    monkeypatch.setattr(FolderTable, "append", stopping(FolderTable.append))
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
@@ -51,12 +52,49 @@ def test_shuffled_batches_with_stops_give_the_batch_answer(spark, tmp_path, monk
     add_rows(folder, feed_actions=feed[2::3])
     stop_after_writes(monkeypatch, 1, 3)
     for _ in range(2):
+        if job is streams.stream_feed_dedup:
+            # Spark's own sink writes this table. A stop after its write leaves the batch open.
+            job(spark, source, output, files_per_batch=1)
+            max(Path(output).glob("*/_progress/commits/[0-9]")).unlink()
+            continue
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, source, output, files_per_batch=1)
     assert_matches_sql(job(spark, source, output, files_per_batch=1), STATEMENTS[job], source)
     assert_matches_sql(job(spark, source, output), STATEMENTS[job], source)
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_one_late_row_writes_only_a_few_rows(spark, tmp_path, job):
+    folder, output = tmp_path / "tables", tmp_path / "output"
+    crowd = [action(user, post_id=user) for user in range(3000) for action in (view, like)]
+    tests = [experiment(1, "2023-01-01", "2023-01-31", 1, 2)]
+    job(spark, add_rows(folder, feed_actions=crowd, experiments=tests), str(output))
+    before = set(output.rglob("*.parquet"))
+    late = like(7, "2023-01-14 12:05", post_id=7, os="Android")
+    job(spark, add_rows(folder, feed_actions=[late]), str(output))
+    written = set(output.rglob("*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 4
+
+
+def test_stored_files_do_not_pile_up_with_the_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_WRITES", 2)
+    for _ in range(6):
+        source = add_rows(tmp_path / "tables", feed_actions=[view(1), view(2)])
+    stored = streams.stream_user_activity(spark, source, str(tmp_path), files_per_batch=1)
+    assert [row.views for row in stored.collect()] == [6, 6]
+    files = list((tmp_path / "live_activity").rglob("*.parquet"))
+    assert len(files) <= 3 and sum(pq.read_metadata(file).num_rows for file in files) <= 4
+
+
+def test_a_restart_with_other_experiments_is_refused(spark, tmp_path):
+    tests = [experiment(number, "2023-01-01", "2023-01-31", 1, 2) for number in (1, 2)]
+    source = add_rows(tmp_path / "tables", feed_actions=[view(1)], experiments=tests[:1])
+    streams.stream_experiment_monitor(spark, source, str(tmp_path))
+    add_rows(tmp_path / "tables", experiments=tests[1:])
+    with pytest.raises(FileExistsError, match="its own folder"):
+        streams.stream_experiment_monitor(spark, source, str(tmp_path))
+
+
 def test_a_batch_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     folder, output = tmp_path / "tables", str(tmp_path / "output")
 
