@@ -21,6 +21,7 @@ from feedgauge.jobs import (
     models,
     monitoring,
     reports,
+    rollout,
     slices,
     streams,
     users,
@@ -28,7 +29,18 @@ from feedgauge.jobs import (
 from feedgauge.session import build_session
 from feedgauge.sources.database import Database
 
-MODULES = (slices, users, reports, monitoring, loading, experiments, comparisons, models, streams)
+MODULES = (
+    slices,
+    users,
+    reports,
+    monitoring,
+    loading,
+    experiments,
+    comparisons,
+    rollout,
+    models,
+    streams,
+)
 
 # A JSON object of JDBC options, such as user and password, which stay off the command line.
 DATABASE_OPTIONS_VARIABLE = "FEEDGAUGE_JDBC_OPTIONS"
