@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from feedgauge.functions.hashing import shard
 from feedgauge.llm.arrays import equal_runs
 
 Records = dict[str, np.ndarray]
@@ -79,7 +79,7 @@ class Route:
         }
 
     def _split(self, parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
-        salted = parcels.withColumn("salt", shard(wide, *self.columns)).groupBy("bucket", "salt")
+        salted = parcels.withColumn("salt", F.spark_partition_id() % wide).groupBy("bucket", "salt")
         return salted.applyInArrow(lambda few: self.parcels(self.records(few), narrow), self.schema)
 
     def by_bucket(self, parcels: DataFrame) -> GroupedData:

@@ -158,7 +158,9 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
     def gather(parcels: pa.Table, own_sets: pa.Table) -> pa.Table:
         return _linkable(back.records(parcels), own_sets, threshold)
 
-    shared = there.by_bucket(texts.mapInArrow(send, there.schema)).applyInArrow(count, back.schema)
+    # In a fixed order, a task that is run again cuts the same chunks and sends the same parcels.
+    sent = texts.sortWithinPartitions("id").mapInArrow(send, there.schema)
+    shared = there.by_bucket(sent).applyInArrow(count, back.schema)
     home = F.pmod("id", F.lit(_MODULUS)) * _MULTIPLIER % _MODULUS % buckets
     return (
         back.by_bucket(shared)

@@ -72,7 +72,8 @@ def _frequent_sets(baskets: DataFrame, blocked: int, least: int) -> DataFrame:
         .where("bad IS NOT NULL")
         .groupBy("basket", "blocked")
         .agg(F.slice(F.sort_array(F.collect_list(item)), 1, MINED_TOKENS)["item"].alias("items"))
-        .selectExpr("explode(array_repeat(items, int(blocked))) AS items")
+        .selectExpr("items", "explode(sequence(1, blocked))")
+        .select("items")
     )
     support = min(1.0, (least - 0.5) / max(blocked, 1))
     model = FPGrowth(minSupport=support, numPartitions=task_count(baskets)).fit(transactions)
@@ -91,11 +92,11 @@ def mine_rules(
     blocked addresses and its ``confidence``. Rows with a null label are passed over, repeated rows
     count each time, and too few blocked addresses give no rules.
     """
-    # Equal token sets are summed within runs of rows, so that none stands for unboundedly many.
+    # Equal token sets are summed within partitions, so that none stands for unboundedly many.
     baskets = materialize(
         labelled.select(url_tokens("url").alias("tokens"), "blocked")
         .where("blocked IS NOT NULL")
-        .withColumn("salt", F.shiftright(F.monotonically_increasing_id(), 14))
+        .withColumn("salt", F.spark_partition_id())
         .groupBy("tokens", "salt")
         .agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("labelled"))
     )
