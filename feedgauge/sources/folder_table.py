@@ -1,6 +1,7 @@
 """A partitioned table kept as plain files, which any Parquet reader can open."""
 
 import re
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -61,7 +62,9 @@ class FolderTable:
         return reader.parquet(*folders).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows. Under an attempt number of its own, it adopts no files of a killed write."""
+        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append the rows whose ``identity`` is not yet in their partition."""

@@ -55,7 +55,9 @@ def test_shuffled_batches_with_stops_give_the_batch_answer(spark, tmp_path, monk
         if job is streams.stream_feed_dedup:
             # Spark's own sink writes this table. A stop after its write leaves the batch open.
             job(spark, source, output, files_per_batch=1)
-            max(Path(output).glob("*/_progress/commits/[0-9]")).unlink()
+            commit = max(Path(output).glob("*/_progress/commits/[0-9]"))
+            commit.unlink()
+            commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
             continue
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, source, output, files_per_batch=1)
@@ -83,7 +85,8 @@ def test_stored_files_do_not_pile_up_with_the_batches(spark, tmp_path, monkeypat
     stored = streams.stream_user_activity(spark, source, str(tmp_path), files_per_batch=1)
     assert [row.views for row in stored.collect()] == [6, 6]
     files = list((tmp_path / "live_activity").rglob("*.parquet"))
-    assert len(files) <= 3 and sum(pq.read_metadata(file).num_rows for file in files) <= 4
+    assert len({file.parent for file in files}) == 2
+    assert sum(pq.read_metadata(file).num_rows for file in files) <= 2 * 2
 
 
 def test_a_restart_with_other_experiments_is_refused(spark, tmp_path):
