@@ -1,9 +1,10 @@
 """Pack pieces into few sequences of bounded length by bulk-synchronous best-fit.
 
-Each round has four steps, none of which gathers pieces or sequences in one place:
+A round takes the waiting pieces that are over half as long as the longest, so that short ones are
+kept for the small gaps of the end. None of its four steps gathers pieces or gaps in one place:
 
-1. Open as many sequences as the waiting pieces provably still need.
-2. Range-sort waiting pieces and open gaps together, longest first.
+1. Open as many sequences as those pieces provably still need.
+2. Range-sort the pieces and the open gaps together, longest first.
 3. Sweep. Going down that order, a gap is pushed on a stack and a piece pops the top one, which is
    its successor: the tightest gap that fits and that no longer piece took. Pieces that want the
    same gap are served by rank. The stack's depth follows from a row's rank, and a piece's gap is
@@ -98,8 +99,6 @@ def _sweep(state: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFrame:
                 "length": F.col("length") - F.when(is_gap, length_taken).otherwise(0),
             }
         )
-        .groupBy("is_gap", "id", "tie", "sequence_id")
-        .agg(F.sum("length").alias("length"))
     )
 
 
@@ -110,17 +109,23 @@ def _place(state: DataFrame, capacity: int) -> DataFrame:
         pieces, gaps = _histograms(state, capacity)
         if not pieces.any():
             return reduce(DataFrame.unionByName, placed)
-        shortest = int(np.flatnonzero(pieces)[0])
-        gaps[:shortest] = 0
+        shortest = int(np.flatnonzero(pieces)[-1]) // 2 + 1
+        pieces[:shortest] = gaps[:shortest] = 0
         new = sequences_needed(pieces, gaps)
         gaps[capacity] += new
         empty = state.sparkSession.range(opened, opened + new).selectExpr(
             "true AS is_gap", "id", "id AS tie", f"bigint({capacity}) AS length"
         )
         opened += new
-        usable = state.where(F.col("length") >= shortest).unionByName(empty)
-        divided, parts = _divide_gaps(usable, pieces, gaps)
-        swept = materialize(_sweep(divided, pieces, parts).where("length > 0"))
+        takes_part = F.col("length") >= shortest
+        divided, parts = _divide_gaps(state.where(takes_part).unionByName(empty), pieces, gaps)
+        swept = materialize(
+            _sweep(divided, pieces, parts)
+            .unionByName(state.where(~takes_part), allowMissingColumns=True)
+            .groupBy("is_gap", "id", "tie", "sequence_id")
+            .agg(F.sum("length").alias("length"))
+            .where("length > 0")
+        )
         placed.append(swept.where("sequence_id IS NOT NULL"))
         state = swept.where("sequence_id IS NULL").drop("sequence_id")
 

@@ -1,4 +1,5 @@
 import bisect
+import math
 import os
 import random
 import zlib
@@ -79,8 +80,8 @@ def test_few_rounds_come_near_sequential_best_fit_under_any_partitioning(spark):
     pieces = pieces_of(spark, lengths)
     with mock.patch.object(packing, "_sweep", wraps=packing._sweep) as sweep:
         packed = pack(pieces, 512)
-    assert sequences_in(packed.toPandas(), 512) <= 1.015 * best_fit_decreasing(lengths, 512)
-    assert sweep.call_count <= 12 and packed.count() == 6000
+    assert sequences_in(packed.toPandas(), 512) <= 1.005 * best_fit_decreasing(lengths, 512)
+    assert sweep.call_count <= 2 * math.log2(512) and packed.count() == 6000
     assert sorted(packed.collect()) == sorted(pack(pieces.repartition(3), 512).collect())
 
 
