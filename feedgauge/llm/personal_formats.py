@@ -106,7 +106,8 @@ class Secret(Characters):
     name = "secret"
     head = (
         r"(?:AKIA|ASIA|gh[pousr]_|xox[abp]-|[sp]k_(?:live|test)_|sk-(?=\w{20})"
-        r"""|(?i:(?:api|access|secret)?(?:key|token)|secret|password)["']? ?(?:= ?["']?|: ?["']))"""
+        r"""|(?i:(?:api|access|secret)?(?:key|token)|secret|password)["']? ?(?:= ?["']?|: ?["'])"""
+        r"(?=[A-Za-z_+/-]*+\d))"
     )
     pattern = head + r"[\w+/-]{16,}+"
     # Hexadecimal values stay hexadecimal.
