@@ -24,6 +24,10 @@ from pyspark.sql import functions as F
 from feedgauge.llm.arrays import starts_of
 from feedgauge.llm.frames import constant_array, numbered, unwrap, wrap
 from feedgauge.plans.checkpoints import materialize
+from feedgauge.session import configured
+
+# A checkpoint keeps what Catalyst has inferred about its rows, and each round's unions double that.
+_NO_INFERENCE = {"spark.sql.constraintPropagation.enabled": "false"}
 
 
 def _at_least(histogram: np.ndarray) -> np.ndarray:
@@ -146,8 +150,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             length=F.col("length").cast("long"),
         )
     )
+    with configured(pieces.sparkSession, _NO_INFERENCE):
+        placed = _place(stored.drop("row").withColumn("is_gap", F.lit(False)), capacity)
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "tie", "id")
-    places = _place(stored.drop("row").withColumn("is_gap", F.lit(False)), capacity).select(
+    places = placed.select(
         "id", "sequence_id", (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
     )
     return unwrap(stored.join(places, "id"), sequence_id="sequence_id", offset="offset")
