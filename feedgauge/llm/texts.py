@@ -46,6 +46,12 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def from_raw_bytes(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The binary values that lie between the ``edges`` in the bytes of ``data``."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(edges)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, end to end, and how many each text has; none for null."""
     parts = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -13,22 +13,35 @@ from tokenizers import Tokenizer
 
 from feedgauge.llm.arrays import owners_of, ranges, starts_of
 from feedgauge.llm.frames import BROADCAST_BYTES
-from feedgauge.llm.texts import raw_bytes, split_words, text_chunks
+from feedgauge.llm.texts import byte_lengths, from_raw_bytes, raw_bytes, split_words, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_CHUNK_BYTES = 4 * 2**20
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 32
-_ENCODED_AT_ONCE = 4096
-_SPACING_PROBE = " It's  2 o'clock,\n\nnaïve\treader !! ́ (1 000)\r\n"
+_REMEMBERED_BYTES = 24 * 2**20
+_ENCODED_AT_ONCE = 1024
+_SPACING_PROBE = " It's  2 o'clock,\n\nnaïve\treader !! \u0301 (1 000)\r\n"
+_TRAILING_MARKS = '!"#$%&)*,.:;?'
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts for each word: its letters, lower-cased, and its trailing punctuation.
+
+    A word that is more than that is its own first part, unchanged.
+    """
+    stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
+    is_plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    data, edges = raw_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(edges, 2)[1:]
+    cuts[1::2][is_plain] = (edges[:-1] + byte_lengths(stems))[is_plain]
+    return from_raw_bytes(data, cuts).cast(pa.large_string())
 
 
 class Encoder:
     """Encodes many texts at once.
 
     A tokenizer that drops white space encodes each word regardless of its neighbours. Then only
-    distinct words go through it, and a bounded number of them are remembered between calls.
+    distinct words go through it, and a bounded number of them are remembered between calls. If it
+    also ignores case and splits before punctuation, "Word," and "word" are one word to remember.
     """
 
     def __init__(self, definition: str):
@@ -37,9 +50,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.large_binary())
         whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_white_space = whole == b"".join(words)
+        marked = [stem + 2 * mark for stem in ("Mr", "café", "ETC") for mark in _TRAILING_MARKS]
+        parts = self._encode_each(_stems_and_marks(pa.array(marked)).to_pylist())
+        self._splits_marks = b"".join(parts) == b"".join(self._encode_each(marked))
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         return [
@@ -50,22 +67,33 @@ class Encoder:
             )
         ]
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self._encode_each([words[place] for place in new])):
-            encoded[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _recall(self, texts: pa.Array) -> pa.Array:
+        coded = pc.dictionary_encode(texts.cast(pa.large_string()))
+        found = pc.index_in(self._known_words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        is_new = places < 0
+        new_words = coded.dictionary.filter(is_new)
+        new_ids = pa.array(self._encode_each(new_words.to_pylist()), pa.large_binary())
+        places[is_new] = len(self._known_ids) + np.arange(len(new_ids))
+        ids = pa.concat_arrays([self._known_ids, new_ids])
+        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places[coded.indices.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._splits_marks:
+            return self._recall(words)
+        data, edges = raw_bytes(self._recall(_stems_and_marks(words)))
+        return from_raw_bytes(data, edges[::2])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the n + 1 places where they part."""
         if self._drops_white_space:
             words, counts = split_words(texts)
             coded = pc.dictionary_encode(words)
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            data, edges = raw_bytes(self._encode_words(distinct).take(coded.indices))
+            data, edges = raw_bytes(self._encode_words(coded.dictionary).take(coded.indices))
             edges = edges[starts_of(counts)]
         else:
             encoded = self._encode_each(texts.fill_null("").to_pylist())
@@ -82,14 +110,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int
     pieces = -(-counts // max_tokens)
     document, piece = owners_of(pieces), ranges(np.zeros_like(pieces), pieces)
     length = np.minimum(counts[document] - piece * max_tokens, max_tokens)
-    buffers = [None, pa.py_buffer(starts_of(length) * ID_TYPE.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
             "piece": piece.astype(np.int32),
             "start": piece * max_tokens,
             "length": length,
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(length), buffers).cast(pa.binary()),
+            "ids": from_raw_bytes(ids, starts_of(length) * ID_TYPE.itemsize).cast(pa.binary()),
         }
     )
 
@@ -109,7 +136,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, max_tokens: int, end_id:
     definition = documents.sparkSession.sparkContext.broadcast(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             ids, edges = _encoder(definition.value).encode(chunk["text"])
             ended = np.insert(ids, edges[1:], end_id)
             yield _cut(chunk["doc_id"], ended, np.diff(edges) + 1, max_tokens)
