@@ -26,10 +26,12 @@ _TRAILING_MARKS = '!"#$%&)*,.:;?'
 def _stems_and_marks(words: pa.Array) -> pa.Array:
     """Two parts for each word: its letters, lower-cased, and its trailing punctuation.
 
-    A word that is more than that is its own first part, unchanged.
+    A word that is more than that is its own first part, unchanged. So is one whose last letter is
+    outside Latin-1, since normalizing that may leave an accent which counts as punctuation.
     """
     stems = pc.ascii_rtrim(words, _TRAILING_MARKS)
-    is_plain = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False)
+    ends_plainly = pc.less_equal(pc.utf8_slice_codeunits(stems, -1), "ÿ")
+    is_plain = pc.and_(pc.utf8_is_alpha(stems), ends_plainly).to_numpy(zero_copy_only=False)
     data, edges = raw_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
     cuts = np.repeat(edges, 2)[1:]
     cuts[1::2][is_plain] = (edges[:-1] + byte_lengths(stems))[is_plain]

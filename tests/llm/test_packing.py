@@ -7,12 +7,16 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from feedgauge.llm import jobs, packing, settings
 from feedgauge.llm.packing import pack, sequences_needed
-from feedgauge.llm.tokenization import token_pieces
+from feedgauge.llm.tokenization import Encoder, token_pieces
 from tests.llm.building import assert_passed_through, made_up_words, with_clashing_columns
 
 ODD_TEXTS = [
@@ -60,6 +64,20 @@ def test_pieces_join_up_to_what_the_tokenizer_gives(spark, name):
         assert [row[1:] for row in pieces if row.doc_id == number] == expected
 
 
+def test_encoding_word_by_word_from_memory_equals_encoding_the_whole_text():
+    tokenizer = Tokenizer.from_file(settings.tokenizer_file())
+    encoder = Encoder(tokenizer.to_str())
+    parts = [*"aAsStéÉßİΣ漢1 \n'.,!?#$)<|>=\u0301\u0338\u00a0\x85", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+    @examples(deadline=None, max_examples=500)
+    @given(st.lists(st.sampled_from(parts), max_size=20).map("".join) | st.text())
+    def check(text: str) -> None:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
+
+
 def test_the_bound_counts_volume_and_pieces_that_cannot_share():
     def histogram(*lengths: int) -> np.ndarray:
         return np.bincount(np.array(lengths, int), minlength=11)
