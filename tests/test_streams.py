@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.jobs import streams, streams_sql
+from feedgauge.session import configured
 from feedgauge.sources import merged_table
 from feedgauge.sources.folder_table import FolderTable
 from tests.building import add_rows, experiment, like, odd_events, odd_experiments, view
@@ -22,6 +23,13 @@ from tests.test_agreement_with_sql import STATEMENTS
 STREAM_JOBS = [job for job in STATEMENTS if job.__module__ == streams.__name__]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start of a stream opens one store per shuffle partition and stateful operator."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def stop_after_writes(monkeypatch, *numbers: int) -> None:
     """Make the job fail right after the table writes with these numbers have finished."""
     writes = count(1)
