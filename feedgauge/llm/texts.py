@@ -36,6 +36,9 @@ def text_chunks(
     for batch in batches:
         for start, end in bounded_runs(byte_lengths(batch["text"]) + _ROW_BYTES, limit):
             yield batch.slice(start, end - start)
+            # Workers serve one operator after another, and Arrow and NumPy would each keep a peak.
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
