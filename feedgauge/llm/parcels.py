@@ -85,4 +85,9 @@ class Route:
     def by_bucket(self, parcels: DataFrame) -> GroupedData:
         for wide, narrow in zip(self._spans, self._spans[1:]):
             parcels = self._split(parcels, wide, narrow)
-        return parcels.groupBy("bucket")
+        return self.one_task_each(parcels)
+
+    def one_task_each(self, rows: DataFrame) -> GroupedData:
+        """Group by ``bucket`` without hashing it, which would give some tasks several."""
+        rows = rows.withColumn("bucket", F.col("bucket").cast("int"))
+        return rows.repartitionById(self.buckets, "bucket").groupBy("bucket")

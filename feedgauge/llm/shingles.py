@@ -164,7 +164,7 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, threshold: Frac
     home = F.pmod("id", F.lit(_MODULUS)) * _MULTIPLIER % _MODULUS % buckets
     return (
         back.by_bucket(shared)
-        .cogroup(sets.select("id", "size", "copies", home.alias("bucket")).groupBy("bucket"))
+        .cogroup(back.one_task_each(sets.select("id", "size", "copies", home.alias("bucket"))))
         .applyInArrow(
             gather,
             "id long, size long, copies long, probes long, frequency long, family long,"

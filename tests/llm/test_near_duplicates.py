@@ -99,7 +99,7 @@ def test_parcels_reach_their_buckets_through_several_shuffles(spark):
     def contents(key: tuple, own: pa.Table) -> pa.Table:
         return pa.table({"bucket": [key[0]], "values": [route.records(own)["value"]]})
 
-    rows = route.by_bucket(parcels).applyInArrow(contents, "bucket long, values array<long>")
+    rows = route.by_bucket(parcels).applyInArrow(contents, "bucket int, values array<long>")
     found = [(value, bucket) for bucket, own in rows.collect() for value in own]
     assert parcels.count() == 3 and sorted(found) == sorted((v, v % 23) for v in values.tolist())
 
