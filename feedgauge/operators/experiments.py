@@ -7,6 +7,7 @@ A unit is one user in one traffic group of one experiment. It carries the flags
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ FLAGGED_GROUP = (*GROUP, "in_control", "in_treatment")
 MANY_AT_ONCE = 8
 # Events meet experiments on their day number modulo this, which an open-ended one cannot exceed.
 _DAY_SLOTS = 1024
+# Scans skip this many of the longest pauses between experiments.
+_SKIPPED_PAUSES = 16
 
 
 def in_arm(arm: str) -> Column:
@@ -38,6 +41,15 @@ def _day_slot(day: ColumnOrName) -> Column:
     return F.pmod(F.unix_date(day), F.lit(_DAY_SLOTS))
 
 
+def _longest_pauses(periods: Sequence[tuple[date, date]]) -> tuple[tuple[date, date], ...]:
+    """The ends and the next starts between which no experiment runs."""
+    periods = sorted(periods)
+    ends_so_far = accumulate((end for _, end in periods), max)
+    pauses = [(end, start) for end, (start, _) in zip(ends_so_far, periods[1:])]
+    pauses = [(end, start) for end, start in pauses if (start - end).days > 1]
+    return tuple(sorted(pauses, key=lambda pause: pause[0] - pause[1])[:_SKIPPED_PAUSES])
+
+
 @dataclass(frozen=True)
 class Experiments:
     """A table of comparisons, with the bounds that prune scans and justify broadcasts.
@@ -52,21 +64,24 @@ class Experiments:
     last_date: date
     lowest_group: int
     highest_group: int
+    pauses: tuple[tuple[date, date], ...] = ()
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Experiments":
         """Measure a table of ids, start and end dates, and control and treatment groups."""
         groups = [f"{arm}_group" for arm in ARMS]
         table = table.select("experiment_id", "start_date", "end_date", *groups)
-        count, *bounds = table.agg(
+        count, periods, *bounds = table.agg(
             F.count("*"),
+            F.collect_set(F.struct("start_date", "end_date")),
             F.expr(f"sum(least(abs(datediff(end_date, start_date)) + 1, {_DAY_SLOTS}))"),
             F.min("start_date"),
             F.max("end_date"),
             F.min(F.least(*groups)),
             F.max(F.greatest(*groups)),
         ).collect()[0]
-        return cls(table, count, *(bounds if count else (0, date.max, date.min, 0, 0)))
+        bounds = bounds if count else (0, date.max, date.min, 0, 0)
+        return cls(table, count, *bounds, _longest_pauses(periods))
 
     @classmethod
     def comparing(
@@ -142,6 +157,9 @@ class Experiments:
         )
         max_rows = len(ARMS) * (self.day_slots + self.count * lead_days)
         first_day, last_day = days_before(self.first_date, lead_days), date_literal(self.last_date)
+        for end, start in self.pauses:
+            resumes = days_before(start, lead_days)
+            events = events.where((day <= date_literal(end)) | (day >= resumes))
         return (
             signed_in(events)
             .where(day.between(first_day, last_day))

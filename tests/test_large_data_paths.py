@@ -76,6 +76,18 @@ def test_an_open_ended_experiment_covers_events_years_apart(spark, tmp_path):
     assert dict(units.select("experiment_id", "views").collect()) == {0: 1, 1: 3}
 
 
+def test_the_dates_between_experiments_are_not_read(spark, tmp_path):
+    days = ["2023-01-01", "2023-01-05", "2023-01-09"]
+    tests = [experiment(number, day, day, 1, 2) for number, day in enumerate(days[::2])]
+    source = add_rows(tmp_path / "in", feed_actions=[view(1, d) for d in days], experiments=tests)
+    by_date = read_feed(spark, source).write.partitionBy("event_date")
+    by_date.parquet(f"{tmp_path}/feed_actions.parquet")
+    (tmp_path / "experiments.parquet").symlink_to(f"{source}/experiments.parquet")
+    # A deliberately unreadable file, made up for the test.
+    (tmp_path / "feed_actions.parquet" / f"event_date={days[1]}" / "torn").write_bytes(b"no table")
+    assert experiments.user_ctr(spark, str(tmp_path)).count() == 2
+
+
 def test_subsamples_are_the_same_when_nothing_may_be_broadcast(spark, medium_tables):
     expected = comparisons.aa_pvalues(spark, medium_tables, replicates=250).toArrow()
     with nothing_is_small(spark):
