@@ -5,16 +5,19 @@ at that folder, which is one step in the catalog. The old files are no longer pa
 but are not deleted: queries that are running still read them, and retention rules can remove them.
 """
 
-import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgauge.functions.dates import date_literal
+from feedgauge.operators.filters import filter_dates
 from feedgauge.plans.checkpoints import materialize
 from feedgauge.sources.catalog_table import CatalogTable
 
+# This many dates are copied side by side and then put to use, so a restart repeats no more.
+DATES_PER_STEP = 16
+
 
 def file_census(table: CatalogTable) -> DataFrame:
     """Per date, the number of ``rows``, of ``files`` with rows, and of ``bytes`` in those."""
@@ -28,23 +31,32 @@ def file_census(table: CatalogTable) -> DataFrame:
     )
 
 
-def _rewrite(table: CatalogTable, day: date, rows: int, files: int) -> None:
-    stored = table.read().where(F.col("event_date") == date_literal(day)).drop("event_date")
+def _copy(table: CatalogTable, day: date, files: int) -> tuple[str, int]:
+    """Copy a date into a new folder, and give that with the number of rows read back from it."""
+    stored = filter_dates(table.read(), [day]).drop("event_date")
     folder = table.new_folder(day)
     stored.repartition(files).sortWithinPartitions(stored.columns[0]).write.parquet(folder)
+    return folder, table.spark.read.schema(stored.schema).parquet(folder).count()
+
+
+def _rewrite(table: CatalogTable, files: dict[date, int]) -> None:
+    with ThreadPoolExecutor(len(files)) as pool:
+        copies = list(pool.map(lambda day: _copy(table, day, files[day]), files))
     table.spark.catalog.refreshTable(table.name)
-    present = table.read().where(F.col("event_date") == date_literal(day)).count()
-    if not rows == present == table.spark.read.parquet(folder).count():
-        raise RuntimeError(f"The rows of {day} changed while they were copied; it keeps its files")
-    table.move_date(day, folder)
+    present = dict(filter_dates(table.read(), list(files)).groupBy("event_date").count().collect())
+    for day, (folder, rows) in zip(files, copies):
+        if rows != present.get(day):
+            raise RuntimeError(f"The copy of {day} has other rows than the table; it is not used")
+        table.move_date(day, folder)
 
 
 def compact(table: CatalogTable, file_bytes: int) -> DataFrame:
     """Rewrite the dates that have more files than their size needs, and report on every date."""
     before = file_census(table)
-    for day, rows, files, size in before.collect():
-        if files > (needed := math.ceil(size / file_bytes)):
-            _rewrite(table, day, rows, needed)
+    needed = F.ceil(F.col("bytes") / file_bytes)
+    crowded = sorted(before.where(F.col("files") > needed).select("event_date", needed).collect())
+    for first in range(0, len(crowded), DATES_PER_STEP):
+        _rewrite(table, dict(crowded[first : first + DATES_PER_STEP]))
     after = file_census(table).selectExpr("event_date", "files AS files_after")
     report = before.selectExpr("event_date", "rows", "files AS files_before")
     return report.join(after, "event_date")
