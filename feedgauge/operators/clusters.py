@@ -13,10 +13,14 @@ def _both_directions(links: DataFrame, *others: str) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a random order."""
+    """For each node, whichever of itself and its neighbours comes first in the seed's order.
+
+    Seed 0 is the order of the ids, which settles any clique and any star around its smallest node
+    at once. The others are random.
+    """
 
     def priority(column: str):
-        return seeded_hash(seed, column)
+        return seeded_hash(seed, column) if seed else F.col(column)
 
     earlier = F.when(priority("node") < priority("neighbour"), F.col("node"))
     return (
@@ -36,9 +40,9 @@ def _relabel(rows: DataFrame, column: str, labels: Counted) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the ``(low, high)`` links a ``label`` shared by just its component.
 
-    Each pass merges every node into a randomly chosen leader, which shrinks any graph by a
-    constant factor, so even a long chain takes a logarithmic number of passes (randomized
-    contraction, Bögeholz et al. 2020). The labels are then handed back down through the passes.
+    Each pass merges every node into a leader. Random leaders shrink any graph by a constant
+    factor, so even a long chain takes a logarithmic number of passes (randomized contraction,
+    Bögeholz et al. 2020). The labels are then handed back down through the passes.
     """
     passes, remaining = [], None
     while remaining != 0:
