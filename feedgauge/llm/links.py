@@ -35,7 +35,10 @@ class Tally:
                 self._root = self._root[self._root]
 
     def rows(self) -> pa.Table:
-        table = pa.table({"id": self._ids, "root": self._ids[self._root], "links": self._links})
+        """Every linked item with its links and the smallest id that they reach, its ``root``."""
+        smallest = self._ids.copy()
+        np.minimum.at(smallest, self._root, self._ids)
+        table = pa.table({"id": self._ids, "root": smallest[self._root], "links": self._links})
         return table.filter(pa.array(self._links > 0))
 
 
@@ -57,21 +60,38 @@ def collapse_copies(items: DataFrame) -> DataFrame:
     )
 
 
+def _smallest_roots(bridges: Counted) -> Counted:
+    """For every ``root`` at an end of a bridge, the ``smallest`` that bridges lead to."""
+    roots, at_most = connected_components(bridges.frame), 2 * bridges.rows
+    smallest = roots.groupBy("label").agg(F.min("node").alias("smallest"))
+    joined = attach(roots, Counted(smallest, at_most), "label")
+    return Counted(joined.selectExpr("node AS root", "smallest"), at_most)
+
+
 def link_classes(items: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to collapsed items, from tallies over their firsts."""
-    tallies = materialize(tallies)
-    edges = tallies.where("id != root").selectExpr("id AS low", "root AS high")
+    """Add ``n_links`` and ``component_id`` to collapsed items, from tallies over their firsts.
+
+    Each item follows the smallest of the roots that tasks gave it, and is a bridge to its others.
+    Only the bridges are searched for components, so the passes do not grow with a group's size.
+    """
+    tallies = materialize(tallies.withColumnRenamed("id", "first"))
     linked = materialize_counted(
-        tallies.selectExpr("id AS first", "links")
-        .unionByName(connected_components(edges).withColumnRenamed("node", "first"), True)
-        .groupBy("first")
-        .agg(F.sum("links").alias("links"), F.max("label").alias("label"))
+        tallies.groupBy("first").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+    )
+    bridges = materialize_counted(
+        attach(tallies.selectExpr("first", "root AS high"), linked, "first")
+        .selectExpr("root AS low", "high")
+        .where("low != high")
+        .distinct()
     )
-    smallest = linked.frame.groupBy("label").agg(F.min("first").alias("component_id"))
-    classes = attach(linked.frame, Counted(smallest, linked.rows), "label").drop("label")
+    classes = linked.frame
+    if bridges.rows:
+        classes = attach(classes, _smallest_roots(bridges), "root").selectExpr(
+            "first", "links", "coalesce(smallest, root) AS root"
+        )
     return attach(items, Counted(classes, linked.rows), "first").withColumns(
         {
             "n_links": F.zeroifnull("links") + F.col("copies") - 1,
-            "component_id": F.coalesce("component_id", "first"),
+            "component_id": F.coalesce("root", "first"),
         }
     )
