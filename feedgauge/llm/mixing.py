@@ -7,6 +7,7 @@ further bits until it holds one document. Documents are never sorted, and thresh
 the same seed, a larger budget takes everything that a smaller one took.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedgauge.functions.columns import ColumnOrName, as_column
 from feedgauge.functions.hashing import seeded_hash
-from feedgauge.llm.frames import attach, unwrap, wrap
+from feedgauge.llm.frames import attach, numbered, unwrap, wrap
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -25,37 +26,49 @@ _HASH_BITS = 60
 
 
 def _weight(weights: Weights) -> Column:
+    """A source's weight, by its name or by its ``position`` among the sources."""
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("Give at least one weight, and no negative one")
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), w) for name, w in weights.items()]
         return F.coalesce(*named, F.lit(0)).cast("double")
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    place = (F.col("position") % len(weights)).cast("int")
+    return F.lit([float(weight) for weight in weights])[place]
 
 
-def _targets(sources: DataFrame, weights: Weights, volume: float, max_passes: int) -> DataFrame:
-    """Share the budget by weight among one row per source, resharing what exceeds a limit.
+def _per_weight(sources: DataFrame, volume: float, limit: Column) -> float:
+    """What a unit of weight gets once all that exceeds the sources' limits has been reshared.
 
-    Sources reach their limits in the order of limit per weight. Assuming that all before some
-    source have reached theirs never overstates what a unit of weight gets, and is exact for the
-    first one that has not, so the largest such amount is the true one.
+    A step takes out every source that is full at the amount so far and shares the rest anew. That
+    is Newton's method on a concave broken line, so it ends, exactly, after a few steps. Only one
+    row per distinct weight leaves the executors, however many sources there are.
     """
-    limit, weight = F.col("source_size") * max_passes, F.col("weight")
-    in_order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "key")
-    all_sources = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-    def before(column: Column) -> Column:
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    budget_left = F.sum("source_size").over(all_sources) * float(volume) - before(limit)
-    weight_left = F.sum(weight).over(all_sources) - before(weight)
-    share = weight * F.coalesce(F.max("per_weight").over(all_sources), F.lit(0.0))
-    return (
-        sources.withColumn("weight", _weight(weights))
-        .withColumn("per_weight", F.when(weight > 0, F.try_divide(budget_left, weight_left)))
-        .select("key", "source_size", F.least(limit, share).alias("target"))
+    amount, weight = 0.0, F.col("weight")
+    while True:
+        is_full = (weight > 0) & (limit <= weight * amount)
+        sums = (
+            sources.groupBy("weight")
+            .agg(
+                F.sum("source_size").alias("size"),
+                F.sum(F.when(is_full, limit).otherwise(0)).alias("given"),
+                F.count_if(~is_full).alias("open"),
+            )
+            .collect()
+        )
+        budget_left = volume * sum(row.size for row in sums) - sum(row.given for row in sums)
+        weight_left = math.fsum(row.weight * row.open for row in sums)
+        if not weight_left or budget_left / weight_left <= amount:
+            return amount
+        amount = budget_left / weight_left
+
+
+def _targets(sources: DataFrame, weight: Column, volume: float, max_passes: int) -> Counted:
+    """Each source's ``target``, as whole ``passes`` and the size ``wanted`` of one more."""
+    ranked, count = numbered(sources, F.col("source").asc_nulls_last())
+    weighted, limit = ranked.withColumn("weight", weight), F.col("source_size") * max_passes
+    share = F.col("weight") * _per_weight(weighted, volume, limit)
+    targets = (
+        weighted.select("key", "source_size", F.least(limit, share).alias("target"))
         .withColumn("goal", F.round("target").cast("long"))
         .selectExpr(
             "* EXCEPT (goal)",
@@ -63,6 +76,7 @@ def _targets(sources: DataFrame, weights: Weights, volume: float, max_passes: in
             "goal % greatest(source_size, 1) AS wanted",
         )
     )
+    return Counted(targets, count)
 
 
 def _thresholds(rows: DataFrame, bucket_bits: int) -> DataFrame:
@@ -104,6 +118,7 @@ def mix_sources(
     copies. Rows that share a source and a ``doc_id``, null included, each count and are taken
     together. No rows give no rows, and input columns named like the outputs are replaced.
     """
+    weight = _weight(weights)
     keyed = wrap(
         documents,
         source="source",
@@ -113,7 +128,7 @@ def mix_sources(
     )
     sized = materialize(keyed.drop("row"))
     sources = sized.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
-    targets = materialize_counted(_targets(sources, weights, volume, max_passes))
+    targets = _targets(sources, weight, volume, max_passes)
     thresholds = _thresholds(attach(sized, targets, "key").where("size > 0"), bucket_bits)
     plan = Counted(targets.frame.join(thresholds, "key", "left"), targets.rows)
     copies = F.expr("int(if(size > 0, passes + int(hash < threshold), 0))")

@@ -5,6 +5,7 @@ import pytest
 from feedgauge.llm import jobs
 from feedgauge.llm.mixing import mix_sources, repeat_copies
 from feedgauge.llm.texts import word_count
+from feedgauge.session import configured
 from tests.llm.building import assert_passed_through, with_clashing_columns
 
 SCHEMA = "doc_id long, source string, words long"
@@ -42,6 +43,17 @@ def test_every_source_comes_within_half_a_document_of_its_target(documents):
     assert (abs(sums.taken - sums.target) <= 100).all() and set(mixed.copies) == {0, 1, 2}
 
 
+def test_thousands_of_sources_over_many_partitions_get_their_reshared_targets(spark):
+    pick = random.Random(1)
+    sizes = [int(pick.lognormvariate(5, 2)) for _ in range(3000)]
+    rows = [(n, f"site{n:04}", size) for n, size in enumerate(sizes)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mix_sources(spark.createDataFrame(rows[::-1], SCHEMA), (5, 2, 0.1), "words", 1.9, 2)
+        targets = [row.target for row in sorted(mixed.collect())]
+    expected = reshared(sizes, [5, 2, 0.1] * 1000, 1.9 * sum(sizes), 2)
+    assert targets == pytest.approx(expected, rel=1e-9)
+
+
 def test_a_larger_budget_takes_all_that_a_smaller_one_took(documents, nothing_is_small):
     def taken(mixed) -> dict:
         return dict(repeat_copies(mixed).select("doc_id", "source").collect())
