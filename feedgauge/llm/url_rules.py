@@ -1,21 +1,25 @@
 """Learn which combinations of URL tokens mark unwanted pages, as class association rules.
 
-FP-growth finds the token sets that are frequent among blocked addresses. Each is then counted on
-all labelled addresses, and kept if it is supported, confident and better than its own subsets
-(Liu, Hsu and Ma 1998). Rules are found for an address through an inverted index that lists every
-rule under its rarest token.
+FP-growth finds the token sets that are frequent among blocked addresses and counts them on all
+labelled ones. A set is kept if it is supported, confident and better than its own subsets (Liu, Hsu
+and Ma 1998). Rules are found for an address through an inverted index that lists every rule under
+its rarest token.
+
+The conditional pattern bases are rows of weighted paths, so no task holds a whole tree, and the
+recursion ends at the length of a rule. Spark's own FP-growth has no such end: one frequent long
+address would give it 2 ** length sets.
 """
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import totals
 from feedgauge.functions.columns import ColumnOrName
 from feedgauge.llm.addresses import url_host, url_path, url_query
-from feedgauge.llm.frames import attach, task_count
+from feedgauge.llm.frames import attach
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 
 # A rule must fit this share of all labelled addresses, and this many, among the blocked ones.
@@ -23,9 +27,6 @@ MIN_SUPPORT = 0.001
 MIN_EXAMPLES = 3
 MIN_CONFIDENCE = 0.9
 MAX_RULE_TOKENS = 3
-# Rules are sought among this many of each blocked address's tokens, the most telling ones.
-# FP-growth has no limit on length, and one frequent long address would give it 2 ** length sets.
-MINED_TOKENS = 8
 
 _TOKEN = r"\p{L}{1,40}"
 _RULE_BYTES = 256
@@ -56,30 +57,54 @@ def matching_rules(rows: DataFrame, rules: Counted) -> DataFrame:
     )
 
 
-def _frequent_sets(baskets: DataFrame, blocked: int, least: int) -> DataFrame:
-    """The short token sets in at least ``least`` blocked addresses, with their rarest token."""
-    by_token = baskets.withColumn("token", F.explode("tokens"))
-    counts = materialize_counted(
-        by_token.groupBy("token")
-        .agg(F.sum("blocked").alias("bad"), F.sum("labelled").alias("seen"))
-        .where(F.col("bad") >= least)
-    )
-    # An item leads with its token's count, so the smallest item of a set is its rarest.
-    item = F.expr("struct(-bad / seen AS rank, format_string('%019d%s', seen, token) AS item)")
-    examples = baskets.where("blocked > 0").withColumn("basket", F.xxhash64("tokens", "salt"))
-    transactions = materialize(
-        attach(examples.withColumn("token", F.explode("tokens")), counts, "token", _RULE_BYTES)
-        .where("bad IS NOT NULL")
-        .groupBy("basket", "blocked")
-        .agg(F.slice(F.sort_array(F.collect_list(item)), 1, MINED_TOKENS)["item"].alias("items"))
-        .selectExpr("items", "explode(sequence(1, blocked))")
-        .select("items")
+def _conditional_bases(extended: DataFrame, growing: Counted) -> DataFrame:
+    """Per growing pattern, as ``suffix``, the commoner ``tokens`` that it occurs with."""
+    node = F.expr("struct(seen, token, pattern, seen - support AS clean)")
+    return (
+        attach(extended, growing, "pattern", _RULE_BYTES)
+        .where("seen IS NOT NULL")
+        .groupBy("basket", "blocked", "labelled")
+        .agg(F.sort_array(F.collect_list(node), asc=False).alias("path"))
+        .select("*", F.posexplode("path").alias("depth", "node"))
+        .where("depth > 0")
+        .withColumn("tokens", F.expr("slice(path.token, 1, depth)"))
+        .groupBy(F.col("node.pattern").alias("suffix"), "node.clean", "tokens")
+        .agg(*totals("blocked", "labelled"))
     )
-    support = min(1.0, (least - 0.5) / max(blocked, 1))
-    model = FPGrowth(minSupport=support, numPartitions=task_count(baskets)).fit(transactions)
-    return model.freqItemsets.where(F.size("items") <= MAX_RULE_TOKENS).selectExpr(
-        "sort_array(transform(items, item -> substring(item, 20))) AS items",
-        "substring(array_min(items), 20) AS anchor",
+
+
+def _stored(bases: DataFrame) -> DataFrame:
+    return materialize(bases.withColumn("basket", F.monotonically_increasing_id()))
+
+
+def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
+    """The short token sets in at least ``least`` blocked addresses, with their rarest token.
+
+    A token that rules out none of a set's clean addresses cannot raise its confidence, nor that of
+    any larger set. Such branches hold only redundant rules and are not followed.
+    """
+    bases = baskets.selectExpr("*", "string(NULL) AS suffix", "bigint(NULL) AS clean")
+    found = []
+    while True:
+        extended = bases.withColumn("token", F.explode("tokens")).drop("tokens")
+        extended = extended.withColumn("pattern", F.concat_ws(" ", "suffix", "token"))
+        counts = materialize(
+            extended.groupBy("pattern", "clean")
+            .agg(F.sum("blocked").alias("support"), F.sum("labelled").alias("seen"))
+            .where(F.col("support") >= least)
+            .where("clean IS NULL OR seen - support < clean")
+            .drop("clean")
+        )
+        found.append(counts)
+        growing = counts.where("support < seen")
+        if len(found) == MAX_RULE_TOKENS or not (rows := growing.count()):
+            break
+        bases = _stored(_conditional_bases(extended, Counted(growing, rows)))
+    return reduce(DataFrame.unionByName, found).selectExpr(
+        "sort_array(split(pattern, ' ')) AS items",
+        "substring_index(pattern, ' ', 1) AS anchor",
+        "support",
+        "support / seen AS confidence",
     )
 
 
@@ -92,23 +117,16 @@ def mine_rules(
     blocked addresses and its ``confidence``. Rows with a null label are passed over, repeated rows
     count each time, and too few blocked addresses give no rules.
     """
-    # Equal token sets are summed within partitions, so that none stands for unboundedly many.
-    baskets = materialize(
+    baskets = _stored(
         labelled.select(url_tokens("url").alias("tokens"), "blocked")
         .where("blocked IS NOT NULL")
-        .withColumn("salt", F.spark_partition_id())
-        .groupBy("tokens", "salt")
+        .groupBy("tokens")
         .agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("labelled"))
     )
     sums = baskets.agg(*totals("blocked", "labelled")).first()
     least = max(MIN_EXAMPLES, math.ceil(min_support * sums.labelled))
-    candidates = materialize_counted(_frequent_sets(baskets, sums.blocked, least))
-    confident = materialize_counted(
-        matching_rules(baskets, candidates)
-        .groupBy("rule.items", "anchor")
-        .agg(*map(F.expr, ("sum(blocked) AS support", "support / sum(labelled) AS confidence")))
-        .where(F.col("confidence") >= min_confidence)
-    )
+    candidates = _frequent_sets(baskets, least)
+    confident = materialize_counted(candidates.where(F.col("confidence") >= min_confidence))
     redundant = (
         matching_rules(confident.frame.selectExpr("items AS tokens", "confidence"), confident)
         .where("size(rule.items) < size(tokens) AND rule.confidence >= confidence")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from feedgauge.llm import jobs, settings
-from feedgauge.llm.url_filter import judge_urls
+from feedgauge.llm.url_filter import judge_urls, label_by_host_words
 from feedgauge.llm.url_rules import mine_rules, url_tokens
 from tests.llm.building import assert_passed_through, with_clashing_columns
 
@@ -36,22 +36,57 @@ def rules(labelled):
     return mine_rules(with_clashing_columns(labelled), min_support=0.01)
 
 
-def test_rules_are_those_that_counting_every_combination_gives(labelled, rules):
+def counted_rules(labelled, least: int) -> dict:
     seen, bad = Counter(), Counter()
     for tokens, blocked in labelled.select(url_tokens("url"), "blocked").collect():
         for items in (own for size in (1, 2, 3) for own in combinations(tokens, size)):
             seen[items] += 1
             bad[items] += blocked
-    good = {own: bad[own] / seen[own] for own in seen if bad[own] >= max(30, 0.9 * seen[own])}
-    expected = {
+    good = {own: bad[own] / seen[own] for own in seen if bad[own] >= max(least, 0.9 * seen[own])}
+    return {
         own: (bad[own], confidence)
         for own, confidence in good.items()
-        if not any(set(other) < set(own) and good[other] >= confidence for other in good)
+        if not any(
+            good.get(other, 0) >= confidence
+            for size in range(1, len(own))
+            for other in combinations(own, size)
+        )
     }
+
+
+def by_items(rules) -> dict:
     found = {tuple(row["items"]): (row.support, row.confidence) for row in rules.frame.collect()}
+    assert len(found) == rules.rows
+    return found
+
+
+def test_rules_are_those_that_counting_every_combination_gives(labelled, rules):
+    found, expected = by_items(rules), counted_rules(labelled, 30)
     assert found == expected and {("host:casino",), ("host:free", "path:pills")} <= set(found)
 
 
+def test_a_busy_host_of_many_words_still_supports_the_word_it_shares(spark):
+    urls = ["http://casino.example/" + "/".join("abcdefghijklmnopqrst")] * 200
+    urls += ["http://casino.other/", *["http://news.example/", "http://news.other/"] * 50]
+    pages = spark.createDataFrame([(url,) for url in urls], "url string")
+    labelled = label_by_host_words(pages, ["casino"])
+    mined = mine_rules(labelled)
+    assert by_items(mined) == counted_rules(labelled, 3)
+    judged = judge_urls(labelled, [], mined).collect()
+    assert all((row.verdict == "block") == row.blocked for row in judged)
+
+
+def test_long_addresses_give_every_rule_of_words_that_are_harmless_alone(spark, nothing_is_small):
+    pick, words, rows = random.Random(0), [a + b for a in "abcde" for b in "abcdefgh"], []
+    for _ in range(400):
+        host, path = pick.choice(["busy"] * 4 + ["news", "shop"]), pick.sample(words, 20)
+        blocked = ({"aa", "bb", "cc"} <= set(path)) or (host == "busy" and pick.random() < 0.8)
+        rows += [(f"http://{host}.example/{'/'.join(path)}", blocked)] * pick.randint(1, 2)
+    labelled = spark.createDataFrame(rows, SCHEMA)
+    found = by_items(mine_rules(labelled))
+    assert found == counted_rules(labelled, 3) and ("path:aa", "path:bb", "path:cc") in found
+
+
 def test_held_out_addresses_get_their_true_verdict(spark, rules, nothing_is_small):
     judged = judge_urls(spark.createDataFrame(made_up_labels(1, 500, noise=0), SCHEMA), [], rules)
     for row in judged.collect():
