@@ -22,8 +22,7 @@ from feedgauge.llm.addresses import url_host, url_path, url_query
 from feedgauge.llm.frames import attach
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 
-# A rule must fit this share of all labelled addresses, and this many, among the blocked ones.
-MIN_SUPPORT = 0.001
+# A rule must fit this many blocked addresses. A share would hide small sites in a large corpus.
 MIN_EXAMPLES = 3
 MIN_CONFIDENCE = 0.9
 MAX_RULE_TOKENS = 3
@@ -109,13 +108,14 @@ def _frequent_sets(baskets: DataFrame, least: int) -> DataFrame:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_support: float = 0.0, min_confidence: float = MIN_CONFIDENCE
 ) -> Counted:
     """From rows with a ``url`` and whether it is ``blocked``, the rules that predict a block.
 
     A rule has its ``items``, the ``anchor`` it is indexed under, its ``support`` as a number of
     blocked addresses and its ``confidence``. Rows with a null label are passed over, repeated rows
-    count each time, and too few blocked addresses give no rules.
+    count each time, and too few blocked addresses give no rules. A rule needs a support of
+    ``MIN_EXAMPLES``, which ``min_support`` can raise to a share of all labelled addresses.
     """
     baskets = _stored(
         labelled.select(url_tokens("url").alias("tokens"), "blocked")
@@ -123,7 +123,7 @@ def mine_rules(
         .groupBy("tokens")
         .agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("labelled"))
     )
-    sums = baskets.agg(*totals("blocked", "labelled")).first()
+    sums = baskets.agg(*totals("labelled")).first()
     least = max(MIN_EXAMPLES, math.ceil(min_support * sums.labelled))
     candidates = _frequent_sets(baskets, least)
     confident = materialize_counted(candidates.where(F.col("confidence") >= min_confidence))

@@ -122,6 +122,11 @@ def test_a_frequent_address_of_many_words_does_not_swamp_the_search(spark):
     assert mined and all(len(row["items"]) == 1 and row.support == 300 for row in mined)
 
 
+def test_clean_addresses_do_not_hide_a_small_unwanted_site(spark):
+    rows = [("http://poker.example/", True)] * 3 + [("http://news.example/", False)] * 10_000
+    assert by_items(mine_rules(spark.createDataFrame(rows, SCHEMA))) == {("host:poker",): (3, 1.0)}
+
+
 def test_no_labels_give_no_rules(spark):
     assert mine_rules(spark.createDataFrame([], SCHEMA)).rows == 0
 
