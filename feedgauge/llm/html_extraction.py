@@ -15,6 +15,8 @@ from feedgauge.llm.page_templates import deduce_templates, per_site, with_templa
 
 # The main part is narrowed down to a container while that holds this share of its weight.
 MAIN_SHARE = 0.6
+# Beside the main part, a slot with less than this share of its novelty holds notices or adverts.
+MIN_NOVELTY_SHARE = 0.5
 # What text in a repeated structure, such as a list of comments, weighs against running text.
 RECORD_WEIGHT = 0.1
 # What an article or main element adds to its text's weight, as a factor and in characters.
@@ -26,6 +28,7 @@ MIN_UNLINKED_SHARE = 0.3
 class Slot(NamedTuple):
     fresh: float
     is_record: bool
+    novelty: float = 1.0
 
 
 Template = Mapping[int, Slot]
@@ -72,6 +75,48 @@ def _main_element(page: Page, own_weights: list[float]) -> int:
     return main
 
 
+def _parts_beside(page: Page, main: int) -> dict[int, int]:
+    """Each element passed over on the way to ``main``, with the top of the branch that it is in.
+
+    That way starts at the nearest article or main element, and leads into no other article.
+    """
+    way, at = set(), main
+    while at > 0 and page.elements[at].tag not in ("article", "main"):
+        way.add(at := page.elements[at].parent)
+    parts = {at: at for at in way}
+    for at, element in enumerate(page.elements):
+        if element.parent in parts and at != main and element.tag != "article":
+            parts[at] = at if element.parent in way else parts[element.parent]
+    return parts
+
+
+def _continuations(
+    page: Page, blocks: list[Block], template: Template, main: int, inside: set[int]
+) -> set[int]:
+    """The elements of the parts beside ``main`` in which its article goes on.
+
+    Such a part fills one of the article's own slots, or has fresh text that is no record: in a
+    paragraph or heading, in a section, or anywhere in a main element.
+    """
+    elements, parts = page.elements, _parts_beside(page, main)
+    if not parts:
+        return set()
+    own_roles = {elements[block.element].role for block in blocks if block.element in inside}
+    unknown = Slot(0.0, False)
+    heaviest = max((template.get(role, unknown) for role in own_roles), default=unknown)
+    in_main = elements[min(parts)].tag == "main"
+
+    def goes_on(block: Block) -> bool:
+        element, part = elements[block.element], elements[parts[block.element]]
+        slot = template.get(element.role, unknown)
+        is_fresh = block.unlinked_chars > 0 and slot.novelty >= MIN_NOVELTY_SHARE * heaviest.novelty
+        is_prose = in_main or part.tag == "section" or element.tag == "p" or element.tag in HEADINGS
+        return element.role in own_roles or (is_fresh and is_prose and not slot.is_record)
+
+    kept = {parts[block.element] for block in blocks if block.element in parts and goes_on(block)}
+    return {at for at, part in parts.items() if part in kept}
+
+
 def main_text(html: str | None, template: Template) -> str:
     """One page's article, given its site's template, which may be empty."""
     page = parse(html)
@@ -80,6 +125,7 @@ def main_text(html: str | None, template: Template) -> str:
     main = _main_element(page, weights)
     inside = {main}
     inside.update(at for at, element in enumerate(page.elements) if element.parent in inside)
+    inside |= _continuations(page, blocks, template, main, inside)
     blocks = [block for block in blocks if block.element in inside]
 
     # Where a site repeats one article, that looks like template text but outweighs the slots.
@@ -99,7 +145,7 @@ def main_text(html: str | None, template: Template) -> str:
 
 def _extract(html: pa.Array, sites: pa.Array, templates: pa.Array) -> pa.Array:
     def read(cells: list[dict]) -> Template:
-        return {cell["token"]: Slot(cell["fresh"], cell["is_record"]) for cell in cells}
+        return {cell["token"]: Slot(*(cell[name] for name in Slot._fields)) for cell in cells}
 
     own = per_site(sites, templates, read)
     return pa.array([main_text(page.as_py(), next(own)) for page in html], pa.string())
@@ -108,10 +154,11 @@ def _extract(html: pa.Array, sites: pa.Array, templates: pa.Array) -> pa.Array:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add the ``text`` of each page's article, from its ``html`` and that of its host's pages.
 
-    The article is the part of the template whose slots hold most of the site's fresh text. The
-    template's own text is removed from it, and so is whatever markup marks as a menu, header,
-    footer, sidebar, notice, advert, form or comment. Character references are decoded, white space
-    becomes one space, and blocks are joined in page order by one space.
+    The article is the part of the template whose slots hold most of the site's fresh text, with
+    the parts beside it in which its running text goes on. The template's own text is removed from
+    it, and so is whatever markup marks as a menu, header, footer, sidebar, notice, advert, form or
+    comment. Character references are decoded, white space becomes one space, and blocks are joined
+    in page order by one space.
 
     A host with too few pages has no template, and each of its pages is weighed on its own. Null or
     empty html gives an empty text, broken markup is closed where it ends, and pages of any length

@@ -55,7 +55,8 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_classes(sequences: DataFrame) -> DataFrame:
     """Each frequent token with its ``class_id`` and, for an element, its ``fresh`` text per page.
 
-    Each distinct unlinked text is fresh once, so notices and rotating adverts bring little.
+    Each distinct unlinked text is fresh once, so notices and rotating adverts bring little. The
+    element's ``novelty`` is the share of all its text that is fresh.
     """
     facts = """inline(concat(
         transform(tokens, t -> (t AS token, 1 AS uses, 0 AS pages, NULL AS role, NULL AS chars)),
@@ -67,8 +68,9 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
     vector = "xxhash64(sum(uses * (page & 268435455)), sum(uses * (page >>> 36)), sum(uses))"
     as_token_and_as_slot = f"""inline(array(
         if(pages >= if(role IS NULL, {MIN_PAGES}, {MIN_TEXT_PAGES}),
-            (token, (class_id, uses, pages, role IS NULL AS is_tag) AS own, 0L AS fresh), NULL),
-        (role AS token, NULL AS own, chars AS fresh)))"""
+            (token, (class_id, uses, pages, role IS NULL AS is_tag) AS own,
+                0L AS fresh, 0L AS written), NULL),
+        (role AS token, NULL AS own, chars AS fresh, chars * uses AS written)))"""
     tokens = (
         sequences.selectExpr("site", "page", facts)
         .groupBy("site", "token")
@@ -82,7 +84,7 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
         .groupBy("site", "token")
         .agg(
             *[F.max(f"own.{name}").alias(name) for name in ("class_id", "uses", "pages", "is_tag")],
-            F.sum("fresh").alias("fresh"),
+            *[F.sum(name).alias(name) for name in ("fresh", "written")],
         )
         .where("class_id IS NOT NULL")
     )
@@ -99,6 +101,7 @@ def _frequent_classes(sequences: DataFrame) -> DataFrame:
             "is_tag",
             "fresh / pages AS fresh",
             "uses > pages AND tags > 2 AS is_record",
+            "fresh / greatest(written, 1) AS novelty",
         )
     )
 
@@ -170,7 +173,8 @@ def deduce_templates(pages: DataFrame) -> Counted:
     """From pages with ``site``, a ``page`` hash and the html as ``text``, the templates' tokens.
 
     A row has the ``site``, the ``token``, the ``fresh`` characters that its slot holds per page,
-    and whether it ``is_record``: part of a structure that repeats, as comments and teasers do.
+    their share of the slot's text as ``novelty``, and whether it ``is_record``: part of a structure
+    that repeats, as comments and teasers do.
     """
     sequences = materialize(pages.select("site", "page", "text").mapInArrow(_tokenize, _SEQUENCES))
     classes = materialize_counted(_frequent_classes(sequences))

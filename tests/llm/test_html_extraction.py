@@ -81,6 +81,36 @@ def test_a_page_without_a_template(page, text):
     assert main_text(page, {}) == text
 
 
+SPLIT_LAYOUTS = [
+    "<main><section>{}</section><section>{}</section><section>{}</section></main><p>else",
+    "<main>{}<div class=a><div>{}</div></div><ul><li>{}</ul></main>",
+    "<div><section>{}</section><section>{}</section><section>{}</section></div>",
+    "<div class=a><h2>{}</h2></div><div class=b><div><p>{}</div><div><p>{}</div></div>",
+    "<div class=part>{}</div><div class=part>{}</div><div class=part>{}</div>",
+]
+
+
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_containers_is_kept_whole(layout):
+    parts = [prose(random.Random(words), words) for words in (5, 140, 30)]
+    assert main_text(layout.format(*parts), {}) == " ".join(parts)
+
+
+def test_a_template_tells_further_sections_from_unmarked_adverts_and_comments(spark):
+    pick, rows = random.Random(0), []
+    for number in range(40):
+        parts = [prose(pick, 5), prose(pick, 200), prose(pick, 20 if number else 900)]
+        advert = prose(random.Random(number % 3), 30)
+        comments = "".join(
+            f"<div class=k><h4>{prose(pick, 1)}</h4><p>{prose(pick, 20)}</div>"
+            for _ in range(number % 5)
+        )
+        sections = "".join(f"<section><p>{part}</section>" for part in parts)
+        page = f"<main><div class=c><p>{advert}</div>{sections}<div class=f>{comments}</div></main>"
+        rows.append((f"http://a.example/{number}", page, " ".join(parts)))
+    assert_extracted(spark, rows)
+
+
 @given(st.lists(st.sampled_from([*"<>/='\" &;!-pa", "div", "h1", "article", "main", "script"])))
 def test_no_markup_breaks_the_parser(parts):
     text = main_text("".join(parts), {})
