@@ -11,7 +11,7 @@ from feedgauge.llm.language_id import keep_languages
 from feedgauge.llm.language_model import train_language_model
 from feedgauge.llm.mixing import mix_sources, repeat_copies
 from feedgauge.llm.near_duplicates import drop_near_duplicates
-from feedgauge.llm.packing import pack, with_checksums
+from feedgauge.llm.packing import assemble, pack, with_checksums
 from feedgauge.llm.pseudonyms import pseudonymize
 from feedgauge.llm.tables import DOCUMENT_COLUMNS, read_documents
 from feedgauge.llm.texts import word_count
@@ -48,10 +48,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Every piece of every document, repeats included, with its ids and place in a sequence."""
     tokenizer = settings.tokenizer_file()
     pieces = token_pieces(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_ID)
-    return pack(with_checksums(pieces).drop("ids"), settings.SEQUENCE_TOKENS)
+    return pack(with_checksums(pieces), settings.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -64,10 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to a source's documents, storing each result in a folder of ``output``."""
+    """Apply the stages to a source's documents, storing each result in a folder of ``output``.
+
+    Gives the placed pieces with their token ids. With ``output``, they are also joined into one row
+    per training sequence, in its folder ``sequences``.
+    """
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         folder = output_folder(spark, output, name)
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
+    if output is not None:
+        assemble(docs).write.parquet(output_folder(spark, output, "sequences"))
     return docs

@@ -1,9 +1,12 @@
 """Each stage's decisions take effect. The planted personal data is made up for the test."""
 
+import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from feedgauge.llm import settings
 from feedgauge.llm.tables import DOCUMENT_COLUMNS, DOCUMENTS, read_documents
 from tests.llm.building import with_clashing_columns
 
@@ -27,7 +30,7 @@ def stages(spark, small_tables, tmp_path_factory) -> dict[str, pd.DataFrame]:
     source = with_clashing_columns(documents.union(spark.createDataFrame(planted, DOCUMENTS)))
     source.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    return {name: pd.read_parquet(folder / "out" / name) for name in NAMES}
+    return {name: pd.read_parquet(folder / "out" / name) for name in [*NAMES, "sequences"]}
 
 
 def test_all_but_the_last_stage_return_documents(stages):
@@ -66,6 +69,19 @@ def test_every_copy_is_packed(stages):
     assert fill.max() <= 2048 and fill.mean() > 2000
 
 
+def test_the_written_sequences_hold_every_token_of_the_mix(stages):
+    tokenizer, size = Tokenizer.from_file(settings.tokenizer_file()), settings.SEQUENCE_TOKENS
+    expected, found = [], []
+    for row in stages["source_mixing"].itertuples():
+        ids = [*tokenizer.encode(row.text, add_special_tokens=False).ids, settings.END_ID]
+        expected += [(row.doc_id, n // size, ids[n : n + size]) for n in range(0, len(ids), size)]
+    for row in stages["sequences"].itertuples():
+        cuts = [piece["offset"] for piece in row.pieces[1:]]
+        for piece, ids in zip(row.pieces, np.split(np.frombuffer(row.ids, "<u4"), cuts)):
+            found.append((piece["doc_id"], piece["piece"], ids.tolist()))
+    assert sorted(found) == sorted(expected)
+
+
 def test_no_documents_pass_through_all_stages(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
