@@ -17,7 +17,6 @@ from feedgauge.llm.texts import raw_bytes, text_chunks
 # The ISO 639 code for an undetermined language.
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 2000
-MAX_LANGUAGES = 120
 
 _FEATURE_BITS = 16
 _FEATURES = 2**_FEATURE_BITS
@@ -82,19 +81,16 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def train_language_model(
-    labelled: DataFrame,
-    texts_per_language: int = TEXTS_PER_LANGUAGE,
-    max_languages: int = MAX_LANGUAGES,
+    labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel:
     """Fit on rows with ``text`` and ``lang``: about ``texts_per_language`` whole texts of each.
 
-    The sample is drawn by a hash of the text, and the ``max_languages`` most frequent labels are
-    learnt, which bounds the model. Rows without a label or a text are passed over; without any
-    others the model knows only the unknown language.
+    The sample is drawn by a hash of the text. Every label is learnt, and adds 256 KB to the model.
+    Rows without a label or a text are passed over; without any others the model knows only the
+    unknown language.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang") != UNKNOWN)
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(sorted(frequent.take(max_languages)))
+    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     counts = np.zeros((len(sizes), _FEATURES))
     if sizes:
         rows_with_label = F.get(constant_array(sizes.values()), F.col("label").cast("int"))

@@ -30,6 +30,16 @@ def test_held_out_documents_and_their_first_words_are_identified(spark, large_ta
         assert found.selectExpr("avg(int(accepted AND language = lang))").first()[0] > least
 
 
+def test_the_rarest_of_many_languages_are_learnt_and_kept(spark):
+    # These languages are made up for the test: each has one word, in signs of its own.
+    words = {f"x{n:03}": "".join(chr(0x4E00 + 67 * n + k) for k in range(6)) for n in range(130)}
+    rows = [(f"{word} " * 20, lang, "source") for lang, word in words.items()]
+    documents = spark.createDataFrame(rows + rows[:120], "text string, lang string, source string")
+    model = train_language_model(documents)
+    assert model.languages == tuple(words)
+    assert sorted(keep_languages(documents, model).collect()) == sorted(documents.collect())
+
+
 def test_each_kind_of_evidence_decides_a_text_that_could_be_either(spark, nothing_is_small):
     rows = [("", ENGLISH, f"site{n}.com", None) for n in range(60)]
     rows += [("", GERMAN, "de.mixed.com", None), ("", ENGLISH, "en.mixed.com", None)] * 10
