@@ -7,7 +7,7 @@ shuffle, so that they stay large however many buckets there are.
 """
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from feedgauge.llm.arrays import equal_runs
+from feedgauge.llm.arrays import bounded_runs, equal_runs
 
 Records = dict[str, np.ndarray]
 
 FAN_OUT = 1024
+# A task that splits parcels unpacks this many records at a time, or a single larger parcel.
+RECORDS_AT_ONCE = 2**19
 
 _HEADER = struct.Struct("<qI")
 
@@ -72,15 +74,27 @@ class Route:
             table[name] = pa.array(packed, pa.binary())
         return pa.table(table)
 
-    def records(self, parcels: pa.Table) -> Records:
+    def records(self, parcels: pa.Table | pa.RecordBatch) -> Records:
         return {
             name: np.concatenate([np.empty(0, np.int64), *map(_unpack, parcels[name].to_pylist())])
             for name in self.columns
         }
 
+    def repacked(self, parcels: pa.RecordBatch, span: int) -> Iterator[pa.RecordBatch]:
+        """The same records in parcels that each stand for ``span`` buckets."""
+        sizes = [_HEADER.unpack_from(one.as_buffer())[1] for one in parcels[self.columns[0]]]
+        for start, end in bounded_runs(np.array(sizes), RECORDS_AT_ONCE):
+            yield from self.parcels(self.records(parcels[start:end]), span).to_batches()
+
     def _split(self, parcels: DataFrame, wide: int, narrow: int) -> DataFrame:
+        """A group here can be nearly all that a sending task read, so it is never held whole."""
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self.repacked(batch, narrow)
+
         salted = parcels.withColumn("salt", F.spark_partition_id() % wide).groupBy("bucket", "salt")
-        return salted.applyInArrow(lambda few: self.parcels(self.records(few), narrow), self.schema)
+        return salted.applyInArrow(split, self.schema)
 
     def by_bucket(self, parcels: DataFrame) -> GroupedData:
         for wide, narrow in zip(self._spans, self._spans[1:]):

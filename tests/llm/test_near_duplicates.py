@@ -107,3 +107,21 @@ def test_parcels_reach_their_buckets_through_several_shuffles(spark):
 def test_the_job_agrees_with_its_sql(spark, medium_tables):
     found = jobs.similar_documents(spark, medium_tables)
     assert_matches_sql(found, jobs_sql.JACCARD_CLASSES, medium_tables)
+
+
+def test_one_senders_parcels_are_split_a_few_at_a_time(spark):
+    def address(records: dict) -> np.ndarray:
+        if len(records["value"]) > 600_000:
+            raise MemoryError("too many records at once")
+        return records["value"]
+
+    route = Route(("value",), address, buckets=4, fan_out=3)
+    sent = [route.parcels({"value": chunk}) for chunk in np.split(np.arange(1_600_000), 16)]
+    parcels = spark.createDataFrame(pa.concat_tables(sent)).coalesce(1)
+
+    def count(own: pa.Table) -> pa.Table:
+        values = route.records(own)["value"]
+        return pa.table({"records": [len(values)], "different": [len(np.unique(values))]})
+
+    found = route.by_bucket(parcels).applyInArrow(count, "records long, different long")
+    assert found.collect() == [(400_000, 400_000)] * 4
