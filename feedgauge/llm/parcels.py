@@ -19,7 +19,8 @@ from feedgauge.llm.arrays import bounded_runs, equal_runs
 
 Records = dict[str, np.ndarray]
 
-FAN_OUT = 1024
+# A further shuffle writes every record again, which pays only once parcels are mostly headers.
+FAN_OUT = 8192
 # A task that splits parcels unpacks this many records at a time, or a single larger parcel.
 RECORDS_AT_ONCE = 2**19
 

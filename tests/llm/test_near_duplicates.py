@@ -125,3 +125,8 @@ def test_one_senders_parcels_are_split_a_few_at_a_time(spark):
 
     found = route.by_bucket(parcels).applyInArrow(count, "records long, different long")
     assert found.collect() == [(400_000, 400_000)] * 4
+
+
+def test_thousands_of_buckets_are_reached_in_one_shuffle():
+    route = Route(("value",), lambda records: records["value"], buckets=6000)
+    assert route.parcels({"value": np.arange(6000)})["bucket"].to_pylist() == list(range(6000))
