@@ -1,5 +1,7 @@
 """Clusters of users who are linked by two-way conversations."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from feedgauge.functions.hashing import seeded_hash
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 from feedgauge.plans.joins import lookup_join
 
+# A pass takes at most one task for this many links, so the late, small passes cost next to nothing.
+_LINKS_PER_TASK = 10_000
+
 
 def _both_directions(links: DataFrame, *others: str) -> DataFrame:
     return links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)", *others)
@@ -37,6 +42,28 @@ def _relabel(rows: DataFrame, column: str, labels: Counted) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
+def _contract(links: DataFrame, seed: int) -> tuple[Counted, Counted]:
+    """One pass: every node's leader, and the links that remain between leaders.
+
+    The links are cached so that Spark plans with their measured size. A checkpoint inherits its
+    plan's estimate, which the two joins cube; after a dozen passes that number would have millions
+    of digits, and multiplying it would take longer than all the work on the data.
+    """
+    cached = links.select("low", "high").persist()
+    try:
+        tasks = math.ceil(cached.count() / _LINKS_PER_TASK) or 1
+        leaders = materialize_counted(_leaders(cached, seed).coalesce(tasks))
+        merged = _relabel(_relabel(cached, "low", leaders), "high", leaders)
+        return leaders, materialize_counted(
+            merged.where("low != high")
+            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
+            .distinct()
+            .coalesce(tasks)
+        )
+    finally:
+        cached.unpersist()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` of the ``(low, high)`` links a ``label`` shared by just its component.
 
@@ -46,14 +73,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     passes, remaining = [], None
     while remaining != 0:
-        leaders = materialize_counted(_leaders(links, seed=len(passes)))
+        leaders, (links, remaining) = _contract(links, seed=len(passes))
         passes.append(leaders)
-        merged = _relabel(_relabel(links, "low", leaders), "high", leaders)
-        links, remaining = materialize_counted(
-            merged.where("low != high")
-            .selectExpr("least(low, high) AS low", "greatest(low, high) AS high")
-            .distinct()
-        )
     labels = passes.pop()
     for leaders in reversed(passes):
         labels = Counted(materialize(_relabel(leaders.frame, "label", labels)), leaders.rows)

@@ -159,6 +159,19 @@ def test_a_long_chain_and_a_star_contract_in_few_passes(spark):
     assert one_pass.call_count < 20
 
 
+def test_size_estimates_do_not_compound_over_the_passes(spark):
+    chain = spark.range(60).selectExpr("id AS low", "id + 1 AS high")
+    estimates = []
+
+    def noting_estimate(frame):
+        estimates.append(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return materialize_counted(frame)
+
+    with mock.patch.object(clusters, "materialize_counted", noting_estimate):
+        assert clusters.connected_components(chain).select("label").distinct().count() == 1
+    assert len(estimates) > 6 and max(estimates) < 2**64
+
+
 def test_positions_number_each_group_without_gaps(spark):
     rows = spark.range(5000).selectExpr("id", "id < 4000 AS part")
     numbered = with_positions(rows, ["part"], "id", max_groups=2).toPandas()
