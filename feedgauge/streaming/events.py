@@ -1,68 +1,101 @@
 """Event-level tables that follow the feed stream: attributed likes and visits."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import is_like, is_view
-from feedgauge.functions.dates import at_hour, event_date, whole_seconds
+from feedgauge.functions.dates import event_date, whole_seconds
 from feedgauge.operators.filters import signed_in
 from feedgauge.operators.sessions import SESSION_COLUMNS, merge_sessions, session_fragments
 from feedgauge.plans.checkpoints import Counted, materialize, materialize_counted
 from feedgauge.plans.joins import broadcast_if_small
-from feedgauge.sources.folder_table import keys_in
+from feedgauge.plans.sizing import bounded_tasks
+from feedgauge.sources.folder_table import FolderTable, keys_in, rows_per_key
 from feedgauge.streaming.live_table import LiveTable
 
 ATTRIBUTION_WINDOW = "INTERVAL 1 HOUR"
 
+_PAIR = ["user_id", "post_id"]
+
+
+def _delay() -> Column:
+    return whole_seconds(F.col("like_time") - F.col("view_time"))
+
 
 class LikeAttribution(LiveTable):
     """Each like with the user's latest view of that post in the hour before.
 
-    The state has two kinds of keys. One counts a like's rows. The other holds, per user, post and
-    clock hour, the moments of the likes and of the views in that hour or the one before. A like's
-    count and its view's time can only rise, so each is stored whenever its own key changes.
+    ``folder/moments`` keeps every batch's likes and views by date. A batch is matched together with
+    the earlier moments of its own users and posts, and stores the likes that it may have changed.
+    A like's count and its view's time can only rise, so the greatest version of each is current.
     """
 
     name = "attributed_likes"
     keys = ("event_date", "user_id", "post_id", "like_time")
 
+    def __init__(self, events: DataFrame, folder: str):
+        super().__init__(events, folder)
+        spark, schema = events.sparkSession, self._stamped(self.changes(events), 0).schema
+        self._moments = FolderTable(spark, f"{folder}/moments", schema, subkey="batch")
+
     def changes(self, events: DataFrame) -> DataFrame:
         return (
             signed_in(events)
             .where(F.isnotnull("post_id") & (is_like() | is_view()))
-            .withColumns({"liked": is_like(), "own": at_hour(event_date(), F.hour("time"))})
-            .selectExpr(
-                "*",
-                f"stack(2, own, NULL, own + {ATTRIBUTION_WINDOW}, if(liked, time, NULL))"
-                " AS (hour, counted_like)",
-            )
-            .groupBy("user_id", "post_id", "hour", "counted_like")
-            .agg(
-                F.expr("nullif(count(counted_like), 0) AS like_rows"),
-                F.collect_set(F.struct("time", "liked")).alias("moments"),
-            )
+            .select(*_PAIR, "time", is_like().alias("liked"), F.lit(True).alias("fresh"))
         )
 
+    def _stamped(self, changes: DataFrame, batch: int) -> DataFrame:
+        stamps = {"event_date": event_date(), "batch": F.lit(batch)}
+        return changes.drop("fresh").withColumns(stamps)
+
     def to_rows(self, changes: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("user_id", "post_id", "hour").orderBy("time")
-        return self.fold(
-            changes.where(F.array_contains("moments.liked", True))
-            .selectExpr("user_id", "post_id", "hour", "like_rows", "inline(moments)")
-            .withColumn("latest_view", F.max(F.expr("if(liked, NULL, time)")).over(so_far))
-            .where("liked")
+        so_far = Window.partitionBy(*_PAIR).orderBy("time")
+        latest = {
+            f"latest_{flag}": F.max(F.when(F.col(flag), F.col("time"))).over(so_far)
+            for flag in ("view", "fresh")
+        }
+        return (
+            changes.repartition(*_PAIR)
+            .groupBy(*_PAIR, "time")
+            .agg(
+                F.count_if("liked").alias("like_rows"),
+                F.bool_or(~F.col("liked")).alias("view"),
+                F.bool_or("fresh").alias("fresh"),
+            )
+            .withColumns(latest)
+            .where(f"like_rows > 0 AND (fresh OR time - latest_fresh <= {ATTRIBUTION_WINDOW})")
             .selectExpr(
                 "date(time) AS event_date",
-                "user_id",
-                "post_id",
+                *_PAIR,
                 "time AS like_time",
                 "like_rows",
                 f"if(time - latest_view <= {ATTRIBUTION_WINDOW}, latest_view, NULL) AS view_time",
             )
+            .withColumn("delay_seconds", _delay())
         )
 
+    def store(self, changes: DataFrame, batch: int) -> None:
+        moments = self._stamped(changes, batch)
+        sizes = rows_per_key(moments)
+        rows = sum(sizes.values())
+        near = {day + timedelta(days) for day in sizes if day for days in (-1, 0, 1)}
+        with bounded_tasks(changes.sparkSession, rows):
+            if set(map(str, near)).intersection(self._moments.partitions()):
+                earlier = (
+                    self._moments.read(near)
+                    .where(F.col("batch") < batch)
+                    .join(broadcast_if_small(changes.select(_PAIR), rows), _PAIR, "left_semi")
+                    .withColumn("fresh", F.lit(False))
+                )
+                changes = changes.unionByName(earlier.select(changes.columns))
+            super().store(changes, batch)
+            self._moments.replace(moments)
+
     def fold(self, versions: DataFrame) -> DataFrame:
-        delay = whole_seconds(F.col("like_time") - F.col("view_time"))
-        return super().fold(versions).withColumn("delay_seconds", delay)
+        return super().fold(versions).withColumn("delay_seconds", _delay())
 
 
 class FeedSessions(LiveTable):

@@ -167,6 +167,16 @@ def test_a_late_view_before_midnight_corrects_a_like_after_it(spark, tmp_path):
         assert [found.delay_seconds for found in likes.collect()] == [delay]
 
 
+def test_likes_are_attributed_across_batches_without_a_state_entry_per_event(spark, tmp_path):
+    folder, output = tmp_path / "tables", tmp_path / "output"
+    liked, viewed = like(1, "2023-01-02 00:10"), view(1, "2023-01-01 23:30")
+    for rows in ([viewed, liked], [liked], [view(1, "2023-01-03")], [view(1, "2023-01-02 00:10")]):
+        source = add_rows(folder, feed_actions=rows)
+        likes = streams.stream_like_attribution(spark, source, str(output))
+        assert_matches_sql(likes, streams_sql.ATTRIBUTED_LIKES, source)
+    assert not list(output.rglob("state"))
+
+
 def test_ctr_alerts_are_stored_and_withdrawn_when_the_likes_turn_up(spark, tmp_path):
     folder, output = tmp_path / "tables", str(tmp_path / "output")
     for rows, alerts in (([view(1)] * 60 + [like(1)] * 2, 4), ([like(1)], 0)):
