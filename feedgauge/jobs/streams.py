@@ -18,7 +18,7 @@ from feedgauge.sources.tables import scan_table, stream_events, stream_table
 from feedgauge.streaming import events, metrics
 from feedgauge.streaming.live_table import LiveTable
 from feedgauge.streaming.profiles import KnownProfiles
-from feedgauge.streaming.runner import copy_by_date, run_stream
+from feedgauge.streaming.runner import copy_distinct_by_date, run_stream
 
 _COUNTS = ("likes", "views", "messages")
 
@@ -119,7 +119,7 @@ def stream_feed_dedup(
     """Store each feed event once, however often it is delivered. Signed-out rows are kept."""
     rows = stream_table(spark, source, "feed_actions", files_per_batch).drop("loaded_at")
     folder = claim(spark, output_folder(spark, output, "distinct_events"), "stream_feed_dedup")
-    return copy_by_date(rows.dropDuplicates(), folder, interval).drop("event_date")
+    return copy_distinct_by_date(rows, folder, interval).drop("event_date")
 
 
 def stream_like_attribution(

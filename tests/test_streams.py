@@ -182,3 +182,13 @@ def test_ctr_alerts_are_stored_and_withdrawn_when_the_likes_turn_up(spark, tmp_p
     for rows, alerts in (([view(1)] * 60 + [like(1)] * 2, 4), ([like(1)], 0)):
         streams.stream_ctr_alerts(spark, add_rows(folder, feed_actions=rows), output)
         assert len(pd.read_parquet(f"{output}/live_ctr/alerts")) == alerts
+
+
+def test_the_stored_events_alone_tell_a_repeated_delivery(spark, tmp_path):
+    folder, output = tmp_path / "tables", tmp_path / "output"
+    for user, loaded_at in enumerate(("2023-01-15", "2023-03-01")):
+        rows = [view(None, os=None, loaded_at=loaded_at), *[view(user, loaded_at=loaded_at)] * 2]
+        source = add_rows(folder, feed_actions=rows)
+        stored = streams.stream_feed_dedup(spark, source, str(output))
+        assert_matches_sql(stored, streams_sql.DISTINCT_EVENTS, source)
+    assert not list(output.rglob("state"))
