@@ -22,6 +22,7 @@ from feedgauge.operators import (
 )
 from feedgauge.operators.experiments import GROUP, Experiments
 from feedgauge.operators.significance import SIZES
+from feedgauge.plans.sizing import in_bounded_tasks
 from feedgauge.sources.tables import read_events, read_feed, scan_table
 
 Ids = Sequence[int] | None
@@ -178,7 +179,8 @@ def sample_ratio_check(spark: SparkSession, source: str, only: Ids = None) -> Da
 
 def group_balance(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
     """Check that both groups have the same mix of gender, age band and os."""
-    return validity.group_balance(read_feed(spark, source), _experiments(spark, source, only))
+    feed = read_feed(spark, source)
+    return in_bounded_tasks(validity.group_balance(feed, _experiments(spark, source, only)), feed)
 
 
 def crossover_users(spark: SparkSession, source: str, only: Ids = None) -> DataFrame:
