@@ -11,11 +11,13 @@ from feedgauge.operators import audience, funnel, kpis, sketches
 from feedgauge.operators.filters import (
     arrival_batches,
     filter_arrived_since,
+    filter_days_ago,
     filter_since,
     filter_trailing_days,
 )
 from feedgauge.operators.slices import SLICE
 from feedgauge.plans.checkpoints import materialize, output_folder
+from feedgauge.plans.sizing import bounded_tasks, in_bounded_tasks
 from feedgauge.sources.delivery import deliver, deliver_message
 from feedgauge.sources.merged_table import MergedTable
 from feedgauge.sources.tables import read_events, read_feed, read_messages
@@ -29,6 +31,11 @@ def _yesterday(run_date: date) -> str:
     return (run_date - timedelta(1)).isoformat()
 
 
+def _report(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    feed = filter_days_ago(read_feed(spark, source), run_date, *kpis.DAYS_AGO.values())
+    return in_bounded_tasks(kpis.kpi_report(feed, run_date), feed)
+
+
 def daily_kpis(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, days: int = REPORT_DAYS
 ) -> DataFrame:
@@ -44,7 +51,7 @@ def kpi_report(
 
     It is stored under its date in ``output``, replacing an earlier run's.
     """
-    report = kpis.kpi_report(read_feed(spark, source), run_date)
+    report = _report(spark, source, run_date)
     return deliver(report, output, "kpi_report", _yesterday(run_date))
 
 
@@ -52,7 +59,7 @@ def kpi_report_message(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The daily report as eight lines for the team's chat, left in ``output`` as one text file."""
-    lines = materialize(kpis.report_lines(kpis.kpi_report(read_feed(spark, source), run_date)))
+    lines = materialize(kpis.report_lines(_report(spark, source, run_date)))
     deliver_message(lines, output, "kpi_message", _yesterday(run_date))
     return lines
 
@@ -62,13 +69,14 @@ def kpi_series(
 ) -> DataFrame:
     """The six series behind the report's charts, stored in ``output`` in date order."""
     recent = filter_trailing_days(read_feed(spark, source), run_date, REPORT_DAYS)
-    series = kpis.as_series(kpis.daily_kpis(recent), kpis.TRACKED)
+    series = kpis.as_series(in_bounded_tasks(kpis.daily_kpis(recent), recent), kpis.TRACKED)
     return deliver(series, output, "kpi_series", _yesterday(run_date), ("event_date", "metric"))
 
 
 def kpi_period_changes(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """The report's KPIs with their daily and weekly changes, for every date in the history."""
-    daily = kpis.daily_kpis(filter_since(read_feed(spark, source), since, WEEK))
+    feed = filter_since(read_feed(spark, source), since, WEEK)
+    daily = in_bounded_tasks(kpis.daily_kpis(feed), feed)
     return filter_since(kpis.period_changes(kpis.as_series(daily, kpis.TRACKED)), since)
 
 
@@ -100,8 +108,9 @@ def daily_kpis_late_merge(
     """
     feed = read_feed(spark, source)
     table = BatchedKpis(feed, output_folder(spark, output, "daily_kpis"))
-    for number, batch in arrival_batches(feed, batch_starts, first_batch):
-        table.merge(batch, number)
+    with bounded_tasks(spark, feed.count()):
+        for number, batch in arrival_batches(feed, batch_starts, first_batch):
+            table.merge(batch, number)
     return table.read()
 
 

@@ -21,6 +21,8 @@ from feedgauge.plans.joins import broadcast_if_small
 
 KPIS = ("dau", "likes", "views", "ctr", "lpu", "posts", "events")
 TRACKED = ("dau", "likes", "views", "ctr", "posts", "lpu")
+# The date that the report is about and the two that it is compared with.
+DAYS_AGO = {"now": 1, "dod": 2, "wow": 8}
 
 # The report's lines that carry changes, in order: the label, the KPI and its number style.
 REPORT_LINES = (
@@ -107,12 +109,11 @@ def period_changes(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def kpi_report(feed: DataFrame, run_date: date, by: Sequence[str] = ()) -> DataFrame:
     """Yesterday's KPIs with their ``_dod`` and ``_wow`` changes. Only three dates are read."""
-    days_ago = {"now": 1, "dod": 2, "wow": 8}
-    daily = daily_kpis(filter_days_ago(feed, run_date, *days_ago.values()), by)
+    daily = daily_kpis(filter_days_ago(feed, run_date, *DAYS_AGO.values()), by)
     day, figures = F.col("event_date"), F.struct(*KPIS)
     on_date = [
         F.max(F.when(day == days_before(run_date, days), figures)).alias(name)
-        for name, days in days_ago.items()
+        for name, days in DAYS_AGO.items()
     ]
     changes = [
         relative_change(f"now.{kpi}", f"{period}.{kpi}").alias(f"{kpi}_{period}")
