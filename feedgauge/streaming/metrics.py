@@ -3,11 +3,15 @@
 Distinct counts are exact: a member adds 1 to a running sum when it is seen for the first time.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgauge.functions.actions import action_flags, count_actions, totals
 from feedgauge.functions.dates import at_hour, event_date
+from feedgauge.functions.hashing import shard
+from feedgauge.functions.labels import DIMENSIONS
 from feedgauge.functions.ratios import ratio
 from feedgauge.operators.activity import METRICS
 from feedgauge.operators.experiments import ARMS, EXPERIMENT, FLAGGED_GROUP
@@ -17,6 +21,8 @@ from feedgauge.operators.profiles import with_labels
 from feedgauge.operators.ratio_metrics import ACTIONS, linearized_from_sums
 from feedgauge.operators.slices import SLICE, by_dimension
 from feedgauge.plans.checkpoints import materialize
+from feedgauge.plans.joins import broadcast_if_small
+from feedgauge.plans.sizing import bounded_tasks
 from feedgauge.sources.folder_table import FolderTable, keys_in
 from feedgauge.streaming.live_table import LiveTable
 
@@ -24,6 +30,10 @@ from feedgauge.streaming.live_table import LiveTable
 ALERT_MIN_VIEWS = 50
 ALERT_VIEWS_PER_LIKE = 20
 
+_USER_HOUR = ["event_date", "hour_start", "user_id"]
+_HOURLY_COUNTS = ("views", "likes", "messages_sent")
+_SERIES_PER_MONTH = 64
+
 
 def _with_first_sightings(counts: DataFrame, members: DataFrame, *counters: str) -> DataFrame:
     """``counts`` and, once for each distinct row of ``members``, that row with the ``counters``."""
@@ -71,21 +81,75 @@ class UserActivity(LiveTable):
 
 
 class HourlySlices(LiveTable):
-    """Users, views, likes and messages sent per hour and slice, from ``counted_events``."""
+    """Users, views, likes and messages sent per hour and slice, from ``counted_events``.
+
+    ``folder/user_hours`` keeps every batch's counts by user, hour and labels, which tell who is new
+    to a slice. A row names the last ``batch`` that added to it, so a repeated one adds nothing.
+    Rows are stored by ``series``, a month of a slice, and only the changed series are rewritten.
+    """
 
     name = "live_slices"
-    keys = ("event_date", "hour_start", *SLICE)
+    keys = ("series", "event_date", "hour_start", *SLICE)
+    partition = "series"
     max_writes = 1
 
+    def __init__(self, events: DataFrame, folder: str):
+        super().__init__(events, folder)
+        spark, schema = events.sparkSession, self._summary(self.changes(events), 0).schema
+        self._user_hours = FolderTable(spark, f"{folder}/user_hours", schema, subkey="batch")
+
     def changes(self, events: DataFrame) -> DataFrame:
-        hourly = events.withColumn("hour_start", at_hour("event_date", F.hour("time")))
-        rows = by_dimension(with_labels(hourly)).withColumnRenamed("messages", "messages_sent")
+        hourly = with_labels(events).withColumn("hour_start", at_hour("event_date", F.hour("time")))
+        return hourly.drop("time").withColumnRenamed("messages", "messages_sent")
+
+    def _summary(self, changes: DataFrame, batch: int) -> DataFrame:
+        counts = changes.groupBy(*_USER_HOUR, *DIMENSIONS).agg(*totals(*_HOURLY_COUNTS))
+        return counts.withColumn("batch", F.lit(batch))
+
+    def _added(self, summaries: DataFrame, batch: int) -> DataFrame:
+        """What a batch adds to each slice, given its summary and its users' earlier ones."""
+        is_own, month = F.col("batch") == batch, F.trunc("event_date", "month").cast("string")
         return (
-            _with_first_sightings(rows, rows.select(*self.keys, "user_id"), "1 AS users")
+            by_dimension(summaries.repartition(*_USER_HOUR))
+            .groupBy(*_USER_HOUR, *SLICE)
+            .agg(
+                F.max("batch").alias("batch"),
+                F.bool_and(is_own).cast("int").alias("users"),
+                *[F.sum(F.when(is_own, F.col(name))).alias(name) for name in _HOURLY_COUNTS],
+            )
+            .where(is_own)
+            .groupBy("event_date", "hour_start", *SLICE, "batch")
+            .agg(*totals("users", *_HOURLY_COUNTS))
+            .withColumn("series", F.concat_ws("_", month, shard(_SERIES_PER_MONTH, *SLICE)))
+        )
+
+    def to_rows(self, changes: DataFrame) -> DataFrame:
+        return self._added(self._summary(changes, 0), 0)
+
+    def store(self, changes: DataFrame, batch: int) -> None:
+        spark, rows = changes.sparkSession, changes.count()
+        user_hours = replace(self._user_hours, spark=spark)
+        with bounded_tasks(spark, rows):
+            user_hours.replace(self._summary(changes, batch))
+            known = user_hours.read(user_hours.partitions_with(batch))
+            own = known.where(F.col("batch") == batch)
+            users = broadcast_if_small(own.select(_USER_HOUR), rows)
+            earlier = known.where(F.col("batch") < batch).join(users, _USER_HOUR, "left_semi")
+            added = materialize(self._added(own.unionByName(earlier) if batch else own, batch))
+        counts = [
+            F.expr(f"if(min(batch) < {batch}, sum({name}), max({name})) AS {name}")
+            for name in ("users", *_HOURLY_COUNTS)
+        ]
+        self.table.upsert(
+            added.unionByName(self.table.read(keys_in(added, self.partition)))
             .groupBy(*self.keys)
-            .agg(*totals("users", "views", "likes", "messages_sent"))
+            .agg(*counts, F.max("batch").alias("batch"))
+            .where(F.col("batch") == batch)
         )
 
+    def read(self) -> DataFrame:
+        return super().read().drop("series", "batch")
+
 
 class ExperimentMonitor(LiveTable):
     """Group sizes, CTRs and the linearized test per experiment, from ``Experiments.exposures``.

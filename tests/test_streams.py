@@ -192,3 +192,13 @@ def test_the_stored_events_alone_tell_a_repeated_delivery(spark, tmp_path):
         stored = streams.stream_feed_dedup(spark, source, str(output))
         assert_matches_sql(stored, streams_sql.DISTINCT_EVENTS, source)
     assert not list(output.rglob("state"))
+
+
+def test_hourly_slices_know_a_returning_user_without_a_state_entry_per_slice(spark, tmp_path):
+    folder, output = tmp_path / "tables", tmp_path / "output"
+    for rows in ([view(1), view(2, age=70)], [like(1, os="Android"), view(3)]):
+        source = add_rows(folder, feed_actions=rows)
+        stored = streams.stream_hourly_slices(spark, source, str(output))
+    assert_matches_sql(stored, streams_sql.HOURLY_SLICES, source)
+    assert len(pd.read_parquet(output / "live_slices" / "table")) == stored.count()
+    assert not list(output.rglob("state"))
