@@ -82,7 +82,8 @@ def kpi_period_changes(spark: SparkSession, source: str, since: date | None = No
 
 def kpi_report_by_segment(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
     """KPIs and their changes for every date and slice, to see where a change comes from."""
-    daily = kpis.segment_kpis(filter_since(read_feed(spark, source), since, WEEK))
+    feed = filter_since(read_feed(spark, source), since, WEEK)
+    daily = in_bounded_tasks(kpis.segment_kpis(feed), feed)
     changes = kpis.period_changes(kpis.as_series(daily, kpis.TRACKED, SLICE), SLICE)
     return filter_since(changes, since)
 
