@@ -248,6 +248,15 @@ def test_compaction_survives_a_stop_later_appends_and_a_lost_catalog(
     assert_matches_sql(spark.table(found_again), twice, source)
 
 
+def test_compaction_streams_rows_in_their_stored_order(spark, tmp_path, table):
+    users, location = [5, 3, 9, 1, 7], str(tmp_path / "stored")
+    feed = read_feed(spark, add_rows(tmp_path / "tables", feed_actions=[*map(view, users)]))
+    for _ in range(2):
+        feed.write.mode("append").partitionBy("event_date").parquet(location)
+    assert loading.event_store_compaction(spark, table, location).first()[1:] == (10, 2, 1)
+    assert [row.user_id for row in spark.table(table).collect()] == users * 2
+
+
 def test_ingest_stores_every_line_once_across_reruns_and_further_dumps(spark, tmp_path):
     folder, output, lines = tmp_path / "tables", str(tmp_path / "output"), odd_export()
     for dump in (lines[::2], lines[1::2], []):
