profile_history: shuffle events once, grouped by user and hour

Symptom: profile_history shuffled almost five times the bytes that it read.
Evidence: On 13.9 million events it shuffled 677 MB: 290 to drop repeats, 307 to move the same rows again by user and hour, and 80 to join the hours.
Fix: One aggregation by user and hour now drops repeats ahead of its shuffle and finds the hour's runs, so the second shuffle of all events and its sort are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1241 -> 999 s, shuffle 7.43 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 6055 -> 4780 s, shuffle 44.83 -> 19.47 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 5.72 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 1218 -> 954 s, shuffle 7.20 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 772 -> 671 MB.

@@ -122,18 +122,33 @@ def _differs_from_previous(window) -> Column:
 
 
 def _hourly_spans(seen: DataFrame) -> DataFrame:
-    """Runs of one profile within one user and hour; an hour's last run has no ``valid_to``."""
-    hour = Window.partitionBy("user_id", "hour").orderBy("time", F.desc("profile"))
-    moments = seen.select("user_id", "event_date", "time", *DIMENSIONS).distinct()
+    """Runs of one profile within one user and hour; an hour's last run has no ``valid_to``.
+
+    An hour's distinct moments are gathered in memory as one sorted list. Unlike a window, that
+    unites repeats before its one shuffle, so a burst of them does not load a single task.
+    """
+
+    def wins_its_time(moment: Column, place: Column) -> Column:
+        return ~moment["time"].eqNullSafe(F.get("moments", place + 1)["time"])
+
+    def starts_run(moment: Column, place: Column) -> Column:
+        previous = F.get("winners", place - 1)
+        return ~moment.dropFields("time").eqNullSafe(previous.dropFields("time"))
+
+    def as_run(start: Column, place: Column) -> Column:
+        return F.struct(
+            start["time"].alias("time"),
+            start.dropFields("time").alias("profile"),
+            F.get("starts", place + 1)["time"].alias("valid_to"),
+            (place == 0).alias("opens_hour"),
+        )
+
     return (
-        moments.withColumn("hour", at_hour("event_date", F.hour("time")))
-        .select("user_id", "hour", "time", F.struct(*DIMENSIONS).alias("profile"))
-        .withColumn("previous_time", F.lag("time").over(hour))
-        .where(~F.col("previous_time").eqNullSafe(F.col("time")))
-        .withColumn("changed", _differs_from_previous(hour))
-        .where("changed")
-        .withColumn("valid_to", F.lead("time").over(hour))
-        .withColumn("opens_hour", F.isnull("previous_time"))
+        seen.groupBy("user_id", at_hour("event_date", F.hour("time")).alias("hour"))
+        .agg(F.sort_array(F.collect_set(F.struct("time", *DIMENSIONS))).alias("moments"))
+        .withColumn("winners", F.filter("moments", wins_its_time))
+        .withColumn("starts", F.filter("winners", starts_run))
+        .select("user_id", "hour", F.inline(F.transform("starts", as_run)))
     )
 
 
