@@ -16,11 +16,13 @@ from feedgauge.jobs.reports_sql import ALL_DAILY_KPIS, KPIS_WITH_LAST_BATCH
 from feedgauge.jobs.slices_sql import ALL_DAILY_SLICES, SLICES_AS_LOADED, YESTERDAYS_SLICES
 from feedgauge.jobs.users_sql import CURRENT_PROFILES
 from feedgauge.plans.checkpoints import unique_name
+from feedgauge.sources import compaction
 from feedgauge.sources.catalog_table import CatalogTable, create_table_if_absent
-from feedgauge.sources.schemas import MESSAGE_ACTIONS, SLICES, SchemaMismatch, dated
+from feedgauge.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SLICES, SchemaMismatch, dated
 from feedgauge.sources.tables import read_feed, read_messages
 from tests.building import add_rows, like, message, odd_events, odd_export, view
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import counted_rows
 
 
 @pytest.fixture
@@ -32,6 +34,13 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def append_file(spark, folder: Path, rows: list[dict]) -> str:
+    """Add a file to each date of the rows in a stored feed, and give the feed's location."""
+    feed = read_feed(spark, add_rows(folder / unique_name("tables"), feed_actions=rows))
+    feed.write.mode("append").partitionBy("event_date").parquet(str(folder / "stored"))
+    return str(folder / "stored")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -257,6 +266,55 @@ def test_compaction_streams_rows_in_their_stored_order(spark, tmp_path, table):
     assert [row.user_id for row in spark.table(table).collect()] == users * 2
 
 
+def test_compaction_scans_the_table_once_and_crowded_dates_once_more(spark, tmp_path):
+    crowded, tidy = [view(1)] * 50, [view(1, "2023-01-01")] * 300
+    append_file(spark, tmp_path, crowded + tidy)
+    location = append_file(spark, tmp_path, crowded)
+    stored = create_table_if_absent(spark, None, dated(FEED_ACTIONS), location)
+    with counted_rows(spark) as rows:
+        report = sorted(compaction.compact(stored, 2**20).collect())
+    assert [row[1:] for row in report] == [(300, 1, 1), (100, 2, 1)]
+    assert rows["read"] <= 400 + 100 + 2 * len(report)
+
+
+def test_compaction_keeps_odd_rows_and_reports_only_dated_files_with_rows(spark, tmp_path, table):
+    blank = [view(None, os=None), view(None, os="")] * 2
+    append_file(spark, tmp_path, [*blank, view(1, None), view(1, "2023-01-01")])
+    location = append_file(spark, tmp_path, blank)
+    before = spark.read.parquet(location)
+    for day in ("2023-01-01", "2023-01-02", "2023-01-14"):
+        before.drop("event_date").limit(0).write.parquet(f"{location}/event_date={day}", "append")
+    for files_before in (2, 1):
+        report = sorted(loading.event_store_compaction(spark, table, location).collect())
+        assert [row[1:] for row in report] == [(1, 1, 1), (8, files_before, 1)]
+        assert_same_rows(spark.table(table), before)
+
+
+@pytest.mark.parametrize("fault", ["append before copy", "append after copy", "short copy"])
+def test_compaction_uses_only_a_copy_with_all_rows(spark, tmp_path, table, monkeypatch, fault):
+    append_file(spark, tmp_path, [view(1)])
+    location, copy = append_file(spark, tmp_path, [view(2)]), compaction._copy
+
+    def disturbed_copy(*arguments):
+        if fault == "append before copy":
+            append_file(spark, tmp_path, [view(3)])
+            spark.catalog.refreshTable(table)
+        copied = copy(*arguments)
+        if fault == "append after copy":
+            append_file(spark, tmp_path, [view(3)])
+        return copied
+
+    monkeypatch.setattr(compaction, "_copy", disturbed_copy)
+    if fault == "short copy":
+        monkeypatch.setattr(type(spark.range(0)), "coalesce", lambda rows, _: rows.limit(1))
+    if fault == "append before copy":
+        loading.event_store_compaction(spark, table, location)
+    else:
+        with pytest.raises(RuntimeError, match="other rows than the table"):
+            loading.event_store_compaction(spark, table, location)
+    assert spark.table(table).count() == (2 if fault == "short copy" else 3)
+
+
 def test_ingest_stores_every_line_once_across_reruns_and_further_dumps(spark, tmp_path):
     folder, output, lines = tmp_path / "tables", str(tmp_path / "output"), odd_export()
     for dump in (lines[::2], lines[1::2], []):
