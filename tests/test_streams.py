@@ -13,11 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedgauge.jobs import streams, streams_sql
+from feedgauge.plans import sizing
 from feedgauge.session import configured
 from feedgauge.sources import merged_table
 from feedgauge.sources.folder_table import FolderTable
 from tests.building import add_rows, experiment, like, odd_events, odd_experiments, view
 from tests.comparing import assert_matches_sql
+from tests.measuring import counted_rows
 from tests.test_agreement_with_sql import STATEMENTS
 
 STREAM_JOBS = [job for job in STATEMENTS if job.__module__ == streams.__name__]
@@ -194,6 +196,38 @@ def test_the_stored_events_alone_tell_a_repeated_delivery(spark, tmp_path):
     assert not list(output.rglob("state"))
 
 
+def test_new_events_are_read_once_to_count_and_once_to_store_them(spark, tmp_path):
+    source = add_rows(tmp_path / "tables", feed_actions=[*map(view, range(100))])
+    with counted_rows(spark) as rows:
+        streams.stream_feed_dedup(spark, source, str(tmp_path))
+    assert rows["read"] == 2 * 100
+
+
+def test_a_burst_of_one_user_is_stored_in_even_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 10)
+    burst = [view(1, post_id=post) for post in range(1000)]
+    late = [view(2, f"2023-01-10 {hour}:00") for hour in range(10, 20)]
+    source = add_rows(tmp_path / "tables", feed_actions=burst + late + burst)
+    stored = streams.stream_feed_dedup(spark, source, str(tmp_path))
+    assert_matches_sql(stored, streams_sql.DISTINCT_EVENTS, source)
+    quiet, busy = (
+        [pq.read_metadata(file).num_rows for file in tmp_path.rglob(f"event_date={day}/*.parquet")]
+        for day in ("2023-01-10", "2023-01-14")
+    )
+    assert quiet == [10] and max(busy) < 150
+
+
+def test_empty_batches_and_events_with_odd_or_no_times_are_stored_once(spark, tmp_path):
+    folder, output = tmp_path / "tables", str(tmp_path / "output")
+    times = [None, "1969-12-31 23:59", "2023-03-12 02:30", "9999-12-31 23:59"]
+    odd = [view(user, time, os=None) for user in (None, 1) for time in times]
+    for rows in ([], odd * 2, [], [*odd, view(2, None)]):
+        source = add_rows(folder, feed_actions=rows)
+        stored = streams.stream_feed_dedup(spark, source, output)
+        assert_matches_sql(stored, streams_sql.DISTINCT_EVENTS, source)
+
+
 def test_hourly_slices_know_a_returning_user_without_a_state_entry_per_slice(spark, tmp_path):
     folder, output = tmp_path / "tables", tmp_path / "output"
     for rows in ([view(1), view(2, age=70)], [like(1, os="Android"), view(3)]):
